@@ -59,6 +59,11 @@ def descent_label(code: ColumnOrName) -> Column:
     return decode(code, DESCENT_LABELS, UNLISTED_DESCENT_LABEL)
 
 
+def has_method_codes(text: ColumnOrName = "mocodes") -> Column:
+    """Whether the text holds at least one method code."""
+    return F.trim(text) != ""
+
+
 def method_codes(text: ColumnOrName = "mocodes") -> Column:
     """The distinct space-separated codes as a sorted array of text, empty if there are none."""
     pieces = F.split(F.coalesce(text, F.lit("")), " ")

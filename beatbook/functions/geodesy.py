@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from beatbook.functions.once import let
+
 # The defining constants of WGS-84.
 EQUATORIAL_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
@@ -91,11 +93,6 @@ def _short_line(start: str, end: str) -> str:
     return f"sqrt({c2}) * (1 + {u} * (1D / 24 + 3D / 640 / ({_A} * {_A}) * {c2}))"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that works out a value once and lets the body use it by name."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _long_line(start: str, end: str) -> str:
     """Aim from the end nearer a pole, mirrored into the south, until the other end is hit.
 
@@ -110,11 +107,11 @@ def _long_line(start: str, end: str) -> str:
               {start}.x * {end}.x + {start}.y * {end}.y) AS lon)"""
     halvings = f"sequence(1, {_BISECTIONS})"
     no_path = "struct(0D AS aim, 0D AS sin_alpha, 0D AS sigma, 0D AS cos_mid, 0D AS miss)"
-    next_path = _let("_aim", "_path.aim + sign(_path.miss) * pi() / shiftleft(1, _step)", _trace())
+    next_path = let("_aim", "_path.aim + sign(_path.miss) * pi() / shiftleft(1, _step)", _trace())
     search = (
         f"aggregate({halvings}, {no_path}, (_path, _step) -> {next_path}, _path -> {_length()})"
     )
-    return _let("_ends", ends, search)
+    return let("_ends", ends, search)
 
 
 def _trace() -> str:
@@ -137,7 +134,7 @@ def _trace() -> str:
         * (_a.cos_mid + _a.c * cos(_a.sigma) * (2 * _a.cos_mid * _a.cos_mid - 1)))"""
     path = f"""struct(_aim AS aim, _h.sin_alpha AS sin_alpha, _a.sigma AS sigma,
         _a.cos_mid AS cos_mid, _ends.lon - {sphere_lon} + {lag} AS miss)"""
-    return _let("_h", heading, _let("_a", arc, path))
+    return let("_h", heading, let("_a", arc, path))
 
 
 def _length() -> str:
@@ -148,4 +145,4 @@ def _length() -> str:
     shortening = f"""_b * sin({sigma}) * ({m} + _b / 4 * (cos({sigma}) * (2 * {m} * {m} - 1)
         - _b / 6 * {m} * (4 * sin({sigma}) * sin({sigma}) - 3) * (4 * {m} * {m} - 3)))"""
     length = f"{_B} * {a} * ({sigma} - {shortening}) + {_A} * _path.sin_alpha * _path.miss"
-    return _let(w, f"(1 - _path.sin_alpha * _path.sin_alpha) * {_SECOND_E2}", _let("_b", b, length))
+    return let(w, f"(1 - _path.sin_alpha * _path.sin_alpha) * {_SECOND_E2}", let("_b", b, length))

@@ -34,6 +34,11 @@ def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     return is_on_earth(lat, lon) & (column(lat) != 0) & (column(lon) != 0)
 
 
+def plain_zeros() -> list[Column]:
+    """``lat`` and ``lon`` with -0.0 as 0.0, for where points are told apart by their bits."""
+    return [(F.col(name) + 0.0).alias(name) for name in POINT]
+
+
 def map_cell(cells_per_degree: float = CELLS_PER_DEGREE) -> list[Column]:
     """The columns ``cell_y`` and ``cell_x`` of the map cell that holds ``lat`` and ``lon``."""
     return [

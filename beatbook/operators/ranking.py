@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import ColumnOrName
-from beatbook.operators.skew import SALT, row_salt
+from beatbook.operators.skew import SALT
 from beatbook.sources import scratch
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
@@ -53,7 +53,7 @@ def number_rows(table: DataFrame, order: Sequence[ColumnOrName], name: str = "ro
     between. A salt lets a long run of equal rows span several partitions.
     """
     ordered = scratch.checkpoint(
-        table.withColumn(SALT, row_salt())
+        table.withColumn(SALT, F.spark_partition_id())
         .orderBy(*order, SALT)
         .drop(SALT)
         .withColumn("_place", F.monotonically_increasing_id())

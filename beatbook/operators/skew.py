@@ -16,14 +16,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def row_salt(*columns: str) -> Column:
-    """A hash that tells rows apart, and identical rows too if they lie in different partitions.
-
-    Unlike a random number, it is the same when a lost task is run again.
-    """
-    return F.xxhash64(*columns, F.spark_partition_id())
-
-
 def hot_keys(table: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
     """The keys that would crowd a partition, and the number of ``_slices`` to cut each into.
 
@@ -58,13 +50,14 @@ def salt_hot_keys(
     """Add the column ``_salt`` to both sides of a join, as one more key.
 
     Left rows of a hot key get one of its slices, and right rows are copied to all of them. Left
-    rows with a null key match nothing, so they are scattered freely.
+    rows with a null key match nothing, so they are scattered freely. The salt comes from a row's
+    input partition: it separates even identical rows, and is the same when a lost task is rerun.
     """
     hot = hot_keys(left, left_keys, partitions)
     has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in left_keys))
     slices = F.coalesce("_slices", F.lit(1))
     salted_left = (
-        left.withColumn(SALT, row_salt(*left.columns))
+        left.withColumn(SALT, F.spark_partition_id())
         .join(F.broadcast(hot), list(left_keys), "left")
         .withColumn(SALT, F.when(has_null_key, F.col(SALT)).otherwise(F.pmod(SALT, slices)))
         .select(*left.columns, SALT)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from beatbook.functions import geodesy
+from beatbook.functions.once import let, once
 from beatbook.functions.points import CELL, POINT, is_on_earth
 from beatbook.sources import scratch
 
@@ -100,18 +101,18 @@ def _nearest_listed(
     listed = F.from_json(F.lit(json.dumps([site.asDict(True) for site in sites])), ArrayType(schema))
     chords = f"transform(_sites, _s -> {geodesy.squared_chord_sql('_here', '_s._there')})"
     longest_chord = f"pow((sqrt(array_min(_chords)) + {tie_km}D) * {geodesy.CHORD_SLACK}D, 2)"
-    measured = f"struct({geodesy.geodesic_km_sql('_here', '_s._there')} AS km, _s.site AS site)"
-    contenders = f"""filter(
-        transform(filter(_sites, (_s, _i) -> _chords[_i] <= _longest), _s -> {measured}),
-        _c -> _c.km <= {max_km}D)"""
-    winner = f"array_min(filter(_contenders, _c -> _c.km <= distance_km + {tie_km}D).site)"
+    contenders = f"""transform(
+        filter(_sites, (_s, _i) -> _chords[_i] <= _longest),
+        _s -> struct({geodesy.geodesic_km_sql("_here", "_s._there")} AS km, _s.site AS site))"""
+    winner = f"""if(_km > {max_km}D, NULL, struct(
+        array_min(filter(_contenders, _c -> _c.km <= _km + {tie_km}D).site) AS site,
+        _km AS distance_km))"""
+    choice = let("_contenders", contenders, let("_km", "array_min(_contenders.km)", winner))
+    search = let("_chords", chords, let("_longest", longest_chord, choice))
     return (
         points.withColumn("_sites", listed)
-        .withColumn("_chords", F.expr(chords))
-        .withColumn("_longest", F.expr(longest_chord))
-        .withColumn("_contenders", F.expr(contenders))
-        .withColumn("distance_km", F.array_min("_contenders.km"))
-        .withColumn("site", F.expr(winner))
+        .withColumn("_found", once(F.expr(search)))
+        .select(*points.columns, "_found.*")
     )
 
 

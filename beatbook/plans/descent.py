@@ -17,7 +17,7 @@ from beatbook.operators.ranking import bottom_k, group_total, top_k
 from beatbook.plans.zip_codes import CITY_PREFIX, is_in_city, point_zips, zip_incomes
 from beatbook.sources import filesystem
 from beatbook.sources.csv_files import Paths, parse_lines, read_csv, read_data_lines
-from beatbook.sources.line_archive import restore_delivery
+from beatbook.sources.line_archive import restore_deliveries
 from beatbook.sources.tables import Source, read_incidents, read_table
 
 # The year that the income table describes.
@@ -78,12 +78,8 @@ def victims_by_band(
     )
 
 
-def _descent_in_band(
-    spark: SparkSession, source: Source, band: str, method: str, year: int, k: int
-) -> DataFrame:
-    tables = [read_table(spark, source, name) for name in ("incidents_old", "geocode", "income")]
-    victims = victims_by_band(*tables, bands=[band], method=method, year=year, k=k)
-    return victims.select("victim_descent", "total_victims")
+def _inputs(spark: SparkSession, source: Source) -> list[DataFrame]:
+    return [read_table(spark, source, name) for name in ("incidents_old", "geocode", "income")]
 
 
 def descent_in_low_income(
@@ -97,7 +93,8 @@ def descent_in_low_income(
 
     There is one row per code, so the label for unlisted codes can come more than once.
     """
-    return _descent_in_band(spark, source, "low", method, year, k)
+    victims = victims_by_band(*_inputs(spark, source), ["low"], method, year, k)
+    return victims.select("victim_descent", "total_victims")
 
 
 def descent_in_high_income(
@@ -108,7 +105,19 @@ def descent_in_high_income(
     k: int = ZIPS_PER_BAND,
 ) -> DataFrame:
     """Count a year's victims by descent in the city's richest ZIP codes, from the older shard."""
-    return _descent_in_band(spark, source, "high", method, year, k)
+    victims = victims_by_band(*_inputs(spark, source), ["high"], method, year, k)
+    return victims.select("victim_descent", "total_victims")
+
+
+def descent_in_both_bands(
+    spark: SparkSession,
+    source: Source,
+    method: str = "default",
+    year: int = INCOME_YEAR,
+    k: int = ZIPS_PER_BAND,
+) -> DataFrame:
+    """Count a year's victims by descent in the poorest and the richest ZIP codes, in one pass."""
+    return victims_by_band(*_inputs(spark, source), method=method, year=year, k=k)
 
 
 def descent_bands_in_files(
@@ -136,12 +145,11 @@ def descent_by_income_band_csv(
 ) -> DataFrame:
     """Count victims by descent in both income bands, from the older files of the archived delivery."""
     check_join_method(method)
-    incidents, geocode, income = (
-        restore_delivery(spark, source, archive)
-        for archive in ("incident_lines", "geocode_lines", "income_lines")
+    incidents, geocode, income = restore_deliveries(
+        spark, source, "incident_lines", "geocode_lines", "income_lines"
     )
     older = [
-        filesystem.escape_glob(filesystem.join(incidents, name))
+        filesystem.literal_path(incidents, name)
         for name in filesystem.list_names(spark, incidents)
         if name.startswith(_OLD_REPORT_FILES)
     ]

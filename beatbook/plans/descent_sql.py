@@ -11,7 +11,7 @@ from beatbook.plans.shared_sql import (
     number,
 )
 
-_VICTIMS_BY_BAND = f"""
+VICTIMS_BY_BAND = f"""
     SELECT band, vict_descent AS descent_code, {descent_label("vict_descent")} AS victim_descent,
            count(*) AS total_victims
     FROM incidents_old
@@ -25,10 +25,10 @@ _VICTIMS_BY_BAND = f"""
     GROUP BY 1, 2"""
 
 DESCENT_IN_LOW_INCOME = f"""
-    SELECT victim_descent, total_victims FROM ({_VICTIMS_BY_BAND}) WHERE band = 'low'"""
+    SELECT victim_descent, total_victims FROM ({VICTIMS_BY_BAND}) WHERE band = 'low'"""
 
 DESCENT_IN_HIGH_INCOME = f"""
-    SELECT victim_descent, total_victims FROM ({_VICTIMS_BY_BAND}) WHERE band = 'high'"""
+    SELECT victim_descent, total_victims FROM ({VICTIMS_BY_BAND}) WHERE band = 'high'"""
 
 DESCENT_BANDS_IN_DELIVERY = f"""
     WITH incidents_old AS (
@@ -41,7 +41,7 @@ DESCENT_BANDS_IN_DELIVERY = f"""
     income AS (
         SELECT {integer("f[1]")} AS zip_code, f[2] AS community, f[3] AS estimated_median_income
         FROM {data_lines("income_lines")})
-    {_VICTIMS_BY_BAND}"""
+    {VICTIMS_BY_BAND}"""
 
 KNOWN_DESCENT_BY_YEAR = f"""
     SELECT year, vict_descent AS descent_code, {descent_label("vict_descent")} AS victim_descent,

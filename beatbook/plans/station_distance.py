@@ -1,10 +1,10 @@
 """How far incidents are from the station in charge of their area, which needn't be the nearest."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.codes import GUN_CODE_PATTERN, is_gun
-from beatbook.functions.csv_fields import extract_field, stripped_field_at
+from beatbook.functions.csv_fields import extract_field, field_at, stripped_field_at
 from beatbook.functions.dates import year_of
 from beatbook.functions.geodesy import geodesic_km, position
 from beatbook.functions.points import POINT, is_usable
@@ -15,8 +15,8 @@ from beatbook.operators.ranking import rank_within
 from beatbook.schemas import INCIDENT_FIELD, STATION_FIELD
 from beatbook.sources import scratch
 from beatbook.sources.csv_files import Paths, read_data_lines, with_fields
-from beatbook.sources.line_archive import restore_delivery
-from beatbook.sources.reports import report_line, write_report
+from beatbook.sources.line_archive import restore_deliveries
+from beatbook.sources.reports import publish_report, report_line
 from beatbook.sources.tables import Source, read_incidents, read_table
 
 STATION_POINT = ("station_lat", "station_lon")
@@ -60,12 +60,10 @@ def busiest_first(divisions: DataFrame) -> DataFrame:
     return divisions.orderBy(F.desc("crime_total"), "division")
 
 
-def report_lines(divisions: DataFrame) -> DataFrame:
-    """Division figures as ``line_no`` and ``report_line``, the busiest first."""
-    mean = F.format_string("%.6f", "average_distance")
-    return rank_within(divisions, [], [F.desc("crime_total"), "division"], "line_no").select(
-        "line_no", report_line("division", mean, "crime_total").alias("report_line")
-    )
+def publish_distances(divisions: DataFrame, target: str | None = None) -> DataFrame:
+    """Write division figures as a text report, the busiest first, and return its lines."""
+    line = report_line("division", F.format_string("%.6f", "average_distance"), "crime_total")
+    return publish_report(divisions, [F.desc("crime_total"), "division"], line, target)
 
 
 def gun_distance_by_division(
@@ -81,9 +79,33 @@ def division_distance_report(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Write the gun distances as a padded, tab-separated text report, and return its lines."""
-    lines = scratch.materialize(report_lines(gun_distance_by_division(spark, source)))
-    write_report(lines, scratch.output_path(spark, target))
-    return lines.orderBy("line_no")
+    return publish_distances(gun_distance_by_division(spark, source), target)
+
+
+def is_gun_line() -> Column:
+    """Whether a raw incident line's weapon code, padding aside, is a gun's."""
+    weapon = strip(extract_field("line_text", INCIDENT_FIELD["weapon_used_cd"]))
+    return weapon.rlike(GUN_CODE_PATTERN)
+
+
+def areas_and_points(lines: DataFrame) -> DataFrame:
+    """The ``area`` of each raw incident line, and its last two fields as ``lat`` and ``lon``."""
+    return with_fields(lines).select(
+        field_at("fields", INCIDENT_FIELD["area"]).try_cast("bigint").alias("area"),
+        as_number(field_at("fields", -2)).alias("lat"),
+        as_number(field_at("fields", -1)).alias("lon"),
+    )
+
+
+def parse_station_lines(lines: DataFrame) -> DataFrame:
+    """The site, ``division`` and ``prec`` (the last field) of each line that has a usable site."""
+    site = [as_number(field_at("fields", STATION_FIELD[name])).alias(name) for name in STATION_POINT]
+    stations = with_fields(lines).select(
+        *site,
+        stripped_field_at("fields", STATION_FIELD["division"]).alias("division"),
+        field_at("fields", -1).try_cast("bigint").alias("prec"),
+    )
+    return stations.filter(is_usable(*STATION_POINT))
 
 
 def gun_distance_in_files(
@@ -91,26 +113,11 @@ def gun_distance_in_files(
 ) -> DataFrame:
     """Give the gun distances per division from raw CSV lines, with no schema.
 
-    Fields may be padded. An incident's point and a station's precinct are counted from the end of
-    the line. A precinct with several station lines has its incidents paired with each.
+    Fields may be padded. A precinct with several station lines has its incidents paired with each.
     """
-    weapon = strip(extract_field("line_text", INCIDENT_FIELD["weapon_used_cd"]))
-    gun_lines = read_data_lines(spark, incident_files).filter(weapon.rlike(GUN_CODE_PATTERN))
-    guns = with_fields(gun_lines).select(
-        stripped_field_at("fields", INCIDENT_FIELD["area"]).try_cast("bigint").alias("area"),
-        as_number(stripped_field_at("fields", -2)).alias("lat"),
-        as_number(stripped_field_at("fields", -1)).alias("lon"),
-    )
-    stations = with_fields(read_data_lines(spark, station_files)).select(
-        *(
-            as_number(stripped_field_at("fields", STATION_FIELD[name])).alias(name)
-            for name in STATION_POINT
-        ),
-        stripped_field_at("fields", STATION_FIELD["division"]).alias("division"),
-        stripped_field_at("fields", -1).try_cast("bigint").alias("prec"),
-    )
-    sited = stations.filter(is_usable(*STATION_POINT))
-    return busiest_first(mean_distance_by_division(guns, sited, method))
+    guns = areas_and_points(read_data_lines(spark, incident_files).filter(is_gun_line()))
+    stations = parse_station_lines(read_data_lines(spark, station_files))
+    return busiest_first(mean_distance_by_division(guns, stations, method))
 
 
 def gun_distance_by_division_raw(
@@ -118,12 +125,9 @@ def gun_distance_by_division_raw(
 ) -> DataFrame:
     """Give the gun distances per division in the archived delivery, and write them as text too."""
     check_join_method(method)
-    incident_files = restore_delivery(spark, source, "incident_lines")
-    station_files = restore_delivery(spark, source, "station_lines")
-    divisions = scratch.materialize(
-        gun_distance_in_files(spark, incident_files, station_files, method)
-    )
-    write_report(report_lines(divisions), scratch.output_path(spark, target))
+    folders = restore_deliveries(spark, source, "incident_lines", "station_lines")
+    divisions = scratch.materialize(gun_distance_in_files(spark, *folders, method=method))
+    publish_distances(divisions, target)
     return busiest_first(divisions)
 
 

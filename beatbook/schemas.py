@@ -78,3 +78,8 @@ STATION_FIELD = {name: position for position, name in enumerate(STATIONS)}
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string for a Spark reader."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+
+
+def pick(columns: Mapping[str, str], *names: str) -> dict[str, str]:
+    """Some of a table's columns, with their types."""
+    return {name: columns[name] for name in names}

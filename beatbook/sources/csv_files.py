@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_fields import field_at, split_fields
+from beatbook.functions.once import once
 from beatbook.functions.text import BARE_INTEGER, NUMBER, as_type, is_blank
 from beatbook.sources import filesystem
 
@@ -41,7 +42,7 @@ def _files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[str, lis
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, header in zip(files, pool.map(partial(filesystem.first_line, spark), files)):
-            groups[header].append(filesystem.escape_glob(file))
+            groups[header].append(filesystem.literal_path(file))
     return groups
 
 
@@ -58,12 +59,8 @@ def read_data_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the array ``fields``, split from ``line_text``.
-
-    It is made by a generator, because Spark would copy a plain expression into every later filter
-    and split the line again for each test.
-    """
-    return lines.withColumn("fields", F.explode(F.array(split_fields())))
+    """Add the array ``fields``, split from ``line_text``."""
+    return lines.withColumn("fields", once(split_fields()))
 
 
 def parse_lines(
@@ -82,7 +79,7 @@ def parse_lines(
 
 def header_names(spark: SparkSession, paths: Paths) -> list[str]:
     """The column names in the first file's header. Empty and repeated ones get their position."""
-    files = list_files(spark, paths)
+    files = list_files(spark, path_list(paths)[:1])
     if not files:
         raise FileNotFoundError(f"No files in {paths}")
     names = next(csv.reader([filesystem.first_line(spark, files[0])])) or [""]

@@ -12,9 +12,9 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def escape_glob(path: str) -> str:
-    """A path that Spark's readers take literally, even if it holds wildcards."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def literal_path(folder: str, *names: str) -> str:
+    """Like :func:`join`, escaped so that Spark's readers take no part of it for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", join(folder, *names))
 
 
 def _locate(spark: SparkSession, path: str):
@@ -68,10 +68,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It must not exist."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. It must not exist."""
     file_system, hadoop_path = _locate(spark, path)
-    file_system.create(hadoop_path, False).close()
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
 
 
 def first_line(spark: SparkSession, path: str) -> str:

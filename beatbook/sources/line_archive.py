@@ -1,12 +1,13 @@
 """Line archives: delivered files kept as tables of ``file_name``, ``line_no`` and ``line_text``."""
 
 import re
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beatbook.concurrency import map_concurrently
 from beatbook.functions.text import is_blank
 from beatbook.operators.joins import join_with
 from beatbook.sources import filesystem, scratch
@@ -34,9 +35,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     name. As in any CSV folder that Spark writes, every part starts with the header.
     """
     spark = lines.sparkSession
-    in_parts = lines.selectExpr(
-        "file_name", f"line_no div {lines_per_part} AS part", "line_no", "line_text"
-    )
+    in_parts = lines.withColumn("part", F.expr(f"lpad(line_no div {lines_per_part}, 19, '0')"))
     parts_in_order = Window.partitionBy("file_name").orderBy("part")
     repeated_headers = (
         in_parts.groupBy("file_name", "part")
@@ -72,8 +71,43 @@ def restore_delivery(spark: SparkSession, source: Source, *archives: str) -> str
     return folder
 
 
+def restore_deliveries(spark: SparkSession, source: Source, *archives: str) -> list[str]:
+    """Lay each archive out in a scratch folder of its own, and return the folders."""
+    return map_concurrently(spark, partial(restore_delivery, spark, source), archives)
+
+
 def delivered_name(spark: SparkSession, folder: str, file_path: str = "file_path") -> Column:
     """The name of the folder's entry that a scanned file is, or is a part of."""
     depth = len(re.split("/+", filesystem.qualify(spark, folder).rstrip("/")))
     encoded = F.regexp_extract(file_path, f"^(?:[^/]+/+){{{depth}}}([^/]+)", 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive of a folder's files: every line, numbered within its file.
+
+    It undoes :func:`restore_files`: a folder of parts counts as one file, with its header once.
+    Files are read in blocks, and only the blocks' sizes are put in order.
+    """
+    block = ["file_path", "file_block_start"]
+    scanned = scratch.materialize(
+        spark.read.text(filesystem.literal_path(folder), recursiveFileLookup=True).select(
+            *(f"_metadata.{name}" for name in block),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    in_file = Window.partitionBy("file_name").orderBy(*block)
+    repeats_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_file) > 1)
+    blocks = (
+        scanned.groupBy(*block)
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .withColumn("file_name", delivered_name(spark, folder))
+        .withColumn("first", F.col("first") + repeats_header.cast("int"))
+        .withColumn("last_line_no", F.sum(F.expr("last - first + 1")).over(in_file))
+    )
+    return (
+        join_with(scanned, scratch.materialize(blocks), block, "broadcast")
+        .filter("place >= first")
+        .selectExpr("file_name", "last_line_no - (last - place) AS line_no", "line_text")
+    )

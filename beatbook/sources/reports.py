@@ -1,9 +1,13 @@
 """Results as plain-text reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import ColumnOrName, align_left, align_right, column
+from beatbook.operators.ranking import rank_within
+from beatbook.sources import scratch
 
 # The layout of a report line: the least width of a field, and what stands between two fields.
 FIELD_WIDTH = 15
@@ -22,6 +26,15 @@ def report_line(label: ColumnOrName, *figures: ColumnOrName) -> Column:
     )
 
 
-def write_report(lines: DataFrame, target: str) -> None:
-    """Write ``report_line`` in order of ``line_no`` as UTF-8 text. The target must not exist."""
-    lines.orderBy("line_no").select("report_line").write.text(target)
+def publish_report(
+    summary: DataFrame, order: Sequence[ColumnOrName], line: Column, target: str | None = None
+) -> DataFrame:
+    """Write a line for each row of a summary as UTF-8 text, in order and without a header.
+
+    The target must not exist. The result has the ``line_no`` and ``report_line`` of each.
+    """
+    numbered = rank_within(summary, [], order, "line_no")
+    lines = scratch.materialize(numbered.select("line_no", line.alias("report_line")))
+    in_order = lines.coalesce(1).sortWithinPartitions("line_no")
+    in_order.select("report_line").write.text(scratch.output_path(summary.sparkSession, target))
+    return in_order

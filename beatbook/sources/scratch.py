@@ -4,6 +4,8 @@ Whatever a job sets aside goes there, where it outlives the loss of any executor
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,10 +36,13 @@ def output_path(spark: SparkSession, target: str | None = None) -> str:
     return str(target) if target else filesystem.join(scratch_folder(spark), "output")
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and read it back, so that its lineage is cut and its size known."""
+def materialize(table: DataFrame, target: str | None = None) -> DataFrame:
+    """Write a table as Parquet and read it back, so that its lineage is cut and its size known.
+
+    It goes to scratch space unless there is a target, which must not exist.
+    """
     spark = table.sparkSession
-    path = output_path(spark)
+    path = output_path(spark, target)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -49,3 +54,13 @@ def checkpoint(table: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return table.checkpoint()
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of a block. Lost parts are recomputed."""
+    table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()

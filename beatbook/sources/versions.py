@@ -20,12 +20,11 @@ _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
 class VersionedTable:
-    """A folder of numbered versions. Giving the schema spares readers a look at the files."""
+    """A folder of numbered versions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.schema = schema
 
     def _newest_first(self) -> Iterator[tuple[int, str]]:
         for name in reversed(filesystem.list_names(self.spark, self.path)):
@@ -42,31 +41,33 @@ class VersionedTable:
         """Whether no version has been committed yet."""
         return self.next_number() == 0
 
+    def folders(self, since: int = 0) -> list[str]:
+        """The folders of the committed versions from a number on, newest first."""
+        found = {}
+        for number, folder in self._newest_first():
+            if number < since:
+                break
+            found.setdefault(number, folder)
+        return list(found.values())
+
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give a path to write to, and commit it if the block ends without an error."""
         number = self.next_number() if number is None else number
         folder = filesystem.join(self.path, f"v{number:010d}-{uuid.uuid4().hex}")
         yield folder
-        filesystem.create_marker(self.spark, filesystem.join(folder, _MARKER))
+        filesystem.write_text(self.spark, filesystem.join(folder, _MARKER), "")
 
     def publish(self, table: DataFrame, number: int | None = None) -> None:
         """Write a table as the next version, or as the version with a given number."""
         with self.new_version(number) as folder:
             table.write.parquet(folder)
 
-    def read(self, part: str = "") -> DataFrame:
-        """The latest version, or the table in one of its subfolders."""
-        return self.read_since(self.next_number() - 1, part)
+    def read(self, schema: str, part: str = "", since: int | None = None) -> DataFrame:
+        """The latest version, or all versions from the number ``since`` on, appended.
 
-    def read_since(self, first_number: int, part: str = "") -> DataFrame:
-        """The rows of all versions from a number on, appended."""
-        folders = {}
-        for number, folder in self._newest_first():
-            if number < first_number:
-                break
-            folders.setdefault(number, filesystem.join(folder, part))
-        if not folders:
-            raise FileNotFoundError(f"{self.path} has no committed version")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*folders.values())
+        ``part`` names a subfolder of the versions. A table without a version has no rows.
+        """
+        folders = self.folders(self.next_number() - 1 if since is None else since)
+        paths = [filesystem.literal_path(folder, part) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
