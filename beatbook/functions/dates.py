@@ -1,25 +1,15 @@
 """Years, months and days from ``MM/DD/YYYY`` text, and parts of the day from HHMM clock times."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import ColumnOrName, column
 
-
-class DayParts(NamedTuple):
-    """What to call the four parts of the day."""
-
-    morning: str
-    afternoon: str
-    evening: str
-    night: str
-
-
-# The labels of the published day-part reports, and their English counterparts.
-GREEK_DAY_PARTS = DayParts("Πρωί", "Απόγευμα", "Βράδυ", "Νύχτα")
-ENGLISH_DAY_PARTS = DayParts("morning", "afternoon", "evening", "night")
+# Morning, afternoon, evening and night, as the published reports label them and in English.
+GREEK_DAY_PARTS = ("Πρωί", "Απόγευμα", "Βράδυ", "Νύχτα")
+ENGLISH_DAY_PARTS = ("morning", "afternoon", "evening", "night")
 
 # The first and last hour of each part of the day. Every other hour is night.
 MORNING_HOURS = (5, 11)
@@ -66,13 +56,14 @@ def is_clock_time(clock_time: ColumnOrName = "time_occ") -> Column:
 
 
 def day_part_of(
-    clock_time: ColumnOrName = "time_occ", labels: DayParts = GREEK_DAY_PARTS
+    clock_time: ColumnOrName = "time_occ", labels: Sequence[str] = GREEK_DAY_PARTS
 ) -> Column:
-    """The part of the day of an HHMM time. An impossible time is night; null stays null."""
+    """The part of the day of an HHMM time. An impossible hour is night; null stays null."""
+    morning, afternoon, evening, night = labels
     hour = hour_of(clock_time)
     return (
-        F.when(hour.between(*MORNING_HOURS), labels.morning)
-        .when(hour.between(*AFTERNOON_HOURS), labels.afternoon)
-        .when(hour.between(*EVENING_HOURS), labels.evening)
-        .when(hour.isNotNull(), labels.night)
+        F.when(hour.between(*MORNING_HOURS), morning)
+        .when(hour.between(*AFTERNOON_HOURS), afternoon)
+        .when(hour.between(*EVENING_HOURS), evening)
+        .when(hour.isNotNull(), night)
     )

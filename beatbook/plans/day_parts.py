@@ -1,5 +1,7 @@
 """When in the day and the week incidents happen."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from beatbook.functions.csv_fields import extract_field
 from beatbook.functions.dates import (
     ENGLISH_DAY_PARTS,
     GREEK_DAY_PARTS,
-    DayParts,
     day_of,
     day_part_of,
     hour_of,
@@ -22,7 +23,7 @@ from beatbook.sources.line_archive import restore_delivery
 from beatbook.sources.tables import Source, read_incidents, read_table
 
 
-def day_part_counts(incidents: DataFrame, labels: DayParts = GREEK_DAY_PARTS) -> DataFrame:
+def day_part_counts(incidents: DataFrame, labels: Sequence[str] = GREEK_DAY_PARTS) -> DataFrame:
     """The ``crime_total`` of each ``day_part`` that occurs. Rows without a time are a group too."""
     return incidents.groupBy(day_part_of(labels=labels).alias("day_part")).agg(
         count_as("crime_total")
@@ -44,7 +45,7 @@ def times_at_premise(lines: DataFrame, premise: str = STREET) -> DataFrame:
 
 
 def street_incidents_by_day_part(
-    spark: SparkSession, source: Source, premise: str = STREET, labels: DayParts = GREEK_DAY_PARTS
+    spark: SparkSession, source: Source, premise: str = STREET, labels: Sequence[str] = GREEK_DAY_PARTS
 ) -> DataFrame:
     """Count street incidents in the morning, afternoon, evening and night, largest count first."""
     incidents = read_incidents(spark, source).filter(F.col("premis_desc") == premise)
@@ -55,7 +56,7 @@ def street_day_parts_in_files(
     spark: SparkSession,
     incident_files: Paths,
     premise: str = STREET,
-    labels: DayParts = GREEK_DAY_PARTS,
+    labels: Sequence[str] = GREEK_DAY_PARTS,
 ) -> DataFrame:
     """Count street incidents per part of the day from raw CSV lines, with no schema."""
     times = times_at_premise(read_data_lines(spark, incident_files), premise)

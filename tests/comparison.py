@@ -1,6 +1,8 @@
 """Comparing a job's result with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,11 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def duckdb_rows(sql: str, folder: str) -> list[tuple]:
+    """The rows of a statement's result."""
+    return list(zip(*(column.to_pylist() for column in duckdb_result(sql, folder).columns)))
+
+
 def _flatten(value) -> list:
     if isinstance(value, dict):
         value = list(value.values())
@@ -60,3 +67,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     found, expected = result.toArrow(), duckdb_result(sql, folder)
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     assert_same_rows(found.to_pylist(), expected.to_pylist())
+
+
+def plan_of(table: DataFrame) -> str:
+    """A table's physical plan, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()

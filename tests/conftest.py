@@ -34,6 +34,12 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
 
 
+@pytest.fixture(params=["city", "awkward"])
+def folder(request):
+    """The realistic tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """A function that writes the given rows as tables, leaves the rest empty and gives the folder."""
