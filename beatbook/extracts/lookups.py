@@ -1,7 +1,6 @@
 """Rows of one table beside the rows of another that they refer to."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatbook.functions.points import POINT, is_usable
 from beatbook.functions.text import amount

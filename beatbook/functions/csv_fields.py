@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.text import ColumnOrName, column, null_if_empty, strip
 
-# One field as written. Nothing in it backtracks, so time is linear and the stack stays flat.
+# These patterns never backtrack, so time is linear and the stack stays flat on any line.
 _FIELD = r'(?>[^",][^,]*|(?:"[^"]*"?)*+[^,]*)'
-_QUOTED = r'^"((?:[^"]++|"")*+)"?'
+# A quoted text without its closing quote, or else everything up to the next field that is quoted.
+_STRETCH = r'((")(?:[^"]+|"")*+|[^"]+(?:(?<!,)"[^"]*)*+)\2?'
 
 
-def _unquote(written: Column) -> Column:
-    inside = F.replace(F.regexp_extract(written, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    after_closing_quote = F.regexp_replace(written, _QUOTED, "")
-    return F.when(written.startswith('"'), F.concat(inside, after_closing_quote)).otherwise(written)
+def split_fields(line: ColumnOrName = "line_text") -> Column:
+    """All fields of a line as an array of unquoted text, with empty text for empty fields.
 
+    Where there are quotes, the commas outside them become line breaks, which no line can hold.
+    """
+
+    def unquote(stretch: Column) -> Column:
+        inside = F.replace(F.substr(stretch, F.lit(2)), F.lit('""'), F.lit('"'))
+        outside = F.replace(stretch, F.lit(","), F.lit("\n"))
+        return F.when(stretch.startswith('"'), inside).otherwise(outside)
 
-def split_fields(line: ColumnOrName = "line_text") -> Column:
-    """All fields of a line as an array of unquoted text, with empty text for empty fields."""
     line = column(line)
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
+    unquoted = F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_STRETCH)), unquote), "")
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def _element(fields: ColumnOrName, position: int) -> Column:
@@ -47,4 +51,4 @@ def stripped_field_at(fields: ColumnOrName, position: int) -> Column:
 def extract_field(line: ColumnOrName, position: int) -> Column:
     """One field of an unsplit line, null if empty or missing. Later fields aren't looked at."""
     written = F.regexp_extract(line, f"^(?:{_FIELD},){{{position}}}+({_FIELD})", 1)
-    return null_if_empty(_unquote(written))
+    return F.transform(F.array(written), lambda text: field_at(split_fields(text), 0))[0]

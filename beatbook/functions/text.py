@@ -1,5 +1,7 @@
 """Numbers and tidy strings from dirty text. Bad input gives null, with ANSI mode on or off."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,8 +61,11 @@ def first_integer(text: ColumnOrName) -> Column:
 
 def tidy_address(text: ColumnOrName) -> Column:
     """The text with a-z in upper case and single spaces between its words. Accents stay."""
-    spaced = F.trim(F.regexp_replace(text, "  +", " "))
-    return F.translate(spaced, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    is_ascii = F.octet_length(text) == F.length(text)
+    raised = F.when(is_ascii, F.upper(text)).otherwise(
+        F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    )
+    return F.trim(F.regexp_replace(raised, "  +", " "))
 
 
 def align_left(text: ColumnOrName, width: int) -> Column:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 # Values in one bucket of a median search differ by about one part in this many.
 _BUCKET_RESOLUTION = 2000
+# A sketch that tracks n values is off by at most 2.7 / n of all rows.
+_COUNTERS_PER_SHARE = 6
+_SKETCH_LOTS = 512
 
 
 def count_as(name: str) -> Column:
@@ -94,3 +97,22 @@ def weighted_median(
         .groupBy(*groups)
         .agg(F.min(value).alias(name))
     )
+
+
+def frequent_values(table: DataFrame, value: str, one_in: int) -> DataFrame:
+    """Every value that fills at least one in ``one_in`` rows, with its estimated ``count``.
+
+    A Misra-Gries sketch never counts too few, and here at most half that share too many, so some
+    values that come close are listed too. Sketches are merged in two steps, so that no task has to
+    take them all.
+    """
+    sketches = table.withColumn("_lot", F.spark_partition_id() % _SKETCH_LOTS).groupBy("_lot").agg(
+        F.expr(f"approx_top_k_accumulate({value}, {_COUNTERS_PER_SHARE * one_in}) AS sketch"),
+        F.count(value).alias("rows"),
+    )
+    return (
+        sketches.agg(F.expr("approx_top_k_combine(sketch) AS sketch"), sum_of("rows"))
+        .selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+        .filter(f"item IS NOT NULL AND count * {one_in} >= rows")
+        .selectExpr(f"item AS {value}", "count")
+    )

@@ -12,16 +12,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatbook.functions.points import FLAT_LON_SCALE
 from beatbook.operators.joins import join_with
 from beatbook.sources import scratch
 
+_FEW_CENTRES = 32
 _PRICE_STEP, _PRICE_MOMENTUM, _PRICE_COOLING = 0.5, 0.6, 0.92
 # Sectors of a polar summary are this many to the radian, and as deep as they are wide.
 _SECTORS_PER_RADIAN = 12
-_SUMMARY_PASSES = 2
 _ELLIPSE_CUTS = 200
+_LEAST_GAIN = 1e-12
+# After a move of this part of the mean distance, that mean is within 0.1% of the least possible
+# even in the worst case, and usually within a millionth.
+_SETTLED_MOVE = 0.003
+_MAX_PASSES = 20
 
 
 class Centre(NamedTuple):
@@ -42,12 +48,22 @@ def _squared_distance_sql(lat: str, lon: str) -> str:
     return f"({north} * {north} + {east} * {east})"
 
 
+def _centroid() -> list[Column]:
+    means = [f"sum({name} * weight) / sum(weight) AS {name}" for name in ("lat", "lon")]
+    return [F.expr(aggregate) for aggregate in ("sum(weight) AS weight", *means)]
+
+
 def with_cheapest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """Add the ``centre_no`` with the least squared distance plus price. The first wins ties."""
-    listed = json.dumps([centre._asdict() for centre in centres])
-    costs = f"""transform(
-        from_json('{listed}', 'array<struct<lat double, lon double, price double>>'),
-        _c -> {_squared_distance_sql("_c.lat", "_c.lon")} + _c.price)"""
+    """Add the ``centre_no`` with the least squared distance plus price. The first wins ties.
+
+    A few centres are written out, so that Spark compiles the arithmetic. More are looped over.
+    """
+    if len(centres) <= _FEW_CENTRES:
+        terms = [f"{_squared_distance_sql(f'{c.lat}D', f'{c.lon}D')} + {c.price}D" for c in centres]
+        costs = f"array({', '.join(terms)})"
+    else:
+        costs = f"""transform(from_json('{json.dumps(list(centres))}', 'array<array<double>>'),
+                              _c -> {_squared_distance_sql("_c[0]", "_c[1]")} + _c[2])"""
     return points.selectExpr("*", f"{costs} AS _costs").selectExpr(
         "* EXCEPT (_costs)", "int(array_position(_costs, array_min(_costs))) - 1 AS centre_no"
     )
@@ -62,16 +78,7 @@ def kmeans(
     """
     centres, weights = list(start), [0] * len(start)
     for _ in range(steps):
-        means = (
-            with_cheapest_centre(points, centres)
-            .groupBy("centre_no")
-            .agg(
-                F.expr("sum(weight)"),
-                F.expr("sum(lat * weight) / sum(weight)"),
-                F.expr("sum(lon * weight) / sum(weight)"),
-            )
-            .collect()
-        )
+        means = with_cheapest_centre(points, centres).groupBy("centre_no").agg(*_centroid()).collect()
         weights = [0] * len(centres)
         for centre_no, weight, lat, lon in means:
             centres[centre_no], weights[centre_no] = Centre(lat, lon), weight
@@ -128,46 +135,57 @@ def geometric_medians(points: DataFrame, group: str) -> DataFrame:
 
     Each pass condenses a group to the centroids of polar sectors around the current guess, and
     solves that small problem exactly. Sectors shrink towards the guess, where detail matters, and
-    their number is bounded however many points there are. Groups can't be null.
+    their number is bounded however many points there are. Passes go on until no guess moves by more
+    than a small part of its mean distance. Groups can't be null.
+    """
+    guesses = scratch.materialize(
+        points.groupBy(group).agg(
+            F.percentile_approx("lat", 0.5, 100).alias("centre_lat"),
+            F.percentile_approx("lon", 0.5, 100).alias("centre_lon"),
+            F.lit(False).alias("is_settled"),
+        )
+    )
+    ring = F.floor(F.log(flat_distance("centre_lat", "centre_lon") + 1e-12) * _SECTORS_PER_RADIAN)
+    bearing = F.expr(f"atan2(lat - centre_lat, {FLAT_LON_SCALE}D * (lon - centre_lon))")
+    for _ in range(_MAX_PASSES):
+        sectors = (
+            join_with(points, guesses, [group], "broadcast")
+            .groupBy(group, "centre_lat", "centre_lon", ring, F.floor(bearing * _SECTORS_PER_RADIAN))
+            .agg(*_centroid())
+            .select(group, "centre_lat", "centre_lon", "weight", "lat", "lon")
+        )
+        guesses = scratch.materialize(_improve_guesses(sectors, group, guesses.schema))
+        if guesses.filter("NOT is_settled").isEmpty():
+            break
+    return guesses.drop("is_settled")
+
+
+def _improve_guesses(sectors: DataFrame, group: str, schema: StructType) -> DataFrame:
+    """Minimise by the ellipsoid method: each gradient rules out half of an ellipse of candidates.
+
+    Unlike Weiszfeld's iteration, it doesn't stall when the best spot is a heavy point. The task's
+    function is nested so that executors needn't have this package installed.
     """
 
-    def solve(sectors: pd.DataFrame) -> pd.DataFrame:
-        # The ellipsoid method: each gradient rules out half of an ellipse that holds the optimum.
-        # Unlike Weiszfeld's iteration, it doesn't stall when the optimum is a heavy point.
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
         scale = np.array([1.0, FLAT_LON_SCALE])
-        sites, weights = sectors[["lat", "lon"]].to_numpy() * scale, sectors["weight"].to_numpy()
-        spot = best_spot = sites[weights.argmax()]
-        axes, best_cost = np.eye(2) * np.hypot(*(sites - spot).T).max(), np.inf
+        guess = rows[["centre_lat", "centre_lon"]].to_numpy()[0]
+        sites = (rows[["lat", "lon"]].to_numpy() - guess) * scale
+        shares = rows["weight"].to_numpy() / rows["weight"].sum()
+        spot = best_spot = np.zeros(2)
+        axes, best_cost = np.eye(2) * np.hypot(*sites.T).max(), np.inf
         for _ in range(_ELLIPSE_CUTS):
             distances = np.hypot(*(spot - sites).T)
-            if (cost := (weights * distances).sum()) < best_cost:
+            if (cost := (shares * distances).sum()) < best_cost * (1 - _LEAST_GAIN):
                 best_cost, best_spot = cost, spot
-            pulls = np.divide(weights, distances, out=np.zeros(len(sites)), where=distances > 0)
+            pulls = np.divide(shares, distances, out=np.zeros(len(sites)), where=distances > 0)
             slope = axes.T @ (pulls[:, None] * (spot - sites)).sum(axis=0)
             if not slope.any():
                 break
             uphill = slope / np.hypot(*slope)
             spot = spot - axes @ uphill / 3
             axes = axes @ (np.eye(2) - (1 - 3**-0.5) * np.outer(uphill, uphill)) * (2 / 3**0.5)
-        return pd.DataFrame([(sectors[group].iloc[0], *(best_spot / scale))])
+        is_settled = np.hypot(*best_spot) <= _SETTLED_MOVE * best_cost + 1e-12
+        return pd.DataFrame([(rows[group].iloc[0], *(guess + best_spot / scale), is_settled)])
 
-    guesses = points.groupBy(group).agg(
-        F.expr("sum(lat * weight) / sum(weight) AS centre_lat"),
-        F.expr("sum(lon * weight) / sum(weight) AS centre_lon"),
-    )
-    ring = F.floor(F.log(flat_distance("centre_lat", "centre_lon") + 1e-12) * _SECTORS_PER_RADIAN)
-    bearing = F.expr(f"atan2(lat - centre_lat, {FLAT_LON_SCALE}D * (lon - centre_lon))")
-    for _ in range(_SUMMARY_PASSES):
-        guesses = (
-            join_with(points, scratch.materialize(guesses), [group], "broadcast")
-            .groupBy(group, ring, F.floor(bearing * _SECTORS_PER_RADIAN))
-            .agg(
-                F.expr("sum(lat * weight) / sum(weight) AS lat"),
-                F.expr("sum(lon * weight) / sum(weight) AS lon"),
-                F.expr("sum(weight) AS weight"),
-            )
-            .select(group, "lat", "lon", "weight")
-            .groupBy(group)
-            .applyInPandas(solve, guesses.schema)
-        )
-    return scratch.materialize(guesses)
+    return sectors.groupBy(group).applyInPandas(solve, schema)

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from beatbook.functions.once import once
+
 VALUE_SLOTS = {"whole_value": "bigint", "real_value": "double", "text_value": "string"}
 
 _SLOT_OF_TYPE = {"int": "whole_value", "bigint": "whole_value", "double": "real_value"}
@@ -18,6 +20,13 @@ def move_to_front(table: DataFrame, *first: str) -> DataFrame:
     return table.select(*first, *(name for name in table.columns if name not in first))
 
 
+def with_required(table: DataFrame, **columns: Column) -> DataFrame:
+    """Add derived columns, each worked out once, and keep the rows in which none of them is null."""
+    for name, value in columns.items():
+        table = table.withColumn(name, once(value)).filter(f"{name} IS NOT NULL")
+    return table
+
+
 def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a table. They go through Arrow, so reading them starts no Python worker."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

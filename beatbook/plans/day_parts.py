@@ -15,8 +15,9 @@ from beatbook.functions.dates import (
     hour_of,
     year_of,
 )
-from beatbook.operators.aggregates import count_as
+from beatbook.operators.aggregates import count_as, sum_of
 from beatbook.operators.ranking import group_total
+from beatbook.operators.reshape import with_required
 from beatbook.schemas import INCIDENT_FIELD
 from beatbook.sources.csv_files import Paths, read_data_lines
 from beatbook.sources.line_archive import restore_delivery
@@ -90,13 +91,9 @@ def weekday_hour_profile(spark: SparkSession, source: Source) -> DataFrame:
     """
     slot = ["prec", "weekday_no", "hour_no"]
     counts = (
-        read_incidents(spark, source)
+        with_required(read_incidents(spark, source), weekday_no=F.weekday(day_of()) + 1)
         .filter(F.col("time_occ").between(0, 2359))
-        .groupBy(
-            F.col("area").alias("prec"),
-            (F.weekday(day_of()) + 1).alias("weekday_no"),
-            hour_of().alias("hour_no"),
-        )
+        .groupBy(F.col("area").alias("prec"), "weekday_no", hour_of().alias("hour_no"))
         .agg(count_as("crime_total"))
     )
     grid = (
@@ -114,17 +111,22 @@ def weekday_hour_profile(spark: SparkSession, source: Source) -> DataFrame:
 def incident_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Count incidents by year, area and part of the day, with subtotals and a grand total.
 
-    ``depth`` is the number of columns grouped by, which tells a subtotal from a real null.
+    ``depth`` is the number of columns grouped by, which tells a subtotal from a real null. Distinct
+    records are counted as bits, 64 neighbouring numbers to a word, which keeps the shuffle small.
     """
+    keys = ["year", "area", "day_part"]
+    levels = [["word_no", *keys[:depth]] for depth in range(len(keys) + 1)]
     return (
         read_incidents(spark, source)
         .withColumns({"year": year_of(), "day_part": day_part_of(), "is_gun": is_gun()})
-        .rollup("year", "area", "day_part")
+        .selectExpr("*", "shiftright(dr_no, 6) AS word_no", "shiftleft(1L, int(dr_no & 63)) AS bit")
+        .groupingSets(levels, "word_no", *keys)
         .agg(
-            (3 - F.bit_count(F.grouping_id())).alias("depth"),
+            (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
             count_as("crime_total"),
             F.count_if("is_gun").alias("gun_total"),
-            F.count_distinct("dr_no").alias("record_count"),
+            F.bit_count(F.bit_or("bit")).alias("record_count"),
         )
-        .select("depth", "year", "area", "day_part", "crime_total", "gun_total", "record_count")
+        .groupBy("depth", *keys)
+        .agg(*map(sum_of, ["crime_total", "gun_total", "record_count"]))
     )

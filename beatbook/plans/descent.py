@@ -14,6 +14,7 @@ from beatbook.functions.text import amount
 from beatbook.operators.aggregates import count_as, sum_of
 from beatbook.operators.joins import check_join_method, join_with
 from beatbook.operators.ranking import bottom_k, group_total, top_k
+from beatbook.operators.reshape import with_required
 from beatbook.plans.zip_codes import CITY_PREFIX, is_in_city, point_zips, zip_incomes
 from beatbook.sources import filesystem
 from beatbook.sources.csv_files import Paths, parse_lines, read_csv, read_data_lines
@@ -198,13 +199,12 @@ def descent_by_income_quintile(
     )
     share = F.col("total_victims") / group_total("total_victims", "year", "quintile")
     return (
-        read_incidents(spark, source)
+        with_required(read_incidents(spark, source), year=year_of())
         .filter("vict_descent IS NOT NULL")
-        .groupBy(*POINT, year_of().alias("year"), _descent_code())
+        .groupBy(*POINT, "year", _descent_code())
         .agg(count_as("total_victims"))
         .join(point_quintiles, list(POINT))
         .groupBy("year", "quintile", "descent_code")
         .agg(sum_of("total_victims"))
-        .dropna()
         .withColumn("share", share)
     )

@@ -9,8 +9,8 @@ from beatbook.functions.codes import STREET
 from beatbook.functions.dates import GREEK_DAY_PARTS, year_of
 from beatbook.functions.points import is_usable, plain_zeros
 from beatbook.functions.text import tidy_address
-from beatbook.operators.aggregates import count_as, sum_of
-from beatbook.operators.reshape import one_row_each
+from beatbook.operators.aggregates import count_as, frequent_values, sum_of
+from beatbook.operators.reshape import one_row_each, with_required
 from beatbook.plans.day_parts import day_part_counts
 from beatbook.plans.station_distance import with_station_distance
 from beatbook.sources import scratch
@@ -27,13 +27,13 @@ def location_sketches(incidents: DataFrame) -> DataFrame:
     """Per area and year, the ``crime_total`` and a mergeable HyperLogLog ``sketch`` of its points."""
     point_hash = F.xxhash64(*plain_zeros())
     return (
-        incidents.filter(is_usable())
-        .groupBy("area", year_of().alias("year"))
+        with_required(incidents, year=year_of())
+        .filter(F.col("area").isNotNull() & is_usable())
+        .groupBy("area", "year")
         .agg(
             count_as("crime_total"),
             F.hll_sketch_agg(point_hash, _SKETCH_REGISTER_BITS).alias("sketch"),
         )
-        .dropna(subset=["area", "year"])
     )
 
 
@@ -69,17 +69,13 @@ def approx_distance_quantiles(
 
 
 def approx_frequent_addresses(spark: SparkSession, source: Source, one_in: int = 5000) -> DataFrame:
-    """Find the addresses that have at least one in ``one_in`` of all incidents with an address."""
-    addresses = (
-        read_incidents(spark, source)
-        .groupBy("address")
-        .agg(count_as("approx_total"))
-        .groupBy(tidy_address("address").alias("address"))
-        .agg(sum_of("approx_total"))
-        .filter("address <> ''")
-    )
-    total = addresses.agg(F.sum("approx_total")).scalar()
-    return addresses.filter(F.col("approx_total") * one_in >= total)
+    """Find the addresses with about one in ``one_in`` of all incidents, or more, from a sketch.
+
+    Case and extra spaces don't matter, and incidents without an address aren't counted.
+    """
+    addresses = read_incidents(spark, source).filter("trim(address) <> ''")
+    tidied = addresses.select(tidy_address("address").alias("address"))
+    return frequent_values(tidied, "address", one_in).toDF("address", "approx_total")
 
 
 def sampled_day_part_totals(

@@ -9,6 +9,7 @@ from beatbook.operators.aggregates import count_as
 from beatbook.operators.components import label_components
 from beatbook.operators.joins import join_with
 from beatbook.operators.ranking import top_n_per_group
+from beatbook.operators.reshape import with_required
 from beatbook.operators.spatial import cells_around
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents
@@ -17,11 +18,10 @@ from beatbook.sources.tables import Source, read_incidents
 def grid_hotspots_per_year(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """Rank each year's hottest map cells by the incidents in them and their eight neighbours."""
     blocks = (
-        read_incidents(spark, source)
+        with_required(read_incidents(spark, source), year=year_of())
         .filter(is_usable())
-        .groupBy(year_of().alias("year"), *map_cell())
+        .groupBy("year", *map_cell())
         .agg(count_as("in_cell"))
-        .filter("year IS NOT NULL")
         .select("year", "in_cell", F.struct(*CELL).alias("origin"), cells_around(1))
         .groupBy("year", *CELL)
         .agg(

@@ -3,15 +3,16 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.codes import has_method_codes, method_codes
 from beatbook.functions.dates import day_of, year_of
 from beatbook.operators.aggregates import count_as, histogram_quantiles, sum_of
+from beatbook.operators.itemsets import frequent_itemsets
 from beatbook.operators.ranking import group_total, top_n_per_group
-from beatbook.operators.reshape import from_rows
+from beatbook.operators.reshape import with_required
+from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents, read_table
 
 # For each kind of code, the columns that hold the code and its description.
@@ -46,10 +47,10 @@ def top_offences_per_division_year(spark: SparkSession, source: Source, n: int =
     """Find each division's commonest offences in every year, with their shares of all its offences."""
     stations = read_table(spark, source, "stations")
     shares = (
-        read_incidents(spark, source)
-        .groupBy(F.col("area").alias("prec"), year_of().alias("year"), "crm_cd")
+        with_required(read_incidents(spark, source), year=year_of())
+        .filter("crm_cd IS NOT NULL")
+        .groupBy(F.col("area").alias("prec"), "year", "crm_cd")
         .agg(count_as("crime_total"))
-        .dropna()
         .join(stations, "prec")
         .groupBy("division", "year", "crm_cd")
         .agg(sum_of("crime_total"))
@@ -64,11 +65,12 @@ def report_delay_by_offence(spark: SparkSession, source: Source) -> DataFrame:
 
     It shows how incomplete recent counts are. Reports that precede their occurrence are left out.
     """
+    delay = F.datediff(day_of("date_rptd"), day_of("date_occ"))
     histogram = (
-        read_incidents(spark, source)
-        .groupBy("crm_cd", F.datediff(day_of("date_rptd"), day_of("date_occ")).alias("days"))
-        .agg(count_as("crime_total"))
+        with_required(read_incidents(spark, source), days=delay)
         .filter("days >= 0")
+        .groupBy("crm_cd", "days")
+        .agg(count_as("crime_total"))
     )
     return histogram_quantiles(
         histogram,
@@ -89,18 +91,18 @@ def frequent_mo_code_sets(
 
     A set must be in at least ``least_rows`` rows, and one in ``one_in`` of all rows with codes.
     """
-    coded = read_incidents(spark, source).filter(has_method_codes())
-    row_count = coded.count()
+    baskets = scratch.materialize(
+        read_incidents(spark, source)
+        .filter(has_method_codes())
+        .groupBy("mocodes")
+        .agg(count_as("weight"))
+        .select(method_codes().alias("items"), "weight")
+    )
+    row_count = baskets.agg(F.sum("weight")).first()[0] or 0
     needed = max(math.ceil(Fraction(row_count, one_in)), least_rows)
-    if needed > row_count:
-        found = from_rows(spark, [], "items array<string>, freq bigint")
-    else:
-        # FP-growth rounds support × rows up, so half a row less lands exactly on the count.
-        miner = FPGrowth(minSupport=(needed - 0.5) / row_count)
-        found = miner.fit(coded.select(method_codes().alias("items"))).freqItemsets
-    return found.select(
-        F.array_join(F.sort_array("items"), " ").alias("codes"),
-        F.array_size("items").alias("set_size"),
-        F.col("freq").alias("crime_total"),
-        F.try_divide("freq", F.lit(row_count)).alias("support"),
+    return frequent_itemsets(baskets, needed).selectExpr(
+        "members AS codes",
+        "size AS set_size",
+        "weight AS crime_total",
+        f"try_divide(weight, {row_count}) AS support",
     )

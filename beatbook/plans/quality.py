@@ -9,7 +9,7 @@ from beatbook.functions.dates import day_of, is_clock_time, year_of
 from beatbook.functions.points import POINT, is_null_island, is_on_earth, is_usable
 from beatbook.operators.aggregates import count_as, sum_of
 from beatbook.operators.joins import join_with
-from beatbook.operators.reshape import VALUE_SLOTS, one_row_each, unpivot_exact
+from beatbook.operators.reshape import VALUE_SLOTS, one_row_each, unpivot_exact, with_required
 from beatbook.plans.zip_codes import is_in_city, point_zips
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents, read_table
@@ -154,10 +154,9 @@ def same_event_records(spark: SparkSession, source: Source) -> DataFrame:
     """Find events (one day, time, point and offence) that were filed under several numbers."""
     event = ["occ_day", "time_occ", *POINT, "crm_cd"]
     return (
-        read_incidents(spark, source)
+        with_required(read_incidents(spark, source), occ_day=day_of())
         .filter(is_usable())
-        .withColumn("occ_day", day_of())
-        .dropna(subset=event)
+        .dropna(subset=["time_occ", "crm_cd"])
         .groupBy(*event)
         .agg(
             F.count_distinct("dr_no").alias("record_count"),

@@ -9,14 +9,15 @@ from beatbook.functions.points import POINT, is_usable
 from beatbook.operators.aggregates import count_as, sum_of
 from beatbook.operators.joins import join_with
 from beatbook.operators.proximity import EVENT, count_forerunners, label_chains
+from beatbook.operators.reshape import with_required
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents
 
 
 def dated_incidents(incidents: DataFrame) -> DataFrame:
     """The distinct rows of ``dr_no``, ``lat``, ``lon`` and ``day`` with a day and a usable point."""
-    located = incidents.filter(is_usable()).select("dr_no", *POINT, day_of().alias("day"))
-    return located.filter("day IS NOT NULL").distinct()
+    dated = with_required(incidents.filter(is_usable()), day=day_of())
+    return dated.select("dr_no", *EVENT).distinct()
 
 
 def repeat_gaps_at_point(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,6 @@ from beatbook.functions.points import POINT, is_usable
 from beatbook.functions.text import as_number, strip
 from beatbook.operators.aggregates import count_as, weighted_median
 from beatbook.operators.joins import check_join_method, join_with
-from beatbook.operators.ranking import rank_within
 from beatbook.schemas import INCIDENT_FIELD, STATION_FIELD
 from beatbook.sources import scratch
 from beatbook.sources.csv_files import Paths, read_data_lines, with_fields

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import day_of
 from beatbook.operators.aggregates import count_as
+from beatbook.operators.reshape import with_required
 from beatbook.sources.tables import Source, read_incidents
 
 
@@ -18,11 +19,8 @@ def _total_between(timeline: WindowSpec, first: int, last: int) -> Column:
 
 def area_month_counts(incidents: DataFrame) -> DataFrame:
     """The ``crime_total`` of each ``area`` and ``month_start``, over rows with a real date."""
-    return (
-        incidents.groupBy("area", F.trunc(day_of(), "month").alias("month_start"))
-        .agg(count_as("crime_total"))
-        .filter("month_start IS NOT NULL")
-    )
+    dated = with_required(incidents, month_start=F.trunc(day_of(), "month"))
+    return dated.groupBy("area", "month_start").agg(count_as("crime_total"))
 
 
 def monthly_change_by_area(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,10 +56,10 @@ def daily_spikes_by_area(
     days = Window.partitionBy("area").orderBy(F.unix_date("occ_day"))
     total = F.col("crime_total")
     return (
-        read_incidents(spark, source)
-        .groupBy("area", day_of().alias("occ_day"))
+        with_required(read_incidents(spark, source), occ_day=day_of())
+        .filter("area IS NOT NULL")
+        .groupBy("area", "occ_day")
         .agg(count_as("crime_total"))
-        .dropna()
         .withColumn("prior_total", _total_between(days, -baseline_days, -1))
         .filter((total >= least_total) & (baseline_days * total > factor * F.col("prior_total")))
     )

@@ -13,6 +13,7 @@ from beatbook.functions.points import POINT, is_usable
 from beatbook.functions.text import amount, first_integer
 from beatbook.operators.aggregates import count_as, sum_of
 from beatbook.operators.joins import join_with
+from beatbook.operators.reshape import with_required
 from beatbook.operators.spatial import nearest_site
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents, read_table
@@ -96,14 +97,13 @@ def incidents_with_zip_income(
 def zip_year_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise each ZIP code per year: all, street and gun incidents beside its median income."""
     per_point = (
-        read_incidents(spark, source)
-        .groupBy(*POINT, year_of().alias("year"))
+        with_required(read_incidents(spark, source), year=year_of())
+        .groupBy(*POINT, "year")
         .agg(
             count_as("crime_total"),
             F.count_if(F.col("premis_desc") == STREET).alias("street_total"),
             F.count_if(is_gun()).alias("gun_total"),
         )
-        .dropna()
     )
     per_zip = (
         per_point.join(point_zips(read_table(spark, source, "geocode")), list(POINT))

@@ -34,6 +34,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, if it exists and its file system keeps track."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    return file_system.getFileStatus(hadoop_path).getModificationTime() or None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones and markers aside. A missing folder has none."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -43,12 +51,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder, unless it exists."""
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.mkdirs(hadoop_path)
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name, which is removed when the application ends."""
     path = join(parent, f"{prefix}-{uuid.uuid4().hex}")

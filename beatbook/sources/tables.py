@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatbook import schemas
 from beatbook.sources import filesystem
@@ -20,6 +21,8 @@ Source = str | Mapping[str, Paths]
 
 _CSV_PATH = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 
+_known_schemas: dict[str, tuple[int | None, StructType]] = {}
+
 
 def table_paths(source: Source, name: str) -> list[str]:
     """Where a source keeps a table."""
@@ -30,6 +33,17 @@ def table_paths(source: Source, name: str) -> list[str]:
     return path_list(source[name])
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder. Finding its schema takes a job, so it is kept until a change."""
+    modified_at = filesystem.modified_at(spark, path)
+    seen_at, schema = _known_schemas.get(path, (None, None))
+    if modified_at and modified_at == seen_at:
+        return spark.read.schema(schema).parquet(path)
+    table = spark.read.parquet(path)
+    _known_schemas[path] = (modified_at, table.schema)
+    return table
+
+
 def conform(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Give a table's columns the declared names and types, by position."""
     if table.dtypes == list(columns.items()):
@@ -46,7 +60,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     paths = table_paths(source, name)
     if all(_CSV_PATH.search(path) for path in paths):
         return read_csv(spark, paths, columns)
-    return reduce(DataFrame.union, [conform(spark.read.parquet(path), columns) for path in paths])
+    return reduce(DataFrame.union, [conform(read_parquet(spark, path), columns) for path in paths])
 
 
 def read_incidents(spark: SparkSession, source: Source, with_shard: bool = False) -> DataFrame:

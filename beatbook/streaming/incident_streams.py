@@ -7,14 +7,14 @@ from pyspark.sql.streaming import DataStreamReader
 from beatbook import schemas
 from beatbook.functions.codes import is_gun
 from beatbook.functions.dates import day_of
-from beatbook.functions.once import once
 from beatbook.functions.points import POINT, is_usable, plain_zeros
 from beatbook.operators.aggregates import count_as, sum_of
+from beatbook.operators.reshape import with_required
 from beatbook.plans import day_parts, months, station_distance
 from beatbook.sources import filesystem, scratch
 from beatbook.sources.csv_files import read_data_lines
 from beatbook.sources.tables import Source, read_incidents, read_table
-from beatbook.streaming.job import GROWING_STATE, KeyedStreamJob, StreamJob
+from beatbook.streaming.job import GROWING_STATE, SMALL_STATE, KeyedStreamJob, StreamJob
 from beatbook.streaming.replay import replay_archive, replay_table
 
 WINDOW_DAYS = 7
@@ -26,6 +26,7 @@ class TopMonths(StreamJob):
 
     input_columns = schemas.pick(schemas.INCIDENTS, "date_occ")
     result_schema = "year int, month int, crime_total bigint, ranking int"
+    settings = SMALL_STATE
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
         return months.monthly_counts(arriving)
@@ -65,6 +66,7 @@ class GunDistances(StreamJob):
 
     input_columns = schemas.pick(schemas.INCIDENTS, "area", "weapon_used_cd", *POINT)
     result_schema = "division string, average_distance double, crime_total bigint"
+    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
         super().__init__(spark, folder)
@@ -89,8 +91,7 @@ class AreaSlidingCounts(KeyedStreamJob):
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
         return (
-            arriving.withColumn("day", once(day_of()))
-            .filter("day IS NOT NULL")
+            with_required(arriving, day=day_of())
             .withColumn("days_in", F.explode(F.lit(list(range(WINDOW_DAYS)))))
             .groupBy("area", F.date_sub("day", "days_in").alias("window_start"))
             .agg(count_as("crime_total"), F.count_if(is_gun()).alias("gun_total"))
@@ -105,17 +106,15 @@ class GunBursts(StreamJob):
 
     input_columns = schemas.pick(schemas.INCIDENTS, "date_occ", "weapon_used_cd", *POINT)
     result_schema = "lat double, lon double, first_day date, last_day date, crime_total bigint"
-    default_settings = GROWING_STATE
+    settings = GROWING_STATE
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
         # Days are laid on a clock without time zones. Half a day's slack lets a full gap continue.
         midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 24 * 3600)
         gap = f"{BURST_GAP_DAYS * 24 + 12} hours"
         return (
-            arriving.filter(is_gun() & is_usable())
-            .select(*plain_zeros(), day_of().alias("day"))
-            .filter("day IS NOT NULL")
-            .withColumn("midnight", midnight)
+            with_required(arriving.filter(is_gun() & is_usable()), day=day_of())
+            .select(*plain_zeros(), "day", midnight.alias("midnight"))
             .groupBy(*POINT, F.session_window("midnight", gap))
             .agg(
                 F.min("day").alias("first_day"),

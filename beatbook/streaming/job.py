@@ -12,6 +12,9 @@ from beatbook.operators.aggregates import latest_per_key
 from beatbook.sources import filesystem
 from beatbook.sources.versions import VersionedTable
 
+# For a few hundred sums: every shuffle partition costs a saved file per batch, however empty.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 # For state that grows with the input: keep it off the heap, and save only what a batch changed.
 GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +35,7 @@ class StreamJob(ABC):
     input_columns: Mapping[str, str]
     result_schema: str
     output_mode = "complete"
-    default_settings: Mapping[str, str] = {}
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -47,7 +50,7 @@ class StreamJob(ABC):
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _session_defaults(self.spark, self.default_settings):
+        with _session_settings(self.spark, self.settings):
             return (
                 self._transform(self._watch(reader, str(inbox)))
                 .writeStream.outputMode(self.output_mode)
@@ -101,13 +104,16 @@ class KeyedStreamJob(StreamJob):
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't made. A stream copies the session as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream takes a copy of the session as it starts."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

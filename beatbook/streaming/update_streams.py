@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook import schemas
 from beatbook.operators.aggregates import count_as
+from beatbook.operators.skew import SALT
 from beatbook.plans.updates import PRECEDENCE, winning_updates
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_table
@@ -34,7 +35,11 @@ class LatestRecords(KeyedStreamJob):
 
 
 class UpdateLateness(StreamJob):
-    """Updates, withdrawals and late arrivals per day of revision, each update counted once."""
+    """Updates, withdrawals and late arrivals per day of revision, each update counted once.
+
+    A stream drops duplicates only after shuffling them, so copies are first thinned out under a
+    salt. Otherwise an update that is resent without end would flood a single task.
+    """
 
     input_columns = schemas.pick(
         schemas.UPDATES, "update_id", "revised_at", "published_at", "withdrawn"
@@ -43,12 +48,14 @@ class UpdateLateness(StreamJob):
         "revised_day date, update_count bigint, withdrawal_count bigint, late_count bigint,"
         " max_delay_seconds bigint"
     )
-    default_settings = GROWING_STATE
+    settings = GROWING_STATE
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
         delay = F.expr("bigint(floor(CAST(published_at - revised_at AS DECIMAL(24, 6))))")
         return (
-            arriving.dropDuplicates(["update_id"])
+            arriving.withColumn(SALT, F.spark_partition_id())
+            .dropDuplicates(["update_id", SALT])
+            .dropDuplicates(["update_id"])
             .groupBy(F.col("revised_at").cast("date").alias("revised_day"))
             .agg(
                 count_as("update_count"),

@@ -9,14 +9,8 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        # A zone with daylight saving time shows up any result that depends on the session's zone.
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Tiny jobs end before the optimising compiler could repay its work.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = local_session(4, settings)
+    # A zone with daylight saving time shows up any result that depends on the session's zone.
+    session = local_session(4, {"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

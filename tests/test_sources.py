@@ -4,6 +4,8 @@ import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -12,7 +14,7 @@ from beatbook.operators.reshape import from_rows
 from beatbook.sources import scratch
 from beatbook.sources.csv_files import read_csv, read_data_lines
 from beatbook.sources.line_archive import archive_files, restore_files
-from beatbook.sources.tables import read_incidents, read_table
+from beatbook.sources.tables import read_incidents, read_parquet, read_table
 from beatbook.sources.versions import VersionedTable
 from tests.builders import INCIDENT_HEADER, archive, csv_line, incident
 
@@ -38,7 +40,7 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path):
 
 
 def test_an_archive_survives_a_round_trip_through_parts_and_blocks(spark, tmp_path, configure):
-    files = {"a b+%=.csv": ["H", *map(str, range(60)), "", "H", " x "], "b.csv": ["only ñ"]}
+    files = {"a b+%=.csv": ["H", *(f"{n:01000}" for n in range(60)), "", "H", " x "], "b.csv": ["only ñ"]}
     rows = [tuple(line.values()) for line in archive(files)]
     folder = str(tmp_path / "restored")
     lines = from_rows(spark, rows[::-1], schemas.ddl(schemas.LINES))
@@ -46,7 +48,7 @@ def test_an_archive_survives_a_round_trip_through_parts_and_blocks(spark, tmp_pa
     assert restore_files(lines, folder, lines_per_part=5) == sorted(files)
     parts = list(Path(folder, "a b+%=.csv").glob("*/*.txt"))
     assert len(parts) == 13 and all(part.read_text().startswith("H\n") for part in parts)
-    configure("spark.sql.files.maxPartitionBytes", "8")
+    configure("spark.sql.files.maxPartitionBytes", "2000")
     assert sorted(archive_files(spark, folder).collect()) == rows
 
 
@@ -61,6 +63,14 @@ def test_shards_are_appended_by_position_from_csv_and_parquet(spark, tmp_path):
     assert incidents.collect() == [tuple(map(row.get, schemas.INCIDENTS))] * 2
 
 
+def test_a_rewritten_file_is_read_with_its_new_schema(spark, tmp_path):
+    path = str(tmp_path / "table.parquet")
+    for name in ("first", "second"):
+        pq.write_table(pa.table({name: [1]}), path)
+        for _ in range(2):
+            assert read_parquet(spark, path).first().asDict() == {name: 1}
+
+
 def test_a_missing_or_misshapen_table_is_an_error(spark, awkward):
     with pytest.raises(ValueError, match="No path"):
         read_table(spark, {}, "income")
