@@ -32,9 +32,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming, models, extracts):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                    jobs[name] = member
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and _is_job(function):
+                    jobs[name] = function
     return jobs
 
 
@@ -101,7 +102,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     jobs = find_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
-    name, cores, output, rows, explain = map(options.pop, ("job", "local", "output", "rows", "explain"))
+    name = options.pop("job")
+    cores, output, rows, explain = map(options.pop, ("local", "output", "rows", "explain"))
     spark = local_session(cores) if cores else submitted_session(f"beatbook {name}")
     result = jobs[name](spark, **options)
     if explain:

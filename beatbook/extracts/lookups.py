@@ -31,7 +31,7 @@ def point_incomes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def incident_zips(spark: SparkSession, source: Source, method: str = "auto") -> DataFrame:
-    """Match incidents to the geocoded point with exactly their coordinates, and give its ZIP code."""
+    """Give incidents the ZIP code of the geocoded point with exactly their coordinates."""
     incidents = read_incidents(spark, source).select(*POINT, "dr_no")
     return join_with(incidents, point_zips(read_table(spark, source, "geocode")), POINT, method)
 

@@ -84,12 +84,14 @@ def victim_age_by_offence(spark: SparkSession, source: Source) -> DataFrame:
 def citywide_gun_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the divisions' sums and counts into the city's mean gun distance per year."""
     mean = merged_mean("distance_sum", "crime_total").alias("average_distance")
-    return gun_distance_by_division_year(spark, source).groupBy("year").agg(mean, sum_of("crime_total"))
+    partials = gun_distance_by_division_year(spark, source)
+    return partials.groupBy("year").agg(mean, sum_of("crime_total"))
 
 
 def latest_incidents_per_area(spark: SparkSession, source: Source, n: int = 3) -> DataFrame:
     """List each area's most recent incidents."""
-    dated = read_incidents(spark, source).select("area", day_of().alias("occ_day"), "time_occ", "dr_no")
+    incidents = read_incidents(spark, source)
+    dated = incidents.select("area", day_of().alias("occ_day"), "time_occ", "dr_no")
     return top_n_per_group(dated, ["area"], [F.desc("occ_day"), F.desc("time_occ"), "dr_no"], n)
 
 

@@ -30,12 +30,23 @@ def _with_traits(incidents: DataFrame) -> DataFrame:
 
 
 def trait_surprises(incidents: DataFrame) -> DataFrame:
-    """The ``bits`` of surprise in each offence, and in each other trait given the offence."""
+    """The ``bits`` of surprise in each offence, and in each other trait given the offence.
+
+    ``excess`` is how far that is above the mean, since an hour, say, is always hard to guess.
+    """
+    rows, bits = F.col("rows"), F.col("bits")
     is_offence = F.col("aspect") == ASPECTS.index("offence")
-    offence_rows = F.sum(F.when(is_offence, F.col("rows"))).over(Window.partitionBy("offence"))
+    offence_rows = F.sum(F.when(is_offence, rows)).over(Window.partitionBy("offence"))
     peers = F.when(is_offence, incidents.count()).otherwise(offence_rows)
-    counts = _with_traits(incidents).groupBy(*_TRAIT).agg(count_as("rows"))
-    return counts.select(*_TRAIT, F.log2(peers / F.col("rows")).alias("bits"))
+    alternatives = Window.partitionBy("aspect", F.when(~is_offence, F.col("offence")))
+    mean_bits = F.sum(rows * bits).over(alternatives) / F.sum(rows).over(alternatives)
+    return (
+        _with_traits(incidents)
+        .groupBy(*_TRAIT)
+        .agg(count_as("rows"))
+        .withColumn("bits", F.log2(peers / rows))
+        .select(*_TRAIT, "bits", (bits - mean_bits).alias("excess"))
+    )
 
 
 def unusual_incident_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,23 +54,19 @@ def unusual_incident_scores(spark: SparkSession, source: Source) -> DataFrame:
 
     The ``score`` is in bits: one more means half as likely. It adds up how rare the offence is and,
     among incidents of that offence, how rare the kind of place, the hour, the weapon and the rarest
-    method code are. Each part has a column, and ``oddest_aspect`` names the largest.
+    method code are. Each part has a column, and ``oddest_aspect`` tells where to look first.
     """
     incidents = read_incidents(spark, source, with_shard=True)
     surprises = scratch.materialize(trait_surprises(incidents))
     numbered = incidents.withColumn("row_id", F.monotonically_increasing_id())
     parts = [f"{aspect}_bits" for aspect in ASPECTS]
-    largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
     return (
         join_with(_with_traits(numbered), surprises, _TRAIT, "broadcast")
         .groupBy("row_id", "shard", "dr_no", "crm_cd")
-        .agg(*(F.expr(f"max(if(aspect = {no}, bits, 0)) AS {part}") for no, part in enumerate(parts)))
-        .select(
-            "shard",
-            "dr_no",
-            "crm_cd",
-            F.expr(" + ".join(parts)).alias("score"),
-            F.element_at(F.lit(list(ASPECTS)), largest).alias("oddest_aspect"),
-            *parts,
+        .agg(
+            F.get(F.lit(list(ASPECTS)), F.max_by("aspect", "excess")).alias("oddest_aspect"),
+            *(F.expr(f"max(if(aspect = {n}, bits, 0)) AS {part}") for n, part in enumerate(parts)),
         )
+        .withColumn("score", F.expr(" + ".join(parts)))
+        .select("shard", "dr_no", "crm_cd", "score", "oddest_aspect", *parts)
     )

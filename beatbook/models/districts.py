@@ -18,7 +18,7 @@ _SEEDS = range(20)
 
 
 def district_profiles(incidents: DataFrame) -> DataFrame:
-    """Each district's ``crime_total`` and ``profile``: the share of every offence code, in order."""
+    """Each district's ``crime_total`` and ``profile``: the shares of all offence codes."""
     districts = scratch.materialize(
         incidents.groupBy("rpt_dist_no", "crm_cd")
         .agg(count_as("crime_total"))
@@ -33,11 +33,11 @@ def district_profiles(incidents: DataFrame) -> DataFrame:
     if len(codes) > MAX_OFFENCE_CODES:
         raise ValueError(f"There are more than {MAX_OFFENCE_CODES} offence codes")
     listed = ", ".join(str(code) for (code,) in sorted(codes))
+    share = "coalesce(try_element_at(counts, code), 0) / crime_total"
     return districts.selectExpr(
         "rpt_dist_no",
         "crime_total",
-        f"""transform(CAST(array({listed}) AS array<int>),
-                      code -> coalesce(try_element_at(counts, code), 0) / crime_total) AS profile""",
+        f"transform(CAST(array({listed}) AS array<int>), code -> {share}) AS profile",
     )
 
 
@@ -62,11 +62,11 @@ def cluster_district_profiles(spark: SparkSession, source: Source, k: int = 5) -
         clustered = _fit_without_empty_clusters(profiles, k).transform(profiles)
     else:
         clustered = profiles.withColumn("prediction", F.lit(0))
-    centres = clustered.groupBy("prediction").agg(
+    k_centres = clustered.groupBy("prediction").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    return clustered.join(F.broadcast(centres), "prediction").selectExpr(
+    return clustered.join(F.broadcast(k_centres), "prediction").selectExpr(
         "rpt_dist_no",
         "crime_total",
         "prediction AS cluster_no",

@@ -29,7 +29,8 @@ def monthly_series(
     return (
         stations.selectExpr("prec", f"explode(sequence({(first_year - year) * 12}, 11)) AS t")
         .join(counts, ["prec", "t"], "left")
-        .selectExpr("prec", "t", "pmod(t, 12) + 1 AS month", "coalesce(crime_total, 0) AS crime_total")
+        .fillna({"crime_total": 0})
+        .withColumn("month", F.pmod("t", 12) + 1)
     )
 
 
@@ -57,7 +58,8 @@ def _trends(history: DataFrame, seasons: DataFrame) -> DataFrame:
             F.expr("regr_slope(y, t) AS slope"),
             F.expr("avg(y) / regr_sxx(y, t) AS noise"),
         )
-        .withColumn("slope", F.expr("coalesce(slope * try_divide(slope * slope, slope * slope + 2 * noise), 0)"))
+        .withColumn("trust", F.expr("try_divide(slope * slope, slope * slope + 2 * noise)"))
+        .withColumn("slope", F.expr("coalesce(slope * trust, 0)"))
     )
 
 

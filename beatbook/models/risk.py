@@ -63,7 +63,7 @@ def with_probability(
 
 
 def predict_gun_use(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn from the older shard how likely an incident is to involve a gun, and score the newer."""
+    """Learn from the older shard which incidents involve a gun, and score the newer shard's."""
     past, present = past_and_present(spark, source)
     gun_used = F.coalesce(is_gun(), F.lit(False))
     return with_probability(past, present, _circumstances(), gun_used).select(

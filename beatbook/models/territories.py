@@ -64,11 +64,12 @@ def label_cells(votes: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def predict_area_from_point(spark: SparkSession, source: Source) -> DataFrame:
-    """Predict the area of the newer shard's incidents from their point, so that all get a station."""
-    past, present = past_and_present(spark, source)
+    """Predict each newer incident's area from its point, so that every one can get a station."""
+    past, present = (shard.filter(is_located()) for shard in past_and_present(spark, source))
     stations = read_table(spark, source, "stations")
-    served = join_with(past.filter(is_located()), stations, {"area": "prec"}, "broadcast", "left_semi")
-    votes = weighted_examples(served, [*map_cell(_CELLS_PER_DEGREE), "area"])
-    asked = present.filter(is_located()).select("dr_no", *POINT, "area", *map_cell(_CELLS_PER_DEGREE))
+    cell = map_cell(_CELLS_PER_DEGREE)
+    served = join_with(past, stations, {"area": "prec"}, "broadcast", "left_semi")
+    votes = weighted_examples(served, [*cell, "area"])
+    asked = present.select("dr_no", *POINT, "area", *cell)
     labels = scratch.materialize(label_cells(votes, asked.select(*CELL).distinct()))
     return join_with(asked, labels, CELL).drop(*CELL)

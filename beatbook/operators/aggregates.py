@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # Values in one bucket of a median search differ by about one part in this many.
 _BUCKET_RESOLUTION = 2000
-# A sketch that tracks n values is off by at most 2.7 / n of all rows.
-_COUNTERS_PER_SHARE = 6
+# A sketch that tracks n values is off by at most 3.5 / n of all rows.
+_COUNTERS_PER_SHARE = 8
 _SKETCH_LOTS = 512
 
 
@@ -61,12 +61,12 @@ def histogram_quantiles(
             "_total": F.sum(weight).over(in_group),
         }
     )
-    quantiles = [
-        F.expr(
-            f"min({value}) FILTER (WHERE _so_far * {share.denominator} >= _total * {share.numerator})"
-        ).alias(name)
+    so_far, total = F.col("_so_far"), F.col("_total")
+    reached = {
+        name: so_far * share.denominator >= total * share.numerator
         for name, share in fractions.items()
-    ]
+    }
+    quantiles = [F.min(F.when(reached[name], F.col(value))).alias(name) for name in fractions]
     return running.groupBy(*groups).agg(*quantiles, *extras)
 
 
@@ -106,13 +106,14 @@ def frequent_values(table: DataFrame, value: str, one_in: int) -> DataFrame:
     values that come close are listed too. Sketches are merged in two steps, so that no task has to
     take them all.
     """
-    sketches = table.withColumn("_lot", F.spark_partition_id() % _SKETCH_LOTS).groupBy("_lot").agg(
-        F.expr(f"approx_top_k_accumulate({value}, {_COUNTERS_PER_SHARE * one_in}) AS sketch"),
-        F.count(value).alias("rows"),
-    )
+    counters = _COUNTERS_PER_SHARE * one_in
     return (
-        sketches.agg(F.expr("approx_top_k_combine(sketch) AS sketch"), sum_of("rows"))
+        table.withColumn("lot", F.spark_partition_id() % _SKETCH_LOTS)
+        .groupBy("lot")
+        .agg(F.expr(f"approx_top_k_accumulate({value}, {counters}) AS sketch"), count_as("rows"))
+        .groupBy(F.lit("all lots"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), sum_of("rows"))
         .selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
-        .filter(f"item IS NOT NULL AND count * {one_in} >= rows")
+        .filter(f"count * {one_in} >= rows")
         .selectExpr(f"item AS {value}", "count")
     )

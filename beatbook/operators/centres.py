@@ -19,7 +19,11 @@ from beatbook.operators.joins import join_with
 from beatbook.sources import scratch
 
 _FEW_CENTRES = 32
-_PRICE_STEP, _PRICE_MOMENTUM, _PRICE_COOLING = 0.5, 0.6, 0.92
+
+_PRICE_STEP = 0.5
+_PRICE_MOMENTUM = 0.6
+_PRICE_COOLING = 0.92
+
 # Sectors of a polar summary are this many to the radian, and as deep as they are wide.
 _SECTORS_PER_RADIAN = 12
 _ELLIPSE_CUTS = 200
@@ -78,9 +82,9 @@ def kmeans(
     """
     centres, weights = list(start), [0] * len(start)
     for _ in range(steps):
-        means = with_cheapest_centre(points, centres).groupBy("centre_no").agg(*_centroid()).collect()
+        means = with_cheapest_centre(points, centres).groupBy("centre_no").agg(*_centroid())
         weights = [0] * len(centres)
-        for centre_no, weight, lat, lon in means:
+        for centre_no, weight, lat, lon in means.collect():
             centres[centre_no], weights[centre_no] = Centre(lat, lon), weight
     return centres, weights
 
@@ -103,7 +107,8 @@ def balancing_prices(
     best_imbalance, best = np.inf, list(centres)
     for _ in range(max_steps):
         priced = [centre._replace(price=price) for centre, price in zip(centres, prices.tolist())]
-        loads = dict(with_cheapest_centre(capped, priced).groupBy("centre_no").sum("weight").collect())
+        assigned = with_cheapest_centre(capped, priced)
+        loads = dict(assigned.groupBy("centre_no").sum("weight").collect())
         excess = np.array([loads.get(no, 0) for no in range(len(centres))]) / fair_share - 1
         imbalance = np.sqrt(np.mean(excess**2))
         if imbalance < best_imbalance:
@@ -131,7 +136,7 @@ def _typical_squared_spacing(centres: Sequence[Centre]) -> float:
 
 
 def geometric_medians(points: DataFrame, group: str) -> DataFrame:
-    """Per group, the ``centre_lat`` and ``centre_lon`` with the least weighted distance to its points.
+    """Per group, the ``centre_lat`` and ``centre_lon`` with the least mean distance to its points.
 
     Each pass condenses a group to the centroids of polar sectors around the current guess, and
     solves that small problem exactly. Sectors shrink towards the guess, where detail matters, and
@@ -147,10 +152,11 @@ def geometric_medians(points: DataFrame, group: str) -> DataFrame:
     )
     ring = F.floor(F.log(flat_distance("centre_lat", "centre_lon") + 1e-12) * _SECTORS_PER_RADIAN)
     bearing = F.expr(f"atan2(lat - centre_lat, {FLAT_LON_SCALE}D * (lon - centre_lon))")
+    wedge = F.floor(bearing * _SECTORS_PER_RADIAN)
     for _ in range(_MAX_PASSES):
         sectors = (
             join_with(points, guesses, [group], "broadcast")
-            .groupBy(group, "centre_lat", "centre_lon", ring, F.floor(bearing * _SECTORS_PER_RADIAN))
+            .groupBy(group, "centre_lat", "centre_lon", ring, wedge)
             .agg(*_centroid())
             .select(group, "centre_lat", "centre_lon", "weight", "lat", "lon")
         )

@@ -76,6 +76,6 @@ def _collapse_locally(links: DataFrame, edges_in_memory: int, level: int) -> Dat
         if held:
             yield stars_of(pd.concat(held))
 
-    node_type = links.schema["a"].dataType.simpleString()
+    stars = links.toDF("node", "centre").schema
     both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
-    return both_ways.orderBy("a", "b").mapInPandas(collapse, f"node {node_type}, centre {node_type}")
+    return both_ways.orderBy("a", "b").mapInPandas(collapse, stars)

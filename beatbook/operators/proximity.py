@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions import geodesy
+from beatbook.operators.aggregates import sum_of
 from beatbook.operators.components import label_components
-from beatbook.operators.spatial import cube_of, cubes_in_reach, home_cube
+from beatbook.operators.grids import ROUNDING_KM, bounding_ball, cube_of, cubes_in_reach, home_cube
 from beatbook.sources import scratch
 
 EVENT = ("lat", "lon", "day")
@@ -21,7 +22,6 @@ EVENT = ("lat", "lon", "day")
 _PATCHES_PER_RADIUS = 8
 # A block of this many patches along each axis is less than the radius across.
 _PATCHES_PER_BLOCK = _PATCHES_PER_RADIUS // 2
-_ROUNDING_KM = 1e-9
 
 
 def count_forerunners(events: DataFrame, weight: str, radius_km: float, days: int) -> DataFrame:
@@ -45,7 +45,7 @@ def count_forerunners(events: DataFrame, weight: str, radius_km: float, days: in
     return (
         in_bulk.union(one_by_one)
         .groupBy(*EVENT)
-        .agg(F.sum("prior_count").alias("prior_count"), F.max("latest_day").alias("latest_day"))
+        .agg(sum_of("prior_count"), F.max("latest_day").alias("latest_day"))
     )
 
 
@@ -91,14 +91,10 @@ def _nearby_patches(
 
     ``is_close`` tells that all their events surely are.
     """
-    middle = ", ".join(f"(min(here.{axis}) + max(here.{axis})) / 2 AS {axis}" for axis in "xyz")
-    extents = " + ".join(f"pow(max(here.{axis}) - min(here.{axis}), 2)" for axis in "xyz")
     patches = members.groupBy("patch").agg(
-        F.sum("weight").alias("weight"),
-        F.expr(f"struct({middle}) AS middle"),
-        F.expr(f"sqrt({extents}) / 2 + {_ROUNDING_KM}D AS spread"),
+        sum_of("weight"), *bounding_ball("here", "middle", "spread")
     )
-    reach_km = radius_km * (1 + math.sqrt(3) / _PATCHES_PER_RADIUS) + 2 * _ROUNDING_KM
+    reach_km = radius_km * (1 + math.sqrt(3) / _PATCHES_PER_RADIUS) + 2 * ROUNDING_KM
 
     def period(day: str, days_back: int) -> Column:
         return F.expr(f"floor((unix_date({day}) - {days_back}) / {most_days - least_days + 1})")

@@ -21,7 +21,7 @@ def move_to_front(table: DataFrame, *first: str) -> DataFrame:
 
 
 def with_required(table: DataFrame, **columns: Column) -> DataFrame:
-    """Add derived columns, each worked out once, and keep the rows in which none of them is null."""
+    """Add derived columns, each worked out once, and keep the rows in which none is null."""
     for name, value in columns.items():
         table = table.withColumn(name, once(value)).filter(f"{name} IS NOT NULL")
     return table

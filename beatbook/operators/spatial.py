@@ -1,28 +1,24 @@
-"""Distances, radius joins and nearest neighbours for tables of points.
-
-Searches use a grid of cubes in earth-centred space, so poles and the date line are no special case.
-Callers reduce their rows to distinct points first, which is what defuses a hot point.
-"""
+"""Distances and nearest neighbours for tables of points."""
 
 import json
 from collections.abc import Sequence
-from functools import reduce
-from itertools import product
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from beatbook.functions import geodesy
 from beatbook.functions.once import let, once
-from beatbook.functions.points import CELL, POINT, is_on_earth
+from beatbook.functions.points import POINT, is_on_earth
+from beatbook.operators.grids import bounding_ball, cubes_in_reach, home_cube
 from beatbook.sources import scratch
 
 FEW_SITES = 256
 
 _CROWDED_CUBE = 512
-_RING_GROWTH = 4
-_SMALLEST_RING_KM = 1e-5
+_ZOOM = 4
+_FINEST_REACH_KM = 1e-4
 
 
 def with_distance(
@@ -40,34 +36,6 @@ def with_distance(
     )
 
 
-def cube_of(position: str, side_km: float) -> list[Column]:
-    """The three indexes of the grid cube that holds a position."""
-    return [F.expr(f"floor({position}.{axis} / {side_km}D)") for axis in "xyz"]
-
-
-def home_cube(position: str, radius_km: float) -> Column:
-    """A join key for the cube that holds a position, in the grid for searches of that radius."""
-    return F.xxhash64(*cube_of(position, 2 * radius_km))
-
-
-def cubes_in_reach(position: str, radius_km: float) -> Column:
-    """One row for each of the eight cubes that a ball around a position can touch."""
-    choices = [
-        [f"floor({position}.{axis} / {2 * radius_km}D - 0.5D) + {step}" for step in (0, 1)]
-        for axis in "xyz"
-    ]
-    keys = ", ".join(f"xxhash64({', '.join(cube)})" for cube in product(*choices))
-    return F.expr(f"explode(array({keys}))")
-
-
-def cells_around(reach: int) -> Column:
-    """One row of ``cell_y`` and ``cell_x`` for each map cell in a square around the row's own."""
-    steps = range(-reach, reach + 1)
-    y, x = CELL
-    cells = ", ".join(f"struct({y} + {dy} AS {y}, {x} + {dx} AS {x})" for dy in steps for dx in steps)
-    return F.expr(f"inline(array({cells}))")
-
-
 def nearest_site(
     points: DataFrame,
     sites: DataFrame,
@@ -82,7 +50,7 @@ def nearest_site(
     null if no site is within ``max_km``.
 
     A few sites are handed to every task, and the points stay where they are. More than that are
-    searched in widening rings.
+    searched on a grid.
     """
     located = points.withColumn("_here", geodesy.position(*POINT))
     sites = sites.select("site", geodesy.position(*POINT).alias("_there"))
@@ -90,7 +58,7 @@ def nearest_site(
     if len(listed) <= few_sites:
         found = _nearest_listed(located, listed, sites.schema, max_km, tie_km)
     else:
-        found = _nearest_in_rings(located, sites, max_km, tie_km)
+        found = _nearest_on_grid(located, sites, max_km, tie_km)
     return found.select(*points.columns, "site", "distance_km")
 
 
@@ -98,7 +66,7 @@ def _nearest_listed(
     points: DataFrame, sites: list[Row], schema: StructType, max_km: float, tie_km: float
 ) -> DataFrame:
     """Chords rule out most sites, so that geodesics are worked out for one or two."""
-    listed = F.from_json(F.lit(json.dumps([site.asDict(True) for site in sites])), ArrayType(schema))
+    listed = json.dumps([site.asDict(recursive=True) for site in sites])
     chords = f"transform(_sites, _s -> {geodesy.squared_chord_sql('_here', '_s._there')})"
     longest_chord = f"pow((sqrt(array_min(_chords)) + {tie_km}D) * {geodesy.CHORD_SLACK}D, 2)"
     contenders = f"""transform(
@@ -110,47 +78,63 @@ def _nearest_listed(
     choice = let("_contenders", contenders, let("_km", "array_min(_contenders.km)", winner))
     search = let("_chords", chords, let("_longest", longest_chord, choice))
     return (
-        points.withColumn("_sites", listed)
+        points.withColumn("_sites", F.from_json(F.lit(listed), ArrayType(schema)))
         .withColumn("_found", once(F.expr(search)))
         .select(*points.columns, "_found.*")
     )
 
 
-def _nearest_in_rings(
+def _nearest_on_grid(
     points: DataFrame, sites: DataFrame, max_km: float, tie_km: float
 ) -> DataFrame:
-    """Start with a radius at which no cube is crowded, and widen it for the points left over."""
-    radii = [max_km]
-    while radii[0] > _SMALLEST_RING_KM and _has_crowded_cube(sites, radii[0]):
-        radii.insert(0, radii[0] / _RING_GROWTH)
-    settled = []
-    for radius_km in radii[:-1]:
-        searched = scratch.materialize(_nearest_within(points, sites, radius_km, tie_km))
-        settled.append(searched.filter("distance_km IS NOT NULL"))
-        points = searched.filter("distance_km IS NULL").drop("site", "distance_km")
-    return reduce(DataFrame.union, settled, _nearest_within(points, sites, max_km, tie_km))
-
-
-def _has_crowded_cube(sites: DataFrame, radius_km: float) -> bool:
-    cubes = sites.groupBy(home_cube("_there", radius_km)).count()
+    """Points only ever meet sites on a grid so fine that none of its cubes is crowded.
+
+    Most find their nearest site right around them. The others zoom in from the full distance.
+    """
+    reaches = [max_km + tie_km]
+    while reaches[-1] > _FINEST_REACH_KM and _has_crowded_cube(sites, reaches[-1]):
+        reaches.append(reaches[-1] / _ZOOM)
+    close_by = _search(points, sites, reaches[-1:], tie_km)
+    if len(reaches) == 1:
+        return close_by
+    close_by = scratch.materialize(close_by)
+    others = close_by.filter("distance_km IS NULL").select(*points.columns)
+    return close_by.filter("distance_km IS NOT NULL").union(_search(others, sites, reaches, tie_km))
+
+
+def _has_crowded_cube(sites: DataFrame, reach_km: float) -> bool:
+    cubes = sites.groupBy(home_cube("_there", reach_km)).count()
     return not cubes.filter(F.col("count") > _CROWDED_CUBE).isEmpty()
 
 
-def _nearest_within(
-    points: DataFrame, sites: DataFrame, radius_km: float, tie_km: float
+def _search(
+    points: DataFrame, sites: DataFrame, reaches: Sequence[float], tie_km: float
 ) -> DataFrame:
-    reach_km = radius_km + tie_km
-    in_reach = F.expr(
-        f"_cube = _home AND {geodesy.squared_chord_sql('_here', '_there')} <= {reach_km**2}D"
-    )
-    nearest_km = F.min("_km").over(Window.partitionBy(*points.columns))
+    """The nearest site within the first reach, by way of the ever finer grids of the others."""
+    same_point = Window.partitionBy(*points.columns)
+    cubes = points.withColumn("_cube", cubes_in_reach("_here", reaches[0]))
+    for coarse, fine in pairwise(reaches):
+        parts = sites.groupBy(
+            home_cube("_there", coarse).alias("_cube"), home_cube("_there", fine).alias("_part")
+        ).agg(*bounding_ball("_there", "_middle", "_spread"))
+        apart = F.sqrt(F.expr(geodesy.squared_chord_sql("_here", "_middle")))
+        at_least, at_most = apart - F.col("_spread"), apart + F.col("_spread")
+        cubes = (
+            cubes.join(parts, "_cube")
+            .filter(at_least <= reaches[0])
+            .withColumn("_bound", (F.min(at_most).over(same_point) + tie_km) * geodesy.CHORD_SLACK)
+            .filter(at_least <= F.col("_bound"))
+            .select(*points.columns, F.col("_part").alias("_cube"))
+        )
+    nearest_km = F.min("_km").over(same_point)
     return (
-        points.withColumn("_cube", cubes_in_reach("_here", reach_km))
-        .join(sites.withColumn("_home", home_cube("_there", reach_km)), in_reach, "left")
-        .withColumn("_km", geodesy.geodesic_km("_here", "_there"))
+        cubes.join(sites.withColumn("_cube", home_cube("_there", reaches[-1])), "_cube")
+        .filter(f"{geodesy.squared_chord_sql('_here', '_there')} <= {reaches[0] ** 2}D")
+        .select(*points.columns, "site", geodesy.geodesic_km("_here", "_there").alias("_km"))
+        .unionByName(points, allowMissingColumns=True)
         .groupBy(*points.columns, "site")
         .agg(F.min("_km").alias("_km"))
-        .withColumn("_nearest", F.when(nearest_km <= radius_km, nearest_km))
+        .withColumn("_nearest", F.when(nearest_km + tie_km <= reaches[0], nearest_km))
         .groupBy(*points.columns)
         .agg(
             F.expr(f"min(site) FILTER (WHERE _km <= _nearest + {tie_km}D) AS site"),

@@ -46,7 +46,10 @@ def times_at_premise(lines: DataFrame, premise: str = STREET) -> DataFrame:
 
 
 def street_incidents_by_day_part(
-    spark: SparkSession, source: Source, premise: str = STREET, labels: Sequence[str] = GREEK_DAY_PARTS
+    spark: SparkSession,
+    source: Source,
+    premise: str = STREET,
+    labels: Sequence[str] = GREEK_DAY_PARTS,
 ) -> DataFrame:
     """Count street incidents in the morning, afternoon, evening and night, largest count first."""
     incidents = read_incidents(spark, source).filter(F.col("premis_desc") == premise)

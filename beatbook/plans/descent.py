@@ -144,7 +144,7 @@ def descent_bands_in_files(
 def descent_by_income_band_csv(
     spark: SparkSession, source: Source, method: str = "default"
 ) -> DataFrame:
-    """Count victims by descent in both income bands, from the older files of the archived delivery."""
+    """Count victims by descent in both income bands, from the archived delivery's older files."""
     check_join_method(method)
     incidents, geocode, income = restore_deliveries(
         spark, source, "incident_lines", "geocode_lines", "income_lines"
@@ -176,7 +176,10 @@ def known_descent_by_year(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def income_quintiles(income: DataFrame, city: str = CITY_PREFIX) -> DataFrame:
-    """The ``quintile`` of each city ``zip_code`` with an income, from 1 (poorest) to 5."""
+    """The ``quintile`` of each city ``zip_code`` with an income, from 1 (poorest) to 5.
+
+    One task puts them in order, which the small number of ZIP codes allows.
+    """
     in_order = Window.orderBy("median_income", "zip_code")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position, zip_count = F.row_number().over(in_order) - 1, F.count("*").over(everything)

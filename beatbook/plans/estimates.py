@@ -24,7 +24,7 @@ _Z_95 = 1.96
 
 
 def location_sketches(incidents: DataFrame) -> DataFrame:
-    """Per area and year, the ``crime_total`` and a mergeable HyperLogLog ``sketch`` of its points."""
+    """Per area and year, the ``crime_total`` and a HyperLogLog ``sketch`` of its points."""
     point_hash = F.xxhash64(*plain_zeros())
     return (
         with_required(incidents, year=year_of())
@@ -59,11 +59,12 @@ def approx_distance_quantiles(
     """Estimate the median and tail distances from incidents to their station, per division."""
     incidents = read_incidents(spark, source).filter(is_usable())
     quantiles = F.percentile_approx("distance_km", [pct / 100 for pct in percents], _RANK_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
     return (
         with_station_distance(incidents, read_table(spark, source, "stations"))
         .groupBy("division")
-        .agg(count_as("crime_total"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("at"))
-        .select("*", F.explode("at").alias("pct", "distance_km"))
+        .agg(count_as("crime_total"), quantiles.alias("quantiles"))
+        .select("*", F.explode(by_percent).alias("pct", "distance_km"))
         .select("division", "pct", "crime_total", "distance_km")
     )
 

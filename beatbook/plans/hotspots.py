@@ -7,10 +7,10 @@ from beatbook.functions.dates import year_of
 from beatbook.functions.points import CELL, POINT, is_usable, map_cell
 from beatbook.operators.aggregates import count_as
 from beatbook.operators.components import label_components
+from beatbook.operators.grids import cells_around
 from beatbook.operators.joins import join_with
 from beatbook.operators.ranking import top_n_per_group
 from beatbook.operators.reshape import with_required
-from beatbook.operators.spatial import cells_around
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents
 
@@ -22,10 +22,10 @@ def grid_hotspots_per_year(spark: SparkSession, source: Source, n: int = 10) ->
         .filter(is_usable())
         .groupBy("year", *map_cell())
         .agg(count_as("in_cell"))
-        .select("year", "in_cell", F.struct(*CELL).alias("origin"), cells_around(1))
+        .select("year", "in_cell", cells_around(1))
         .groupBy("year", *CELL)
         .agg(
-            F.sum(F.when(F.col("origin") == F.struct(*CELL), F.col("in_cell"))).alias("crime_total"),
+            F.sum(F.when(F.col("is_own"), F.col("in_cell"))).alias("crime_total"),
             F.sum("in_cell").alias("block_total"),
         )
         .filter("crime_total IS NOT NULL")
@@ -72,7 +72,7 @@ def hotspot_regions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_repeat_locations(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
-    """List each area's points with the most distinct records, and their running share of its load."""
+    """List each area's points with the most records, and their running share of its load."""
     points = (
         read_incidents(spark, source)
         .filter(F.col("area").isNotNull() & is_usable())

@@ -16,6 +16,7 @@ from beatbook.functions.csv_fields import stripped_field_at
 from beatbook.functions.dates import day_of
 from beatbook.functions.text import as_type, is_blank
 from beatbook.operators.aggregates import count_as
+from beatbook.operators.reshape import from_rows
 from beatbook.sources import filesystem, scratch
 from beatbook.sources.csv_files import parse_lines, read_csv, read_data_lines, with_fields
 from beatbook.sources.line_archive import data_lines, delivered_name, restore_delivery, with_header
@@ -25,6 +26,8 @@ from beatbook.sources.versions import VersionedTable
 LOADED = "loaded"
 
 _ARCHIVES = ("incident_lines", "geocode_lines", "income_lines", "station_lines")
+_DESCRIPTION = """dataset string, column_no int, column_name string, kind string,
+    row_count bigint, non_null_count bigint"""
 _KIND_OF_TYPE = {"bigint": "integer", "double": "double", "string": "string"}
 _INCIDENT_TEXTS = dict.fromkeys(schemas.INCIDENTS, "string")
 _KEY_FIELDS = ("dr_no", "date_occ", "time_occ", "area", "premis_desc", "weapon_used_cd")
@@ -38,8 +41,6 @@ def convert_files(
     Files whose names agree before the first dot form one dataset, written to ``NAME.parquet`` with
     the header of its first file. Nothing is written if any of the targets exists.
     """
-    if not file_names:
-        raise ValueError("There are no files to convert")
     files = defaultdict(list)
     for name in sorted(file_names):
         files[name.partition(".")[0]].append(filesystem.literal_path(source_folder, name))
@@ -52,7 +53,8 @@ def convert_files(
         read_csv(spark, files[dataset]).write.parquet(targets[dataset])
         return _describe_columns(dataset, spark.read.parquet(targets[dataset]))
 
-    return reduce(DataFrame.union, map_concurrently(spark, convert, files))
+    descriptions = map_concurrently(spark, convert, files)
+    return reduce(DataFrame.union, descriptions, from_rows(spark, [], _DESCRIPTION))
 
 
 def _describe_columns(dataset: str, table: DataFrame) -> DataFrame:
@@ -88,7 +90,8 @@ def parse_incident_lines(spark: SparkSession, source: Source) -> DataFrame:
 
     The point is a line's own last two fields, however many it has.
     """
-    positions = {name: schemas.INCIDENT_FIELD[name] for name in _KEY_FIELDS} | {"lat": -2, "lon": -1}
+    positions = {name: schemas.INCIDENT_FIELD[name] for name in _KEY_FIELDS}
+    positions |= {"lat": -2, "lon": -1}
     return with_fields(data_lines(read_table(spark, source, "incident_lines"))).select(
         "file_name",
         "line_no",
@@ -182,11 +185,11 @@ class IncidentFileLoad:
         self, folder: str, max_files: int | None = None, files_per_commit: int = 1000
     ) -> list[str]:
         """Load a folder's outstanding files, or the first few of them, and return their names."""
-        finished = self.finished_files()
-        waiting = [name for name in filesystem.list_names(self._spark, folder) if name not in finished]
-        for names in batched(waiting[:max_files], files_per_commit):
+        delivered = set(filesystem.list_names(self._spark, folder))
+        taken = sorted(delivered - self.finished_files())[:max_files]
+        for names in batched(taken, files_per_commit):
             self._load(folder, names)
-        return waiting[:max_files]
+        return taken
 
     def _load(self, folder: str, names: Sequence[str]) -> None:
         paths = [filesystem.literal_path(folder, name) for name in names]

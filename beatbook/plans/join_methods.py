@@ -22,10 +22,11 @@ COMPARED_METHODS = ("default", "broadcast", "merge", "shuffle_hash", "repartitio
 def compare_join_methods(
     spark: SparkSession, source: Source, methods: Sequence[str] = COMPARED_METHODS
 ) -> DataFrame:
-    """Join incidents and geocoding by each method, and give the size and a checksum of each result."""
+    """Join incidents and geocoding by each method, and give each result's size and checksum."""
+    checksum = F.bit_xor("dr_no").alias("checksum")
     summaries = [
         coordinate_join_all_matches(spark, source, method).agg(
-            F.lit(method).alias("method"), count_as("row_count"), F.bit_xor("dr_no").alias("checksum")
+            F.lit(method).alias("method"), count_as("row_count"), checksum
         )
         for method in methods
     ]

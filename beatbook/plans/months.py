@@ -49,7 +49,7 @@ def monthly_counts(incidents: DataFrame) -> DataFrame:
 
 
 def busiest_months(counts: DataFrame, n: int = MONTHS_PER_RANKING) -> DataFrame:
-    """Rank monthly counts within each year and keep the first ``n``. The earlier month wins ties."""
+    """Rank monthly counts within each year and keep the first ``n``. Ties go by month."""
     by_load = [F.desc("crime_total"), F.asc_nulls_first("month")]
     return top_n_per_group(counts, ["year"], by_load, n).orderBy("year", "ranking")
 

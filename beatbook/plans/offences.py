@@ -44,7 +44,7 @@ def code_dictionaries(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_offences_per_division_year(spark: SparkSession, source: Source, n: int = 3) -> DataFrame:
-    """Find each division's commonest offences in every year, with their shares of all its offences."""
+    """Find each division's commonest offences in every year, with their shares."""
     stations = read_table(spark, source, "stations")
     shares = (
         with_required(read_incidents(spark, source), year=year_of())

@@ -41,7 +41,8 @@ FREQUENT_CODE_SETS = f"""
     sets AS (
         SELECT basket, n, []::VARCHAR[] AS members, n AS crime_total FROM baskets
         UNION ALL
-        SELECT basket, n, list_append(members, code), count(*) OVER (PARTITION BY members, code) AS c
+        SELECT basket, n, list_append(members, code),
+               count(*) OVER (PARTITION BY members, code) AS c
         FROM (SELECT *, unnest(basket) AS code FROM sets)
         WHERE code > coalesce(members[-1], '')
         QUALIFY c >= 10 AND c * 200 >= n)

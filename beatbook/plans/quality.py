@@ -49,7 +49,7 @@ def incident_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
         _with_precinct(incidents, read_table(spark, source, "stations"))
         .withColumn("occ_day", day_of())
         .groupBy("shard")
-        .agg(count_as("checked"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
+        .agg(count_as("checked"), *(F.count_if(faults[name]).alias(name) for name in faults))
     )
     repeated = (
         incidents.groupBy("shard", "dr_no")

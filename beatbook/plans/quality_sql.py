@@ -29,8 +29,8 @@ QUALITY_CHECKS = f"""
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT '{shard}' AS shard, '{name}' AS column_name, count(*) AS row_count,
                count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,
-               (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM {table} GROUP BY {name}))
-                   AS top_count
+               (SELECT coalesce(max(n), 0)
+                FROM (SELECT count({name}) AS n FROM {table} GROUP BY {name})) AS top_count
         FROM {table}"""
     for shard, table in schemas.SHARDS.items()
     for name in schemas.INCIDENTS
@@ -38,7 +38,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
 
 _DIFFERING_COLUMNS = ", ".join(
     f"""CASE WHEN list_sort(list(DISTINCT [{name}]) FILTER (shard = 'old'))
-        IS DISTINCT FROM list_sort(list(DISTINCT [{name}]) FILTER (shard = 'new')) THEN '{name}' END"""
+        IS DISTINCT FROM list_sort(list(DISTINCT [{name}]) FILTER (shard = 'new'))
+        THEN '{name}' END"""
     for name in schemas.INCIDENTS
 )
 

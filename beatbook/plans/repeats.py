@@ -15,7 +15,7 @@ from beatbook.sources.tables import Source, read_incidents
 
 
 def dated_incidents(incidents: DataFrame) -> DataFrame:
-    """The distinct rows of ``dr_no``, ``lat``, ``lon`` and ``day`` with a day and a usable point."""
+    """Distinct ``dr_no``, ``lat``, ``lon`` and ``day`` of rows with a day and a usable point."""
     dated = with_required(incidents.filter(is_usable()), day=day_of())
     return dated.select("dr_no", *EVENT).distinct()
 
@@ -24,6 +24,7 @@ def repeat_gaps_at_point(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many days pass until an incident is followed by another at the same point.
 
     A point's incidents are counted per day first, so that even the hottest has a row per day only.
+    The running share is over one row per gap length, which the calendar bounds too.
     """
     previous_day = F.lag("day").over(Window.partitionBy(*POINT).orderBy("day"))
     by_length = Window.orderBy("gap_days")
@@ -33,8 +34,8 @@ def repeat_gaps_at_point(spark: SparkSession, source: Source) -> DataFrame:
         dated_incidents(read_incidents(spark, source))
         .groupBy(*EVENT)
         .agg(count_as("that_day"))
-        .withColumn("since_previous", F.datediff("day", previous_day))
-        .selectExpr(*POINT, "stack(2, since_previous, 1L, 0, that_day - 1) AS (gap_days, gap_count)")
+        .withColumn("since_last", F.datediff("day", previous_day))
+        .selectExpr(*POINT, "stack(2, since_last, 1L, 0, that_day - 1) AS (gap_days, gap_count)")
         .filter("gap_days IS NOT NULL AND gap_count > 0")
         .groupBy("gap_days")
         .agg(sum_of("gap_count"), F.count_distinct(*POINT).alias("point_count"))
@@ -45,7 +46,7 @@ def repeat_gaps_at_point(spark: SparkSession, source: Source) -> DataFrame:
 def near_repeat_gun_incidents(
     spark: SparkSession, source: Source, radius_km: float = 0.5, days: int = 14
 ) -> DataFrame:
-    """For every gun incident, count those close by on the days before, and give the latest's age."""
+    """For every gun incident, count those close by on the days before, and date the latest."""
     guns = scratch.materialize(dated_incidents(read_incidents(spark, source).filter(is_gun())))
     events = guns.groupBy(*EVENT).agg(count_as("incidents"))
     forerunners = scratch.materialize(count_forerunners(events, "incidents", radius_km, days))

@@ -35,7 +35,8 @@ NEAR_REPEATS = f"""
 
 GUN_CHAINS = f"""
     WITH RECURSIVE guns AS MATERIALIZED {_GUNS},
-    links AS MATERIALIZED (SELECT id, other_id FROM {_GUN_PAIRS} WHERE abs(days) <= 7 AND km <= 0.2),
+    links AS MATERIALIZED (
+        SELECT id, other_id FROM {_GUN_PAIRS} WHERE abs(days) <= 7 AND km <= 0.2),
     reached AS (
         SELECT id AS origin, id FROM guns WHERE id NOT IN (SELECT id FROM links WHERE other_id < id)
         UNION SELECT origin, other_id FROM reached JOIN links USING (id) WHERE other_id > origin)

@@ -62,10 +62,11 @@ def amount(text: str) -> str:
 
 
 def split_lines(archive: str) -> str:
-    """A subquery of an archive's lines, with ``is_header``, ``is_blank`` and the field list ``f``."""
+    """A subquery of an archive's lines, with ``is_header``, ``is_blank`` and the fields ``f``."""
     quoted = '^"((?:[^"]|"")*)"?(.*)$'
     unquoted = f"""CASE WHEN starts_with(w, '"')
-        THEN replace(regexp_extract(w, '{quoted}', 1), '""', '"') || regexp_extract(w, '{quoted}', 2)
+        THEN replace(regexp_extract(w, '{quoted}', 1), '""', '"')
+            || regexp_extract(w, '{quoted}', 2)
         ELSE w END"""
     return f"""(
         SELECT *,
@@ -140,7 +141,8 @@ INCIDENTS = f"""(
     FROM (SELECT *, 'old' AS shard FROM incidents_old
           UNION ALL SELECT *, 'new' FROM incidents_new))"""
 
-POINT_ZIPS = f"(SELECT lat, lon, {first_integer('min(zipcode)')} AS zip_code FROM geocode GROUP BY 1, 2)"
+POINT_ZIPS = f"""(
+    SELECT lat, lon, {first_integer("min(zipcode)")} AS zip_code FROM geocode GROUP BY 1, 2)"""
 
 INCOME_AMOUNTS = f"""(
     SELECT *, {amount("estimated_median_income")} AS amount,

@@ -20,9 +20,10 @@ from beatbook.operators.centres import (
     kmeans,
     with_cheapest_centre,
 )
+from beatbook.operators.grids import cells_around
 from beatbook.operators.joins import join_with
 from beatbook.operators.reshape import from_rows
-from beatbook.operators.spatial import cells_around, with_distance
+from beatbook.operators.spatial import with_distance
 from beatbook.plans.station_distance import STATION_POINT
 from beatbook.plans.station_reach import with_nearest_station
 from beatbook.sources import scratch
@@ -31,6 +32,9 @@ from beatbook.sources.tables import Source, read_incidents, read_table
 # Centres are the parameters of a model that every task holds, so their number is checked.
 MAX_CENTRES = 100_000
 
+_CENTRE_COLUMNS = "prec bigint, centre_lat double, centre_lon double, crime_total bigint"
+_PICK_COLUMNS = "pick_no int, cell_y int, cell_x int, newly_covered bigint, still_uncovered bigint"
+
 
 def _station_centres(stations: DataFrame) -> tuple[list[int], list[Centre]]:
     """The precinct numbers in order, and the sites of their stations."""
@@ -41,13 +45,13 @@ def _station_centres(stations: DataFrame) -> tuple[list[int], list[Centre]]:
 
 
 def relocate_stations_kmeans(spark: SparkSession, source: Source, steps: int = 10) -> DataFrame:
-    """Suggest station sites, by moving each again and again to the mean of its nearest incidents."""
+    """Suggest station sites, by repeatedly moving each to the mean of its nearest incidents."""
     precincts, sites = _station_centres(read_table(spark, source, "stations"))
     located = read_incidents(spark, source).filter(is_located())
     with scratch.cached(located.groupBy(*POINT).agg(count_as("weight"))) as points:
         centres, totals = kmeans(points, sites, steps)
     rows = [(prec, at.lat, at.lon, total) for prec, at, total in zip(precincts, centres, totals)]
-    return from_rows(spark, rows, "prec bigint, centre_lat double, centre_lon double, crime_total bigint")
+    return from_rows(spark, rows, _CENTRE_COLUMNS)
 
 
 def area_median_centres(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,24 +93,20 @@ def new_site_greedy_coverage(
         .groupBy(*CELL)
         .agg(
             F.collect_list("other").alias("in_reach"),
-            F.expr(
-                "sum(other.crime_total) FILTER (WHERE other.cell_y = cell_y AND other.cell_x = cell_x)"
-            ).alias("crime_total"),
+            F.expr("sum(other.crime_total) FILTER (WHERE is_own) AS crime_total"),
         )
         .filter("crime_total IS NOT NULL")
     )
+    gain = F.expr("aggregate(in_reach.crime_total, 0L, (total, more) -> total + more) AS gain")
     picks = []
     with scratch.cached(surroundings) as candidates:
         uncovered = candidates.agg(F.sum("crime_total")).first()[0]
         while uncovered and len(picks) < sites:
-            gain = F.aggregate("in_reach.crime_total", F.lit(0).cast("bigint"), lambda a, b: a + b)
-            y, x, covered = candidates.select(*CELL, gain.alias("gain")).orderBy(F.desc("gain"), *CELL).first()
+            y, x, covered = candidates.select(*CELL, gain).orderBy(F.desc("gain"), *CELL).first()
             uncovered -= covered
             picks.append((len(picks) + 1, y, x, covered, uncovered))
             candidates = _without_cells_near(candidates, y, x, reach)
-    return from_rows(
-        spark, picks, "pick_no int, cell_y int, cell_x int, newly_covered bigint, still_uncovered bigint"
-    )
+    return from_rows(spark, picks, _PICK_COLUMNS)
 
 
 def _without_cells_near(candidates: DataFrame, y: int, x: int, reach: int) -> DataFrame:

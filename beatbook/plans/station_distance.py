@@ -98,9 +98,8 @@ def areas_and_points(lines: DataFrame) -> DataFrame:
 
 def parse_station_lines(lines: DataFrame) -> DataFrame:
     """The site, ``division`` and ``prec`` (the last field) of each line that has a usable site."""
-    site = [as_number(field_at("fields", STATION_FIELD[name])).alias(name) for name in STATION_POINT]
     stations = with_fields(lines).select(
-        *site,
+        *(as_number(field_at("fields", STATION_FIELD[name])).alias(name) for name in STATION_POINT),
         stripped_field_at("fields", STATION_FIELD["division"]).alias("division"),
         field_at("fields", -1).try_cast("bigint").alias("prec"),
     )

@@ -9,8 +9,9 @@ from beatbook.functions import geodesy
 from beatbook.functions.codes import is_gun
 from beatbook.functions.points import POINT, is_usable
 from beatbook.operators.aggregates import count_as, sum_of
+from beatbook.operators.grids import cubes_in_reach, home_cube
 from beatbook.operators.joins import join_with
-from beatbook.operators.spatial import cubes_in_reach, home_cube, nearest_site
+from beatbook.operators.spatial import nearest_site
 from beatbook.plans.station_distance import (
     STATION_POINT,
     area_point_counts,
@@ -43,7 +44,7 @@ def _mean_per_incident(distance: str) -> Column:
 
 
 def gun_distance_to_nearest_station(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the gun incidents to which each division's station is nearest, with their mean distance."""
+    """Count the gun incidents nearest to each division's station, and give their mean distance."""
     points = (
         read_incidents(spark, source)
         .filter(is_gun() & is_usable())

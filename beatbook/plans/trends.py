@@ -24,7 +24,7 @@ def area_month_counts(incidents: DataFrame) -> DataFrame:
 
 
 def monthly_change_by_area(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each area's monthly count with the month before, a year earlier and the year so far."""
+    """Compare each area's months with the month before, a year earlier and the year so far."""
     year = F.year("month_start")
     months = Window.partitionBy("area").orderBy(year * 12 + F.month("month_start"))
     year_so_far = Window.partitionBy("area", year).orderBy("month_start")

@@ -109,11 +109,11 @@ class StoredMonthlyCounts:
         return self._table.read(self._COUNTS, "counts")
 
     def _entries(self, updates: DataFrame) -> DataFrame:
-        winners = winning_updates(updates.select("dr_no", *PRECEDENCE, "withdrawn", *year_and_month()))
+        changes = updates.select("dr_no", *PRECEDENCE, "withdrawn", *year_and_month())
         precedence = F.struct(*PRECEDENCE)
         standing = (
             self._table.read(self._LEDGER, "ledger", since=0)
-            .join(updates.select("dr_no").distinct(), "dr_no", "left_semi")
+            .join(changes.select("dr_no").distinct(), "dr_no", "left_semi")
             .groupBy("dr_no")
             .agg(
                 F.max(precedence).alias("applied"),
@@ -121,17 +121,15 @@ class StoredMonthlyCounts:
             )
         )
         reversals = """transform(
-            filter(entries, entry -> entry.update_id <=> applied.update_id AND entry.crime_total > 0),
-            entry -> struct(entry.year AS year, entry.month AS month, -entry.crime_total AS crime_total))"""
+            filter(entries, e -> e.update_id <=> applied.update_id AND e.crime_total > 0),
+            e -> struct(e.year AS year, e.month AS month, -e.crime_total AS crime_total))"""
         posting = "struct(year, month, if(withdrawn, 0L, 1L) AS crime_total)"
+        entries = f"array_append(coalesce({reversals}, array()), {posting})"
         return (
-            winners.join(standing, "dr_no", "left")
+            winning_updates(changes)
+            .join(standing, "dr_no", "left")
             .filter(F.col("applied").isNull() | (precedence > F.col("applied")))
-            .selectExpr(
-                "dr_no",
-                *PRECEDENCE,
-                f"inline(array_append(coalesce({reversals}, array()), {posting}))",
-            )
+            .selectExpr("dr_no", *PRECEDENCE, f"inline({entries})")
         )
 
 

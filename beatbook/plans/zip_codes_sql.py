@@ -17,7 +17,8 @@ ONE_ZIP_PER_POINT = f"""
 
 CITY_COMMUNITIES = f"SELECT DISTINCT community FROM {INCOME_AMOUNTS} WHERE in_city"
 
-COORDINATE_MATCHES = f"SELECT dr_no, lat, lon, zipcode FROM {INCIDENTS} JOIN geocode USING (lat, lon)"
+COORDINATE_MATCHES = f"""
+    SELECT dr_no, lat, lon, zipcode FROM {INCIDENTS} JOIN geocode USING (lat, lon)"""
 
 INCIDENTS_WITH_ZIP_INCOME = f"""
     SELECT dr_no, lat, lon, zip_code, median_income

@@ -35,6 +35,6 @@ def publish_report(
     """
     numbered = rank_within(summary, [], order, "line_no")
     lines = scratch.materialize(numbered.select("line_no", line.alias("report_line")))
-    in_order = lines.coalesce(1).sortWithinPartitions("line_no")
+    in_order = lines.orderBy("line_no")
     in_order.select("report_line").write.text(scratch.output_path(summary.sparkSession, target))
     return in_order

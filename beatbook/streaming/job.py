@@ -9,11 +9,14 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from beatbook import schemas
 from beatbook.operators.aggregates import latest_per_key
+from beatbook.operators.skew import shuffle_partitions
 from beatbook.sources import filesystem
 from beatbook.sources.versions import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # For a few hundred sums: every shuffle partition costs a saved file per batch, however empty.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+SMALL_STATE = {_PARTITIONS: "2"}
 
 # For state that grows with the input: keep it off the heap, and save only what a batch changed.
 GROWING_STATE = {
@@ -43,14 +46,23 @@ class StreamJob(ABC):
         self._published = VersionedTable(spark, filesystem.join(folder, "result"))
 
     def start(
-        self, inbox: str, interval: str | None = None, files_per_batch: int = 10_000
+        self,
+        inbox: str,
+        interval: str | None = None,
+        files_per_batch: int = 10_000,
+        partitions: int | None = None,
     ) -> StreamingQuery:
-        """Look for files at an interval such as ``1 minute``, or else take what is there and stop."""
+        """Look for files at an interval such as ``1 minute``, or else take what is there and stop.
+
+        The first start fixes the number of ``partitions`` of the state, by default the session's.
+        """
+        settings = {_PARTITIONS: str(partitions or shuffle_partitions(self.spark)), **self.settings}
+        # By default, Spark would pass over a file that is a week older than the newest.
         reader = self.spark.readStream.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _session_settings(self.spark, self.settings):
+        with _session_settings(self.spark, settings):
             return (
                 self._transform(self._watch(reader, str(inbox)))
                 .writeStream.outputMode(self.output_mode)

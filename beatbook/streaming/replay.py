@@ -38,5 +38,5 @@ def _replay_staged(job: StreamJob, staged: str, arrivals: int) -> DataFrame:
     for names in batched(waiting, math.ceil(len(waiting) / arrivals) or 1):
         for name in names:
             filesystem.move(job.spark, filesystem.join(staged, name), filesystem.join(inbox, name))
-        job.start(inbox).awaitTermination()
+        job.start(inbox, partitions=job.spark.sparkContext.defaultParallelism).awaitTermination()
     return job.result()

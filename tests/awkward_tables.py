@@ -107,7 +107,7 @@ def build() -> dict[str, list[dict]]:
             }
         ),
         "geocode_lines": archive(
-            {"point_zips.0000.csv": _file(rng, "LAT,LON,ZIPcode", _finite(geocode), schemas.GEOCODE, 0)}
+            {"point_zips.csv": _file(rng, "LAT,LON,ZIPcode", _finite(geocode), schemas.GEOCODE, 0)}
         ),
         "income_lines": archive(
             {"zip_incomes.csv": _file(rng, "Zip Code,Community,Income", income, schemas.INCOME, 0)}

@@ -24,8 +24,8 @@ INCIDENT_HEADER = ",".join(name.upper() for name in schemas.INCIDENTS)
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows as a Parquet file with a table's columns. Missing values are null."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in schemas.TABLES[name].items()})
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    types = {column: _ARROW_TYPES[kind] for column, kind in schemas.TABLES[name].items()}
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), path)
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:

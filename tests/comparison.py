@@ -33,10 +33,10 @@ def _flatten(value) -> list:
 
 
 def _sort_key(row: list) -> tuple:
-    """Exact values come first, so that rounding errors can't put matching rows in different places."""
+    """Exact values come first, so that rounding errors rarely decide the order."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-    inexact = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
-    return exact, inexact
+    inexact = [value for value in row if isinstance(value, float)]
+    return exact, [math.inf if math.isnan(value) else value for value in inexact]
 
 
 def _is_same(found, expected) -> bool:

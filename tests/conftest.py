@@ -36,7 +36,7 @@ def folder(request):
 
 @pytest.fixture
 def tables(tmp_path_factory):
-    """A function that writes the given rows as tables, leaves the rest empty and gives the folder."""
+    """A function that writes rows as tables, leaves the other tables empty and gives the folder."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 

@@ -23,11 +23,14 @@ def test_a_job_takes_its_parameters_and_writes_its_result(spark, awkward, tmp_pa
 def test_sql_runs_over_a_table_given_by_path(spark, tmp_path, capsys):
     (tmp_path / "old.csv").write_text(f"{INCIDENT_HEADER}\n{csv_line(incident(4321))}")
     statement = "SELECT dr_no + 1 FROM {incidents_old}"
-    cli.main(["query_tables", "--table", "incidents_old", f"{tmp_path}/old.csv", "--statement", statement])
+    table = ["--table", "incidents_old", f"{tmp_path}/old.csv"]
+    cli.main(["query_tables", *table, "--statement", statement])
     assert "4322" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("options", [[], ["--table", "nothing", "x"], ["--data", "x", "--method", "quick"]])
+@pytest.mark.parametrize(
+    "options", [[], ["--table", "nothing", "x"], ["--data", "x", "--method", "quick"]]
+)
 def test_bad_arguments_are_refused(options):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["gun_distance_by_division", *options])

@@ -14,19 +14,20 @@ from tests.comparison import duckdb_rows
 def test_distinct_locations(spark, folder):
     exact = duckdb_rows(
         f"""SELECT area, year, count(*), count(DISTINCT (lat + 0, lon + 0)) FROM {INCIDENTS}
-            WHERE is_usable AND area IS NOT NULL AND year IS NOT NULL GROUP BY area, ROLLUP (year)""",
+            WHERE is_usable AND area IS NOT NULL AND year IS NOT NULL
+            GROUP BY area, ROLLUP (year)""",
         folder,
     )
-    found = {row[:2]: row[2:] for row in estimates.approx_distinct_locations(spark, folder).collect()}
-    assert found == {
+    found = estimates.approx_distinct_locations(spark, folder).collect()
+    assert {row[:2]: row[2:] for row in found} == {
         (area, year): (rows, pytest.approx(points, rel=0.05, abs=2))
         for area, year, rows, points in exact
     }
 
 
 def test_distance_quantiles(spark, folder):
-    statement = f"SELECT division, list(km ORDER BY km) FROM {INCIDENTS_AT_STATIONS} WHERE is_usable"
-    exact = dict(duckdb_rows(f"{statement} GROUP BY 1", folder))
+    statement = f"SELECT division, list(km ORDER BY km) FROM {INCIDENTS_AT_STATIONS}"
+    exact = dict(duckdb_rows(f"{statement} WHERE is_usable GROUP BY 1", folder))
     found = estimates.approx_distance_quantiles(spark, folder).collect()
     assert {row[:2] for row in found} == {(name, pct) for name in exact for pct in (50, 90, 99)}
     for division, pct, n, km in found:
@@ -38,7 +39,8 @@ def test_distance_quantiles(spark, folder):
 
 def test_frequent_addresses(spark, folder):
     exact = {}
-    for address, rows in duckdb_rows(f"SELECT address, count(*) FROM {INCIDENTS} GROUP BY 1", folder):
+    spellings = duckdb_rows(f"SELECT address, count(*) FROM {INCIDENTS} GROUP BY 1", folder)
+    for address, rows in spellings:
         if tidy := " ".join(filter(None, (address or "").encode().upper().decode().split(" "))):
             exact[tidy] = exact.get(tidy, 0) + rows
     error = sum(exact.values()) / 10_000

@@ -9,7 +9,7 @@ HALF_MERIDIAN_KM = 20003.931458625
 
 
 def measure(spark, pairs):
-    table = from_rows(spark, [tuple(pair) for pair in pairs], "a double, b double, c double, d double")
+    table = from_rows(spark, list(pairs), "a double, b double, c double, d double")
     return [row.distance_km for row in with_distance(table, ("a", "b"), ("c", "d")).collect()]
 
 

@@ -58,7 +58,7 @@ def test_sizes_are_measured_when_the_estimate_leaves_doubt(spark):
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key, as_on_a_cluster, configure):
     configure("spark.sql.shuffle.partitions", "16")
-    left = spark.range(0, 90_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k")
+    left = spark.range(90_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k")
     right = spark.range(90_000).selectExpr("id AS k", "-id AS r")
 
     joined = join_with(left, right, ["k"], how="left")

@@ -70,10 +70,11 @@ def test_areas_are_predicted_at_least_as_well_as_by_the_nearest_centre(spark, fo
         )
     )
     found = territories.predict_area_from_point(spark, folder).collect()
-    asked = duckdb_rows(f"SELECT dr_no, lat, lon, area FROM incidents_new WHERE {IS_LOCATED}", folder)
-    assert_same_rows([row[:4] for row in found], asked)
+    asked = f"SELECT dr_no, lat, lon, area FROM incidents_new WHERE {IS_LOCATED}"
+    assert_same_rows([row[:4] for row in found], duckdb_rows(asked, folder))
     assert {row.predicted_area for row in found} <= set(centres[:, 0])
-    assert len({(*row[1:3], row.predicted_area) for row in found}) == len({row[1:3] for row in found})
+    by_point = {(row.lat, row.lon): row.predicted_area for row in found}
+    assert all(row.predicted_area == by_point[row.lat, row.lon] for row in found)
 
     judged = [row for row in found if row.area in centres[:, 0]]
     nearest = [centres[np.hypot(*(centres[:, 1:] - row[1:3]).T).argmin(), 0] for row in judged]
@@ -82,7 +83,7 @@ def test_areas_are_predicted_at_least_as_well_as_by_the_nearest_centre(spark, fo
 
 
 def test_suggested_offences_beat_the_commonest(spark, city):
-    (commonest,) = duckdb_rows(f"SELECT mode(crm_cd) FROM {TRAINING} WHERE mocodes NOT NULL", city)[0]
+    [(commonest,)] = duckdb_rows(f"SELECT mode(crm_cd) FROM {TRAINING} WHERE mocodes <> ''", city)
     found = offence_codes.suggest_offence_from_mo_codes(spark, city).dropna().collect()
     baseline = np.mean([row.crm_cd == commonest for row in found])
     assert np.mean([row.crm_cd == row.suggested_cd for row in found]) >= baseline + 0.25
@@ -91,7 +92,8 @@ def test_suggested_offences_beat_the_commonest(spark, city):
 def test_suggestions_ignore_order_and_repeats_and_cope_with_new_codes(spark, tables):
     past = [incident(0, crm_cd=110, mocodes="01")] * 3 + [incident(0, crm_cd=220, mocodes="02 03")]
     asked = {1: "02 03", 2: " 03  03 02", 3: "99", 4: " ", 5: None}
-    source = tables(incidents_old=past, incidents_new=[incident(n, mocodes=asked[n]) for n in asked])
+    present = [incident(dr_no, mocodes=codes) for dr_no, codes in asked.items()]
+    source = tables(incidents_old=past, incidents_new=present)
     found = offence_codes.suggest_offence_from_mo_codes(spark, source).collect()
     assert sorted(found) == [(1, None, 220), (2, None, 220), (3, None, 110)]
 
@@ -99,21 +101,23 @@ def test_suggestions_ignore_order_and_repeats_and_cope_with_new_codes(spark, tab
 def test_forecasts_beat_the_year_before(spark, city):
     found = forecast.forecast_monthly_incidents(spark, city).toPandas()
     expected = duckdb_rows(
-        f"""SELECT prec, m, count(*) FILTER (year(occ_day) = 2023), count(*) FILTER (year(occ_day) = 2022)
+        f"""SELECT prec, m, count(*) FILTER (year(occ_day) = 2023),
+                   count(*) FILTER (year(occ_day) = 2022)
             FROM (SELECT prec, unnest(range(1, 13)) AS m FROM stations)
             LEFT JOIN {INCIDENTS} ON area = prec AND month(occ_day) = m GROUP BY 1, 2""",
         city,
     )
     assert_same_rows(found.iloc[:, :4].values.tolist(), expected)
     assert (found.forecast >= 0).all()
-    assert (found.forecast - found.actual).abs().sum() < (found.year_before - found.actual).abs().sum()
+    errors = found[["forecast", "year_before"]].sub(found.actual, axis=0).abs().sum()
+    assert errors.forecast < errors.year_before
 
 
 def test_forecasts_ignore_spikes_and_days_outside_the_training_years(spark, tables):
     def on(year, month, count, area=1):
         return [incident(1, area=area, date_occ=date_text(date(year, month, 1)))] * count
 
-    steady = [row for year in range(2010, 2023) for month in range(1, 13) for row in on(year, month, 20)]
+    steady = [on(year, month, 1)[0] for year in range(2010, 2023) for month in range(1, 13)] * 20
     strays = on(2021, 5, 5000) + on(2009, 12, 500) + on(2023, 1, 500) + on(2023, 1, 500, area=2)
     stations = [station(1, 34.0, -118.0), station(2, 34.1, -118.0)]
     source = tables(incidents_old=steady + strays, stations=stations)
@@ -132,7 +136,7 @@ def test_districts_lie_nearest_to_their_own_centre(spark, folder):
     assert set(found.cluster_no) == set(range(5))
     centres = np.array([profiles[found.cluster_no == n].mean(axis=0) for n in range(5)])
     distances = np.linalg.norm(profiles[:, None] - centres[None], axis=-1)
-    assert list(found.centre_distance) == pytest.approx(distances[range(len(found)), found.cluster_no])
+    assert list(found.cluster_no) == list(distances.argmin(axis=1))
     assert list(found.centre_distance) == pytest.approx(distances.min(axis=1))
 
 
@@ -144,18 +148,18 @@ def test_equal_profiles_share_a_cluster(spark, tables):
 
 def test_planted_oddities_get_the_highest_scores(spark, tables):
     fraud = {"crm_cd": 110, "premis_cd": 1, "time_occ": 1400, "mocodes": "01"}
-    robbery = {"crm_cd": 220, "premis_cd": 2, "time_occ": 300, "mocodes": "02", "weapon_used_cd": 102}
-    aspects = {"place": "premis_cd", "time": "time_occ", "weapon": "weapon_used_cd", "method": "mocodes"}
-    usual = [incident(0, **fraud), incident(0, **robbery)] * 50
-    planted = [incident(1, **fraud | {column: robbery[column]}) for column in aspects.values()]
+    robbery = {"premis_cd": 2, "time_occ": 300, "mocodes": "02", "weapon_used_cd": 102}
+    usual = [incident(0, **fraud), incident(0, crm_cd=220, **robbery)] * 50
+    planted = [incident(1, **fraud | {column: value}) for column, value in robbery.items()]
 
     source = tables(incidents_old=usual, incidents_new=planted)
     found = anomalies.unusual_incident_scores(spark, source).orderBy("score").collect()
     assert [row.dr_no for row in found] == [0] * 100 + [1] * 4
-    assert {row.oddest_aspect for row in found[100:]} == set(aspects)
+    assert {row.oddest_aspect for row in found[100:]} == {"place", "time", "method", "weapon"}
 
 
 def test_every_odd_row_gets_an_unusualness_score(spark, awkward):
     found = anomalies.unusual_incident_scores(spark, awkward).collect()
-    assert_same_rows([row[:2] for row in found], duckdb_rows(f"SELECT shard, dr_no FROM {INCIDENTS}", awkward))
+    expected = duckdb_rows(f"SELECT shard, dr_no FROM {INCIDENTS}", awkward)
+    assert_same_rows([row[:2] for row in found], expected)
     assert all(0 <= row.score < 100 for row in found)

@@ -2,9 +2,11 @@ import itertools
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from beatbook.operators import aggregates, ranking
+from beatbook.operators.centres import Centre, with_cheapest_centre
 from beatbook.operators.components import label_components
 from beatbook.operators.periods import state_periods
 from beatbook.operators.reshape import from_rows
@@ -56,9 +58,29 @@ def test_weighted_medians_are_exact(spark):
         assert found[group] == repeated[(len(repeated) - 1) // 2]
 
 
+def test_frequent_values_are_found_among_far_more_than_a_sketch_holds(spark):
+    hot, middling = "id % 3 = 0", "id % 3 = 1 AND id < 90000"
+    values = f"CASE WHEN {hot} THEN -1 WHEN {middling} THEN -int(pow(id, 0.4)) - 2 ELSE id END"
+    table = spark.range(300_000, numPartitions=8).selectExpr(f"string({values}) AS v")
+    exact = dict(table.groupBy("v").count().filter("count > 1").collect())
+
+    found = dict(aggregates.frequent_values(table, "v", one_in=1000).collect())
+    assert found.keys() >= {value for value, count in exact.items() if count >= 300}
+    assert all(0 <= count - exact[value] <= 150 for value, count in found.items())
+
+
+@pytest.mark.parametrize("count", [3, 100], ids=["written out", "looped over"])
+def test_the_cheapest_centre_counts_prices_and_prefers_the_first(spark, count):
+    far_away = [Centre(50.0 + n / 10, 0.0) for n in range(count - 3)]
+    centres = [Centre(0.0, -1.0), Centre(0.0, 1.0), Centre(3.0, 0.0, price=-4.0), *far_away]
+    points = from_rows(spark, [(0.0, 0.0), (0.0, 0.1), (1.0, 0.0)], "lat double, lon double")
+    assert [row.centre_no for row in with_cheapest_centre(points, centres).collect()] == [0, 1, 2]
+
+
 def test_periods_run_on_across_hours(spark):
     rng = random.Random(5)
-    times = [datetime(2024, 3, 9) + timedelta(minutes=m) for m in sorted(rng.sample(range(3000), 400))]
+    minutes = sorted(rng.sample(range(3000), 400))
+    times = [datetime(2024, 3, 9) + timedelta(minutes=minute) for minute in minutes]
     history = [(key, at, rng.choice(["a", "a", "a", "b", None])) for key in (1, 2) for at in times]
     history += [(3, at, "a") for at in times]
 
@@ -69,8 +91,7 @@ def test_periods_run_on_across_hours(spark):
         end = following[0][1] if following and following[0][0] == key else None
         expected.append((key, start, end, state, len(run)))
 
-    table = from_rows(spark, [(k, str(at), s) for k, at, s in history], "k int, at string, s string")
-    table = table.withColumn("at", F.col("at").cast("timestamp_ntz"))
+    table = spark.createDataFrame(history, "k int, at timestamp_ntz, s string")
     assert state_periods(table, "k", "at", ["s"]).orderBy("k", "valid_from").collect() == expected
 
 

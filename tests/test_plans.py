@@ -27,7 +27,8 @@ def test_the_largest_count_comes_first(spark, awkward, job):
     "job", [months.top_months_per_year, months.top_months_per_year_sql, summaries.months_by_load]
 )
 def test_months_come_by_year_and_then_by_load(spark, awkward, job):
-    keys = [(row.year is not None, row.year, -row.crime_total) for row in job(spark, awkward).collect()]
+    rows = job(spark, awkward).collect()
+    keys = [(row.year is not None, row.year, -row.crime_total) for row in rows]
     assert keys == sorted(keys)
 
 

@@ -39,9 +39,8 @@ def least_mean_km(points):
 
 
 def test_median_centres_reach_the_least_mean_distance(spark, folder):
-    areas = dict(
-        duckdb_rows(f"SELECT area, list([lat, lon]) FROM {LOCATED} WHERE area NOT NULL GROUP BY 1", folder)
-    )
+    statement = f"SELECT area, list([lat, lon]) FROM {LOCATED} WHERE area NOT NULL GROUP BY 1"
+    areas = dict(duckdb_rows(statement, folder))
     found = siting.area_median_centres(spark, folder).collect()
     assert {row.area: row.crime_total for row in found} == {a: len(p) for a, p in areas.items()}
     for area, _, lat, lon, best_km in found:
@@ -62,7 +61,8 @@ def test_median_centres_of_degenerate_areas(spark, tables):
 def test_new_sites_are_picked_greedily(spark, folder):
     far = f"(SELECT lat, lon FROM {POINTS_TO_ALL_STATIONS} GROUP BY ALL HAVING min(km) > 5)"
     cells = "floor(lat * 100)::INTEGER, floor(lon * 100)::INTEGER"
-    uncovered = Counter(duckdb_rows(f"SELECT {cells} FROM {INCIDENTS} JOIN {far} USING (lat, lon)", folder))
+    statement = f"SELECT {cells} FROM {INCIDENTS} JOIN {far} USING (lat, lon)"
+    uncovered = Counter(duckdb_rows(statement, folder))
 
     def in_reach(y, x):
         return [(y + dy, x + dx) for dy in range(-3, 4) for dx in range(-3, 4)]
@@ -84,7 +84,7 @@ def test_picking_stops_when_everything_is_covered(spark, tables):
 def test_rebalancing_evens_out_loads_and_keeps_territories_compact(spark, city):
     districts = siting.rebalance_precinct_boundaries(spark, city).collect()
     loads = duckdb_rows(f"SELECT rpt_dist_no, count(*) FROM {INCIDENTS} GROUP BY 1", city)
-    assert sorted(row[:2] for row in districts) == sorted(row for row in loads if row[0] is not None)
+    assert Counter(row[:2] for row in districts) == Counter(row for row in loads if row[0])
 
     before, after, territories = Counter(), Counter(), defaultdict(list)
     for row in districts:
@@ -107,6 +107,7 @@ def test_rebalancing_evens_out_loads_and_keeps_territories_compact(spark, city):
 
 def test_a_district_without_a_place_keeps_its_station(spark, tables):
     rows = [incident(1, rpt_dist_no=1), incident(2, rpt_dist_no=2, area=2, lat=None)]
-    source = tables(incidents_old=rows, stations=[station(1, 34.0, -118.0), station(2, 35.0, -118.0)])
+    stations = [station(1, 34.0, -118.0), station(2, 35.0, -118.0)]
+    source = tables(incidents_old=rows, stations=stations)
     found = siting.rebalance_precinct_boundaries(spark, source, max_steps=2)
     assert sorted(found.select("rpt_dist_no", "proposed_prec").collect()) == [(1, 1), (2, 2)]

@@ -34,13 +34,15 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(lines))
     table = read_csv(spark, str(tmp_path))
     assert table.columns == ["whole", "padded ", "huge", "a.b, c", "unused", "x_c5", "X_c6", "_c7"]
-    assert [kind for _, kind in table.dtypes[:5]] == ["bigint", "double", "double", "string", "string"]
+    kinds = [kind for _, kind in table.dtypes]
+    assert kinds[:5] == ["bigint", "double", "double", "string", "string"]
     expected = [(7, 1.0, 1.0, "1"), (-2, 2.0, 1e20, 'one, "1"'), (3, None, None, None)]
     assert [row[:4] for row in table.collect()] == expected
 
 
 def test_an_archive_survives_a_round_trip_through_parts_and_blocks(spark, tmp_path, configure):
-    files = {"a b+%=.csv": ["H", *(f"{n:01000}" for n in range(60)), "", "H", " x "], "b.csv": ["only ñ"]}
+    long_lines = [f"{n:01000}" for n in range(60)]
+    files = {"a b+%=.csv": ["H", *long_lines, "", "H", " x "], "b.csv": ["only ñ"]}
     rows = [tuple(line.values()) for line in archive(files)]
     folder = str(tmp_path / "restored")
     lines = from_rows(spark, rows[::-1], schemas.ddl(schemas.LINES))
@@ -54,7 +56,8 @@ def test_an_archive_survives_a_round_trip_through_parts_and_blocks(spark, tmp_pa
 
 def test_shards_are_appended_by_position_from_csv_and_parquet(spark, tmp_path):
     row = incident(1, premis_desc='LOT, "OPEN" ')
-    (tmp_path / "old.csv").write_text(f"{INCIDENT_HEADER.replace('AREA,', 'AREA ,')}\n{csv_line(row)}")
+    header = INCIDENT_HEADER.replace("AREA,", "AREA ,")
+    (tmp_path / "old.csv").write_text(f"{header}\n{csv_line(row)}")
     read_csv(spark, str(tmp_path / "old.csv")).write.parquet(str(tmp_path / "new"))
 
     source = {"incidents_old": str(tmp_path / "old.csv"), "incidents_new": str(tmp_path / "new")}

@@ -15,31 +15,36 @@ def cloud(rng, count, spread, lat=34.0, lon=-118.0):
     return list(zip(lats.tolist(), lons.tolist()))
 
 
+def numbered(spark, name, points):
+    rows = [(n, *point) for n, point in enumerate(points)]
+    return from_rows(spark, rows, f"{name} int, lat double, lon double")
+
+
 def awkward_places(rng, count, spread):
     """Points in a city, across the date line and around the pole."""
     centres = [(34.0, -118.0), (-12.0, 180.0), (89.999, 0.0)]
     return [point for centre in centres for point in cloud(rng, count, spread, *centre)]
 
 
-@pytest.mark.parametrize("few_sites", [0, 10_000], ids=["rings", "listed"])
+@pytest.mark.parametrize("few_sites", [0, 10_000], ids=["grid", "listed"])
 def test_the_nearest_site_is_exact(spark, few_sites):
     rng = np.random.default_rng(2)
     sites = awkward_places(rng, 40, 0.02) + cloud(rng, 3000, 0.001)
     points = awkward_places(rng, 80, 0.03) + cloud(rng, 50, 0.001) + sites[:1]
     found = spatial.nearest_site(
-        from_rows(spark, [(n, *point) for n, point in enumerate(points)], "n int, lat double, lon double"),
-        from_rows(spark, [(n, *site) for n, site in enumerate(sites)], "site int, lat double, lon double"),
+        numbered(spark, "n", points),
+        numbered(spark, "site", sites),
         max_km=1.0,
         few_sites=few_sites,
     )
     rows, distances = sorted(found.collect()), brute_force.distances_km(points, sites)
     assert len(rows) == len(points)
     for row, km in zip(rows, distances):
-        expected = (km.argmin(), pytest.approx(km.min(), abs=1e-9)) if km.min() <= 1 else (None, None)
-        assert (row.site, row.distance_km) == expected
+        nearest = (km.argmin(), pytest.approx(km.min(), abs=1e-9))
+        assert (row.site, row.distance_km) == (nearest if km.min() <= 1 else (None, None))
 
 
-@pytest.mark.parametrize("few_sites", [0, 10], ids=["rings", "listed"])
+@pytest.mark.parametrize("few_sites", [0, 10], ids=["grid", "listed"])
 def test_near_ties_go_to_the_smaller_site_at_any_distance(spark, few_sites):
     sites = [(3, 0.0, 1.0), (2, 0.0, -1.000000005), (1, 0.0, -1.00000002), (4, 60.0, 100.0)]
     found = spatial.nearest_site(
@@ -74,7 +79,8 @@ def test_forerunners_are_counted_exactly(events):
     expected = {}
     for row, is_forerunner in zip(rows, (km <= 0.3) & (days_after >= 1) & (days_after <= 14)):
         if earlier := [rows[other] for other in np.flatnonzero(is_forerunner)]:
-            expected[row[:3]] = (sum(other[3] for other in earlier), max(other[2] for other in earlier))
+            _, _, days, weights = zip(*earlier)
+            expected[row[:3]] = (sum(weights), max(days))
     found = count_forerunners(table, "n", 0.3, 14).collect()
     assert {row[:3]: row[3:] for row in found} == expected
 

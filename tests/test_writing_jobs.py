@@ -61,10 +61,11 @@ def test_loaded_and_quarantined_lines_add_up(spark, awkward, tmp_path):
     assert loaded.dtypes == list(schemas.INCIDENTS.items())
     assert loaded.count() == totals.pop("loaded")
     assert dict(quarantine.groupBy("reason").count().collect()) == totals
-    assert quarantine.drop("reason").exceptAll(read_table(spark, awkward, "incident_lines")).isEmpty()
+    delivered = read_table(spark, awkward, "incident_lines")
+    assert quarantine.drop("reason").exceptAll(delivered).isEmpty()
 
 
-def test_a_stopped_load_resumes_without_doubling_rows(spark, delivery, tmp_path, stop_before_commit):
+def test_a_stopped_load_resumes_without_repeats(spark, delivery, tmp_path, stop_before_commit):
     load = ingest.IncidentFileLoad(spark, str(tmp_path / "table"))
     assert load.run(delivery, max_files=1) == ["reports.0.csv"]
     stop_before_commit(load.run, delivery)
