@@ -208,24 +208,33 @@ class IncidentFileLoad:
         return self._table.read(schema, self._ROWS, since=0)
 
 
+def _file_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file_name").agg(
+        count_as("row_count"),
+        F.count_distinct("dr_no").alias("record_count"),
+        F.count_if(F.col("premis_desc") == STREET).alias("street_count"),
+    )
+
+
+def load_new_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load the incident files of a folder that a table doesn't have yet, and count what it holds.
+
+    The result has each file's rows, distinct record numbers and street incidents.
+    """
+    load = IncidentFileLoad(spark, target)
+    load.run(folder)
+    return _file_counts(load.read())
+
+
 def resume_csv_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the archived delivery in several runs, each resuming where the last one stopped.
 
-    A run takes at most half of the files, and runs follow until one finds nothing to do. The
-    result counts each file's rows, record numbers and street incidents in the final table.
+    A run takes about half of the files, and runs follow until one finds nothing to do. The result
+    is that of :func:`load_new_files`.
     """
-    target = scratch.output_path(spark, target)
+    load = IncidentFileLoad(spark, scratch.output_path(spark, target))
     folder = restore_delivery(spark, source, "incident_lines")
     files_per_run = (len(filesystem.list_names(spark, folder)) + 1) // 2
-    while IncidentFileLoad(spark, target).run(folder, files_per_run):
+    while load.run(folder, files_per_run):
         pass
-    return (
-        IncidentFileLoad(spark, target)
-        .read()
-        .groupBy("file_name")
-        .agg(
-            count_as("row_count"),
-            F.count_distinct("dr_no").alias("record_count"),
-            F.count_if(F.col("premis_desc") == STREET).alias("street_count"),
-        )
-    )
+    return _file_counts(load.read())
