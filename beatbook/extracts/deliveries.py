@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook import schemas
-from beatbook.functions.csv_fields import split_fields
+from beatbook.functions.csv_fields import split_stripped_fields
 from beatbook.functions.points import POINT
-from beatbook.functions.text import strip
 from beatbook.plans.station_distance import areas_and_points, is_gun_line
 from beatbook.sources.csv_files import parse_lines, read_csv, read_data_lines
 from beatbook.sources.line_archive import (
@@ -49,8 +48,8 @@ def text_fields(spark: SparkSession, source: Source) -> DataFrame:
 
 def trimmed_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Split each incident line into an array of all its fields, without their padding."""
-    fields = F.transform(split_fields(), lambda field: strip(field))
-    return _incident_records(spark, source).select(*_LINE_KEY, fields.alias("fields"))
+    fields = split_stripped_fields().alias("fields")
+    return _incident_records(spark, source).select(*_LINE_KEY, fields)
 
 
 def typed_fields(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from beatbook.functions.text import ColumnOrName, column, null_if_empty, strip
 
 # These patterns never backtrack, so time is linear and the stack stays flat on any line.
-_FIELD = r'(?>[^",][^,]*|(?:"[^"]*"?)*+[^,]*)'
+# One field, as it is written.
+ANY_FIELD = r'(?>[^",][^,]*|(?:"[^"]*"?)*+[^,]*)'
 # A quoted text without its closing quote, or else everything up to the next field that is quoted.
 _STRETCH = r'((")(?:[^"]+|"")*+|[^"]+(?:(?<!,)"[^"]*)*+)\2?'
 
@@ -34,6 +35,11 @@ def split_fields(line: ColumnOrName = "line_text") -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
+def split_stripped_fields(line: ColumnOrName = "line_text") -> Column:
+    """Like :func:`split_fields`, without white space at either end of any field."""
+    return F.transform(split_fields(line), strip)
+
+
 def _element(fields: ColumnOrName, position: int) -> Column:
     return F.try_element_at(fields, F.lit(position + 1 if position >= 0 else position))
 
@@ -50,5 +56,5 @@ def stripped_field_at(fields: ColumnOrName, position: int) -> Column:
 
 def extract_field(line: ColumnOrName, position: int) -> Column:
     """One field of an unsplit line, null if empty or missing. Later fields aren't looked at."""
-    written = F.regexp_extract(line, f"^(?:{_FIELD},){{{position}}}+({_FIELD})", 1)
+    written = F.regexp_extract(line, f"^(?:{ANY_FIELD},){{{position}}}+({ANY_FIELD})", 1)
     return F.transform(F.array(written), lambda text: field_at(split_fields(text), 0))[0]

@@ -4,9 +4,10 @@ A point is first turned into a *position*: a struct of earth-centred ``x``, ``y`
 All trigonometry is then done once per point, and the distance between two nearby positions is
 plain arithmetic: their chord, lengthened by the ellipsoid's curvature along it.
 
-Longer lines are traced on the auxiliary sphere with the series of Vincenty (Survey Review 23,
-1975). The departure azimuth is found by bisection in the arrangement of Karney (Journal of Geodesy
-87, 2013), which also converges for antipodal points. Both ways are good to about 0.1 mm.
+Longer lines are traced on the auxiliary sphere with the series of Vincenty ("Direct and inverse
+solutions of geodesics on the ellipsoid", 1975). The departure azimuth is found by bisection in the
+arrangement of Karney ("Algorithms for geodesics", 2013), which also converges for antipodal points.
+Both ways are good to about 0.1 mm.
 
 The formulas are SQL text, so they take column names or other SQL expressions, not Columns.
 """
@@ -51,17 +52,24 @@ def position(lat: str = "lat", lon: str = "lon") -> Column:
     )
 
 
-def geodesic_km(start: str, end: str) -> Column:
-    """The length of the shortest path over the ellipsoid between two positions."""
-    return F.expr(geodesic_km_sql(start, end))
+def geodesic_km(start: str, end: str, chord_at_most_km: float = math.inf) -> Column:
+    """The length of the shortest path over the ellipsoid between two positions.
+
+    A caller that knows them to be close can say so, and gets an expression that Spark can fuse
+    with the operators around it.
+    """
+    return F.expr(geodesic_km_sql(start, end, chord_at_most_km))
+
+
+def chord_is_within(start: str, end: str, radius_km: float) -> Column:
+    """A cheap test that all positions within a distance of each other pass, and few others."""
+    return F.expr(squared_chord_sql(start, end)) <= radius_km**2
 
 
 def is_within(start: str, end: str, radius_km: float) -> Column:
-    """Whether two positions are at most a distance apart. The chord settles nearly every case."""
-    squared_chord = F.expr(squared_chord_sql(start, end))
-    return (squared_chord <= radius_km**2) & (
-        (squared_chord <= surest_chord_km(radius_km) ** 2) | (geodesic_km(start, end) <= radius_km)
-    )
+    """Whether two positions are at most a distance apart."""
+    distance_km = geodesic_km(start, end, radius_km)
+    return chord_is_within(start, end, radius_km) & (distance_km <= radius_km)
 
 
 def surest_chord_km(radius_km: float) -> float:
@@ -72,25 +80,27 @@ def surest_chord_km(radius_km: float) -> float:
 
 def squared_chord_sql(start: str, end: str) -> str:
     """SQL for the square of the straight line between two positions, a lower bound of the path."""
-    steps = [f"({start}.{axis} - {end}.{axis})" for axis in "xyz"]
-    return "(" + " + ".join(f"{step} * {step}" for step in steps) + ")"
+    return "(" + " + ".join(f"pow({start}.{axis} - {end}.{axis}, 2)" for axis in "xyz") + ")"
 
 
-def geodesic_km_sql(start: str, end: str) -> str:
+def geodesic_km_sql(start: str, end: str, chord_at_most_km: float = math.inf) -> str:
     """SQL for :func:`geodesic_km`."""
-    squared_chord = squared_chord_sql(start, end)
-    return f"""CASE WHEN {squared_chord} = 0 THEN 0D
-                    WHEN {squared_chord} > {_SHORT_CHORD_KM**2} THEN {_long_line(start, end)}
-                    ELSE {_short_line(start, end)} END"""
+    if chord_at_most_km <= _SHORT_CHORD_KM:
+        return _short_line(start, end)
+    is_long = f"{squared_chord_sql(start, end)} > {_SHORT_CHORD_KM**2}"
+    return f"if({is_long}, {_long_line(start, end)}, {_short_line(start, end)})"
 
 
 def _short_line(start: str, end: str) -> str:
-    """An arc over a chord c is c (1 + u/24 + 3u²/640), where u is (curvature × c)²."""
+    """An arc over a chord c is c (1 + u/24 + 3u²/640), where u is (curvature × c)².
+
+    The curvature is greater the more the chord rises, and smaller the higher it lies.
+    """
     c2 = squared_chord_sql(start, end)
-    rise, height = f"({start}.z - {end}.z)", f"(({start}.z + {end}.z) / (2 * {_B}))"
-    heading = f"(1 + {_SECOND_E2} * {rise} * {rise} / {c2})"
-    u = f"({c2} / ({_A} * {_A}) * {heading} * {heading} / (1 + {_SECOND_E2} * {height} * {height}))"
-    return f"sqrt({c2}) * (1 + {u} * (1D / 24 + 3D / 640 / ({_A} * {_A}) * {c2}))"
+    steepness = f"pow({start}.z - {end}.z, 2) / greatest({c2}, 1e-300)"
+    height = f"pow(({start}.z + {end}.z) / (2 * {_B}), 2)"
+    u = f"{c2} * pow((1 + {_SECOND_E2} * {steepness}) / {_A}, 2) / (1 + {_SECOND_E2} * {height})"
+    return f"(sqrt({c2}) * (1 + {u} * (1D / 24 + 3D / 640 / pow({_A}, 2) * {c2})))"
 
 
 def _long_line(start: str, end: str) -> str:

@@ -53,10 +53,8 @@ def amount(text: ColumnOrName) -> Column:
 
 
 def first_integer(text: ColumnOrName) -> Column:
-    """The first run of digits anywhere in the text, or null if none fits 32 bits."""
-    digits = null_if_empty(F.regexp_extract(text, "^[^0-9]*0*([0-9]{1,10})(?![0-9])", 1))
-    number = digits.cast("bigint")
-    return F.when(number < 2**31, number).cast("int")
+    """The first run of digits anywhere in the text, or null if it doesn't fit 32 bits."""
+    return F.regexp_substr(text, F.lit("[0-9]+")).try_cast("int")
 
 
 def tidy_address(text: ColumnOrName) -> Column:

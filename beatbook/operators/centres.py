@@ -1,7 +1,7 @@
 """Centres of weighted points on a flat map: k-means, balanced territories and geometric medians.
 
 A point table has ``lat``, ``lon`` and ``weight``. The iterative methods read it once per step and
-bring back one row per centre, so callers should cache it.
+bring back one row per centre, so callers should materialize it.
 """
 
 import json

@@ -3,7 +3,7 @@
 ``default``
     No hint: Spark's planner and adaptive execution decide.
 ``auto``
-    As ``default`` if Spark is going to broadcast the right side, and otherwise as ``salted``.
+    As ``broadcast`` if Spark takes the right side to be small, and otherwise as ``salted``.
 ``salted``
     A shuffle in which the rows of each hot key are spread over many tasks.
 ``merge``, ``shuffle_hash``
@@ -11,8 +11,8 @@
 ``repartition``
     A salted shuffle into a chosen number of partitions, then a hash join.
 ``broadcast``, ``shuffle_replicate_nl``
-    Every task gets the whole right side, for a hash join or a nested loop. If that side is too
-    large, the join is ``salted`` instead. The nested loop is only worth using for comparison.
+    Every task gets the whole right side, for a hash join or a nested loop. If that side proves too
+    large, the join is a ``merge`` instead. The nested loop is only worth using for comparison.
 """
 
 import logging
@@ -68,11 +68,11 @@ def join_with(
     check_join_method(method)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't be made by every method")
+    if method == "auto":
+        method = "broadcast" if _spark_would_broadcast(right) else "salted"
     if method in _REPLICATING_METHODS and not is_smaller_than(right, limit_bytes):
         log.warning("The right side is too large for a %s join; shuffling instead", method)
-        method = "salted"
-    if method == "auto":
-        method = "default" if _spark_would_broadcast(right) else "salted"
+        method = "merge"
 
     if method == "default":
         return _join(left, right, on, how)

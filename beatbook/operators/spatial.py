@@ -1,6 +1,7 @@
 """Distances and nearest neighbours for tables of points."""
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -16,7 +17,7 @@ from beatbook.sources import scratch
 
 FEW_SITES = 256
 
-_CROWDED_CUBE = 512
+_CROWDED_CUBE = 256
 _ZOOM = 4
 _FINEST_REACH_KM = 1e-4
 
@@ -52,14 +53,11 @@ def nearest_site(
     A few sites are handed to every task, and the points stay where they are. More than that are
     searched on a grid.
     """
-    located = points.withColumn("_here", geodesy.position(*POINT))
     sites = sites.select("site", geodesy.position(*POINT).alias("_there"))
     listed = sites.take(few_sites + 1)
     if len(listed) <= few_sites:
-        found = _nearest_listed(located, listed, sites.schema, max_km, tie_km)
-    else:
-        found = _nearest_on_grid(located, sites, max_km, tie_km)
-    return found.select(*points.columns, "site", "distance_km")
+        return _nearest_listed(points, listed, sites.schema, max_km, tie_km)
+    return _nearest_on_grid(points, sites, max_km, tie_km)
 
 
 def _nearest_listed(
@@ -78,7 +76,8 @@ def _nearest_listed(
     choice = let("_contenders", contenders, let("_km", "array_min(_contenders.km)", winner))
     search = let("_chords", chords, let("_longest", longest_chord, choice))
     return (
-        points.withColumn("_sites", F.from_json(F.lit(listed), ArrayType(schema)))
+        points.withColumn("_here", geodesy.position(*POINT))
+        .withColumn("_sites", F.from_json(F.lit(listed), ArrayType(schema)))
         .withColumn("_found", once(F.expr(search)))
         .select(*points.columns, "_found.*")
     )
@@ -92,8 +91,9 @@ def _nearest_on_grid(
     Most find their nearest site right around them. The others zoom in from the full distance.
     """
     reaches = [max_km + tie_km]
-    while reaches[-1] > _FINEST_REACH_KM and _has_crowded_cube(sites, reaches[-1]):
-        reaches.append(reaches[-1] / _ZOOM)
+    finest = _uncrowded_reach(sites, reaches[0])
+    while reaches[-1] > finest:
+        reaches.append(max(reaches[-1] / _ZOOM, finest))
     close_by = _search(points, sites, reaches[-1:], tie_km)
     if len(reaches) == 1:
         return close_by
@@ -102,9 +102,15 @@ def _nearest_on_grid(
     return close_by.filter("distance_km IS NOT NULL").union(_search(others, sites, reaches, tie_km))
 
 
-def _has_crowded_cube(sites: DataFrame, reach_km: float) -> bool:
-    cubes = sites.groupBy(home_cube("_there", reach_km)).count()
-    return not cubes.filter(F.col("count") > _CROWDED_CUBE).isEmpty()
+def _uncrowded_reach(sites: DataFrame, reach_km: float) -> float:
+    """Halve a reach until no cube of its grid is crowded. Each halving about quarters a crowd."""
+    while reach_km > _FINEST_REACH_KM:
+        cubes = sites.groupBy(home_cube("_there", reach_km)).count()
+        crowd = cubes.agg(F.max("count")).first()[0]
+        if crowd <= _CROWDED_CUBE:
+            break
+        reach_km /= 2 ** math.ceil(math.log(crowd / _CROWDED_CUBE, 4))
+    return reach_km
 
 
 def _search(
@@ -112,7 +118,8 @@ def _search(
 ) -> DataFrame:
     """The nearest site within the first reach, by way of the ever finer grids of the others."""
     same_point = Window.partitionBy(*points.columns)
-    cubes = points.withColumn("_cube", cubes_in_reach("_here", reaches[0]))
+    located = points.withColumn("_here", geodesy.position(*POINT))
+    cubes = located.withColumn("_cube", cubes_in_reach("_here", reaches[0]))
     for coarse, fine in pairwise(reaches):
         parts = sites.groupBy(
             home_cube("_there", coarse).alias("_cube"), home_cube("_there", fine).alias("_part")
@@ -124,13 +131,14 @@ def _search(
             .filter(at_least <= reaches[0])
             .withColumn("_bound", (F.min(at_most).over(same_point) + tie_km) * geodesy.CHORD_SLACK)
             .filter(at_least <= F.col("_bound"))
-            .select(*points.columns, F.col("_part").alias("_cube"))
+            .select(*located.columns, F.col("_part").alias("_cube"))
         )
+    km = geodesy.geodesic_km("_here", "_there", chord_at_most_km=reaches[0])
     nearest_km = F.min("_km").over(same_point)
     return (
         cubes.join(sites.withColumn("_cube", home_cube("_there", reaches[-1])), "_cube")
-        .filter(f"{geodesy.squared_chord_sql('_here', '_there')} <= {reaches[0] ** 2}D")
-        .select(*points.columns, "site", geodesy.geodesic_km("_here", "_there").alias("_km"))
+        .filter(geodesy.chord_is_within("_here", "_there", reaches[0]))
+        .select(*points.columns, "site", km.alias("_km"))
         .unionByName(points, allowMissingColumns=True)
         .groupBy(*points.columns, "site")
         .agg(F.min("_km").alias("_km"))

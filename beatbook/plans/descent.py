@@ -65,14 +65,14 @@ def victims_by_band(
         DataFrame.union,
         [income_band(income, band, k, city).withColumn("band", F.lit(band)) for band in bands],
     )
-    band_points = point_zips(geocode).join(band_zips, "zip_code").select(*POINT, "band")
+    band_points = join_with(point_zips(geocode), band_zips, ["zip_code"], "broadcast")
     victims = (
         incidents.filter(F.col("vict_descent").isNotNull() & is_in_year(year))
         .groupBy(*POINT, _descent_code())
         .agg(count_as("total_victims"))
     )
     return (
-        join_with(victims, band_points, POINT, method)
+        join_with(victims, band_points.drop("zip_code", "amount"), POINT, method)
         .groupBy("band", "descent_code")
         .agg(descent_label("descent_code").alias("victim_descent"), sum_of("total_victims"))
         .orderBy(F.desc("band"), F.desc("total_victims"), "descent_code")

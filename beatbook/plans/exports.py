@@ -38,20 +38,28 @@ def read_unified(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unify_shards_by_year(
-    spark: SparkSession, source: Source, target: str | None = None, replace: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    replace: bool = False,
+    compact: bool = False,
 ) -> DataFrame:
     """Store both shards as one Parquet table with a folder per year, and count what it holds.
 
     An existing target is an error unless ``replace`` is set. A replacement becomes the table's
     next version, so readers never see it half written.
+
+    Shards are roughly in order of time, so rows are written where they are read. Late and misdated
+    reports then make small files, which ``compact`` avoids at the price of shuffling every row.
     """
     target = scratch.output_path(spark, target)
     if filesystem.exists(spark, target) and not replace:
         raise FileExistsError(target)
     incidents = read_incidents(spark, source, with_shard=True).withColumn("year", year_of())
+    if compact:
+        incidents = incidents.hint("rebalance", "year")
     with VersionedTable(spark, target).new_version() as folder:
-        # Rebalancing splits a large year over many tasks, and gathers a stray one in a single file.
-        incidents.hint("rebalance", "year").write.partitionBy("year").parquet(folder)
+        incidents.write.partitionBy("year").parquet(folder)
     return (
         read_unified(spark, target)
         .groupBy("year", "shard")

@@ -14,6 +14,8 @@ from beatbook.operators.reshape import with_required
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents
 
+_LEAST_EXPECTED = 5
+
 
 def grid_hotspots_per_year(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """Rank each year's hottest map cells by the incidents in them and their eight neighbours."""
@@ -71,6 +73,28 @@ def hotspot_regions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def emerging_hotspots(
+    spark: SparkSession, source: Source, since: int = 2022, least_z: float = 3.0
+) -> DataFrame:
+    """Find map cells whose incidents have grown markedly faster than the city's.
+
+    A cell's ``expected_total`` for the years from ``since`` on is its count over all years, times
+    the city's share for those years. ``z_score`` is the excess in binomial standard deviations.
+    Cells that expect too few incidents for that measure to hold are left out.
+    """
+    cells = scratch.materialize(
+        with_required(read_incidents(spark, source), year=year_of())
+        .filter(is_usable())
+        .groupBy(*map_cell())
+        .agg(count_as("crime_total"), F.count_if(F.col("year") >= since).alias("recent_total"))
+    )
+    share = cells.agg(F.try_divide(F.sum("recent_total"), F.sum("crime_total"))).first()[0] or 0.0
+    expected = F.col("crime_total") * share
+    z_score = F.try_divide(F.col("recent_total") - expected, F.sqrt(expected * (1 - share)))
+    scored = cells.withColumns({"expected_total": expected, "z_score": z_score})
+    return scored.filter((z_score >= least_z) & (expected >= _LEAST_EXPECTED))
+
+
 def top_repeat_locations(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """List each area's points with the most records, and their running share of its load."""
     points = (

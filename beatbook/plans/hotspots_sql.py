@@ -35,6 +35,16 @@ HOTSPOT_REGIONS = f"""
         FROM reached JOIN dense USING (cell) GROUP BY origin)
     SELECT * EXCLUDE (cell) FROM dense JOIN regions USING (cell)"""
 
+EMERGING_HOTSPOTS = f"""
+    WITH city AS (SELECT avg((year >= 2022)::INTEGER) AS share FROM {_IN_CELLS})
+    SELECT cell_y, cell_x, count(year) AS crime_total,
+           count(*) FILTER (year >= 2022) AS recent_total,
+           crime_total * share AS expected_total,
+           (recent_total - expected_total) / nullif(sqrt(expected_total * (1 - share)), 0)
+               AS z_score
+    FROM {_IN_CELLS}, city GROUP BY cell_y, cell_x, share
+    HAVING z_score >= 3 AND expected_total >= 5"""
+
 TOP_REPEAT_LOCATIONS = f"""
     SELECT area, row_number() OVER by_load::INTEGER AS ranking, lat, lon, record_count,
            sum(record_count) OVER by_load / sum(record_count) OVER (PARTITION BY area)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from beatbook import schemas
 from beatbook.concurrency import map_concurrently
 from beatbook.functions.codes import STREET
-from beatbook.functions.csv_fields import stripped_field_at
+from beatbook.functions.csv_fields import field_at, split_stripped_fields, stripped_field_at
 from beatbook.functions.dates import day_of
+from beatbook.functions.once import once
 from beatbook.functions.text import as_type, is_blank
 from beatbook.operators.aggregates import count_as
 from beatbook.operators.reshape import from_rows
@@ -110,10 +111,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     ``bad_number`` (no record number, or a value that doesn't fit its type), ``bad_date`` (no real
     day of occurrence) and ``loaded``.
     """
-    texts = {
-        f"{name}_text": stripped_field_at("fields", position)
-        for name, position in schemas.INCIDENT_FIELD.items()
-    }
+    texts = {f"{name}_text": field_at("fields", at) for name, at in schemas.INCIDENT_FIELD.items()}
     typed = {name: as_type(f"{name}_text", kind) for name, kind in schemas.INCIDENTS.items()}
     misfits = " OR ".join(
         f"({name} IS NULL AND {name}_text IS NOT NULL)"
@@ -129,7 +127,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     return (
-        with_fields(with_header(lines))
+        with_header(lines)
+        .withColumn("fields", once(split_stripped_fields()))
         .withColumns(texts)
         .withColumns(typed)
         .select(*schemas.LINES, outcome.alias("outcome"), *schemas.INCIDENTS)

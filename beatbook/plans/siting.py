@@ -48,8 +48,8 @@ def relocate_stations_kmeans(spark: SparkSession, source: Source, steps: int = 1
     """Suggest station sites, by repeatedly moving each to the mean of its nearest incidents."""
     precincts, sites = _station_centres(read_table(spark, source, "stations"))
     located = read_incidents(spark, source).filter(is_located())
-    with scratch.cached(located.groupBy(*POINT).agg(count_as("weight"))) as points:
-        centres, totals = kmeans(points, sites, steps)
+    points = scratch.materialize(located.groupBy(*POINT).agg(count_as("weight")))
+    centres, totals = kmeans(points, sites, steps)
     rows = [(prec, at.lat, at.lon, total) for prec, at, total in zip(precincts, centres, totals)]
     return from_rows(spark, rows, _CENTRE_COLUMNS)
 
@@ -84,7 +84,7 @@ def new_site_greedy_coverage(
     """
     usable = read_incidents(spark, source).filter(is_usable())
     points = usable.groupBy(*POINT).agg(count_as("crime_total"))
-    surroundings = (
+    candidates = scratch.materialize(
         with_nearest_station(points, read_table(spark, source, "stations"))
         .filter(F.coalesce(F.col("nearest_km") > far_km, F.lit(True)))
         .groupBy(*map_cell())
@@ -99,13 +99,12 @@ def new_site_greedy_coverage(
     )
     gain = F.expr("aggregate(in_reach.crime_total, 0L, (total, more) -> total + more) AS gain")
     picks = []
-    with scratch.cached(surroundings) as candidates:
-        uncovered = candidates.agg(F.sum("crime_total")).first()[0]
-        while uncovered and len(picks) < sites:
-            y, x, covered = candidates.select(*CELL, gain).orderBy(F.desc("gain"), *CELL).first()
-            uncovered -= covered
-            picks.append((len(picks) + 1, y, x, covered, uncovered))
-            candidates = _without_cells_near(candidates, y, x, reach)
+    uncovered = candidates.agg(F.sum("crime_total")).first()[0]
+    while uncovered and len(picks) < sites:
+        y, x, covered = candidates.select(*CELL, gain).orderBy(F.desc("gain"), *CELL).first()
+        uncovered -= covered
+        picks.append((len(picks) + 1, y, x, covered, uncovered))
+        candidates = _without_cells_near(candidates, y, x, reach)
     return from_rows(spark, picks, _PICK_COLUMNS)
 
 

@@ -93,8 +93,8 @@ def station_radius_coverage(
     )
     covered = (
         join_with(points, reach, ["cube"], "broadcast")
-        .filter(f"{geodesy.squared_chord_sql('here', 'station')} <= {widest_km**2}")
-        .withColumn("km", geodesy.geodesic_km("here", "station"))
+        .filter(geodesy.chord_is_within("here", "station", widest_km))
+        .withColumn("km", geodesy.geodesic_km("here", "station", chord_at_most_km=widest_km))
         .withColumn("radius_km", F.explode(radii))
         .filter("km <= radius_km")
         .groupBy("prec", "radius_km")

@@ -1,4 +1,4 @@
-"""How each area's incident counts change over time.
+"""How incident counts change over time.
 
 Incidents are counted per month or day first, so a window holds at most one row per calendar unit.
 """
@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import day_of
-from beatbook.operators.aggregates import count_as
+from beatbook.operators.aggregates import count_as, sum_of
 from beatbook.operators.reshape import with_required
+from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents
 
 
@@ -63,3 +64,46 @@ def daily_spikes_by_area(
         .withColumn("prior_total", _total_between(days, -baseline_days, -1))
         .filter((total >= least_total) & (baseline_days * total > factor * F.col("prior_total")))
     )
+
+
+def expected_final_counts(
+    spark: SparkSession, source: Source, horizon_months: int = 36
+) -> DataFrame:
+    """Estimate what each month's count will be once its late reports have come in.
+
+    Recent months always look quiet. ``reported_share`` is the part of a month's reports that is
+    usually in at its present age, by the chain-ladder method, and ``expected_total`` scales the
+    count up by it. The present is the month of the latest report. Reports that are later than the
+    horizon, or precede their month, are left out.
+    """
+    dated = with_required(
+        read_incidents(spark, source),
+        month_start=F.trunc(day_of("date_occ"), "month"),
+        reported_in=F.trunc(day_of("date_rptd"), "month"),
+    )
+    triangle = scratch.materialize(
+        dated.groupBy("month_start", "reported_in")
+        .agg(count_as("crime_total"))
+        .withColumn("delay", F.months_between("reported_in", "month_start").cast("int"))
+        .filter(F.col("delay").between(0, horizon_months))
+    )
+    present = triangle.agg(F.max("reported_in")).scalar()
+    age = F.least(F.months_between(present, "month_start").cast("int"), F.lit(horizon_months))
+    aged = triangle.withColumn("age", age)
+    # At each step, only the months that are old enough to have taken it say how much it adds.
+    before_step = F.expr("sum(if(delay < step, crime_total, 0)) / sum(crime_total)")
+    later_steps = Window.orderBy("step").rowsBetween(1, Window.unboundedFollowing)
+    share = F.coalesce(F.product("before_step").over(later_steps), F.lit(1.0))
+    shares = (
+        aged.withColumn("step", F.explode(F.sequence("delay", "age")))
+        .groupBy("step")
+        .agg(before_step.alias("before_step"))
+        .select(F.col("step").alias("age"), share.alias("reported_share"))
+    )
+    return (
+        aged.groupBy("month_start", "age")
+        .agg(sum_of("crime_total"))
+        .join(shares, "age")
+        .drop("age")
+        .withColumn("expected_total", F.try_divide("crime_total", "reported_share"))
+    )

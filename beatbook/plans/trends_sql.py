@@ -25,3 +25,17 @@ DAILY_SPIKES_BY_AREA = f"""
         ON a.area = b.area AND b.occ_day BETWEEN a.occ_day - 28 AND a.occ_day - 1
     GROUP BY 1, 2, 3
     HAVING a.crime_total >= 2 AND 28 * a.crime_total > 3 * prior_total"""
+
+EXPECTED_FINAL_COUNTS = f"""
+    WITH reports AS (
+        SELECT date_trunc('month', occ_day)::DATE AS month_start,
+               date_diff('month', occ_day, report_day) AS delay,
+               date_diff('month', occ_day, max(report_day) OVER ()) AS age
+        FROM {INCIDENTS} WHERE delay BETWEEN 0 AND 36),
+    steps AS (
+        SELECT step, count(*) FILTER (delay < step) / count(*) AS before_step
+        FROM range(37) r(step) JOIN reports ON step BETWEEN delay AND age GROUP BY 1),
+    months AS (SELECT month_start, age, count(*) AS crime_total FROM reports GROUP BY ALL)
+    SELECT month_start, crime_total, coalesce(product(before_step), 1) AS reported_share,
+           crime_total / nullif(reported_share, 0) AS expected_total
+    FROM months LEFT JOIN steps ON step > age GROUP BY 1, 2"""

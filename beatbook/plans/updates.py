@@ -156,3 +156,18 @@ def case_status_history(spark: SparkSession, source: Source) -> DataFrame:
     history = latest_per_key(states, ["dr_no", "revised_at"], ["update_id"])
     periods = state_periods(history, "dr_no", "revised_at", ["withdrawn", "status_cd"])
     return periods.withColumnRenamed("observations", "update_count")
+
+
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """Count how often cases move from one state to another, and how many days that takes."""
+    periods = scratch.materialize(case_status_history(spark, source))
+    next_periods = periods.selectExpr(
+        "dr_no", "valid_from AS valid_to", "withdrawn AS to_withdrawn", "status_cd AS to_status"
+    )
+    days = F.expr("double(CAST(valid_to - valid_from AS DECIMAL(24, 6))) / (24 * 3600)")
+    return (
+        periods.withColumnsRenamed({"withdrawn": "from_withdrawn", "status_cd": "from_status"})
+        .join(next_periods, ["dr_no", "valid_to"])
+        .groupBy("from_withdrawn", "from_status", "to_withdrawn", "to_status")
+        .agg(count_as("transition_count"), F.avg(days).alias("mean_days"))
+    )

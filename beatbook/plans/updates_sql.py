@@ -27,3 +27,14 @@ STATUS_HISTORY = """
            lead(min(revised_at)) OVER (PARTITION BY dr_no ORDER BY min(revised_at)) AS valid_to,
            withdrawn, status_cd, count(*) AS update_count
     FROM islands GROUP BY dr_no, withdrawn, status_cd, island"""
+
+STATUS_TRANSITIONS = f"""
+    SELECT from_withdrawn, from_status, to_withdrawn, to_status, count(*) AS transition_count,
+           avg(days) AS mean_days
+    FROM (SELECT withdrawn AS from_withdrawn, status_cd AS from_status,
+                 lead(withdrawn) OVER in_order AS to_withdrawn,
+                 lead(status_cd) OVER in_order AS to_status,
+                 (epoch_us(valid_to) - epoch_us(valid_from)) / 86400e6 AS days
+          FROM ({STATUS_HISTORY})
+          WINDOW in_order AS (PARTITION BY dr_no ORDER BY valid_from))
+    WHERE days IS NOT NULL GROUP BY ALL"""

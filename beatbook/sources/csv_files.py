@@ -14,15 +14,24 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.csv_fields import field_at, split_fields
+from beatbook.functions.csv_fields import ANY_FIELD, field_at, split_fields
 from beatbook.functions.once import once
 from beatbook.functions.text import BARE_INTEGER, NUMBER, as_type, is_blank
+from beatbook.operators.reshape import from_rows
 from beatbook.sources import filesystem
 
 Paths = str | Sequence[str]
 
 _HEADER_READERS = 32
-_WIDENING_TYPES = ("bigint", "double", "string")
+_LINES_FOR_A_GUESS = 2000
+_WIDENING_TYPES = ("void", "bigint", "double", "string")
+# For each type, written fields that are sure to fit it. Others may fit as well.
+_SURELY_FITS = {
+    "void": "",
+    "bigint": "(?:-?[0-9]{1,18}+)?+",
+    "double": r"(?:-?[0-9]++\.?[0-9]*+)?+",
+    "string": ANY_FIELD,
+}
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -94,24 +103,36 @@ def infer_types(lines: DataFrame, width: int) -> list[str]:
     """For each of the first fields, the narrowest type that holds its value on every line.
 
     Only unpadded integers make a ``bigint``. A field without any values is a ``string``.
+
+    The first lines give a guess. One pattern then passes all lines that agree with it, so that
+    only the few that might widen a type have to be split.
     """
-    value = F.col("value")
+    texts = lines.select("line_text")
+    first_lines = from_rows(lines.sparkSession, texts.take(_LINES_FOR_A_GUESS), "line_text string")
+    guess = _widen(["void"] * width, first_lines)
+    agreeing = "^" + ",".join(_SURELY_FITS[data_type] for data_type in guess) + r"(?:,|\z)"
+    types = _widen(guess, texts.filter(~F.col("line_text").rlike(agreeing)))
+    return ["string" if data_type == "void" else data_type for data_type in types]
+
+
+def _widen(types: Sequence[str], lines: DataFrame) -> list[str]:
+    rank, value = _WIDENING_TYPES.index, F.col("value")
     narrowest = (
-        F.when(~value.rlike(NUMBER), _WIDENING_TYPES.index("string"))
-        .when(
-            value.rlike(BARE_INTEGER) & value.try_cast("bigint").isNotNull(),
-            _WIDENING_TYPES.index("bigint"),
-        )
-        .otherwise(_WIDENING_TYPES.index("double"))
+        F.when(~value.rlike(NUMBER), rank("string"))
+        .when(value.rlike(BARE_INTEGER) & value.try_cast("bigint").isNotNull(), rank("bigint"))
+        .otherwise(rank("double"))
     )
-    widest = dict(
+    needed = dict(
         lines.select(F.posexplode(split_fields()).alias("position", "value"))
-        .filter((F.col("position") < width) & (value != ""))
+        .filter((F.col("position") < len(types)) & (value != ""))
         .groupBy("position")
         .agg(F.max(narrowest))
         .collect()
     )
-    return [_WIDENING_TYPES[widest.get(position, -1)] for position in range(width)]
+    return [
+        _WIDENING_TYPES[max(rank(data_type), needed.get(position, 0))]
+        for position, data_type in enumerate(types)
+    ]
 
 
 def read_csv(

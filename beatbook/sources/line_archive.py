@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 from beatbook.concurrency import map_concurrently
 from beatbook.functions.text import is_blank
 from beatbook.operators.joins import join_with
+from beatbook.operators.ranking import rank_within
 from beatbook.sources import filesystem, scratch
 from beatbook.sources.tables import Source, read_table
 
 LINES_PER_PART = 200_000
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The ``header`` of each file: its first line.
+
+    A look at the line numbers alone lets the scan of the texts skip nearly all of them.
+    """
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("first"))
+    early_lines = lines.filter(F.col("line_no") <= firsts.agg(F.max("first")).scalar())
+    return early_lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
+
+
 def with_header(lines: DataFrame) -> DataFrame:
-    """Add to every line the ``header`` of its file, which is that file's first line."""
-    headers = lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
-    return join_with(lines, scratch.materialize(headers), ["file_name"], "broadcast")
+    """Add to every line the ``header`` of its file."""
+    return join_with(lines, scratch.materialize(file_headers(lines)), ["file_name"], "broadcast")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -36,14 +46,12 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     """
     spark = lines.sparkSession
     in_parts = lines.withColumn("part", F.expr(f"lpad(line_no div {lines_per_part}, 19, '0')"))
-    parts_in_order = Window.partitionBy("file_name").orderBy("part")
+    parts = in_parts.select("file_name", "part").distinct()
     repeated_headers = (
-        in_parts.groupBy("file_name", "part")
-        .agg(F.min_by("line_text", "line_no").alias("first_text"))
-        .withColumn("line_text", F.first("first_text").over(parts_in_order))
-        .withColumn("part_no", F.row_number().over(parts_in_order))
-        .filter("part_no > 1")
-        .select("file_name", "part", "line_text")
+        rank_within(parts, ["file_name"], ["part"])
+        .filter("ranking > 1")
+        .join(file_headers(lines), "file_name")
+        .selectExpr("file_name", "part", "header AS line_text")
     )
     (
         in_parts.unionByName(repeated_headers, allowMissingColumns=True)

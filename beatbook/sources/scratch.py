@@ -4,8 +4,6 @@ Whatever a job sets aside goes there, where it outlives the loss of any executor
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +52,3 @@ def checkpoint(table: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return table.checkpoint()
-
-
-@contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table on the executors for the length of a block. Lost parts are recomputed."""
-    table.persist()
-    try:
-        yield table
-    finally:
-        table.unpersist()

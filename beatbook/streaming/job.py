@@ -26,6 +26,14 @@ GROWING_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default way of saving progress starts a shell command for every rename.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """Watches an inbox folder, and publishes its result after each batch of new files.
@@ -57,6 +65,8 @@ class StreamJob(ABC):
         The first start fixes the number of ``partitions`` of the state, by default the session's.
         """
         settings = {_PARTITIONS: str(partitions or shuffle_partitions(self.spark)), **self.settings}
+        if filesystem.qualify(self.spark, self._checkpoint).startswith("file:"):
+            settings |= _LOCAL_DISK
         # By default, Spark would pass over a file that is a week older than the newest.
         reader = self.spark.readStream.options(
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"

@@ -72,6 +72,7 @@ BATCH_JOBS = {
     day_parts.incident_subtotals: day_parts_sql.INCIDENT_SUBTOTALS,
     trends.monthly_change_by_area: trends_sql.MONTHLY_CHANGE_BY_AREA,
     trends.daily_spikes_by_area: trends_sql.DAILY_SPIKES_BY_AREA,
+    trends.expected_final_counts: trends_sql.EXPECTED_FINAL_COUNTS,
     descent.descent_in_low_income: descent_sql.DESCENT_IN_LOW_INCOME,
     descent.descent_in_high_income: descent_sql.DESCENT_IN_HIGH_INCOME,
     descent.descent_by_income_band_csv: descent_sql.DESCENT_BANDS_IN_DELIVERY,
@@ -107,12 +108,14 @@ BATCH_JOBS = {
     updates.upsert_incident_updates: updates_sql.MERGED_INCIDENTS,
     updates.refresh_top_months: updates_sql.TOP_MONTHS_AFTER_UPDATES,
     updates.case_status_history: updates_sql.STATUS_HISTORY,
+    updates.status_transitions: updates_sql.STATUS_TRANSITIONS,
     offences.code_dictionaries: offences_sql.CODE_DICTIONARIES,
     offences.top_offences_per_division_year: offences_sql.TOP_OFFENCES,
     offences.report_delay_by_offence: offences_sql.REPORT_DELAYS,
     offences.frequent_mo_code_sets: offences_sql.FREQUENT_CODE_SETS,
     hotspots.grid_hotspots_per_year: hotspots_sql.GRID_HOTSPOTS,
     hotspots.hotspot_regions: hotspots_sql.HOTSPOT_REGIONS,
+    hotspots.emerging_hotspots: hotspots_sql.EMERGING_HOTSPOTS,
     hotspots.top_repeat_locations: hotspots_sql.TOP_REPEAT_LOCATIONS,
     repeats.repeat_gaps_at_point: repeats_sql.REPEAT_GAPS,
     repeats.near_repeat_gun_incidents: repeats_sql.NEAR_REPEATS,

@@ -42,8 +42,8 @@ def test_a_method_gets_its_operator(sides, method, operator):
     assert operator in plan_of(join_with(*sides, ["k"], method))
 
 
-@pytest.mark.parametrize("method", ["broadcast", "shuffle_replicate_nl"])
-def test_a_side_that_is_too_large_is_shuffled_instead(sides, method, as_on_a_cluster):
+@pytest.mark.parametrize("method", ["auto", "broadcast", "shuffle_replicate_nl"])
+def test_a_side_that_is_too_large_is_shuffled_instead(sides, method):
     joined = join_with(*sides, ["k"], method, limit_bytes=10)
     assert "SortMergeJoin" in plan_of(joined)
     assert joined.count() == 4

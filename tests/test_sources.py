@@ -40,6 +40,13 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path):
     assert [row[:4] for row in table.collect()] == expected
 
 
+def test_one_late_line_widens_a_type(spark, tmp_path):
+    lines = ["a,b,c,d,e", *["1,2,3.5,,4"] * 5000, '" 1",2,3.5.1,7,"+4"']
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    kinds = [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes]
+    assert kinds == ["double", "bigint", "string", "bigint", "bigint"]
+
+
 def test_an_archive_survives_a_round_trip_through_parts_and_blocks(spark, tmp_path, configure):
     long_lines = [f"{n:01000}" for n in range(60)]
     files = {"a b+%=.csv": ["H", *long_lines, "", "H", " x "], "b.csv": ["only ñ"]}

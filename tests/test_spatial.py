@@ -58,6 +58,12 @@ def test_near_ties_go_to_the_smaller_site_at_any_distance(spark, few_sites):
     assert far.site == 4
 
 
+def test_without_sites_every_point_stays_unmatched(spark):
+    points = numbered(spark, "n", [(34.0, -118.0)])
+    found = spatial.nearest_site(points, numbered(spark, "site", []))
+    assert found.collect() == [(0, 34.0, -118.0, None, None)]
+
+
 @pytest.fixture(scope="module")
 def events(spark):
     """Scattered events, and two tight crowds whose edges are about a radius apart."""

@@ -94,7 +94,7 @@ def test_the_unified_table_is_pruned_by_year_and_replaced_only_on_request(spark,
     other = tables(incidents_new=[incident(2, date_occ=None)])
     with pytest.raises(FileExistsError):
         exports.unify_shards_by_year(spark, other, target)
-    replaced = exports.unify_shards_by_year(spark, other, target, replace=True)
+    replaced = exports.unify_shards_by_year(spark, other, target, replace=True, compact=True)
     assert replaced.collect() == [(None, "new", 1, 1, 2, 2)]
 
 
