@@ -2,17 +2,19 @@
 
 An event table has distinct rows of ``lat``, ``lon`` and ``day``. Events of one day in one small
 cube form a *patch*. However dense the events are, geometry bounds the number of patches near any
-other, and two patches are mostly either wholly within the radius or wholly beyond it. Single events
-are compared only for the pairs of patches that straddle it.
+other, and two patches are mostly either wholly within the radius or wholly beyond it. The pairs
+that straddle it are cut into smaller patches, and into single events once those are few.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions import geodesy
-from beatbook.operators.aggregates import sum_of
+from beatbook.operators.aggregates import count_as, sum_of
 from beatbook.operators.components import label_components
 from beatbook.operators.grids import ROUNDING_KM, bounding_ball, cube_of, cubes_in_reach, home_cube
 from beatbook.sources import scratch
@@ -20,8 +22,10 @@ from beatbook.sources import scratch
 EVENT = ("lat", "lon", "day")
 
 _PATCHES_PER_RADIUS = 8
-# A block of this many patches along each axis is less than the radius across.
-_PATCHES_PER_BLOCK = _PATCHES_PER_RADIUS // 2
+_ZOOM = 4
+_FEW_EVENT_PAIRS = 1024
+# Cubes of this size are finer than a position can be, so each patch is a single event.
+_POINT_SIDE_KM = 1e-13
 
 
 def count_forerunners(events: DataFrame, weight: str, radius_km: float, days: int) -> DataFrame:
@@ -30,20 +34,19 @@ def count_forerunners(events: DataFrame, weight: str, radius_km: float, days: in
     The result has ``lat``, ``lon``, ``day``, the total weight ``prior_count`` and the
     ``latest_day`` among them. Events without forerunners have no row.
     """
-    members = _in_patches(events.select(*EVENT, F.col(weight).alias("weight")), radius_km)
+    located = _located(events, F.col(weight))
     totals = [
-        F.sum(F.when(F.col("is_close"), F.col("other_weight"))).alias("prior_count"),
-        F.max(F.when(F.col("is_close"), F.col("other_patch.day"))).alias("latest_day"),
+        F.expr("sum(other_weight) FILTER (WHERE is_close) AS prior_count"),
+        F.expr("max(other_patch.day) FILTER (WHERE is_close) AS latest_day"),
+    ]
+    per_size = [
+        located.withColumn("patch", _patch(side_km))
+        .join(neighbourhoods.filter("prior_count IS NOT NULL"), "patch")
+        .select(*EVENT, "prior_count", "latest_day")
+        for side_km, neighbourhoods in _neighbourhoods(located, radius_km, 1, days, totals)
     ]
-    neighbourhoods = _neighbourhoods(_nearby_patches(members, radius_km, 1, days), totals)
-    in_bulk = members.join(neighbourhoods.filter("prior_count IS NOT NULL"), "patch").select(
-        *EVENT, "prior_count", "latest_day"
-    )
-    one_by_one = _close_in_straddling_patches(members, neighbourhoods, radius_km).select(
-        *EVENT, "other_weight", "other_patch.day"
-    )
     return (
-        in_bulk.union(one_by_one)
+        reduce(DataFrame.union, per_size)
         .groupBy(*EVENT)
         .agg(sum_of("prior_count"), F.max("latest_day").alias("latest_day"))
     )
@@ -56,83 +59,106 @@ def label_chains(events: DataFrame, radius_km: float, days: int) -> DataFrame:
     space and time so small that all events in one are a single step apart.
     """
 
-    def block_of(patch: str) -> Column:
-        indexes = [f"floor({patch}.{axis} / {_PATCHES_PER_BLOCK})" for axis in "xyz"]
-        period = f"floor(unix_date({patch}.day) / {days + 1})"
-        return F.expr(f"concat_ws(' ', {period}, {', '.join(indexes)})")
+    def block_of(position: str, day: str) -> Column:
+        return F.concat_ws(" ", _period(day, days + 1), *cube_of(position, radius_km / 2))
 
-    members = _in_patches(events.select(*EVENT, F.lit(1).alias("weight")), radius_km)
-    block, other_block = block_of("patch"), block_of("other_patch")
-    neighbourhoods = _neighbourhoods(
-        _nearby_patches(members, radius_km, 0, days).filter("patch <> other_patch"),
-        [F.collect_set(F.when(F.col("is_close"), other_block)).alias("close_blocks")],
-    )
-    in_bulk = neighbourhoods.select(block, F.explode("close_blocks"))
-    one_by_one = _close_in_straddling_patches(members, neighbourhoods, radius_km).select(
-        block, other_block
-    )
-    return label_components(
-        members.select(*EVENT, block.alias("node")), in_bulk.union(one_by_one)
-    ).select(*EVENT, F.col("component").alias("chain"))
+    located = _located(events, F.lit(1))
+    close_block = F.when(F.col("is_close"), block_of("other_middle", "other_patch.day"))
+    close_blocks = [F.collect_set(close_block).alias("close_blocks")]
+    links = [
+        neighbourhoods.select(block_of("middle", "patch.day"), F.explode("close_blocks"))
+        for _, neighbourhoods in _neighbourhoods(located, radius_km, 0, days, close_blocks)
+    ]
+    nodes = located.select(*EVENT, block_of("here", "day").alias("node"))
+    labelled = label_components(nodes, reduce(DataFrame.union, links))
+    return labelled.select(*EVENT, F.col("component").alias("chain"))
 
 
-def _in_patches(events: DataFrame, radius_km: float) -> DataFrame:
-    indexes = cube_of("here", radius_km / _PATCHES_PER_RADIUS)
-    patch = F.struct(*(index.alias(axis) for index, axis in zip(indexes, "xyz")), "day")
+def _located(events: DataFrame, weight: Column) -> DataFrame:
     return scratch.materialize(
-        events.withColumn("here", geodesy.position()).withColumn("patch", patch)
+        events.select(*EVENT, weight.alias("weight"), geodesy.position().alias("here"))
     )
 
 
-def _nearby_patches(
-    members: DataFrame, radius_km: float, least_days: int, most_days: int
-) -> DataFrame:
-    """Each ``patch`` with every ``other_patch`` so many days earlier that may be within the radius.
+def _period(day: str, length: int, days_back: int = 0) -> Column:
+    return F.expr(f"floor((unix_date({day}) - {days_back}) / {length})")
 
-    ``is_close`` tells that all their events surely are.
-    """
-    patches = members.groupBy("patch").agg(
-        sum_of("weight"), *bounding_ball("here", "middle", "spread")
-    )
-    reach_km = radius_km * (1 + math.sqrt(3) / _PATCHES_PER_RADIUS) + 2 * ROUNDING_KM
 
-    def period(day: str, days_back: int) -> Column:
-        return F.expr(f"floor((unix_date({day}) - {days_back}) / {most_days - least_days + 1})")
+def _patch(side_km: float) -> Column:
+    indexes = [index.alias(axis) for index, axis in zip(cube_of("here", side_km), "xyz")]
+    return F.struct(*indexes, "day")
 
-    seeking = patches.withColumn("cube", cubes_in_reach("middle", reach_km)).withColumn(
-        "period",
-        F.explode(F.sequence(period("patch.day", most_days), period("patch.day", least_days))),
+
+def _patches(located: DataFrame, side_km: float, *keys: Column) -> tuple[DataFrame, DataFrame]:
+    """A summary of each patch, and the same again with ``other_`` before every column's name."""
+    patches = located.groupBy(_patch(side_km).alias("patch"), *keys).agg(
+        sum_of("weight"), count_as("events"), *bounding_ball("here", "middle", "spread")
     )
-    sought = patches.toDF(*(f"other_{name}" for name in patches.columns)).withColumns(
-        {"cube": home_cube("other_middle", reach_km), "period": period("other_patch.day", 0)}
+    return patches, patches.toDF(*(f"other_{name}" for name in patches.columns))
+
+
+def _neighbourhoods(
+    located: DataFrame, radius_km: float, least_days: int, most_days: int, summaries: list[Column]
+) -> Iterator[tuple[float, DataFrame]]:
+    """For ever smaller cube sides, the summaries of each ``patch`` over the other patches near it.
+
+    Every two events that are close, and so many days apart, lie in exactly one pair of patches for
+    which ``is_close`` holds.
+    """
+    side_km = radius_km / _PATCHES_PER_RADIUS
+    pairs = _first_pairs(located, side_km, radius_km, least_days, most_days)
+    while True:
+        neighbourhoods = scratch.materialize(
+            _classify(pairs, side_km, radius_km)
+            .groupBy("patch", "middle")
+            .agg(
+                *summaries,
+                F.expr("collect_list(other_patch) FILTER (WHERE NOT is_close) AS straddling"),
+                F.expr("max(events * other_events) FILTER (WHERE NOT is_close) AS event_pairs"),
+            )
+        )
+        yield side_km, neighbourhoods
+        event_pairs = neighbourhoods.agg(F.max("event_pairs")).first()[0]
+        if event_pairs is None:
+            return
+        is_worth_cutting = event_pairs > _FEW_EVENT_PAIRS and side_km > ROUNDING_KM
+        finer_km = side_km / _ZOOM if is_worth_cutting else _POINT_SIDE_KM
+        pairs, side_km = _finer_pairs(located, neighbourhoods, side_km, finer_km), finer_km
+
+
+def _first_pairs(
+    located: DataFrame, side_km: float, radius_km: float, least_days: int, most_days: int
+) -> DataFrame:
+    patches, others = _patches(located, side_km)
+    reach_km = radius_km + math.sqrt(3) * side_km + 2 * ROUNDING_KM
+    length = most_days - least_days + 1
+    periods = F.sequence(*(_period("patch.day", length, back) for back in (most_days, least_days)))
+    sought = others.withColumns(
+        {"cube": home_cube("other_middle", reach_km), "period": _period("other_patch.day", length)}
     )
-    apart = f"sqrt({geodesy.squared_chord_sql('middle', 'other_middle')})"
     return (
-        seeking.join(sought, ["cube", "period"])
+        patches.withColumn("cube", cubes_in_reach("middle", reach_km))
+        .withColumn("period", F.explode(periods))
+        .join(sought, ["cube", "period"])
         .filter(F.datediff("patch.day", "other_patch.day").between(least_days, most_days))
-        .filter(f"{apart} - spread - other_spread <= {radius_km}D")
-        .selectExpr(
-            "patch",
-            "other_patch",
-            "other_weight",
-            f"{apart} + spread + other_spread <= {geodesy.surest_chord_km(radius_km)}D AS is_close",
-        )
     )
 
 
-def _neighbourhoods(nearby_patches: DataFrame, summaries: list[Column]) -> DataFrame:
-    """One row per patch, with the list of patches that straddle its radius."""
-    straddling = F.expr("collect_list(other_patch) FILTER (WHERE NOT is_close) AS straddling")
-    return scratch.materialize(nearby_patches.groupBy("patch").agg(straddling, *summaries))
-
-
-def _close_in_straddling_patches(
-    members: DataFrame, neighbourhoods: DataFrame, radius_km: float
+def _finer_pairs(
+    located: DataFrame, neighbourhoods: DataFrame, side_km: float, finer_km: float
 ) -> DataFrame:
-    others = members.selectExpr("patch AS other_patch", "here AS there", "weight AS other_weight")
-    return (
-        neighbourhoods.select("patch", F.explode("straddling").alias("other_patch"))
-        .join(members, "patch")
-        .join(others, "other_patch")
-        .filter(geodesy.is_within("here", "there", radius_km))
+    patches, others = _patches(located, finer_km, _patch(side_km).alias("parent"))
+    parents = neighbourhoods.selectExpr("patch AS parent", "explode(straddling) AS other_parent")
+    return parents.join(patches, "parent").join(others, "other_parent")
+
+
+def _classify(pairs: DataFrame, side_km: float, radius_km: float) -> DataFrame:
+    """Drop pairs of patches that are wholly beyond the radius, and mark those wholly within it."""
+    if side_km == _POINT_SIDE_KM:
+        close = pairs.filter(geodesy.is_within("middle", "other_middle", radius_km))
+        return close.withColumn("is_close", F.lit(True))
+    apart = F.sqrt(F.expr(geodesy.squared_chord_sql("middle", "other_middle")))
+    spreads = F.col("spread") + F.col("other_spread")
+    return pairs.filter(apart - spreads <= radius_km).withColumn(
+        "is_close", apart + spreads <= geodesy.surest_chord_km(radius_km)
     )

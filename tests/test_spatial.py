@@ -66,11 +66,14 @@ def test_without_sites_every_point_stays_unmatched(spark):
 
 @pytest.fixture(scope="module")
 def events(spark):
-    """Scattered events, and two tight crowds whose edges are about a radius apart."""
+    """Scattered events, and tight crowds that are about a radius apart, some on just two days."""
     rng = np.random.default_rng(4)
     places = awkward_places(rng, 150, 0.01) + cloud(rng, 200, 0.0002, 35.0)
     places += cloud(rng, 200, 0.0002, 35.0025)
     days = rng.integers(-20, 20, len(places))
+    for day, lat in [(0, 36.0), (1, 36.0027), (1, 35.9981)]:
+        places += cloud(rng, 200, 0.00003, lat)
+        days = np.append(days, [day] * 200)
     weights = rng.integers(1, 4, len(places))
     rows = [
         (*place, date(1970, 1, 1) + timedelta(int(day)), int(weight))
