@@ -14,7 +14,7 @@ from beatbook.sources.tables import Source, read_incidents
 MAX_OFFENCE_CODES = 100_000
 
 _MAX_ITERATIONS = 100
-_SEEDS = range(20)
+_ATTEMPTS = 20
 
 
 def district_profiles(incidents: DataFrame) -> DataFrame:
@@ -42,8 +42,10 @@ def district_profiles(incidents: DataFrame) -> DataFrame:
 
 
 def _fit_without_empty_clusters(profiles: DataFrame, k: int) -> KMeansModel:
-    for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS).fit(profiles)
+    """Each further attempt looks longer for its start, to tell nearly equal profiles apart."""
+    for attempt in range(_ATTEMPTS):
+        kmeans = KMeans(k=k, seed=attempt, initSteps=2 + attempt, tol=0.0, maxIter=_MAX_ITERATIONS)
+        model = kmeans.fit(profiles)
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"No start gave {k} clusters that all have a district")

@@ -144,9 +144,9 @@ def rebalance_precinct_boundaries(
 
     Each district goes to the station with the least squared distance plus a price, and busy
     stations get dearer until loads are within about ``tolerance`` of each other. A station's
-    districts thus fill one convex piece of the map. A district too busy for any fair share counts as
-    one full load, and one without any located incident keeps its station. ``station_total`` is the
-    proposed station's new load.
+    districts thus fill one convex piece of the map. A district too busy for any fair share counts
+    as one full load, and one without any located incident keeps its station. ``station_total`` is
+    the proposed station's new load.
     """
     stations = read_table(spark, source, "stations")
     precincts, sites = _station_centres(stations)

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles a method above this size, so wider stages are better left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Otherwise a checkpoint stays in the shared folder after its table is no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 LOCAL_SETTINGS = {

@@ -34,12 +34,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file or folder last changed, if it exists and its file system keeps track."""
+def change_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The modification time and size of a file or folder, if it exists and has either."""
     file_system, hadoop_path = _locate(spark, path)
     if not file_system.exists(hadoop_path):
         return None
-    return file_system.getFileStatus(hadoop_path).getModificationTime() or None
+    status = file_system.getFileStatus(hadoop_path)
+    stamp = status.getModificationTime(), status.getLen() if status.isFile() else 0
+    return stamp if any(stamp) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

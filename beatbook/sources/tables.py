@@ -21,7 +21,7 @@ Source = str | Mapping[str, Paths]
 
 _CSV_PATH = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 
-_known_schemas: dict[str, tuple[int | None, StructType]] = {}
+_known_schemas: dict[str, tuple[tuple | None, StructType]] = {}
 
 
 def table_paths(source: Source, name: str) -> list[str]:
@@ -35,12 +35,12 @@ def table_paths(source: Source, name: str) -> list[str]:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder. Finding its schema takes a job, so it is kept until a change."""
-    modified_at = filesystem.modified_at(spark, path)
-    seen_at, schema = _known_schemas.get(path, (None, None))
-    if modified_at and modified_at == seen_at:
+    stamp = filesystem.change_stamp(spark, path)
+    known_stamp, schema = _known_schemas.get(path, (None, None))
+    if stamp and stamp == known_stamp:
         return spark.read.schema(schema).parquet(path)
     table = spark.read.parquet(path)
-    _known_schemas[path] = (modified_at, table.schema)
+    _known_schemas[path] = (stamp, table.schema)
     return table
 
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,6 +18,13 @@ def test_every_job_has_help(capsys):
         assert "--output" in capsys.readouterr().out
 
 
+def test_the_readme_lists_only_real_jobs():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    rows = [line for line in readme.splitlines() if line.startswith("|") and "](beatbook/" in line]
+    listed = {name for row in rows for name in re.findall(r"`(\w+)`", row.split("|")[3])}
+    assert listed and listed <= cli.find_jobs().keys()
+
+
 def test_a_job_takes_its_parameters_and_writes_its_result(spark, awkward, tmp_path):
     cli.main(["top_months_per_year", "--data", awkward, "--n", "1", "--output", f"{tmp_path}/out"])
     assert set(pq.read_table(tmp_path / "out")["ranking"].to_pylist()) == {1}

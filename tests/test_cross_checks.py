@@ -1,5 +1,7 @@
 """Every job with an exact result gives the same columns and rows as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from beatbook.extracts import (
@@ -192,14 +194,32 @@ EXTRACTS = {
     summaries.arrest_rates: summaries_sql.ARREST_RATES,
 }
 
-STATEMENTS = BATCH_JOBS | STREAMS | EXTRACTS
+STATEMENTS = BATCH_JOBS | EXTRACTS
+CASES = [(job, "awkward") for job in STATEMENTS] + [(job, "city") for job in BATCH_JOBS]
+
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """The selected cases, started side by side because one tiny job leaves most cores idle."""
+
+    def compare(job, folder):
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+    pool, started = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.parent is request.node:
+            job, data = item.callspec.params["job"], item.callspec.params["data"]
+            started[job, data] = pool.submit(compare, job, request.getfixturevalue(data))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_awkward_rows(spark, awkward, job):
-    assert_matches_sql(job(spark, awkward), STATEMENTS[job], awkward)
+class TestBatchJobs:
+    @pytest.mark.parametrize("job, data", CASES)
+    def test_result(self, comparisons, job, data):
+        comparisons[job, data].result()
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_on_realistic_tables(spark, city, job):
-    assert_matches_sql(job(spark, city), STATEMENTS[job], city)
+@pytest.mark.parametrize("job", STREAMS)
+def test_final_result_of_a_stream(spark, awkward, job):
+    assert_matches_sql(job(spark, awkward), STREAMS[job], awkward)

@@ -51,6 +51,10 @@ def test_frequent_addresses(spark, folder):
         assert exact[address] >= error and abs(rows - exact[address]) <= error
 
 
+def test_no_addresses_give_no_frequent_ones(spark, tables):
+    assert estimates.approx_frequent_addresses(spark, tables()).collect() == []
+
+
 def test_sampled_day_parts(spark, folder):
     exact = dict(duckdb_rows(STREET_DAY_PARTS, folder))
     found = estimates.sampled_day_part_totals(spark, folder).collect()

@@ -146,6 +146,17 @@ def test_equal_profiles_share_a_cluster(spark, tables):
     assert sorted(found.collect()) == [(1, 1, 0, 0.0), (2, 2, 0, 0.0)]
 
 
+def test_five_profiles_make_five_clusters_however_alike(spark, tables):
+    rows = [
+        incident(1, rpt_dist_no=district, crm_cd=code)
+        for district, common in enumerate([0, 0, 10, 500, 3000, 3001])
+        for code in [220] + [110] * common
+    ]
+    found = sorted(districts.cluster_district_profiles(spark, tables(incidents_old=rows)).collect())
+    assert sorted(row.cluster_no for row in found[1:]) == list(range(5))
+    assert found[0].cluster_no == found[1].cluster_no
+
+
 def test_planted_oddities_get_the_highest_scores(spark, tables):
     fraud = {"crm_cd": 110, "premis_cd": 1, "time_occ": 1400, "mocodes": "01"}
     robbery = {"premis_cd": 2, "time_occ": 300, "mocodes": "02", "weapon_used_cd": 102}

@@ -1,15 +1,21 @@
 """What streams publish along the way. Their final results are among the cross-checks."""
 
+import os
 from datetime import date, datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from beatbook.streaming.incident_streams import GunBursts, StreetDayParts, TopMonths
+from beatbook.streaming.incident_streams import (
+    AreaSlidingCounts,
+    GunBursts,
+    StreetDayParts,
+    TopMonths,
+)
 from beatbook.streaming.job import GROWING_STATE
 from beatbook.streaming.scheduled import catch_up
-from beatbook.streaming.update_streams import LatestRecords
+from beatbook.streaming.update_streams import LatestRecords, UpdateLateness
 from tests.builders import INCIDENT_HEADER, csv_line, date_text, incident, update, write_table
 
 
@@ -78,6 +84,23 @@ def test_a_late_report_bridges_two_bursts(spark, tmp_path, deliver):
     assert all(spark.conf.get(key, None) is None for key in GROWING_STATE)
 
 
+def test_a_late_report_corrects_published_windows(spark, tmp_path, inbox, deliver):
+    job = AreaSlidingCounts(spark, tmp_path)
+    assert [row.crime_total for row in deliver(job, [incident(1)])] == [1] * 7
+
+    late = incident(2, date_occ=date_text(date(2020, 1, 3)), weapon_used_cd=102)
+    write_table(inbox / "long_delayed.parquet", "incidents_new", [late])
+    os.utime(inbox / "long_delayed.parquet", (1, 1))
+    assert [row[2:] for row in deliver(job, [])] == [(1, 1)] * 5 + [(2, 1)] * 2 + [(1, 0)] * 5
+
+
+def test_a_copy_in_a_later_batch_counts_once(spark, tmp_path, deliver):
+    late = update(1, 1, datetime(2024, 3, 1), published_at=datetime(2024, 3, 2, 0, 0, 1))
+    job = UpdateLateness(spark, tmp_path)
+    for _ in range(2):
+        assert deliver(job, [late], "incident_updates") == [(date(2024, 3, 1), 1, 0, 1, 86_401)]
+
+
 def test_latest_records_survive_folding(spark, tmp_path, deliver):
     def states_after(*batch):
         return {row.dr_no: row.withdrawn for row in deliver(job, list(batch), "incident_updates")}
