@@ -1,4 +1,4 @@
-"""Ranks, extremes, shares and row numbers."""
+"""Ranks, extremes and shares."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import ColumnOrName
-from beatbook.operators.skew import SALT
-from beatbook.sources import scratch
-
-# monotonically_increasing_id() counts a partition's rows in this many low bits.
-_ROW_BITS = 33
 
 
 def rank_within(
@@ -43,28 +38,3 @@ def top_k(table: DataFrame, measure: str, k: int, ties: Sequence[str] = ()) -> D
 def group_total(measure: str, *groups: str) -> Column:
     """The sum of a measure over the row's group, in a table that is already aggregated."""
     return F.sum(measure).over(Window.partitionBy(*groups))
-
-
-def number_rows(table: DataFrame, order: Sequence[ColumnOrName], name: str = "row_no") -> DataFrame:
-    """Sort a table of any size, and number its rows from 1 in a new first column.
-
-    Each partition holds a consecutive range of numbers, in order. The sorted partitions are
-    checkpointed, so that their sizes still hold when the rows are numbered, whatever fails in
-    between. A salt lets a long run of equal rows span several partitions.
-    """
-    ordered = scratch.checkpoint(
-        table.withColumn(SALT, F.spark_partition_id())
-        .orderBy(*order, SALT)
-        .drop(SALT)
-        .withColumn("_place", F.monotonically_increasing_id())
-    ).withColumn("_partition", F.shiftright("_place", _ROW_BITS))
-    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
-    one_row_per_partition = (
-        ordered.groupBy("_partition")
-        .count()
-        .select("_partition", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
-    )
-    number = F.col("_before") + F.col("_place") % 2**_ROW_BITS + 1
-    return ordered.join(F.broadcast(one_row_per_partition), "_partition").select(
-        number.alias(name), *table.columns
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatbook import schemas
 from beatbook.functions.dates import day_of, year_of
 from beatbook.operators.aggregates import count_as, latest_per_key
-from beatbook.operators.ranking import number_rows
+from beatbook.operators.numbering import fixed_splits, number_rows
 from beatbook.sources import filesystem, scratch
 from beatbook.sources.tables import Source, read_incidents
 from beatbook.sources.versions import VersionedTable
@@ -22,13 +22,9 @@ def incidents_sorted_export(
     Each Parquet file holds whole rows with a consecutive range of ``row_no``.
     """
     incidents = read_incidents(spark, source).withColumn("occ_day", day_of())
-    order = [
-        F.asc_nulls_first("area"),
-        F.desc_nulls_last("occ_day"),
-        F.desc_nulls_last("time_occ"),
-        "dr_no",
-    ]
-    stored = scratch.materialize(number_rows(incidents, order), target)
+    order = {"area": "asc", "occ_day": "desc", "time_occ": "desc", "dr_no": "asc"}
+    with fixed_splits(spark):
+        stored = scratch.materialize(number_rows(incidents, order), target)
     return stored.select("row_no", "area", "occ_day", "time_occ", "dr_no")
 
 

@@ -1,6 +1,8 @@
 """Spark session settings that suit the jobs. Every job also runs in a session of the caller's."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +11,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles a method above this size, so wider stages are better left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Otherwise a checkpoint stays in the shared folder after its table is no longer in use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 LOCAL_SETTINGS = {
@@ -20,6 +20,8 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
+_setting_locks = {}
+
 
 def submitted_session(name: str = "beatbook") -> SparkSession:
     """The session of an application whose master and resources ``spark-submit`` has chosen."""
@@ -35,3 +37,21 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         .config(map={**SETTINGS, **LOCAL_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for the length of a block.
+
+    Threads that want the same setting take turns, or one would restore the other's value.
+    """
+    with ExitStack() as undo:
+        for key, value in sorted(settings.items()):
+            undo.enter_context(_setting_locks.setdefault(key, threading.RLock()))
+            previous = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+            if previous is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, previous)
+        yield

@@ -43,12 +43,3 @@ def materialize(table: DataFrame, target: str | None = None) -> DataFrame:
     path = output_path(spark, target)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
-
-
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Compute a table once, keeping its partitions and the order of their rows."""
-    spark = table.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return table.checkpoint()

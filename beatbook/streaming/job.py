@@ -1,8 +1,7 @@
 """What all streaming jobs share: a folder with their saved progress and published results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from beatbook import schemas
 from beatbook.operators.aggregates import latest_per_key
 from beatbook.operators.skew import shuffle_partitions
+from beatbook.session import temporary_settings
 from beatbook.sources import filesystem
 from beatbook.sources.versions import VersionedTable
 
@@ -72,7 +72,8 @@ class StreamJob(ABC):
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _session_settings(self.spark, settings):
+        # A stream takes a copy of the session's settings as it starts.
+        with temporary_settings(self.spark, settings):
             return (
                 self._transform(self._watch(reader, str(inbox)))
                 .writeStream.outputMode(self.output_mode)
@@ -123,19 +124,3 @@ class KeyedStreamJob(StreamJob):
             everything = batch.unionByName(self._since_last_fold())
             batch = latest_per_key(everything, self.keys, self.precedence)
         self._published.publish(batch, number)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream takes a copy of the session as it starts."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
