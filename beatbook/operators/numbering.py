@@ -1,90 +1,37 @@
 """Consecutive row numbers for a table of any size.
 
-The sort columns alone are read first, to cut the order into ranges and count each. Whole rows then
-move once, to the task of their range, which already knows how many rows come before it.
+Spark's range shuffle sorts the rows into the shared folder, each with its place in its range. A
+row's number is that place plus the sizes of the earlier ranges.
 """
 
 import json
-import math
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.skew import shuffle_partitions
-from beatbook.session import temporary_settings
+from beatbook.sources import scratch
 
-_SAMPLED_KEYS_PER_RANGE = 100
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
-def fixed_splits(spark: SparkSession) -> AbstractContextManager:
-    """A block in which all scans of a table split it alike, even if executors come or go."""
-    setting = "spark.sql.files.minPartitionNum"
-    partitions = spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism
-    return temporary_settings(spark, {setting: str(partitions)})
+def number_rows(table: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
+    """Number a table's rows from 1 in a given order, in a new first column.
 
-
-def number_rows(table: DataFrame, order: Mapping[str, str], name: str = "row_no") -> DataFrame:
-    """Sort a stored table, and number its rows from 1 in a new first column.
-
-    ``order`` maps integer or date columns to ``asc`` or ``desc``; null is the smallest value. Each
-    partition of the result holds a consecutive range of numbers, in order.
-
-    The table is scanned several times, so call this and write the result in :func:`fixed_splits`.
+    The result scans a stored file for each range, so its numbers survive the loss of an executor.
+    The input partition breaks ties, so that a long run of equal rows can span ranges.
     """
-    key = _sort_key(table, order)
-    bounds = _range_bounds(table, key)
-    ranged = table.withColumn("_key", key).withColumn("_range", _range_of_key(bounds)).drop("_key")
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    before = _listed([0, *accumulate(sizes.get(n, 0) for n in range(len(bounds) + 1))], "bigint")
-
-    number = f"{before}[_range] + monotonically_increasing_id() % {2**_ROW_BITS} + 1 AS _number"
-    overflow = "raise_error('The table changed while its rows were being numbered')"
-    checked = f"if(_number <= {before}[_range + 1], _number, {overflow}) AS {name}"
-    return (
-        ranged.repartitionById(len(bounds) + 1, "_range")
-        .sortWithinPartitions(*order, ascending=[way == "asc" for way in order.values()])
-        .selectExpr("*", number)
-        .select(F.expr(checked), *table.columns)
+    stored = scratch.materialize(
+        table.withColumn("_place", F.spark_partition_id())
+        .repartitionByRange(*order, "_place")
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
     )
-
-
-def _sort_key(table: DataFrame, order: Mapping[str, str]) -> Column:
-    """An array of integers that ascends in the wanted order.
-
-    It ends with the row's input partition, so that a long run of equal rows can span ranges.
-    """
-    types, parts = dict(table.dtypes), []
-    for column, way in order.items():
-        if types[column] not in ("int", "bigint", "date") or way not in ("asc", "desc"):
-            raise ValueError(f"Can't number rows by {column} ({types[column]}) {way}")
-        value = f"unix_date({column})" if types[column] == "date" else column
-        flip = "~" if way == "desc" else ""
-        parts += [f"{flip}int({column} IS NOT NULL)", f"{flip}coalesce({value}, 0L)"]
-    return F.expr(f"array({', '.join(parts)}, spark_partition_id())")
-
-
-def _range_bounds(table: DataFrame, key: Column) -> list[list[int]]:
-    """The first key of every range but the first, from a sample whose size is fixed."""
-    ranges = shuffle_partitions(table.sparkSession)
-    wanted = ranges * _SAMPLED_KEYS_PER_RANGE
-    sample = table.sample(wanted / max(table.count(), wanted), seed=0)
-    ordered = sorted(row[0] for row in sample.select(key).collect())
-    step = math.ceil(len(ordered) / ranges) or 1
-    return ordered[step::step]
-
-
-def _range_of_key(bounds: list[list[int]]) -> Column:
-    """The number of bounds at or below ``_key``, by binary search."""
-    strides = ", ".join(str(2**power) for power in range(len(bounds).bit_length(), -1, -1))
-    is_past = f"get({_listed(bounds, 'array<bigint>')}, _n + _stride - 1) <= _key"
-    advance = f"(_n, _stride) -> if({is_past}, _n + _stride, _n)"
-    return F.expr(f"aggregate(array({strides}), 0, {advance})")
-
-
-def _listed(values: list, element_type: str) -> str:
-    return f"from_json('{json.dumps(values)}', 'array<{element_type}>')"
+    own_range = F.shiftright("_place", _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(own_range).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    earlier_rows = F.from_json(F.lit(json.dumps(list(before))), "array<bigint>")[own_range]
+    number = earlier_rows + F.col("_place") % 2**_ROW_BITS + 1
+    return stored.select(number.alias(name), *table.columns)

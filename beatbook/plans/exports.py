@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from beatbook import schemas
 from beatbook.functions.dates import day_of, year_of
 from beatbook.operators.aggregates import count_as, latest_per_key
-from beatbook.operators.numbering import fixed_splits, number_rows
+from beatbook.operators.numbering import number_rows
+from beatbook.session import temporary_settings
 from beatbook.sources import filesystem, scratch
 from beatbook.sources.tables import Source, read_incidents
 from beatbook.sources.versions import VersionedTable
 
 _UNIFIED_COLUMNS = {**schemas.INCIDENTS, "shard": "string", "year": "int"}
+# With these, a scan neither splits a file nor packs two into one task.
+_A_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 
 def incidents_sorted_export(
@@ -22,9 +28,10 @@ def incidents_sorted_export(
     Each Parquet file holds whole rows with a consecutive range of ``row_no``.
     """
     incidents = read_incidents(spark, source).withColumn("occ_day", day_of())
-    order = {"area": "asc", "occ_day": "desc", "time_occ": "desc", "dr_no": "asc"}
-    with fixed_splits(spark):
-        stored = scratch.materialize(number_rows(incidents, order), target)
+    order = [F.asc("area"), F.desc("occ_day"), F.desc("time_occ"), F.asc("dr_no")]
+    numbered = number_rows(incidents, order)
+    with temporary_settings(spark, _A_TASK_PER_FILE):
+        stored = scratch.materialize(numbered, target)
     return stored.select("row_no", "area", "occ_day", "time_occ", "dr_no")
 
 
