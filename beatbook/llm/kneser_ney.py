@@ -20,6 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,15 +61,18 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, order: int = ORDER, shard_entries: int = SHARD_ENTRIES
+    documents: DataFrame,
+    order: int = ORDER,
+    language: Column | str = "lang",
+    shard_entries: int = SHARD_ENTRIES,
 ) -> LanguageModel:
-    """Learn a model for each value of ``lang``, null included, from every whole ``text``.
+    """Learn a model for each value of the language column, null too, from every whole ``text``.
 
     A null text counts as empty, and a repeated row as often as it comes.
     """
     if not 1 <= order <= 7:
         raise ValueError("An n-gram must have from 1 to 7 bytes")
-    partial_counts = documents.select(language_key(), text_or_empty()).mapInArrow(
+    partial_counts = documents.select(language_key(language), text_or_empty()).mapInArrow(
         partial(_count_ngrams, order=order), "language long, gram long, count long"
     )
     # The tasks have already added up their own rows, so these go straight to the shuffle.
@@ -93,25 +97,28 @@ def score_documents(
     documents: DataFrame,
     model: LanguageModel,
     *columns: Column | str,
+    language: Column | str = "lang",
     limit_bytes: int = REPLICATION_LIMIT_BYTES,
 ) -> DataFrame:
-    """Select the columns, and the ``perplexity`` per byte of each ``text`` in its ``lang``.
+    """Select the columns, and the ``perplexity`` per byte of each ``text`` in its language.
 
     The end of a text counts as one more byte, so null and empty texts have a score too. A language
     that the model lacks scores 256. The model is broadcast only if it fits ``limit_bytes``.
     """
     if model.size_bytes() <= limit_bytes:
-        return documents.select(*columns, _perplexity_by_broadcast(model).alias("perplexity"))
-    key = F.struct(F.zeroifnull(doc_id()).alias("id"), F.xxhash64("lang", "text").alias("hash"))
-    texts = documents.select(key.alias("key"), language_key(), text_or_empty())
+        perplexity = _perplexity_by_broadcast(model, language_key(language))
+        return documents.select(*columns, perplexity.alias("perplexity"))
+    contents = F.xxhash64(language_key(language), "text").alias("hash")
+    key = F.struct(F.zeroifnull(doc_id()).alias("id"), contents)
+    texts = documents.select(key.alias("key"), language_key(language), text_or_empty())
     rows = settle(documents.select(key.alias("key"), F.struct(*columns).alias("row")))
     scores = _perplexities_by_shuffle(texts, model)
     return join_with(rows, scores, ["key"], "salted").select("row.*", "perplexity")
 
 
-def language_key() -> Column:
-    """A hash that stands for a document's ``lang``, even if that is null."""
-    return F.xxhash64(F.col("lang").cast("string")).alias("language")
+def language_key(language: Column | str) -> Column:
+    """A hash that stands for a document's language, even if that is null."""
+    return F.xxhash64(language).alias("language")
 
 
 def _estimate(counts: DataFrame, order: int) -> DataFrame:
@@ -139,11 +146,9 @@ def _estimate(counts: DataFrame, order: int) -> DataFrame:
     for length in range(1, order + 1):
         known = level.selectExpr("language", "length", "gram", "own + weight * lower AS value")
         found.append(known.withColumn("is_context", F.lit(False)))
-        level = (
-            shares.filter(F.col("length") == length + 1)
-            .withColumn("shorter", shorter)
-            .join(known.drop("length").toDF("language", "shorter", "lower"), ["language", "shorter"])
-        )
+        longer = shares.filter(F.col("length") == length + 1).withColumn("shorter", shorter)
+        lower = known.drop("length").toDF("language", "shorter", "lower")
+        level = longer.join(lower, ["language", "shorter"])
     found.append(shares.filter("leads").select("language", "length", "context", "weight", "leads"))
     return reduce(DataFrame.union, found).withColumn("value", F.log("value").cast("float"))
 
@@ -159,7 +164,7 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("language", "length").agg(F.array(*discounts).alias("discounts"))
 
 
-def _perplexity_by_broadcast(model: LanguageModel) -> Column:
+def _perplexity_by_broadcast(model: LanguageModel, language: Column) -> Column:
     stored = model.arrays.select("hashes", "values").toArrow().to_batches()
     shared = model.arrays.sparkSession.sparkContext.broadcast(tuple(_merge_runs(stored)))
     order = model.order
@@ -174,7 +179,7 @@ def _perplexity_by_broadcast(model: LanguageModel) -> Column:
             means.append(np.add.reduceat(logs, offsets_of(sizes)[:-1]) / sizes)
         return pa.array(np.exp(-np.concatenate(means)))
 
-    return perplexity(language_key(), text_or_empty())
+    return perplexity(language, text_or_empty())
 
 
 def _perplexities_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -246,14 +251,14 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
 
 
 def _hashes(
-    languages: np.ndarray, grams: np.ndarray, length: np.ndarray | int, is_context: np.ndarray | bool
+    languages: np.ndarray, grams: np.ndarray, length: ArrayLike, is_context: ArrayLike
 ) -> np.ndarray:
     """Keys for n-grams of a length, or for their contexts. In one language no two are equal."""
     tag = np.asarray(2 * length + is_context).astype(np.uint64) << np.uint64(56)
     return ((grams | tag) ^ languages.view(np.uint64)) * GOLDEN
 
 
-def _shard_of(grams: np.ndarray, length: np.ndarray | int, shards: np.ndarray) -> np.ndarray:
+def _shard_of(grams: np.ndarray, length: ArrayLike, shards: np.ndarray) -> np.ndarray:
     """The shard for the two bytes before the last, of n-grams that have three or more."""
     pairs = grams.view(np.int64) >> 8 * np.maximum(length - 3, 0) & 0xFFFF
     return mix(pairs).view(np.int64) % shards

@@ -1,7 +1,9 @@
 """Quality rules: a least length, a limit on repetition, and each language's band of perplexity.
 
-Too high a perplexity marks gibberish or another language, and too low a one marks boilerplate,
-padding and lists.
+Too high a perplexity marks gibberish, markup or another language, and too low a one marks padding.
+
+A model finds nothing odd in a text that it has learned. So each language's documents are dealt
+into two halves, both are counted, and each half is scored by the model of the other.
 """
 
 import math
@@ -21,12 +23,13 @@ from beatbook.operators.joins import join_with
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 BAND_SPREADS = 4.0
-LEAST_BAND_RATIO = 1.25
+LEAST_BAND_RATIO = 1.5
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _BINS_PER_NAT = 1000
+_MOST_SYMBOLS_PER_BYTE_OF_PROSE = 0.005
 
 
 def text_statistics(text: Column) -> Column:
@@ -57,17 +60,20 @@ def apply_quality_rules(
 
     A row gets its ``doc_id``, the :func:`text_statistics`, ``base_failed`` if it has too few or
     too many repeated words, and ``kept`` if it hasn't and its ``perplexity`` is from ``band_low``
-    to ``band_high``. Without a model, one is fitted on all the documents.
+    to ``band_high``. Without the model of a trusted corpus, all the documents are counted.
 
     A null text is empty, and fails. A null language is one of its own. Repeated rows each count
     and get the same verdict, and a band includes its ends. Ids, null or not, are only passed on.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    model = model or fit_language_model(documents)
+    judge = F.col("lang")
+    if model is None:
+        model = fit_language_model(documents, language=F.struct("lang", _half()))
+        judge = F.struct("lang", ~_half())
     counts = text_statistics(text_or_empty()).alias("counts")
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     scored = settle(
-        score_documents(documents, model, doc_id(), language_key(), counts)
+        score_documents(documents, model, doc_id(), language_key("lang"), counts, language=judge)
         .select("doc_id", "language", "counts.*", "perplexity")
         .withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
     )
@@ -103,6 +109,14 @@ def perplexity_bands(scored: DataFrame, spreads: float, least_ratio: float) -> D
     )
 
 
+def _half() -> Column:
+    """Copies share a half, and so do all texts full of symbols, lest they vouch for each other."""
+    text = text_or_empty()
+    symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS.decode()}]"))
+    is_prose = symbols <= _MOST_SYMBOLS_PER_BYTE_OF_PROSE * F.octet_length(text)
+    return is_prose & (F.xxhash64(text) < 0)
+
+
 def _statistics(texts: pa.Array) -> np.ndarray:
     words, offsets = split_words(texts)
     data, word_offsets = text_bytes(words)

@@ -11,6 +11,7 @@ from tests.llm.corpora import (
     documents,
     in_any_order,
     prose,
+    spoiled,
     with_clashing_columns,
     words_of,
 )
@@ -94,7 +95,8 @@ def test_counts_match_brute_force(spark, stored):
     numbers = [str(n) for n in range(100)]
     edges = [numbers[:49], numbers[:50], numbers[:75] + numbers[:25], numbers[:74] + numbers[:25]]
     texts = [*ODD_TEXTS, *map(" ".join, edges), "a a a a", "a b", "c a b c", "<#$%&|*>~", prose(1)]
-    rows = [*enumerate(texts), (50, prose(2, 70_000)), (50, prose(3), None), (None, "x"), (3, "one")]
+    rows = [*enumerate(texts), (3, "one"), (None, "x")]
+    rows += [(50, prose(2, 70_000)), (50, prose(3), None)]
     folder = stored(documents=with_clashing_columns(documents(spark, rows)))
     found = jobs.quality_verdicts(spark, folder).collect()
     expected = [(row[0], *plain_statistics(row[1])) for row in rows]
@@ -110,10 +112,11 @@ def test_each_language_rejects_on_both_sides_of_its_own_band(spark):
     rows = [(n, prose(n, 150), "en") for n in range(100)]
     rows += [(n, prose(n, 150, few), "xx") for n in range(100, 200)]
     rows += [(200, gibberish, "en"), (201, padding, "en"), (202, prose(1, 150), "xx")]
+    rows += [(n, spoiled(prose(n), 2 * n), "en") for n in range(300, 330)]
     verdicts = quality_rules.apply_quality_rules(documents(spark, rows)).collect()
     assert not any(row.base_failed for row in verdicts)
     too_high = {row.doc_id: row.perplexity > row.band_high for row in verdicts if not row.kept}
-    assert too_high == {200: True, 201: False, 202: True}
+    assert too_high == {200: True, 201: False, 202: True} | dict.fromkeys(range(300, 330), True)
 
 
 def test_no_documents_give_no_verdicts(spark):
