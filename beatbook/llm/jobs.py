@@ -62,9 +62,10 @@ def quality_scores(
     documents, held_out = _documents(spark, source), quality_classifier.is_held_out()
     labels = read_corpus_table(spark, source, "labels").filter(~held_out)
     network = quality_classifier.fit_classifier(documents, labels, max_examples)
-    return documents.select(
-        doc_id(), held_out.alias("held_out"), quality_classifier.quality_score(network).alias("score")
-    ).withColumn("predicted", (F.col("score") >= quality_classifier.LEAST_GOOD_SCORE).cast("int"))
+    score = quality_classifier.quality_score(network).alias("score")
+    return documents.select(doc_id(), held_out.alias("held_out"), score).withColumn(
+        "predicted", (F.col("score") >= quality_classifier.LEAST_GOOD_SCORE).cast("int")
+    )
 
 
 def pseudonymised_documents(spark: SparkSession, source: Source) -> DataFrame:
@@ -138,8 +139,8 @@ def source_mix(
     seed: int = 0,
 ) -> DataFrame:
     """Mix the sources by weights of 5, 2 and 1 in turn, and tell each document's words taken."""
-    sizes = settle(_documents(spark, source).select(doc_id(), "source", word_count().alias("words")))
-    mix = mixing.plan_mix(sizes, F.col("words"), share=share, max_repeats=max_repeats, seed=seed)
+    sizes = settle(_documents(spark, source).select(doc_id(), "source", word_count().alias("size")))
+    mix = mixing.plan_mix(sizes, F.col("size"), share=share, max_repeats=max_repeats, seed=seed)
     return mix.documents.select("document.doc_id", "size", "source_size", "target", "taken")
 
 

@@ -64,7 +64,9 @@ class Vocabulary(NamedTuple):
             surfaces[n] = bytes([byte])
 
         pairs = _pair_entries(ids, [model.get_score(n) for n in range(len(model))])
-        loaded = cls(model.unk_id(), characters, np.array(byte_ids), pairs, sizes, pa.array(surfaces))
+        loaded = cls(
+            model.unk_id(), characters, np.array(byte_ids), pairs, sizes, pa.array(surfaces)
+        )
         ours = encode(loaded, [_TRIAL_TEXT], np.zeros(1, np.int64), 0)[0]
         if ours.tolist() != model.encode(_TRIAL_TEXT):
             raise ValueError(f"{model_file} isn't a merge-type model that leaves text as it is")

@@ -104,7 +104,7 @@ def plan_mix(
     are passed on, and no rows give an empty mix. How the input is partitioned makes no difference.
     """
     if min(share, max_repeats, block_tokens, blocks_per_shard) <= 0:
-        raise ValueError("The share, the repeats and the sizes of blocks and shards must be positive")
+        raise ValueError("The share, the repeats and the block and shard sizes must be positive")
     # Stripes of the seeded order let many tasks add up the sizes of one source.
     stripe_bits = (_STRIPES_PER_PARTITION * shuffle_partitions(documents.sparkSession)).bit_length()
     rows = (
@@ -121,7 +121,8 @@ def plan_mix(
 
     total, bidders = sources.filter("target > 0").agg(F.sum("target"), F.count("*")).first()
     total = round(total or 0, 3)
-    block_tokens = max(1, min(block_tokens, int(total / max(bidders, 1) / _LEAST_BLOCKS_PER_SOURCE)))
+    mean_target = total / max(bidders, 1)
+    block_tokens = max(1, min(block_tokens, int(mean_target / _LEAST_BLOCKS_PER_SOURCE)))
     blocks = _apportion(sources, math.floor(total / block_tokens + 0.5), block_tokens, bidders)
     blocks = blocks.withColumn("shard", F.expr(f"block div {blocks_per_shard}"))
     quotas = blocks.groupBy("shard", "source_key", "source").agg(F.count("*").alias("blocks"))
@@ -191,7 +192,7 @@ def _apportion(sources: DataFrame, blocks: int, block_tokens: int, bidders: int)
 
 
 def _select_runs(sources: DataFrame, quotas: DataFrame, block_tokens: int, seed: int) -> DataFrame:
-    """Where on its circle each source's blocks start, and how far they go. The cap ends the last."""
+    """Where on its circle each source's blocks start, and how far they go within the cap."""
     won = quotas.groupBy("source_key").agg(F.sum("blocks").alias("blocks"))
     choices = F.greatest(F.ceil(F.col("source_size") / block_tokens), F.lit(1))
     return sources.join(won, "source_key", "left").select(

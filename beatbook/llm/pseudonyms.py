@@ -121,7 +121,7 @@ def _email(text: str, cipher: Feistel) -> str | None:
     name, _, ending = text.rpartition(".")
     folded = [character.lower() if character.isascii() else character for character in name]
     others = cipher.permute_fields(folded, list(map(_alike, folded)), f"email {ending.lower()}")
-    cased = (new.upper() if old in string.ascii_uppercase else new for old, new in zip(name, others))
+    cased = (new.upper() if "A" <= old <= "Z" else new for old, new in zip(name, others))
     return f"{''.join(cased)}.{ending}"
 
 

@@ -37,7 +37,8 @@ def sized(spark, partitions=3):
 
 def test_targets_are_capped_and_reshared_and_nearly_met(spark, stored):
     rng = random.Random(0)
-    counts = {"b": 200, "a": 3, "B": 30, "": 9, "null": 60, "￿": 80, "\U00010000": 5, None: 40}
+    counts = {"b": 200, "a": 3, "B": 30, "": 9, "null": 60, None: 40}
+    counts |= {"\uffff": 80, "\U00010000": 5}
     rows = [("w " * rng.randrange(300), name) for name, n in counts.items() for _ in range(n)]
     rows += [(text, "a") for text in ODD_TEXTS] + [(None, "void"), ("w " * 90_000, "b")]
     rows = [(n, text, None, name) for n, (text, name) in enumerate(rows)]
@@ -61,7 +62,8 @@ def test_targets_are_capped_and_reshared_and_nearly_met(spark, stored):
 
 def test_blocks_go_to_the_highest_quotients_and_are_filled_exactly(spark, as_on_a_cluster):
     weights = {"a": 5, "b": 2, "c": 2}
-    mix = plan_mix(sized(spark), F.col("tokens"), weights, 1.1, block_tokens=32, blocks_per_shard=90)
+    layout = {"block_tokens": 32, "blocks_per_shard": 90}
+    mix = plan_mix(sized(spark), F.col("tokens"), weights, share=1.1, **layout)
     seats, winners, blocks = Counter(), [], sorted(mix.blocks.select("block", "source").collect())
     for _ in blocks:
         winners.append(max(weights, key=lambda name: Fraction(weights[name], 2 * seats[name] + 1)))

@@ -35,7 +35,8 @@ def encode(model_file):
 
 def varied_texts():
     rng = random.Random(0)
-    parts = [*"  aeéß漢\n\r;)7", "the", "ing", "information", "<s>", "<0x41>", "\U0010fffd", "Привет"]
+    parts = [*"  aeéß漢\n\r;)7", "the", "ing", "information"]
+    parts += ["<s>", "<0x41>", "\U0010fffd", "Привет"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)]
     long_words = ["a" * 64, "a" * 131, " " * 150, "=" * 99, "understanding" * 12]
     return [*texts, *long_words, *ODD_TEXTS[1:], prose(0)]

@@ -39,8 +39,8 @@ def packed(ids):
 def test_remembered_words_give_the_ids_of_whole_texts(tokenizer):
     assert word_ids.works_word_by_word(tokenizer)
     encode, rng = word_ids.text_encoder(tokenizer, word_by_word=True), random.Random(0)
-    parts = [*"aZéßÀíİΣ漢7.,!'$ \t\n\x1c\x85\xa0 ́​", "'s", "'LL", "the", "Word"]
-    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "\N{GRINNING FACE}"]
+    parts = [*"aZéßÀíİΣ漢7.,!'$ \t\n\x1c\x85\xa0\u2003\u0301\u200b\N{GRINNING FACE}"]
+    parts += ["'s", "'LL", "the", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
     for text in ("".join(rng.choices(parts, k=12)) for _ in range(5000)):
         assert encode(text.encode()) == packed(plain_ids(tokenizer, text)), text
 
