@@ -20,10 +20,10 @@ _ROW_BITS = 33
 def number_rows(table: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
     """Number a table's rows from 1 in a given order, in a new first column.
 
-    The result scans a stored file for each range, so its numbers survive the loss of an executor.
-    The input partition breaks ties, so that a long run of equal rows can span ranges.
+    Each partition of the result holds a consecutive range of numbers, which survive the loss of an
+    executor. The input partition breaks ties, so that a long run of equal rows can span ranges.
     """
-    stored = scratch.materialize(
+    stored = scratch.checkpoint(
         table.withColumn("_place", F.spark_partition_id())
         .repartitionByRange(*order, "_place")
         .sortWithinPartitions(*order)

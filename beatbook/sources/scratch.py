@@ -3,7 +3,9 @@
 Whatever a job sets aside goes there, where it outlives the loss of any executor.
 """
 
+import re
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +20,10 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="beatbook-"))
+    temporary = Path(tempfile.gettempdir()).resolve().as_uri()
+    context.setCheckpointDir(filesystem.make_temporary_folder(spark, temporary, "beatbook"))
     return context.getCheckpointDir()
 
 
@@ -34,6 +37,14 @@ def output_path(spark: SparkSession, target: str | None = None) -> str:
     return str(target) if target else filesystem.join(scratch_folder(spark), "output")
 
 
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Cut a table's lineage in the shared folder, keeping its partitions and their order."""
+    context, folder = table.sparkSession.sparkContext, shared_folder(table.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return table.checkpoint()
+
+
 def materialize(table: DataFrame, target: str | None = None) -> DataFrame:
     """Write a table as Parquet and read it back, so that its lineage is cut and its size known.
 

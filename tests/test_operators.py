@@ -29,8 +29,8 @@ def test_top_n_keeps_short_groups_whole(spark):
 
 def test_rows_are_numbered_in_order_and_equal_rows_span_tasks(spark, as_on_a_cluster):
     table = spark.range(0, 4000, numPartitions=16).selectExpr("if(id % 4 = 0, id, 2000) AS v")
-    numbered = number_rows(table, [F.desc("v")]).withColumn("task", F.input_file_name())
-    rows = sorted(numbered.collect())
+    numbered = number_rows(table, [F.desc("v")]).withColumn("task", F.spark_partition_id())
+    rows = numbered.collect()
     assert [row.row_no for row in rows] == list(range(1, 4001))
     assert [row.v for row in rows] == sorted((row.v for row in table.collect()), reverse=True)
     assert len({row.task for row in rows if row.v == 2000}) > 2
@@ -41,8 +41,7 @@ def test_numbering_copes_with_nulls_extremes_and_no_rows(spark):
     expected = list(itertools.product(values, values[::-1]))
     table = from_rows(spark, expected[::-1], "a bigint, b bigint")
     order = [F.asc("a"), F.desc("b")]
-    numbered = sorted(number_rows(table, order).collect())
-    assert numbered == [(n, *row) for n, row in enumerate(expected, 1)]
+    assert number_rows(table, order).collect() == [(n, *row) for n, row in enumerate(expected, 1)]
     assert number_rows(table.limit(0), order).collect() == []
 
 
@@ -51,7 +50,7 @@ def test_numbering_survives_a_cluster_that_shrinks_between_scans(spark, tmp_path
     configure("spark.sql.leafNodeDefaultParallelism", "8")
     numbered = number_rows(spark.read.parquet(f"{tmp_path}/table"), [F.asc("v")])
     configure("spark.sql.leafNodeDefaultParallelism", "1")
-    assert sorted(row.row_no for row in numbered.collect()) == list(range(1, 801))
+    assert [row.row_no for row in numbered.collect()] == list(range(1, 801))
 
 
 def test_the_latest_row_is_kept_whole(spark):
