@@ -1,6 +1,6 @@
 """Scoring how unusual each incident is."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.codes import method_codes
@@ -13,19 +13,26 @@ from beatbook.sources.tables import Source, read_incidents
 ASPECTS = ("offence", "place", "time", "weapon", "method")
 
 _TRAIT = ("offence", "aspect", "value")
+_KEY = ("offence", "value")
 
 
-def _with_traits(incidents: DataFrame) -> DataFrame:
-    """One row for each of an incident's offence, kind of place, hour, weapon and method codes.
+def _single_traits() -> list[Column]:
+    """An incident's offence, kind of place, hour and weapon.
 
     Values are hashed, which gives them one type and makes a missing value one like any other.
     """
-    single = [F.xxhash64(value) for value in ("crm_cd", "premis_cd", hour_of(), "weapon_used_cd")]
-    methods = F.transform(method_codes(), lambda code: F.xxhash64(code))
+    return [F.xxhash64(value) for value in ("crm_cd", "premis_cd", hour_of(), "weapon_used_cd")]
+
+
+def _method_traits() -> Column:
+    return F.transform(method_codes(), lambda code: F.xxhash64(code))
+
+
+def _with_traits(incidents: DataFrame) -> DataFrame:
+    """One row for each of an incident's single traits and method codes."""
+    traits = F.concat(F.array(*_single_traits()), _method_traits())
     return incidents.select(
-        "*",
-        F.xxhash64("crm_cd").alias("offence"),
-        F.posexplode(F.concat(F.array(*single), methods)).alias("aspect", "value"),
+        F.xxhash64("crm_cd").alias("offence"), F.posexplode(traits).alias("aspect", "value")
     ).withColumn("aspect", F.least("aspect", F.lit(ASPECTS.index("method"))))
 
 
@@ -58,15 +65,34 @@ def unusual_incident_scores(spark: SparkSession, source: Source) -> DataFrame:
     """
     incidents = read_incidents(spark, source, with_shard=True)
     surprises = scratch.materialize(trait_surprises(incidents))
-    numbered = incidents.withColumn("row_id", F.monotonically_increasing_id())
+    keys = {"offence": F.xxhash64("crm_cd"), "mocodes": F.coalesce("mocodes", F.lit(""))}
+    scored = incidents.withColumns(keys)
+    methods = scratch.materialize(_method_surprises(scored, surprises))
+    scored = join_with(scored, methods, list(keys), how="left").fillna(0, ["method_bits"])
+    for number, (aspect, value) in enumerate(zip(ASPECTS, _single_traits())):
+        known = surprises.filter(F.col("aspect") == number).selectExpr(
+            "offence", "value", f"bits AS {aspect}_bits", f"excess AS {aspect}_excess"
+        )
+        scored = join_with(scored.withColumn("value", value), known, _KEY, "broadcast")
+
     parts = [f"{aspect}_bits" for aspect in ASPECTS]
+    excesses = ", ".join(f"struct({name}_excess AS excess, '{name}' AS name)" for name in ASPECTS)
+    return scored.selectExpr(
+        "shard",
+        "dr_no",
+        "crm_cd",
+        f"{' + '.join(parts)} AS score",
+        f"greatest({excesses}).name AS oddest_aspect",
+        *parts,
+    )
+
+
+def _method_surprises(incidents: DataFrame, surprises: DataFrame) -> DataFrame:
+    """The surprise in the rarest code of each distinct pair of ``offence`` and ``mocodes``."""
+    pairs = incidents.select("offence", "mocodes").distinct()
+    known = surprises.filter(F.col("aspect") == ASPECTS.index("method"))
     return (
-        join_with(_with_traits(numbered), surprises, _TRAIT, "broadcast")
-        .groupBy("row_id", "shard", "dr_no", "crm_cd")
-        .agg(
-            F.get(F.lit(list(ASPECTS)), F.max_by("aspect", "excess")).alias("oddest_aspect"),
-            *(F.expr(f"max(if(aspect = {n}, bits, 0)) AS {part}") for n, part in enumerate(parts)),
-        )
-        .withColumn("score", F.expr(" + ".join(parts)))
-        .select("shard", "dr_no", "crm_cd", "score", "oddest_aspect", *parts)
+        join_with(pairs.withColumn("value", F.explode(_method_traits())), known, _KEY, "broadcast")
+        .groupBy("offence", "mocodes")
+        .agg(F.max("bits").alias("method_bits"), F.max("excess").alias("method_excess"))
     )

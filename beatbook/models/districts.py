@@ -1,54 +1,60 @@
 """Grouping reporting districts by their mix of offences."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.operators.aggregates import count_as, sum_of
+from beatbook.operators.aggregates import count_as
+from beatbook.operators.joins import join_with
+from beatbook.operators.numbering import number_rows
+from beatbook.operators.ranking import group_total
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents
 
-# A profile is a dense vector with one place per offence code, so their number is checked.
-MAX_OFFENCE_CODES = 100_000
-
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 500
 _ATTEMPTS = 20
 
 
-def district_profiles(incidents: DataFrame) -> DataFrame:
-    """Each district's ``crime_total`` and ``profile``: the shares of all offence codes."""
-    districts = scratch.materialize(
+def offence_shares(incidents: DataFrame) -> DataFrame:
+    """The ``share`` of each ``crm_cd`` in its district's ``crime_total``, where it has any."""
+    return (
         incidents.groupBy("rpt_dist_no", "crm_cd")
-        .agg(count_as("crime_total"))
+        .agg(count_as("rows"))
         .dropna()
-        .groupBy("rpt_dist_no")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(crm_cd, crime_total))) AS counts"),
-            sum_of("crime_total"),
-        )
+        .withColumn("crime_total", group_total("rows", "rpt_dist_no"))
+        .selectExpr("rpt_dist_no", "crime_total", "crm_cd", "rows / crime_total AS share")
     )
-    codes = districts.select(F.explode(F.map_keys("counts"))).distinct().take(MAX_OFFENCE_CODES + 1)
-    if len(codes) > MAX_OFFENCE_CODES:
-        raise ValueError(f"There are more than {MAX_OFFENCE_CODES} offence codes")
-    listed = ", ".join(str(code) for (code,) in sorted(codes))
-    share = "coalesce(try_element_at(counts, code), 0) / crime_total"
-    return districts.selectExpr(
-        "rpt_dist_no",
-        "crime_total",
-        f"transform(CAST(array({listed}) AS array<int>), code -> {share}) AS profile",
+
+
+def _sparse_profiles(shares: DataFrame) -> DataFrame:
+    """Each district's shares as the sparse vector ``features``.
+
+    No Spark function makes one, so they are written as MLlib stores vectors and read back as such.
+    """
+    codes = number_rows(shares.select("crm_cd").distinct(), [F.asc("crm_cd")], "place")
+    entries = F.expr("sort_array(collect_list(struct(int(place - 1) AS index, share))) AS entries")
+    fields = f"0Y AS type, {codes.count()} AS size, entries.index indices, entries.share values"
+    path = scratch.output_path(shares.sparkSession)
+    (
+        join_with(shares, codes, ["crm_cd"])
+        .groupBy("rpt_dist_no")
+        .agg(entries)
+        .selectExpr("rpt_dist_no", f"struct({fields}) AS features")
+        .write.parquet(path)
     )
+    schema = shares.select("rpt_dist_no").schema.add("features", VectorUDT())
+    return shares.sparkSession.read.schema(schema).parquet(path)
 
 
-def _fit_without_empty_clusters(profiles: DataFrame, k: int) -> KMeansModel:
+def _fit_until_settled(profiles: DataFrame, k: int) -> KMeansModel:
     """Each further attempt looks longer for its start, to tell nearly equal profiles apart."""
     for attempt in range(_ATTEMPTS):
-        kmeans = KMeans(k=k, seed=attempt, initSteps=2 + attempt, tol=0.0, maxIter=_MAX_ITERATIONS)
-        model = kmeans.fit(profiles)
-        if all(model.summary.clusterSizes):
+        kmeans = KMeans(k=k, seed=attempt, initSteps=2 + attempt, tol=1e-12)
+        model = kmeans.setMaxIter(_MAX_ITERATIONS).fit(profiles)
+        if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
             return model
-    raise RuntimeError(f"No start gave {k} clusters that all have a district")
+    raise RuntimeError(f"No start converged to {k} clusters that all have a district")
 
 
 def cluster_district_profiles(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
@@ -56,21 +62,27 @@ def cluster_district_profiles(spark: SparkSession, source: Source, k: int = 5) -
 
     ``centre_distance`` is how far a district's profile is from the mean profile of its kind.
     """
-    profiles = district_profiles(read_incidents(spark, source)).withColumn(
-        "features", array_to_vector(F.col("profile"))
-    )
-    k = min(k, profiles.select("profile").distinct().count())
+    shares = scratch.materialize(offence_shares(read_incidents(spark, source)))
+    profiles = _sparse_profiles(shares)
+    k = min(k, profiles.select("features").distinct().count())
     if k > 1:
-        clustered = _fit_without_empty_clusters(profiles, k).transform(profiles)
+        kinds = _fit_until_settled(profiles, k).transform(profiles)
     else:
-        clustered = profiles.withColumn("prediction", F.lit(0))
-    k_centres = clustered.groupBy("prediction").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
+        kinds = profiles.withColumn("prediction", F.lit(0))
+    kinds = kinds.select("rpt_dist_no", F.col("prediction").alias("cluster_no"))
+    members, cluster = shares.join(kinds, "rpt_dist_no"), Window.partitionBy("cluster_no")
+    centres = (
+        members.groupBy("cluster_no", "crm_cd")
+        .agg(F.sum("share").alias("centre"))
+        .join(kinds.groupBy("cluster_no").count(), "cluster_no")
+        .withColumn("centre", F.col("centre") / F.col("count"))
+        .withColumn("length2", F.sum(F.pow("centre", 2)).over(cluster))
+        .withColumn("offences", F.count("*").over(cluster))
     )
-    squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    return clustered.join(F.broadcast(k_centres), "prediction").selectExpr(
-        "rpt_dist_no",
-        "crime_total",
-        "prediction AS cluster_no",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS centre_distance",
+    # Offences that a district lacks add their part of the centre's squared length.
+    lacking = "if(count(*) < first(offences), abs(first(length2) - sum(pow(centre, 2))), 0)"
+    return (
+        join_with(members, centres, ["cluster_no", "crm_cd"], "default")
+        .groupBy("rpt_dist_no", "crime_total", "cluster_no")
+        .agg(F.expr(f"sqrt(sum(pow(share - centre, 2)) + {lacking}) AS centre_distance"))
     )

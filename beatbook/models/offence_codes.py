@@ -1,37 +1,71 @@
-"""Suggesting an offence code from the method codes of an incident."""
+"""Suggesting an offence code from the method codes of an incident.
+
+The model is multinomial naive Bayes. It is kept as tables of counts and applied by joins, so it
+has room for any number of codes and offences.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.codes import has_method_codes, method_codes
 from beatbook.models.training import past_and_present, weighted_examples
+from beatbook.operators.aggregates import sum_of
+from beatbook.operators.joins import join_with
+from beatbook.sources import scratch
 from beatbook.sources.tables import Source
 
-# Room for every code of up to four digits, and a bound on the model's size.
-_VOCABULARY_SIZE = 2**14
 _SMOOTHING = 0.1
 
 
 def suggest_offence_from_mo_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest the offence of the newer shard's incidents, to fill gaps and spot miscoded records.
 
-    The model is naive Bayes. If it knows none of a row's codes, it suggests the commonest offence.
+    It is the likeliest of the offences that any of a row's codes was seen with, the smallest code
+    among equals. If all of a row's codes are new, it is the commonest offence.
     """
     past, present = past_and_present(spark, source)
-    codes = method_codes().alias("codes")
     examples = weighted_examples(
-        past.filter(has_method_codes() & F.col("crm_cd").isNotNull()), [codes, "crm_cd"]
+        past.filter(has_method_codes() & F.col("crm_cd").isNotNull()),
+        [method_codes().alias("codes"), F.col("crm_cd").alias("offence")],
+    )
+    evidence, offences = _fit(examples)
+    commonest = offences.orderBy(F.desc("prior"), "offence").first().offence
+    asked = present.filter(has_method_codes()).select(
+        "dr_no", "crm_cd", F.array_join(method_codes(), " ").alias("basket")
+    )
+    answers = _likeliest(asked.select("basket").distinct(), evidence, offences)
+    return join_with(asked, answers, ["basket"], "salted", "left").select(
+        "dr_no", "crm_cd", F.coalesce("offence", F.lit(commonest)).alias("suggested_cd")
+    )
+
+
+def _fit(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Logarithms of likelihoods, up to a constant.
+
+    An offence has a ``prior``, and an ``unseen`` for any code that it never had. Each ``code`` that
+    it did have adds a ``gain`` to that.
+    """
+    evidence = scratch.materialize(
+        examples.select("offence", "weight", F.explode("codes").alias("code"))
+        .groupBy("code", "offence")
+        .agg(F.log1p(F.sum("weight") / _SMOOTHING).alias("gain"))
+    )
+    vocabulary = evidence.select("code").distinct().count()
+    uses = F.sum(F.col("weight") * F.size("codes"))
+    offences = examples.groupBy("offence").agg(
+        F.log(sum_of("weight")).alias("prior"),
+        F.log(_SMOOTHING / (uses + _SMOOTHING * vocabulary)).alias("unseen"),
+    )
+    return evidence, scratch.materialize(offences)
+
+
+def _likeliest(baskets: DataFrame, evidence: DataFrame, offences: DataFrame) -> DataFrame:
+    codes = F.split("basket", " ")
+    held = baskets.select("basket", F.size(codes).alias("size"), F.explode(codes).alias("code"))
+    gains = join_with(held, evidence, ["code"]).groupBy("basket", "size", "offence").sum("gain")
+    cost = -(F.col("prior") + F.col("size") * F.col("unseen") + F.col("sum(gain)"))
+    return (
+        join_with(gains, offences, ["offence"], "broadcast")
+        .groupBy("basket")
+        .agg(F.min(F.struct(cost.cast("float"), "offence"))["offence"].alias("offence"))
     )
-    offences = StringIndexer(inputCol="crm_cd", outputCol="label").fit(examples)
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="codes", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-            NaiveBayes(weightCol="weight", smoothing=_SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="suggested_cd", labels=offences.labels),
-        ]
-    ).fit(offences.transform(examples))
-    asked = present.filter(has_method_codes()).select("dr_no", "crm_cd", codes)
-    return model.transform(asked).select("dr_no", "crm_cd", F.col("suggested_cd").cast("int"))

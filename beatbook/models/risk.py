@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -18,7 +19,10 @@ from beatbook.sources.tables import Source
 _FEATURE_SLOTS = 2**16
 # The precision of a normal prior on each coefficient, which keeps rare categories near the mean.
 _PRIOR_PRECISION = 2.0
-_MAX_ITERATIONS = 30
+_MAX_ITERATIONS = 1000
+# Log-odds are held within this bound, and counted to so many decimals for the calibration.
+_SURE_LOG_ODDS = 30.0
+_LOG_ODDS_DECIMALS = 2
 
 
 def _circumstances() -> dict[str, Column]:
@@ -35,13 +39,15 @@ def with_probability(
 ) -> DataFrame:
     """Fit a logistic regression on categorical features, and add ``probability`` to other rows.
 
-    Null labels aren't learned from. A null or unseen category has no effect on the score.
+    Null labels aren't learned from. A null or unseen category has no effect on the score. The
+    intercept is then moved until the scored rows' mean probability is the share of true labels, so
+    a glut of one kind of row can't carry it off. That leaves their ranking as it is.
     """
     examples = weighted_examples(
         training.filter(label.isNotNull()).withColumns(features),
         [*features, label.cast("double").alias("label")],
     )
-    row_count = examples.agg(F.sum("weight")).first()[0]
+    row_count, true_count = examples.selectExpr("sum(weight)", "sum(weight * label)").first()
     hasher = FeatureHasher(
         inputCols=list(features),
         categoricalCols=list(features),
@@ -57,9 +63,28 @@ def with_probability(
         tol=1e-4,
     )
     model = Pipeline(stages=[hasher, regression]).fit(examples)
-    return model.transform(scoring.withColumns(features)).select(
-        *scoring.columns, vector_to_array(F.col("probability"))[1].alias("probability")
-    )
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The regression didn't converge in {_MAX_ITERATIONS} iterations")
+    raw = vector_to_array(F.col("rawPrediction"))[1]
+    log_odds = F.greatest(F.least(raw, F.lit(_SURE_LOG_ODDS)), F.lit(-_SURE_LOG_ODDS))
+    scored = model.transform(scoring.withColumns(features))
+    histogram = scored.groupBy(F.round(log_odds, _LOG_ODDS_DECIMALS)).count().collect()
+    shift = _calibrating_shift(np.reshape(histogram, (-1, 2)), true_count / row_count)
+    probability = 1 / (1 + F.exp(-log_odds - shift))
+    return scored.select(*scoring.columns, probability.alias("probability"))
+
+
+def _calibrating_shift(histogram: np.ndarray, share: float) -> float:
+    """What to add to log-odds with given counts, for their mean probability to be the share."""
+    if share in (0, 1):
+        return np.inf if share else -np.inf
+    log_odds, counts = histogram.T
+    low, high = -2 * _SURE_LOG_ODDS, 2 * _SURE_LOG_ODDS
+    while high - low > 1e-9:
+        middle = (low + high) / 2
+        is_too_low = counts @ (1 / (1 + np.exp(-log_odds - middle)) - share) < 0
+        low, high = (middle, high) if is_too_low else (low, middle)
+    return low
 
 
 def predict_gun_use(spark: SparkSession, source: Source) -> DataFrame:

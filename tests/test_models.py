@@ -1,5 +1,6 @@
 """Models are judged on the newer shard, which they never learn from, against simple baselines."""
 
+import random
 from datetime import date
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from beatbook.models import anomalies, districts, forecast, offence_codes, risk, territories
 from beatbook.plans.shared_sql import INCIDENTS, usable
 from tests.builders import date_text, incident, station
-from tests.comparison import assert_same_rows, duckdb_result, duckdb_rows
+from tests.comparison import assert_same_rows, duckdb_result, duckdb_rows, plan_of
 
 TRAINING = "(SELECT * FROM incidents_old ANTI JOIN incidents_new USING (dr_no))"
 IS_LOCATED = f"{usable()} AND lat <> 0 AND lon <> 0"
@@ -56,6 +57,32 @@ def test_gun_scores_learn_neither_from_the_weapon_nor_from_scored_records(spark,
     assert [row.probability for row in risk.predict_gun_use(spark, source).collect()] == [0, 0]
 
 
+@pytest.mark.parametrize("job", RISK_LABELS)
+def test_risk_scores_stay_calibrated_when_one_row_fills_a_third_of_each_shard(spark, tables, job):
+    rng, rates = random.Random(0), {1: 0.02, 2: 0.1, 3: 0.3, 4: 0.6}
+    hit = {"weapon_used_cd": 102} if job is risk.predict_gun_use else {"status_cd": "AR"}
+
+    def shard(dr_no, hot):
+        codes = rng.choices(list(rates), k=8000)
+        cases = [(code, rng.random() < rates[code]) for code in codes] + [hot] * 4000
+        usual = incident(dr_no, status_cd="OP")
+        return cases, [usual | {"crm_cd": code} | (hit if true else {}) for code, true in cases]
+
+    (past, old), (present, new) = shard(1, hot=(4, True)), shard(2, hot=(1, False))
+    scored = [row[1:] for row in job(spark, tables(incidents_old=old, incidents_new=new)).collect()]
+    shares = {code: np.mean([true for own, true in past if own == code]) for code in rates}
+    baseline = area_under_curve([(true, shares[code]) for code, true in present])
+    assert area_under_curve(scored) > baseline - 0.01
+    overall = np.mean([true for _, true in past])
+    assert np.mean([score for _, score in scored]) == pytest.approx(overall, abs=0.005)
+
+
+def test_a_regression_that_has_not_converged_is_an_error(spark, city, monkeypatch):
+    monkeypatch.setattr(risk, "_MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="didn't converge"):
+        risk.predict_arrest(spark, city)
+
+
 def test_there_must_be_rows_to_learn_from(spark, tables):
     with pytest.raises(ValueError, match="no rows to learn from"):
         risk.predict_arrest(spark, tables(incidents_new=[incident(1)]))
@@ -98,6 +125,14 @@ def test_suggestions_ignore_order_and_repeats_and_cope_with_new_codes(spark, tab
     assert sorted(found) == [(1, None, 220), (2, None, 220), (3, None, 110)]
 
 
+def test_a_decisive_code_counts_among_any_number_of_others(spark, tables):
+    lists = [" ".join(f"c{50 * row + n}" for n in range(50)) for row in range(400)]
+    past = [incident(0, crm_cd=110, mocodes=f"{codes} {end}") for codes in lists for end in "ab"]
+    past += [incident(0, crm_cd=220, mocodes="decisive")] * 500
+    source = tables(incidents_old=past, incidents_new=[incident(1, mocodes="decisive")])
+    assert offence_codes.suggest_offence_from_mo_codes(spark, source).collect() == [(1, None, 220)]
+
+
 def test_forecasts_beat_the_year_before(spark, city):
     found = forecast.forecast_monthly_incidents(spark, city).toPandas()
     expected = duckdb_rows(
@@ -170,7 +205,9 @@ def test_planted_oddities_get_the_highest_scores(spark, tables):
 
 
 def test_every_odd_row_gets_an_unusualness_score(spark, awkward):
-    found = anomalies.unusual_incident_scores(spark, awkward).collect()
+    scores = anomalies.unusual_incident_scores(spark, awkward)
+    assert "hashpartitioning" not in plan_of(scores)
+    found = scores.collect()
     expected = duckdb_rows(f"SELECT shard, dr_no FROM {INCIDENTS}", awkward)
     assert_same_rows([row[:2] for row in found], expected)
     assert all(0 <= row.score < 100 for row in found)
