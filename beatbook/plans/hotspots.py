@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import year_of
+from beatbook.functions.dates import day_of, year_of
 from beatbook.functions.points import CELL, POINT, is_usable, map_cell
 from beatbook.operators.aggregates import count_as
 from beatbook.operators.components import label_components
@@ -11,11 +11,10 @@ from beatbook.operators.grids import cells_around
 from beatbook.operators.joins import join_with
 from beatbook.operators.ranking import top_n_per_group
 from beatbook.operators.reshape import with_required
+from beatbook.operators.significance import binomial_tail, discoveries
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_incidents
 
-_LEAST_EXPECTED = 5
-
 
 def grid_hotspots_per_year(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """Rank each year's hottest map cells by the incidents in them and their eight neighbours."""
@@ -74,25 +73,29 @@ def hotspot_regions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def emerging_hotspots(
-    spark: SparkSession, source: Source, since: int = 2022, least_z: float = 3.0
+    spark: SparkSession, source: Source, since: int = 2022, false_discovery_rate: float = 0.05
 ) -> DataFrame:
-    """Find map cells whose incidents have grown markedly faster than the city's.
+    """Find map cells whose incidents have grown faster than the city's, and not by chance.
 
     A cell's ``expected_total`` for the years from ``since`` on is its count over all years, times
-    the city's share for those years. ``z_score`` is the excess in binomial standard deviations.
-    Cells that expect too few incidents for that measure to hold are left out.
+    the city's share for those years. ``p_value`` is the exact chance of at least its
+    ``recent_total``, so even a cell that was empty before is judged. Every cell is tested, and of
+    those returned at most the given share is expected to be there by chance.
     """
+    is_recent = F.year("day") >= since
     cells = scratch.materialize(
-        with_required(read_incidents(spark, source), year=year_of())
-        .filter(is_usable())
+        with_required(read_incidents(spark, source).filter(is_usable()), day=day_of())
         .groupBy(*map_cell())
-        .agg(count_as("crime_total"), F.count_if(F.col("year") >= since).alias("recent_total"))
+        .agg(count_as("crime_total"), F.count_if(is_recent).alias("recent_total"))
     )
     share = cells.agg(F.try_divide(F.sum("recent_total"), F.sum("crime_total"))).first()[0] or 0.0
-    expected = F.col("crime_total") * share
-    z_score = F.try_divide(F.col("recent_total") - expected, F.sqrt(expected * (1 - share)))
-    scored = cells.withColumns({"expected_total": expected, "z_score": z_score})
-    return scored.filter((z_score >= least_z) & (expected >= _LEAST_EXPECTED))
+    tested = cells.withColumns(
+        {
+            "expected_total": F.col("crime_total") * share,
+            "p_value": binomial_tail("recent_total", "crime_total", share),
+        }
+    )
+    return discoveries(scratch.materialize(tested), false_discovery_rate)
 
 
 def top_repeat_locations(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:

@@ -36,14 +36,20 @@ HOTSPOT_REGIONS = f"""
     SELECT * EXCLUDE (cell) FROM dense JOIN regions USING (cell)"""
 
 EMERGING_HOTSPOTS = f"""
-    WITH city AS (SELECT avg((year >= 2022)::INTEGER) AS share FROM {_IN_CELLS})
-    SELECT cell_y, cell_x, count(year) AS crime_total,
-           count(*) FILTER (year >= 2022) AS recent_total,
-           crime_total * share AS expected_total,
-           (recent_total - expected_total) / nullif(sqrt(expected_total * (1 - share)), 0)
-               AS z_score
-    FROM {_IN_CELLS}, city GROUP BY cell_y, cell_x, share
-    HAVING z_score >= 3 AND expected_total >= 5"""
+    WITH cells AS (
+        SELECT floor(lat * 100)::INTEGER AS cell_y, floor(lon * 100)::INTEGER AS cell_x,
+               count(*) AS n, count(*) FILTER (year(occ_day) >= 2022) AS recent_total,
+               sum(recent_total) OVER () / sum(n) OVER () AS share
+        FROM {INCIDENTS} WHERE is_usable AND occ_day IS NOT NULL GROUP BY 1, 2),
+    tested AS (
+        SELECT cell_y, cell_x, n AS crime_total, recent_total, n * share AS expected_total,
+               list_sum([exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1)
+                             + k * ln(share) + (n - k) * ln(1 - share))
+                         FOR k IN range(recent_total, n + 1)]) AS p_value
+        FROM cells WHERE share > 0 AND share < 1),
+    passing AS (
+        SELECT p_value FROM tested QUALIFY p_value <= 0.05 * cume_dist() OVER (ORDER BY p_value))
+    SELECT * FROM tested WHERE p_value <= (SELECT max(p_value) FROM passing)"""
 
 TOP_REPEAT_LOCATIONS = f"""
     SELECT area, row_number() OVER by_load::INTEGER AS ranking, lat, lon, record_count,

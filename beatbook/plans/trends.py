@@ -3,6 +3,9 @@
 Incidents are counted per month or day first, so a window holds at most one row per calendar unit.
 """
 
+import statistics
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -67,43 +70,64 @@ def daily_spikes_by_area(
 
 
 def expected_final_counts(
-    spark: SparkSession, source: Source, horizon_months: int = 36
+    spark: SparkSession, source: Source, as_of: str | None = None
 ) -> DataFrame:
     """Estimate what each month's count will be once its late reports have come in.
 
     Recent months always look quiet. ``reported_share`` is the part of a month's reports that is
-    usually in at its present age, by the chain-ladder method, and ``expected_total`` scales the
-    count up by it. The present is the month of the latest report. Reports that are later than the
-    horizon, or precede their month, are left out.
+    usually in at its present age, by the chain-ladder method. ``expected_total`` scales up by it
+    what was filed until the present, and is never below ``crime_total``, which counts every row.
+
+    The present is the month of ``as_of``, an ISO date. By default it is the last month that has a
+    quarter of the median month's reports, so a few stray dates can't move it.
     """
-    dated = with_required(
-        read_incidents(spark, source),
-        month_start=F.trunc(day_of("date_occ"), "month"),
-        reported_in=F.trunc(day_of("date_rptd"), "month"),
-    )
-    triangle = scratch.materialize(
-        dated.groupBy("month_start", "reported_in")
-        .agg(count_as("crime_total"))
-        .withColumn("delay", F.months_between("reported_in", "month_start").cast("int"))
-        .filter(F.col("delay").between(0, horizon_months))
-    )
-    present = triangle.agg(F.max("reported_in")).scalar()
-    age = F.least(F.months_between(present, "month_start").cast("int"), F.lit(horizon_months))
-    aged = triangle.withColumn("age", age)
-    # At each step, only the months that are old enough to have taken it say how much it adds.
-    before_step = F.expr("sum(if(delay < step, crime_total, 0)) / sum(crime_total)")
-    later_steps = Window.orderBy("step").rowsBetween(1, Window.unboundedFollowing)
-    share = F.coalesce(F.product("before_step").over(later_steps), F.lit(1.0))
-    shares = (
-        aged.withColumn("step", F.explode(F.sequence("delay", "age")))
-        .groupBy("step")
-        .agg(before_step.alias("before_step"))
-        .select(F.col("step").alias("age"), share.alias("reported_share"))
+    dated = with_required(read_incidents(spark, source), month_start=F.trunc(day_of(), "month"))
+    reported_in = F.trunc(day_of("date_rptd"), "month").alias("reported_in")
+    triangle = scratch.materialize(dated.groupBy("month_start", reported_in).agg(count_as("rows")))
+    present = date.fromisoformat(as_of).replace(day=1) if as_of else _last_busy_month(triangle)
+    aged = triangle.withColumns(
+        {
+            "delay": F.months_between("reported_in", "month_start").cast("int"),
+            "age": F.months_between(F.lit(present).cast("date"), "month_start").cast("int"),
+        }
     )
+    filed_by_now = F.expr("sum(if(delay > age, 0, rows)) AS filed")
     return (
         aged.groupBy("month_start", "age")
-        .agg(sum_of("crime_total"))
-        .join(shares, "age")
-        .drop("age")
-        .withColumn("expected_total", F.try_divide("crime_total", "reported_share"))
+        .agg(F.sum("rows").alias("crime_total"), filed_by_now)
+        .join(_reported_shares(aged), "age", "left")
+        .selectExpr(
+            "month_start",
+            "crime_total",
+            "reported_share",
+            "greatest(crime_total, try_divide(filed, reported_share)) AS expected_total",
+        )
+    )
+
+
+def _last_busy_month(triangle: DataFrame) -> date | None:
+    reports = dict(triangle.dropna().groupBy("reported_in").sum("rows").collect())
+    usual = statistics.median(reports.values() or [0])
+    return max((month for month, count in reports.items() if 4 * count >= usual), default=None)
+
+
+def _reported_shares(aged: DataFrame) -> DataFrame:
+    """The ``reported_share`` at each ``age``, from the rows whose delay is possible.
+
+    Only months that are old enough to have taken a step say how much it adds. So a row is in view
+    from the step of its delay to that of its month's age.
+    """
+    steps = (
+        aged.withColumn("rows", F.expr("if(delay BETWEEN 0 AND age, rows, 0)"))
+        .selectExpr("stack(2, delay, rows, 0L, age, 0L, rows) AS (age, arriving, leaving)")
+        .filter("age >= 0")
+        .groupBy("age")
+        .agg(sum_of("arriving"), sum_of("leaving"))
+    )
+    by_age = Window.orderBy("age")
+    in_view = F.sum(F.expr("arriving - leaving")).over(by_age) + F.col("leaving")
+    share = F.product("before_step").over(by_age.rowsBetween(1, Window.unboundedFollowing))
+    before_step = 1 - F.zeroifnull(F.try_divide("arriving", in_view))
+    return steps.withColumn("before_step", before_step).select(
+        "age", F.coalesce(share, F.lit(1.0)).alias("reported_share")
     )

@@ -27,15 +27,24 @@ DAILY_SPIKES_BY_AREA = f"""
     HAVING a.crime_total >= 2 AND 28 * a.crime_total > 3 * prior_total"""
 
 EXPECTED_FINAL_COUNTS = f"""
-    WITH reports AS (
+    WITH busy AS (
+        SELECT date_trunc('month', report_day) AS month, count(*) AS reports
+        FROM {INCIDENTS} WHERE report_day IS NOT NULL GROUP BY 1
+        QUALIFY 4 * reports >= median(reports) OVER ()),
+    reports AS (
         SELECT date_trunc('month', occ_day)::DATE AS month_start,
                date_diff('month', occ_day, report_day) AS delay,
-               date_diff('month', occ_day, max(report_day) OVER ()) AS age
-        FROM {INCIDENTS} WHERE delay BETWEEN 0 AND 36),
+               date_diff('month', occ_day, (SELECT max(month) FROM busy)) AS age
+        FROM {INCIDENTS} WHERE occ_day IS NOT NULL),
     steps AS (
         SELECT step, count(*) FILTER (delay < step) / count(*) AS before_step
-        FROM range(37) r(step) JOIN reports ON step BETWEEN delay AND age GROUP BY 1),
-    months AS (SELECT month_start, age, count(*) AS crime_total FROM reports GROUP BY ALL)
-    SELECT month_start, crime_total, coalesce(product(before_step), 1) AS reported_share,
-           crime_total / nullif(reported_share, 0) AS expected_total
-    FROM months LEFT JOIN steps ON step > age GROUP BY 1, 2"""
+        FROM (SELECT DISTINCT delay AS step FROM reports)
+        JOIN reports ON delay >= 0 AND step BETWEEN delay AND age GROUP BY 1),
+    months AS (
+        SELECT month_start, age, count(*) AS crime_total,
+               count(*) - count(*) FILTER (delay > age) AS filed
+        FROM reports GROUP BY ALL)
+    SELECT month_start, crime_total,
+           CASE WHEN age >= 0 THEN coalesce(product(before_step), 1) END AS reported_share,
+           greatest(crime_total, filed / nullif(reported_share, 0)) AS expected_total
+    FROM months LEFT JOIN steps ON step > age GROUP BY month_start, crime_total, age, filed"""

@@ -19,6 +19,8 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+KM_PER_EQUATOR_DEGREE = 111.319490793
+
 INCIDENT_HEADER = ",".join(name.upper() for name in schemas.INCIDENTS)
 
 
@@ -58,6 +60,16 @@ def station(prec: int, lat: float, lon: float, division: str | None = None) -> d
     return {"station_lat": lat, "station_lon": lon, **named}
 
 
+def geocoded(*points: tuple[float | None, str | None]) -> list[dict]:
+    """Geocode rows from a latitude and a text each, at the longitude of an ordinary incident."""
+    return [{"lat": lat, "lon": -118.0, "zipcode": text} for lat, text in points]
+
+
+def income(zip_code: int, amount: str | None = "$1", community: str = "Los Angeles") -> dict:
+    """An income row."""
+    return {"zip_code": zip_code, "community": community, "estimated_median_income": amount}
+
+
 def csv_line(row: dict, columns=schemas.INCIDENTS) -> str:
     """A row as a CSV line."""
     text = io.StringIO()

@@ -5,9 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from beatbook.plans import descent, hotspots, months, offences, station_distance, trends, updates
-from tests.builders import date_text, incident, station, update
-
-KM_PER_EQUATOR_DEGREE = 111.319490793
+from tests.builders import KM_PER_EQUATOR_DEGREE, date_text, incident, station, update
 
 
 def test_tied_months_go_to_the_earliest_and_nulls_form_groups(spark, tables):
@@ -73,7 +71,9 @@ def test_a_cell_that_grows_with_the_city_is_no_emerging_hotspot(spark, tables):
         return [incident(1, lat=lat, date_occ=f"01/01/{year}") for year in years]
 
     source = tables(incidents_old=cell(34.0, 50, 50) + cell(35.0, 0, 16) + cell(36.0, 16, 0))
-    assert hotspots.emerging_hotspots(spark, source).collect() == [(3500, -11800, 16, 16, 8.0, 4.0)]
+    assert hotspots.emerging_hotspots(spark, source).collect() == [
+        (3500, -11800, 16, 16, 8.0, pytest.approx(2**-16))
+    ]
 
 
 def test_a_tie_and_a_resent_copy_leave_one_period_each(spark, tables):
