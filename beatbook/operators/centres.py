@@ -31,7 +31,7 @@ _LEAST_GAIN = 1e-12
 # After a move of this part of the mean distance, that mean is within 0.1% of the least possible
 # even in the worst case, and usually within a millionth.
 _SETTLED_MOVE = 0.003
-_MAX_PASSES = 20
+_MAX_PASSES = 200
 
 
 class Centre(NamedTuple):
@@ -91,15 +91,16 @@ def kmeans(
 
 def balancing_prices(
     points: DataFrame, centres: Sequence[Centre], tolerance: float, max_steps: int
-) -> list[Centre]:
-    """Price the centres so that they draw about equal weights.
+) -> tuple[list[Centre], float]:
+    """Price the centres so that they draw about equal weights, and give the imbalance that is left.
 
-    Prices rise where the load is high and fall where it is low, until the root mean square of the
-    relative excess is within the tolerance. Whatever the prices, each centre's territory is convex,
-    and no other assignment with the same loads has a smaller sum of squared distances.
+    That is the root mean square of the relative excess. Prices rise where the load is high and fall
+    where it is low, until it is within the tolerance, which heavy points can put out of reach.
+    Whatever the prices, each centre's territory is convex, and no other assignment with the same
+    loads has a smaller sum of squared distances.
     """
     if len(centres) < 2 or points.isEmpty():
-        return list(centres)
+        return list(centres), 0.0
     fair_share = _fair_share(points, len(centres))
     capped = points.withColumn("weight", F.least("weight", F.lit(fair_share)))
     step = _PRICE_STEP * _typical_squared_spacing(centres)
@@ -117,7 +118,7 @@ def balancing_prices(
             break
         drift = _PRICE_MOMENTUM * drift + step * np.clip(excess, -1, 1)
         prices, step = prices + drift, step * _PRICE_COOLING
-    return best
+    return best, float(best_imbalance)
 
 
 def _fair_share(points: DataFrame, centre_count: int) -> float:
@@ -141,7 +142,8 @@ def geometric_medians(points: DataFrame, group: str) -> DataFrame:
     Each pass condenses a group to the centroids of polar sectors around the current guess, and
     solves that small problem exactly. Sectors shrink towards the guess, where detail matters, and
     their number is bounded however many points there are. Passes go on until no guess moves by more
-    than a small part of its mean distance. Groups can't be null.
+    than a small part of its mean distance; if that never happens, it is an error. Groups can't be
+    null.
     """
     guesses = scratch.materialize(
         points.groupBy(group).agg(
@@ -162,8 +164,8 @@ def geometric_medians(points: DataFrame, group: str) -> DataFrame:
         )
         guesses = scratch.materialize(_improve_guesses(sectors, group, guesses.schema))
         if guesses.filter("NOT is_settled").isEmpty():
-            break
-    return guesses.drop("is_settled")
+            return guesses.drop("is_settled")
+    raise RuntimeError(f"Some medians were still moving after {_MAX_PASSES} passes")
 
 
 def _improve_guesses(sectors: DataFrame, group: str, schema: StructType) -> DataFrame:

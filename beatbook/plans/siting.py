@@ -39,14 +39,16 @@ _PICK_COLUMNS = "pick_no int, cell_y int, cell_x int, newly_covered bigint, stil
 def _station_centres(stations: DataFrame) -> tuple[list[int], list[Centre]]:
     """The precinct numbers in order, and the sites of their stations."""
     rows = sorted(stations.select("prec", *STATION_POINT).take(MAX_CENTRES + 1))
-    if not 0 < len(rows) <= MAX_CENTRES:
-        raise ValueError(f"There must be 1 to {MAX_CENTRES} stations")
+    if len(rows) > MAX_CENTRES:
+        raise ValueError(f"There are more than {MAX_CENTRES} stations")
     return [row.prec for row in rows], [Centre(row.station_lat, row.station_lon) for row in rows]
 
 
 def relocate_stations_kmeans(spark: SparkSession, source: Source, steps: int = 10) -> DataFrame:
     """Suggest station sites, by repeatedly moving each to the mean of its nearest incidents."""
     precincts, sites = _station_centres(read_table(spark, source, "stations"))
+    if not sites:
+        return from_rows(spark, [], _CENTRE_COLUMNS)
     located = read_incidents(spark, source).filter(is_located())
     points = scratch.materialize(located.groupBy(*POINT).agg(count_as("weight")))
     centres, totals = kmeans(points, sites, steps)
@@ -147,11 +149,17 @@ def rebalance_precinct_boundaries(
     districts thus fill one convex piece of the map. A district too busy for any fair share counts
     as one full load, and one without any located incident keeps its station. ``station_total`` is
     the proposed station's new load.
+
+    Whole districts can't always be shared out evenly. ``imbalance`` tells how near the plan comes,
+    and ``is_balanced`` is false if that is beyond the tolerance.
     """
     stations = read_table(spark, source, "stations")
     precincts, sites = _station_centres(stations)
+    if not sites:
+        raise ValueError("There is no station to assign districts to")
     districts = scratch.materialize(district_loads(read_incidents(spark, source), stations))
-    priced = balancing_prices(districts.dropna(subset=POINT), sites, tolerance, max_steps)
+    placed = districts.dropna(subset=POINT)
+    priced, imbalance = balancing_prices(placed, sites, tolerance, max_steps)
     proposal = F.when(F.col("lat").isNotNull(), F.get(F.lit(precincts), "centre_no"))
     assigned = (
         with_cheapest_centre(districts, priced)
@@ -167,4 +175,6 @@ def rebalance_precinct_boundaries(
         "prec AS proposed_prec",
         "distance_km",
         "sum(weight) OVER (PARTITION BY prec) AS station_total",
+        f"{imbalance}D AS imbalance",
+        f"{imbalance <= tolerance} AS is_balanced",
     )

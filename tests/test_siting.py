@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from beatbook.operators import centres
 from beatbook.plans import siting
 from beatbook.plans.shared_sql import INCIDENTS
 from beatbook.plans.station_reach_sql import POINTS_TO_ALL_STATIONS
@@ -111,3 +112,24 @@ def test_a_district_without_a_place_keeps_its_station(spark, tables):
     source = tables(incidents_old=rows, stations=stations)
     found = siting.rebalance_precinct_boundaries(spark, source, max_steps=2)
     assert sorted(found.select("rpt_dist_no", "proposed_prec").collect()) == [(1, 1), (2, 2)]
+
+
+def test_a_plan_that_misses_the_tolerance_says_so(spark, tables):
+    rows = [incident(1, rpt_dist_no=n, lat=34 + n / 100) for n in range(40)]
+    stations = [station(1, 34.0, -118.0), station(2, 35.0, -118.0)]
+    source = tables(incidents_old=rows, stations=stations)
+    stopped = siting.rebalance_precinct_boundaries(spark, source, max_steps=1).first()
+    assert (stopped.imbalance, stopped.is_balanced) == (1, False)
+    finished = siting.rebalance_precinct_boundaries(spark, source).first()
+    assert finished.is_balanced and finished.station_total == pytest.approx(20, abs=2)
+
+
+def test_medians_that_are_still_moving_are_an_error(spark, tables, monkeypatch):
+    monkeypatch.setattr(centres, "_MAX_PASSES", 1)
+    corners = [incident(1, lat=lat, lon=lon) for lat, lon in ((1.0, 1.0), (2.0, 1.0), (1.0, 2.0))]
+    with pytest.raises(RuntimeError, match="still moving"):
+        siting.area_median_centres(spark, tables(incidents_old=corners))
+
+
+def test_no_stations_get_no_new_sites(spark, tables):
+    assert siting.relocate_stations_kmeans(spark, tables(incidents_old=[incident(1)])).count() == 0
