@@ -1,10 +1,11 @@
-"""Run one job on police incident records, and show or write its result."""
+"""Run one job, and show or write its result."""
 
 import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,14 @@ from beatbook import extracts, models, plans, schemas, streaming
 from beatbook.operators.joins import JOIN_METHODS
 from beatbook.session import local_session, submitted_session
 from beatbook.sources.csv_files import Paths
-from beatbook.sources.tables import Source
+from beatbook.sources.tables import ALL_INCIDENTS, FORMATS, Input, Source
+
+_INCIDENT_TABLES = (ALL_INCIDENTS, *schemas.TABLES)
 
 # How the value of a job's parameter is written on the command line, by the parameter's type.
 _OPTION_STYLES = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     str: {},
@@ -28,15 +32,22 @@ _OPTION_STYLES = {
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that takes a session first and returns a table, by name."""
-    jobs = {}
-    for package in (plans, streaming, models, extracts):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
-    return jobs
+    """Every job on incident records, by name."""
+    return jobs_in(
+        importlib.import_module(found.name)
+        for package in (plans, streaming, models, extracts)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions that take a session first and return a table, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
 
 
 def _is_job(function: Callable) -> bool:
@@ -46,16 +57,23 @@ def _is_job(function: Callable) -> bool:
 
 
 class _AddTable(argparse.Action):
-    """Gathers ``--table NAME PATH...`` options into a source."""
+    """Gathers ``--table NAME PATH...`` options into a source. ``const`` lists the names."""
 
     def __call__(self, parser, namespace, values, option_string=None):
         name, *paths = values
-        if name not in schemas.TABLES or not paths:
-            parser.error(f"--table takes one of {', '.join(schemas.TABLES)}, then its paths")
-        namespace.source = {**(namespace.source or {}), name: paths}
+        if name not in self.const or not paths:
+            parser.error(f"--table takes one of {', '.join(self.const)}, then its paths")
+        namespace.source = {**(namespace.source or {}), name: list(map(_as_input, paths))}
+
+
+def _as_input(written: str) -> Input:
+    stated, is_stated, path = written.partition("=")
+    return Input(path, stated) if is_stated and stated in FORMATS else Input.of(written)
 
 
-def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_parameter(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, tables: Sequence[str]
+) -> None:
     if parameter.annotation == Source:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument(
@@ -67,7 +85,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
             nargs="+",
             metavar=("NAME", "PATH"),
             action=_AddTable,
-            help="the Parquet or CSV paths of one table; may be repeated",
+            const=tables,
+            help="one table's paths, as csv=PATH or parquet=PATH unless their names tell",
         )
         return
     style = dict(_OPTION_STYLES[parameter.annotation])
@@ -80,7 +99,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **style)
 
 
-def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def build_parser(
+    jobs: dict[str, Callable[..., DataFrame]], tables: Sequence[str] = _INCIDENT_TABLES
+) -> argparse.ArgumentParser:
     """A parser with a command for each job, and an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="beatbook", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -89,7 +110,7 @@ def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_parameter(command, parameter)
+            _add_parameter(command, parameter, tables)
         running = command.add_argument_group("running")
         running.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
         running.add_argument("--output", metavar="PATH", help="write the result there as Parquet")
@@ -98,10 +119,14 @@ def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    jobs = find_jobs()
-    options = vars(build_parser(jobs).parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: dict[str, Callable[..., DataFrame]] | None = None,
+    tables: Sequence[str] = _INCIDENT_TABLES,
+) -> None:
+    """Run the job that the arguments name, by default from among those on incident records."""
+    jobs = jobs or find_jobs()
+    options = vars(build_parser(jobs, tables).parse_args(arguments))
     name = options.pop("job")
     cores, output, rows, explain = map(options.pop, ("local", "output", "rows", "explain"))
     spark = local_session(cores) if cores else submitted_session(f"beatbook {name}")

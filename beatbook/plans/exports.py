@@ -7,17 +7,10 @@ from beatbook import schemas
 from beatbook.functions.dates import day_of, year_of
 from beatbook.operators.aggregates import count_as, latest_per_key
 from beatbook.operators.numbering import number_rows
-from beatbook.session import temporary_settings
 from beatbook.sources import filesystem, scratch
 from beatbook.sources.tables import Source, read_incidents
-from beatbook.sources.versions import VersionedTable
 
 _UNIFIED_COLUMNS = {**schemas.INCIDENTS, "shard": "string", "year": "int"}
-# With these, a scan neither splits a file nor packs two into one task.
-_A_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-}
 
 
 def incidents_sorted_export(
@@ -29,15 +22,13 @@ def incidents_sorted_export(
     """
     incidents = read_incidents(spark, source).withColumn("occ_day", day_of())
     order = [F.asc("area"), F.desc("occ_day"), F.desc("time_occ"), F.asc("dr_no")]
-    numbered = number_rows(incidents, order)
-    with temporary_settings(spark, _A_TASK_PER_FILE):
-        stored = scratch.materialize(numbered, target)
+    stored = scratch.materialize(number_rows(incidents, order), target)
     return stored.select("row_no", "area", "occ_day", "time_occ", "dr_no")
 
 
 def read_unified(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`unify_shards_by_year` wrote. A filter on ``year`` skips other years."""
-    return VersionedTable(spark, path).read(schemas.ddl(_UNIFIED_COLUMNS))
+    return spark.read.schema(schemas.ddl(_UNIFIED_COLUMNS)).parquet(filesystem.literal_path(path))
 
 
 def unify_shards_by_year(
@@ -49,8 +40,9 @@ def unify_shards_by_year(
 ) -> DataFrame:
     """Store both shards as one Parquet table with a folder per year, and count what it holds.
 
-    An existing target is an error unless ``replace`` is set. A replacement becomes the table's
-    next version, so readers never see it half written.
+    An existing target is an error unless ``replace`` is set. The table is written beside the
+    target and then renamed, so any Parquet reader finds just one whole table there. The one that
+    it replaces is kept beside it under a hidden name.
 
     Shards are roughly in order of time, so rows are written where they are read. Late and misdated
     reports then make small files, which ``compact`` avoids at the price of shuffling every row.
@@ -61,7 +53,7 @@ def unify_shards_by_year(
     incidents = read_incidents(spark, source, with_shard=True).withColumn("year", year_of())
     if compact:
         incidents = incidents.hint("rebalance", "year")
-    with VersionedTable(spark, target).new_version() as folder:
+    with filesystem.replacing(spark, target) as folder:
         incidents.write.partitionBy("year").parquet(folder)
     return (
         read_unified(spark, target)

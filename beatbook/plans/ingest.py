@@ -1,27 +1,33 @@
 """Loading delivered CSV files into Parquet."""
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook import schemas
 from beatbook.concurrency import map_concurrently
-from beatbook.functions.codes import STREET
+from beatbook.functions.codes import STREET, is_gun
 from beatbook.functions.csv_fields import field_at, split_stripped_fields, stripped_field_at
 from beatbook.functions.dates import day_of
 from beatbook.functions.once import once
+from beatbook.functions.points import is_usable
 from beatbook.functions.text import as_type, is_blank
 from beatbook.operators.aggregates import count_as
 from beatbook.operators.reshape import from_rows
 from beatbook.sources import filesystem, scratch
-from beatbook.sources.csv_files import parse_lines, read_csv, read_data_lines, with_fields
+from beatbook.sources.csv_files import (
+    header_names,
+    parse_inferring_types,
+    parse_lines,
+    read_data_lines,
+    with_fields,
+)
 from beatbook.sources.line_archive import data_lines, delivered_name, restore_delivery, with_header
-from beatbook.sources.tables import Source, read_table
+from beatbook.sources.tables import Input, Source, read_inputs, read_table, table_inputs
 from beatbook.sources.versions import VersionedTable
 
 LOADED = "loaded"
@@ -40,7 +46,8 @@ def convert_files(
     """Convert CSV files into typed Parquet datasets, and describe each column as read back.
 
     Files whose names agree before the first dot form one dataset, written to ``NAME.parquet`` with
-    the header of its first file. Nothing is written if any of the targets exists.
+    the header of its first file. Nothing is written if any of the targets exists. Parquet can't
+    hold empty or repeated names, so there these end in ``_c`` and the column's number.
     """
     files = defaultdict(list)
     for name in sorted(file_names):
@@ -51,14 +58,15 @@ def convert_files(
             raise FileExistsError(target)
 
     def convert(dataset: str) -> DataFrame:
-        read_csv(spark, files[dataset]).write.parquet(targets[dataset])
-        return _describe_columns(dataset, spark.read.parquet(targets[dataset]))
+        lines, names = read_data_lines(spark, files[dataset]), header_names(spark, files[dataset])
+        parse_inferring_types(lines, names).write.parquet(targets[dataset])
+        return _describe_columns(dataset, spark.read.parquet(targets[dataset]), names)
 
     descriptions = map_concurrently(spark, convert, files)
     return reduce(DataFrame.union, descriptions, from_rows(spark, [], _DESCRIPTION))
 
 
-def _describe_columns(dataset: str, table: DataFrame) -> DataFrame:
+def _describe_columns(dataset: str, table: DataFrame, names: list[str]) -> DataFrame:
     aliases = [f"c{position}" for position in range(len(table.columns))]
     non_null_counts = F.expr(f"array({', '.join(f'count({alias})' for alias in aliases)})")
     kinds = [_KIND_OF_TYPE[data_type] for _, data_type in table.dtypes]
@@ -69,7 +77,7 @@ def _describe_columns(dataset: str, table: DataFrame) -> DataFrame:
         .select(
             F.lit(dataset).alias("dataset"),
             "column_no",
-            F.get(F.lit(table.columns), "column_no").alias("column_name"),
+            F.get(F.lit(names), "column_no").alias("column_name"),
             F.get(F.lit(kinds), "column_no").alias("kind"),
             "row_count",
             "non_null_count",
@@ -86,6 +94,30 @@ def convert_csv_to_parquet(
     return convert_files(spark, names, folder, scratch.output_path(spark, target))
 
 
+def append_mixed_sources(spark: SparkSession, source: Source) -> DataFrame:
+    """Append the Parquet shards and the CSV delivery as one typed table, and count it per area.
+
+    ``source`` tells the three apart, so that an odd delivery shows before the analyses take it.
+    """
+    inputs = {shard: table_inputs(source, name) for shard, name in schemas.SHARDS.items()}
+    inputs["delivery"] = [Input(restore_delivery(spark, source, "incident_lines"), "csv")]
+    parts = (
+        read_inputs(spark, paths, schemas.INCIDENTS).withColumn("source", F.lit(name))
+        for name, paths in inputs.items()
+    )
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("source", "area")
+        .agg(
+            count_as("crime_total"),
+            F.count_distinct("dr_no").alias("record_count"),
+            F.count_if(F.col("premis_desc") == STREET).alias("street_total"),
+            F.count_if(is_gun()).alias("gun_total"),
+            F.count_if(is_usable()).alias("located_total"),
+        )
+    )
+
+
 def parse_incident_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Turn raw incident lines into trimmed, typed records that keep their file and line number.
 
@@ -167,28 +199,30 @@ class IncidentFileLoad:
     """
 
     _ROWS = "rows"
-    _FILE_LIST = "files.json"
+    _FILE_LIST = "files"
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._table = VersionedTable(spark, path)
 
-    def finished_files(self) -> set[str]:
-        """The names of the files that are in the table."""
-        lists = (filesystem.join(folder, self._FILE_LIST) for folder in self._table.folders())
-        return {
-            name for path in lists for name in json.loads(filesystem.first_line(self._spark, path))
-        }
-
-    def run(
-        self, folder: str, max_files: int | None = None, files_per_commit: int = 1000
-    ) -> list[str]:
-        """Load a folder's outstanding files, or the first few of them, and return their names."""
-        delivered = set(filesystem.list_names(self._spark, folder))
-        taken = sorted(delivered - self.finished_files())[:max_files]
-        for names in batched(taken, files_per_commit):
+    def finished_files(self) -> DataFrame:
+        """The ``file_name`` of each file that is in the table."""
+        return self._table.read("file_name string", self._FILE_LIST, since=0)
+
+    def run(self, folder: str, max_files: int | None = None, files_per_commit: int = 1000) -> int:
+        """Load a folder's outstanding files, or the first few by name, and return their number."""
+        listing = self._spark.read.load(
+            filesystem.literal_path(folder), "binaryFile", recursiveFileLookup=True
+        )
+        name = delivered_name(self._spark, folder, "_metadata.file_path").alias("file_name")
+        delivered = listing.select(name).distinct()
+        outstanding = delivered.join(self.finished_files(), "file_name", "left_anti")
+        in_order = (row.file_name for row in outstanding.orderBy("file_name").toLocalIterator())
+        loaded = 0
+        for names in batched(islice(in_order, max_files), files_per_commit):
             self._load(folder, names)
-        return taken
+            loaded += len(names)
+        return loaded
 
     def _load(self, folder: str, names: Sequence[str]) -> None:
         paths = [filesystem.literal_path(folder, name) for name in names]
@@ -198,8 +232,8 @@ class IncidentFileLoad:
         rows = parse_lines(lines, _INCIDENT_TEXTS, keep=["file_name"])
         with self._table.new_version() as version:
             rows.write.parquet(filesystem.join(version, self._ROWS))
-            file_list = filesystem.join(version, self._FILE_LIST)
-            filesystem.write_text(self._spark, file_list, json.dumps(names))
+            file_list = from_rows(self._spark, [(name,) for name in names], "file_name string")
+            file_list.coalesce(1).write.parquet(filesystem.join(version, self._FILE_LIST))
 
     def read(self) -> DataFrame:
         """All loaded rows: ``file_name`` and the 28 fields as untrimmed text."""

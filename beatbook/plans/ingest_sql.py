@@ -1,6 +1,15 @@
 """What the loads must store, in DuckDB SQL."""
 
-from beatbook.plans.shared_sql import data_lines, integer, number, real_day, split_lines, stripped
+from beatbook.plans.shared_sql import (
+    INCIDENTS,
+    data_lines,
+    integer,
+    number,
+    real_day,
+    split_lines,
+    stripped,
+    usable,
+)
 
 _ALL_LINES = """(
     FROM incident_lines UNION ALL FROM geocode_lines
@@ -56,3 +65,16 @@ LOADED_FILE_COUNTS = f"""
     SELECT file_name, count(*) AS row_count, count(DISTINCT f[1]) AS record_count,
            count(*) FILTER (f[16] = 'STREET') AS street_count
     FROM {data_lines("incident_lines")} GROUP BY 1"""
+
+COUNTS_BY_SOURCE = f"""
+    SELECT source, area, count(*) AS crime_total, count(DISTINCT dr_no) AS record_count,
+           count(*) FILTER (premis_desc = 'STREET') AS street_total,
+           count(*) FILTER (weapon_used_cd BETWEEN 100 AND 199) AS gun_total,
+           count(*) FILTER ({usable()}) AS located_total
+    FROM (SELECT shard AS source, dr_no, area, premis_desc, weapon_used_cd, lat, lon
+          FROM {INCIDENTS}
+          UNION ALL
+          SELECT 'delivery', {integer("f[1]", "BIGINT")}, {integer("f[5]", "BIGINT")}, f[16],
+                 {integer("f[17]")}, {number("f[27]")}, {number("f[28]")}
+          FROM {data_lines("incident_lines")})
+    GROUP BY 1, 2"""

@@ -5,24 +5,26 @@ long. Blank lines and headers are dropped, and every other line gives exactly on
 """
 
 import csv
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from beatbook.functions.csv_fields import ANY_FIELD, field_at, split_fields
 from beatbook.functions.once import once
 from beatbook.functions.text import BARE_INTEGER, NUMBER, as_type, is_blank
+from beatbook.operators.joins import join_with
 from beatbook.operators.reshape import from_rows
-from beatbook.sources import filesystem
+from beatbook.sources import filesystem, scratch
 
 Paths = str | Sequence[str]
 
-_HEADER_READERS = 32
+# With paths of a few hundred bytes, so many headers take some tens of MB.
+MAX_BROADCAST_HEADERS = 200_000
+
 _LINES_FOR_A_GUESS = 2000
 _WIDENING_TYPES = ("void", "bigint", "double", "string")
 # For each type, written fields that are sure to fit it. Others may fit as well.
@@ -40,31 +42,44 @@ def path_list(paths: Paths) -> list[str]:
     return [str(path) for path in paths] if is_several else [str(paths)]
 
 
-def list_files(spark: SparkSession, paths: Paths) -> list[str]:
-    """The files that the paths name, sorted. A path may be a file, a folder or a pattern."""
-    listing = spark.read.text(path_list(paths), recursiveFileLookup=True)
-    return sorted(unquote(uri) for uri in listing.inputFiles())
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: list[str] | str) -> DataFrame:
+    """Every ``line_text`` with its ``file_path``, and whether it is ``in_first_block`` of that.
+
+    A path may be a file, a folder or a pattern.
+    """
+    return reader.text(paths, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path",
+        "value AS line_text",
+        "_metadata.file_block_start = 0 AS in_first_block",
+    )
+
 
+def drop_headers(scanned: DataFrame, file_count: int) -> DataFrame:
+    """The lines of :func:`scan_lines` that are neither blank nor equal to their file's first.
 
-def _files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
-    """Reading one line per file up front spares the scan a second pass and a join."""
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, header in zip(files, pool.map(partial(filesystem.first_line, spark), files)):
-            groups[header].append(filesystem.literal_path(file))
-    return groups
+    One task reads a file's first block in order, so the executors can tell its first line. They
+    pass on its hash, which keeps the aggregate fixed in width. These hashes are broadcast if there
+    are few enough files, of which ``file_count`` is an upper bound.
+    """
+    line_hash = F.xxhash64("line_text")
+    headers = (
+        scanned.filter("in_first_block")
+        .groupBy(F.col("file_path").alias("headed_file"))
+        .agg(F.first(line_hash).alias("header_hash"))
+    )
+    if file_count <= MAX_BROADCAST_HEADERS:
+        headed = scanned.join(F.broadcast(headers), F.col("file_path") == F.col("headed_file"))
+    else:
+        headed = join_with(scanned, scratch.materialize(headers), {"file_path": "headed_file"})
+    is_data = (line_hash != F.col("header_hash")) & ~is_blank("line_text")
+    return headed.filter(is_data).select("file_path", "line_text")
 
 
 def read_data_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_path`` and ``line_text`` of each line that is neither blank nor its file's header."""
-    groups = _files_by_header(spark, list_files(spark, paths)) or {"": []}
-    scans = [
-        spark.read.text(files)
-        .filter((F.col("value") != header) & ~is_blank("value"))
-        .selectExpr("_metadata.file_path", "value AS line_text")
-        for header, files in groups.items()
-    ]
-    return reduce(DataFrame.union, scans)
+    scanned = scan_lines(spark.read, path_list(paths))
+    # Spark's list of the files can be long, so only its length leaves the JVM.
+    return drop_headers(scanned, len(scanned._jdf.inputFiles()))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -87,11 +102,16 @@ def parse_lines(
 
 
 def header_names(spark: SparkSession, paths: Paths) -> list[str]:
-    """The column names in the first file's header. Empty and repeated ones get their position."""
-    files = list_files(spark, path_list(paths)[:1])
-    if not files:
-        raise FileNotFoundError(f"No files in {paths}")
-    names = next(csv.reader([filesystem.first_line(spark, files[0])])) or [""]
+    """The names in the header of the first path's first file, as they are written."""
+    listing = spark.read.load(path_list(paths)[0], "binaryFile", recursiveFileLookup=True)
+    first = listing.select("_metadata.file_path").orderBy("file_path").first()
+    if not first:
+        raise FileNotFoundError(f"No file in {paths} has a header")
+    return next(csv.reader([filesystem.first_line(spark, unquote(first.file_path))])) or [""]
+
+
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    """Names that a table can have: empty and repeated ones get their position."""
     uses = Counter(name.lower() for name in names)
     return [
         name if name and uses[name.lower()] == 1 else f"{name}_c{position}"
@@ -135,6 +155,11 @@ def _widen(types: Sequence[str], lines: DataFrame) -> list[str]:
     ]
 
 
+def parse_inferring_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Lines as a table with a header's names, and the types that one more scan finds."""
+    return parse_lines(lines, dict(zip(_distinct_names(names), infer_types(lines, len(names)))))
+
+
 def read_csv(
     spark: SparkSession, paths: Paths, columns: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -144,6 +169,5 @@ def read_csv(
     """
     lines = read_data_lines(spark, paths)
     if columns is None:
-        names = header_names(spark, paths)
-        columns = dict(zip(names, infer_types(lines, len(names))))
+        return parse_inferring_types(lines, header_names(spark, paths))
     return parse_lines(lines, columns)

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +73,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """Give a path to write a folder to, which takes the target's place if the block succeeds.
+
+    Nothing is deleted. An unfinished folder and a superseded one stay beside the target, under
+    names with a leading underscore, which readers skip.
+    """
+    parent, _, name = qualify(spark, target).rpartition("/")
+    attempt = uuid.uuid4().hex
+    staged = join(parent, f"_{name}.unfinished-{attempt}")
+    yield staged
+    if exists(spark, target):
+        move(spark, target, join(parent, f"_{name}.superseded-{attempt}"))
+    move(spark, staged, target)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It must not exist."""
     file_system, hadoop_path = _locate(spark, path)

@@ -1,12 +1,15 @@
 """Reading the input tables by name.
 
 A job's *source* is either a folder that holds each table as ``NAME.parquet``, or a mapping from
-table names to their paths. Paths that end in ``.csv``, perhaps compressed, are read as CSV and
-all others as Parquet. Either way columns are matched by position, not by name.
+table names to their paths. In a mapping, ``incidents`` can stand for all shards together.
+
+A path may state its format, as an :class:`Input`. Otherwise one that ends in ``.csv``, perhaps
+compressed, is read as CSV and any other as Parquet. Columns are matched by position, not by name.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +18,51 @@ from pyspark.sql.types import StructType
 
 from beatbook import schemas
 from beatbook.sources import filesystem
-from beatbook.sources.csv_files import Paths, path_list, read_csv
+from beatbook.sources.csv_files import read_csv
 
-Source = str | Mapping[str, Paths]
+FORMATS = ("csv", "parquet")
+ALL_INCIDENTS = "incidents"
 
 _CSV_PATH = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 
 _known_schemas: dict[str, tuple[tuple | None, StructType]] = {}
 
 
-def table_paths(source: Source, name: str) -> list[str]:
-    """Where a source keeps a table."""
+@dataclass(frozen=True)
+class Input:
+    """A file, folder or pattern, and the one of :data:`FORMATS` to read it in."""
+
+    path: str
+    format: str
+
+    def __post_init__(self):
+        if self.format not in FORMATS:
+            raise ValueError(f"Unknown format {self.format!r}; choose from {', '.join(FORMATS)}")
+
+    @classmethod
+    def of(cls, path: "str | Input") -> "Input":
+        """The input itself, or a path with the format that its name suggests."""
+        if isinstance(path, cls):
+            return path
+        return cls(str(path), "csv" if _CSV_PATH.search(str(path)) else "parquet")
+
+
+Source = str | Mapping[str, str | Input | Sequence[str | Input]]
+
+
+def table_inputs(source: Source, name: str) -> list[Input]:
+    """Where a source keeps a table, and in which formats."""
     if not isinstance(source, Mapping):
-        return [filesystem.join(source, f"{name}.parquet")]
+        return [Input(filesystem.join(source, f"{name}.parquet"), "parquet")]
     if name not in source:
         raise ValueError(f"No path was given for the table {name!r}")
-    return path_list(source[name])
+    is_several = isinstance(source[name], Sequence) and not isinstance(source[name], str)
+    return [Input.of(path) for path in (source[name] if is_several else [source[name]])]
+
+
+def table_paths(source: Source, name: str) -> list[str]:
+    """Where a source keeps a table."""
+    return [given.path for given in table_inputs(source, name)]
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -54,13 +86,29 @@ def conform(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return table.toDF(*columns).selectExpr(*typed)
 
 
+def read_inputs(
+    spark: SparkSession, inputs: Sequence[Input], columns: Mapping[str, str]
+) -> DataFrame:
+    """Inputs of any formats as one table with the given columns, appended by position."""
+    csv_paths = [given.path for given in inputs if given.format == "csv"]
+    parts = [
+        conform(read_parquet(spark, str(given.path)), columns)
+        for given in inputs
+        if given.format == "parquet"
+    ]
+    if csv_paths or not parts:
+        parts.append(read_csv(spark, csv_paths, columns))
+    return reduce(DataFrame.union, parts)
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One of the tables in :data:`beatbook.schemas.TABLES`, with its declared columns."""
-    columns = schemas.TABLES[name]
-    paths = table_paths(source, name)
-    if all(_CSV_PATH.search(path) for path in paths):
-        return read_csv(spark, paths, columns)
-    return reduce(DataFrame.union, [conform(read_parquet(spark, path), columns) for path in paths])
+    """One of the tables in :data:`beatbook.schemas.TABLES`, with its declared columns.
+
+    Incidents that a source doesn't divide into shards all count as the older one.
+    """
+    if isinstance(source, Mapping) and ALL_INCIDENTS in source:
+        source = {"incidents_old": source[ALL_INCIDENTS], "incidents_new": [], **source}
+    return read_inputs(spark, table_inputs(source, name), schemas.TABLES[name])
 
 
 def read_incidents(spark: SparkSession, source: Source, with_shard: bool = False) -> DataFrame:

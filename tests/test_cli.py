@@ -31,9 +31,9 @@ def test_a_job_takes_its_parameters_and_writes_its_result(spark, awkward, tmp_pa
 
 
 def test_sql_runs_over_a_table_given_by_path(spark, tmp_path, capsys):
-    (tmp_path / "old.csv").write_text(f"{INCIDENT_HEADER}\n{csv_line(incident(4321))}")
+    (tmp_path / "old.txt").write_text(f"{INCIDENT_HEADER}\n{csv_line(incident(4321))}")
     statement = "SELECT dr_no + 1 FROM {incidents_old}"
-    table = ["--table", "incidents_old", f"{tmp_path}/old.csv"]
+    table = ["--table", "incidents_old", f"csv={tmp_path}"]
     cli.main(["query_tables", *table, "--statement", statement])
     assert "4322" in capsys.readouterr().out
 

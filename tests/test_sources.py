@@ -11,15 +11,21 @@ from pyspark.errors import AnalysisException
 
 from beatbook import schemas
 from beatbook.operators.reshape import from_rows
-from beatbook.sources import scratch
+from beatbook.plans import months
+from beatbook.sources import csv_files, filesystem, scratch
 from beatbook.sources.csv_files import read_csv, read_data_lines
 from beatbook.sources.line_archive import archive_files, restore_files
-from beatbook.sources.tables import read_incidents, read_parquet, read_table
+from beatbook.sources.tables import Input, read_incidents, read_parquet, read_table
 from beatbook.sources.versions import VersionedTable
-from tests.builders import INCIDENT_HEADER, archive, csv_line, incident
+from tests.builders import INCIDENT_HEADER, archive, csv_line, incident, write_table
+from tests.comparison import plan_of
 
 
-def test_each_file_loses_every_copy_of_its_own_header(spark, tmp_path, configure):
+@pytest.mark.parametrize("broadcast_headers", [0, 100])
+def test_each_file_loses_every_copy_of_its_own_header(
+    spark, tmp_path, configure, monkeypatch, as_on_a_cluster, broadcast_headers
+):
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_HEADERS", broadcast_headers)
     configure("spark.sql.files.maxPartitionBytes", "8")
     (tmp_path / "a.csv").write_text("\N{BYTE ORDER MARK}A ,B\r\n1,2\r\n \t\r\nA ,B\r\nA,B\r\n1,2")
     (tmp_path / "b [1].csv.gz").write_bytes(gzip.compress(b"A,B\n\nA ,B\nA,B\n3,4\n"))
@@ -28,6 +34,28 @@ def test_each_file_loses_every_copy_of_its_own_header(spark, tmp_path, configure
     assert lines == ["1,2", "1,2", "3,4", "A ,B", "A,B"]
 
 
+def test_executors_find_the_headers_of_many_files(spark, tmp_path, monkeypatch):
+    for n in range(2000):
+        (tmp_path / f"{n}.csv").write_text(f"h{n}\nh{n + 1}\nh{n}\n")
+    monkeypatch.delattr(filesystem, "first_line")
+    lines = read_data_lines(spark, str(tmp_path))
+    # One scan is of the lines, and one of the files' first blocks.
+    assert plan_of(lines).count("Location:") == 2
+    assert sorted(int(row.line_text[1:]) for row in lines.collect()) == list(range(1, 2001))
+
+
+def test_a_stated_format_decides_whatever_a_path_is_called(spark, tmp_path):
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain/x.parquet").write_text(f"{INCIDENT_HEADER}\n{csv_line(incident(1))}")
+    write_table(tmp_path / "misnamed.csv", "incidents_old", [incident(2)])
+    inputs = [Input(f"{tmp_path}/plain", "csv"), Input(f"{tmp_path}/misnamed.csv", "parquet")]
+    source = {"incidents": inputs}
+    assert sorted(row.dr_no for row in read_incidents(spark, source).collect()) == [1, 2]
+    assert months.top_months_per_year_sql(spark, source).collect() == [(2020, 1, 2, 1)]
+    with pytest.raises(ValueError, match="Unknown format"):
+        Input(f"{tmp_path}/plain", "json")
+
+
 def test_types_are_inferred_from_all_rows(spark, tmp_path):
     header = 'whole,padded ,huge,"a.b, c",unused,x,X,'
     lines = [header, "007,1,1,1,,,,", '-2, 2,99999999999999999999,"one, ""1""",,,,,surplus', "+3"]
@@ -114,6 +142,7 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
