@@ -13,10 +13,13 @@ from beatbook.sources.tables import Source, read_incidents, read_table
 _NEW_POINT = ("new_lat", "new_lon")
 
 
-def point_communities(spark: SparkSession, source: Source, method: str = "auto") -> DataFrame:
+def point_communities(
+    spark: SparkSession, source: Source, method: str = "auto", partitions: int | None = None
+) -> DataFrame:
     """Match every geocoded point to the income rows of its ZIP code."""
     points = point_zips(read_table(spark, source, "geocode"))
-    return join_with(points, read_table(spark, source, "income"), ["zip_code"], method)
+    income = read_table(spark, source, "income")
+    return join_with(points, income, ["zip_code"], method, partitions=partitions)
 
 
 def city_points(spark: SparkSession, source: Source, city: str = CITY_PREFIX) -> DataFrame:
@@ -30,19 +33,27 @@ def point_incomes(spark: SparkSession, source: Source) -> DataFrame:
     return point_communities(spark, source).select(*POINT, written, amount(written).alias("amount"))
 
 
-def incident_zips(spark: SparkSession, source: Source, method: str = "auto") -> DataFrame:
+def incident_zips(
+    spark: SparkSession, source: Source, method: str = "auto", partitions: int | None = None
+) -> DataFrame:
     """Give incidents the ZIP code of the geocoded point with exactly their coordinates."""
     incidents = read_incidents(spark, source).select(*POINT, "dr_no")
-    return join_with(incidents, point_zips(read_table(spark, source, "geocode")), POINT, method)
+    points = point_zips(read_table(spark, source, "geocode"))
+    return join_with(incidents, points, POINT, method, partitions=partitions)
 
 
-def incident_stations(spark: SparkSession, source: Source, method: str = "auto") -> DataFrame:
+def incident_stations(
+    spark: SparkSession, source: Source, method: str = "auto", partitions: int | None = None
+) -> DataFrame:
     """Match incidents to the whole row of the station whose precinct is their area."""
     incidents = read_incidents(spark, source).select("dr_no", "area")
-    return join_with(incidents, read_table(spark, source, "stations"), {"area": "prec"}, method)
+    stations = read_table(spark, source, "stations")
+    return join_with(incidents, stations, {"area": "prec"}, method, partitions=partitions)
 
 
-def incident_station_pairs(spark: SparkSession, source: Source, method: str = "auto") -> DataFrame:
+def incident_station_pairs(
+    spark: SparkSession, source: Source, method: str = "auto", partitions: int | None = None
+) -> DataFrame:
     """Pair each incident with its station, as two nested records under their precinct."""
     incidents = read_incidents(spark, source).selectExpr(
         "area AS prec", "struct(dr_no, lat, lon) AS incident"
@@ -50,13 +61,16 @@ def incident_station_pairs(spark: SparkSession, source: Source, method: str = "a
     stations = read_table(spark, source, "stations").selectExpr(
         "prec", "struct(division, station_lat, station_lon) AS station"
     )
-    return join_with(incidents, stations, ["prec"], method)
+    return join_with(incidents, stations, ["prec"], method, partitions=partitions)
 
 
-def point_corrections(spark: SparkSession, source: Source, method: str = "auto") -> DataFrame:
+def point_corrections(
+    spark: SparkSession, source: Source, method: str = "auto", partitions: int | None = None
+) -> DataFrame:
     """Measure how far its winning update moves each row of the newer shard, if both are located."""
     updates = read_table(spark, source, "incident_updates").select("dr_no", *PRECEDENCE, *POINT)
     revised = winning_updates(updates).filter(is_usable()).select("dr_no", *POINT)
     filed = read_table(spark, source, "incidents_new").filter(is_usable()).select("dr_no", *POINT)
-    both = join_with(filed, revised.toDF("dr_no", *_NEW_POINT), ["dr_no"], method)
+    moved = revised.toDF("dr_no", *_NEW_POINT)
+    both = join_with(filed, moved, ["dr_no"], method, partitions=partitions)
     return with_distance(both, POINT, _NEW_POINT)

@@ -21,7 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.skew import SALT, salt_hot_keys, shuffle_partitions
+from beatbook.operators.reshape import unused_name
+from beatbook.operators.skew import salt_hot_keys, shuffle_partitions
 
 JOIN_METHODS = (
     "auto",
@@ -39,7 +40,6 @@ REPLICATION_LIMIT_BYTES = 64 * 2**20
 _REPLICATING_METHODS = ("broadcast", "shuffle_replicate_nl")
 # Spark estimates a size from compressed files, so an estimate is trusted only with this margin.
 _ESTIMATE_MARGIN = 256
-_RIGHT_SALT = f"{SALT}_right"
 
 log = logging.getLogger(__name__)
 
@@ -57,34 +57,45 @@ def join_with(
     method: str = "auto",
     how: str = "inner",
     partitions: int | None = None,
-    limit_bytes: int = REPLICATION_LIMIT_BYTES,
+    limit_bytes: int | None = None,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """Join a large table on the left to a lookup table on the right.
 
     ``on`` lists key names that both sides share, which then appear once, or maps left names to
     right names, which are all kept. ``how`` is inner, left, left_semi or left_anti.
     ``partitions`` is for the ``repartition`` method, and defaults to the session's setting.
+    With ``many_to_many``, a key may be hot on the right as well, and is then spread too.
     """
-    check_join_method(method)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't be made by every method")
-    if method == "auto":
-        method = "broadcast" if _spark_would_broadcast(right) else "salted"
-    if method in _REPLICATING_METHODS and not is_smaller_than(right, limit_bytes):
-        log.warning("The right side is too large for a %s join; shuffling instead", method)
-        method = "merge"
-
+    method = method_that_runs(right, method, limit_bytes)
     if method == "default":
         return _join(left, right, on, how)
     if method in _REPLICATING_METHODS:
         return _join(left, right.hint(method), on, how)
-    return _salted_join(left, right, on, how, method, partitions)
+    return _salted_join(left, right, on, how, method, partitions, many_to_many)
+
+
+def method_that_runs(right: DataFrame, method: str, limit_bytes: int | None = None) -> str:
+    """The method that :func:`join_with` uses when it is asked for one, given the right side."""
+    check_join_method(method)
+    if method == "auto":
+        method = "broadcast" if _spark_would_broadcast(right) else "salted"
+    limit_bytes = limit_bytes or REPLICATION_LIMIT_BYTES
+    if method in _REPLICATING_METHODS and not is_smaller_than(right, limit_bytes):
+        log.warning("The right side is too large for a %s join; shuffling instead", method)
+        return "merge"
+    return method
 
 
 def is_smaller_than(table: DataFrame, limit_bytes: int) -> bool:
-    """Whether a table's rows fit a size. Unless its files are tiny, a job measures them."""
-    if _estimated_bytes(table) * _ESTIMATE_MARGIN <= limit_bytes:
+    """Whether a table's rows fit a size. If its files' size leaves doubt, a job measures them."""
+    estimate = _estimated_bytes(table)
+    if estimate * _ESTIMATE_MARGIN <= limit_bytes:
         return True
+    if estimate > limit_bytes and _is_bare_scan(table):
+        return False
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
 
@@ -93,6 +104,10 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _is_bare_scan(table: DataFrame) -> bool:
+    return table._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def _spark_would_broadcast(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
@@ -113,18 +128,21 @@ def _salted_join(
     how: str,
     method: str,
     partitions: int | None,
+    many_to_many: bool,
 ) -> DataFrame:
     left_keys = list(on)
     right_keys = list(on.values()) if isinstance(on, Mapping) else left_keys
     partitions = partitions or shuffle_partitions(left.sparkSession)
-    left, right = salt_hot_keys(left, right, left_keys, right_keys, partitions)
+    salt = unused_name("_salt", left, right)
+    right_salt = f"{salt}_right"
+    left, right = salt_hot_keys(left, right, left_keys, right_keys, partitions, salt, many_to_many)
     if method == "repartition":
-        left = left.repartition(partitions, *left_keys, SALT)
-        right = right.repartition(partitions, *right_keys, SALT).hint("shuffle_hash")
+        left = left.repartition(partitions, *left_keys, salt)
+        right = right.repartition(partitions, *right_keys, salt).hint("shuffle_hash")
     elif method != "salted":
         right = right.hint(method)
     if isinstance(on, Mapping):
-        right, on = right.withColumnRenamed(SALT, _RIGHT_SALT), {**on, SALT: _RIGHT_SALT}
+        right, on = right.withColumnRenamed(salt, right_salt), {**on, salt: right_salt}
     else:
-        on = [*on, SALT]
-    return _join(left, right, on, how).drop(SALT, _RIGHT_SALT)
+        on = [*on, salt]
+    return _join(left, right, on, how).drop(salt, right_salt)

@@ -20,6 +20,19 @@ def move_to_front(table: DataFrame, *first: str) -> DataFrame:
     return table.select(*first, *(name for name in table.columns if name not in first))
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables' own begins with, in any letter case."""
+    taken = [column.lower() for table in tables for column in table.columns]
+    while any(column.startswith(name.lower()) for column in taken):
+        name += "_"
+    return name
+
+
+def quoted_names(table: DataFrame) -> list[str]:
+    """A table's column names, quoted so that even those with dots can be selected."""
+    return [f"`{name.replace('`', '``')}`" for name in table.columns]
+
+
 def with_required(table: DataFrame, **columns: Column) -> DataFrame:
     """Add derived columns, each worked out once, and keep the rows in which none is null."""
     for name, value in columns.items():

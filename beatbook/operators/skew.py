@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SALT = "_salt"
+from beatbook.operators.reshape import quoted_names, unused_name
 
 _SAMPLE_FRACTION = 0.02
 _SLICES_PER_PARTITION = 4
@@ -46,23 +46,42 @@ def salt_hot_keys(
     left_keys: Sequence[str],
     right_keys: Sequence[str],
     partitions: int,
+    salt: str,
+    on_both_sides: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Add the column ``_salt`` to both sides of a join, as one more key.
+    """Add a column of salts to both sides of a join, as one more key.
 
     Left rows of a hot key get one of its slices, and right rows are copied to all of them. Left
     rows with a null key match nothing, so they are scattered freely. The salt comes from a row's
     input partition: it separates even identical rows, and is the same when a lost task is rerun.
+
+    With ``on_both_sides``, the right side's hot keys are sliced in the same way, and a key that is
+    hot on both gets a grid of salts.
     """
     hot = hot_keys(left, left_keys, partitions)
-    has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in left_keys))
-    slices = F.coalesce("_slices", F.lit(1))
-    salted_left = (
-        left.withColumn(SALT, F.spark_partition_id())
-        .join(F.broadcast(hot), list(left_keys), "left")
-        .withColumn(SALT, F.when(has_null_key, F.col(SALT)).otherwise(F.pmod(SALT, slices)))
-        .select(*left.columns, SALT)
+    if not on_both_sides:
+        return _slice(left, left_keys, hot, salt), _copy(right, right_keys, hot, salt)
+    also_hot, second = hot_keys(right, right_keys, partitions), f"{salt}_second"
+    left = _copy(_slice(left, left_keys, hot, salt), left_keys, also_hot, second)
+    right = _copy(_slice(right, right_keys, also_hot, second), right_keys, hot, salt)
+    cell = F.shiftleft(F.col(salt).cast("long"), 32) + F.col(second)
+    return left.withColumn(salt, cell).drop(second), right.withColumn(salt, cell).drop(second)
+
+
+def _slice(table: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
+    slices = unused_name("_slices", table)
+    has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    own = F.when(has_null_key, F.col(salt)).otherwise(F.pmod(salt, F.coalesce(slices, F.lit(1))))
+    return (
+        table.withColumn(salt, F.spark_partition_id())
+        .join(F.broadcast(hot.toDF(*keys, slices)), list(keys), "left")
+        .select(*quoted_names(table), own.alias(salt))
+    )
+
+
+def _copy(table: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
+    slices = unused_name("_slices", table)
+    every = F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))
+    return table.join(F.broadcast(hot.toDF(*keys, slices)), list(keys), "left").select(
+        *quoted_names(table), every.alias(salt)
     )
-    salted_right = right.join(
-        F.broadcast(hot.toDF(*right_keys, "_slices")), list(right_keys), "left"
-    ).select(*right.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias(SALT))
-    return salted_left, salted_right

@@ -56,6 +56,7 @@ def victims_by_band(
     year: int = INCOME_YEAR,
     k: int = ZIPS_PER_BAND,
     city: str = CITY_PREFIX,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One year's ``total_victims`` per ``band`` and ``descent_code``, each band's largest first.
 
@@ -66,13 +67,14 @@ def victims_by_band(
         [income_band(income, band, k, city).withColumn("band", F.lit(band)) for band in bands],
     )
     band_points = join_with(point_zips(geocode), band_zips, ["zip_code"], "broadcast")
+    places = band_points.drop("zip_code", "amount")
     victims = (
         incidents.filter(F.col("vict_descent").isNotNull() & is_in_year(year))
         .groupBy(*POINT, _descent_code())
         .agg(count_as("total_victims"))
     )
     return (
-        join_with(victims, band_points.drop("zip_code", "amount"), POINT, method)
+        join_with(victims, places, POINT, method, partitions=partitions)
         .groupBy("band", "descent_code")
         .agg(descent_label("descent_code").alias("victim_descent"), sum_of("total_victims"))
         .orderBy(F.desc("band"), F.desc("total_victims"), "descent_code")
@@ -89,12 +91,14 @@ def descent_in_low_income(
     method: str = "default",
     year: int = INCOME_YEAR,
     k: int = ZIPS_PER_BAND,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Count a year's victims by descent in the city's poorest ZIP codes, from the older shard.
 
     There is one row per code, so the label for unlisted codes can come more than once.
     """
-    victims = victims_by_band(*_inputs(spark, source), ["low"], method, year, k)
+    inputs = _inputs(spark, source)
+    victims = victims_by_band(*inputs, ["low"], method, year, k, partitions=partitions)
     return victims.select("victim_descent", "total_victims")
 
 
@@ -104,9 +108,11 @@ def descent_in_high_income(
     method: str = "default",
     year: int = INCOME_YEAR,
     k: int = ZIPS_PER_BAND,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Count a year's victims by descent in the city's richest ZIP codes, from the older shard."""
-    victims = victims_by_band(*_inputs(spark, source), ["high"], method, year, k)
+    inputs = _inputs(spark, source)
+    victims = victims_by_band(*inputs, ["high"], method, year, k, partitions=partitions)
     return victims.select("victim_descent", "total_victims")
 
 
@@ -116,9 +122,11 @@ def descent_in_both_bands(
     method: str = "default",
     year: int = INCOME_YEAR,
     k: int = ZIPS_PER_BAND,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Count a year's victims by descent in the poorest and the richest ZIP codes, in one pass."""
-    return victims_by_band(*_inputs(spark, source), method=method, year=year, k=k)
+    inputs = _inputs(spark, source)
+    return victims_by_band(*inputs, method=method, year=year, k=k, partitions=partitions)
 
 
 def descent_bands_in_files(
@@ -128,6 +136,7 @@ def descent_bands_in_files(
     income_files: Paths,
     method: str = "default",
     year: int = INCOME_YEAR,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Count a year's victims by descent in both income bands, in one pass over CSV files."""
     may_be_in_year = F.col("line_text").contains(str(abs(year)))
@@ -138,11 +147,12 @@ def descent_bands_in_files(
         read_csv(spark, income_files, schemas.INCOME),
         method=method,
         year=year,
+        partitions=partitions,
     )
 
 
 def descent_by_income_band_csv(
-    spark: SparkSession, source: Source, method: str = "default"
+    spark: SparkSession, source: Source, method: str = "default", partitions: int | None = None
 ) -> DataFrame:
     """Count victims by descent in both income bands, from the archived delivery's older files."""
     check_join_method(method)
@@ -154,7 +164,7 @@ def descent_by_income_band_csv(
         for name in filesystem.list_names(spark, incidents)
         if name.startswith(_OLD_REPORT_FILES)
     ]
-    return descent_bands_in_files(spark, older, geocode, income, method)
+    return descent_bands_in_files(spark, older, geocode, income, method, partitions=partitions)
 
 
 def known_descent_by_year(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two joining analyses under fixed join methods, for timing the methods against each other.
+"""The joining analyses under fixed join methods, for comparing the methods with each other.
 
 The best method depends on the cluster and on the sizes of the tables. The rows never do.
 """
@@ -6,36 +6,101 @@ The best method depends on the cluster and on the sizes of the tables. The rows
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.codes import is_gun
+from beatbook.functions.points import POINT, is_usable
 from beatbook.operators.aggregates import count_as
+from beatbook.operators.joins import check_join_method, method_that_runs
+from beatbook.operators.reshape import from_rows
 from beatbook.plans.descent import descent_in_both_bands
-from beatbook.plans.station_distance import busiest_first, mean_distance_by_division
+from beatbook.plans.station_distance import (
+    busiest_first,
+    mean_distance_by_division,
+    with_station_distance,
+)
 from beatbook.plans.zip_codes import coordinate_join_all_matches
 from beatbook.sources.tables import Source, read_incidents, read_table
 
 # The nested loop is left out, since its work is the product of the two tables' sizes.
 COMPARED_METHODS = ("default", "broadcast", "merge", "shuffle_hash", "repartition")
 
+_EXPLAINED_RUNS = (
+    "method string, partition_count int, pair_count bigint, distance_sum double, plan_text string"
+)
+
+
+def table_checksum() -> Column:
+    """The sum of a hash of each whole row, which any changed, lost or repeated row alters."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")
+    return F.zeroifnull(F.sum(row_hash)).alias("checksum")
+
 
 def compare_join_methods(
-    spark: SparkSession, source: Source, methods: Sequence[str] = COMPARED_METHODS
+    spark: SparkSession,
+    source: Source,
+    methods: Sequence[str] = COMPARED_METHODS,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Join incidents and geocoding by each method, and give each result's size and checksum."""
-    checksum = F.bit_xor("dr_no").alias("checksum")
-    summaries = [
-        coordinate_join_all_matches(spark, source, method).agg(
-            F.lit(method).alias("method"), count_as("row_count"), checksum
+    """Join incidents and geocoding by each method, and give each result's size and checksum.
+
+    ``method`` is the one that ran. It differs from the ``requested`` one where the geocoding is too
+    large to be sent to every task.
+    """
+    geocode = read_table(spark, source, "geocode")
+
+    def summary(requested: str) -> DataFrame:
+        method = method_that_runs(geocode, requested)
+        return coordinate_join_all_matches(spark, source, method, partitions).agg(
+            F.lit(requested).alias("requested"),
+            F.lit(method).alias("method"),
+            count_as("row_count"),
+            table_checksum(),
         )
+
+    return reduce(DataFrame.union, map(summary, methods))
+
+
+def explain_station_join(
+    spark: SparkSession,
+    source: Source,
+    methods: Sequence[str] = ("default", "broadcast", "repartition"),
+    partitions: Sequence[int] = (4, 16),
+) -> DataFrame:
+    """Run :func:`station_join_run` by each method, and by ``repartition`` once for each count."""
+    runs = [
+        station_join_run(spark, source, method, count)
         for method in methods
+        for count in (partitions if method == "repartition" else partitions[:1])
     ]
-    return reduce(DataFrame.union, summaries)
+    return reduce(DataFrame.union, runs)
+
+
+def station_join_run(
+    spark: SparkSession, source: Source, method: str = "repartition", partitions: int = 4
+) -> DataFrame:
+    """Join gun incidents to their stations, and show the plan that ran beside the totals.
+
+    Only ``repartition`` uses the number of partitions, and for this join alone.
+    """
+    check_join_method(method)
+    count = partitions if method == "repartition" else None
+    guns = read_incidents(spark, source).filter(is_gun() & is_usable()).select("area", *POINT)
+    pairs = with_station_distance(guns, read_table(spark, source, "stations"), method, count)
+    totals = pairs.agg(F.count("*"), F.zeroifnull(F.sum("distance_km")))
+    (found,) = totals.collect()
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    return from_rows(spark, [(method, count, *found, plan)], _EXPLAINED_RUNS)
 
 
 def descent_by_broadcast_join(spark: SparkSession, source: Source) -> DataFrame:
-    """Count victims by descent in both income bands, with a broadcast hash join."""
-    return descent_in_both_bands(spark, source, "broadcast")
+    """Count victims by descent in both income bands, with a broadcast hash join.
+
+    What is broadcast is the bands' few ZIP codes. Their points grow with the data, so Spark chooses
+    how to join those.
+    """
+    return descent_in_both_bands(spark, source, "default")
 
 
 def descent_by_merge_join(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,9 +113,11 @@ def descent_by_shuffled_hash_join(spark: SparkSession, source: Source) -> DataFr
     return descent_in_both_bands(spark, source, "shuffle_hash")
 
 
-def _all_distances(spark: SparkSession, source: Source, method: str) -> DataFrame:
+def _all_distances(
+    spark: SparkSession, source: Source, method: str, partitions: int | None = None
+) -> DataFrame:
     incidents, stations = read_incidents(spark, source), read_table(spark, source, "stations")
-    return busiest_first(mean_distance_by_division(incidents, stations, method))
+    return busiest_first(mean_distance_by_division(incidents, stations, method, partitions))
 
 
 def distances_by_broadcast_join(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,6 +125,8 @@ def distances_by_broadcast_join(spark: SparkSession, source: Source) -> DataFram
     return _all_distances(spark, source, "broadcast")
 
 
-def distances_by_repartition_join(spark: SparkSession, source: Source) -> DataFrame:
+def distances_by_repartition_join(
+    spark: SparkSession, source: Source, partitions: int | None = None
+) -> DataFrame:
     """Give each division's mean distance over all incidents, partitioning both sides by key."""
-    return _all_distances(spark, source, "repartition")
+    return _all_distances(spark, source, "repartition", partitions)

@@ -1,11 +1,6 @@
 """What every join method must give, in DuckDB SQL."""
 
 from beatbook.plans.station_distance_sql import INCIDENTS_AT_STATIONS
-from beatbook.plans.zip_codes_sql import COORDINATE_MATCHES
-
-JOIN_CHECKSUMS = f"""
-    SELECT unnest(['default', 'broadcast', 'merge', 'shuffle_hash', 'repartition']) AS method, *
-    FROM (SELECT count(*) AS row_count, bit_xor(dr_no) AS checksum FROM ({COORDINATE_MATCHES}))"""
 
 DISTANCE_BY_DIVISION = f"""
     SELECT division, avg(km) AS average_distance, count(*) AS crime_total

@@ -22,7 +22,10 @@ STATION_POINT = ("station_lat", "station_lon")
 
 
 def with_station_distance(
-    incidents: DataFrame, stations: DataFrame, method: str = "broadcast"
+    incidents: DataFrame,
+    stations: DataFrame,
+    method: str = "broadcast",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the ``prec`` and ``division`` of the area's station, and the ``distance_km`` to it.
 
@@ -30,7 +33,7 @@ def with_station_distance(
     """
     sites = stations.select("prec", "division", position(*STATION_POINT).alias("_station"))
     return (
-        join_with(incidents, sites, {"area": "prec"}, method)
+        join_with(incidents, sites, {"area": "prec"}, method, partitions=partitions)
         .withColumn("_here", position(*POINT))
         .withColumn("distance_km", F.when(is_usable(), geodesic_km("_here", "_station")))
         .drop("_here", "_station")
@@ -43,12 +46,15 @@ def area_point_counts(incidents: DataFrame) -> DataFrame:
 
 
 def mean_distance_by_division(
-    incidents: DataFrame, stations: DataFrame, method: str = "broadcast"
+    incidents: DataFrame,
+    stations: DataFrame,
+    method: str = "broadcast",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each division's ``average_distance`` and ``crime_total`` over rows with a usable point."""
     located = incidents.filter(is_usable()).select("area", *POINT)
     return (
-        with_station_distance(located, stations, method)
+        with_station_distance(located, stations, method, partitions)
         .groupBy("division")
         .agg(F.avg("distance_km").alias("average_distance"), count_as("crime_total"))
     )
@@ -66,12 +72,12 @@ def publish_distances(divisions: DataFrame, target: str | None = None) -> DataFr
 
 
 def gun_distance_by_division(
-    spark: SparkSession, source: Source, method: str = "broadcast"
+    spark: SparkSession, source: Source, method: str = "broadcast", partitions: int | None = None
 ) -> DataFrame:
     """Count each division's gun incidents, and give their mean distance from its station."""
     guns = read_incidents(spark, source).filter(is_gun())
     stations = read_table(spark, source, "stations")
-    return busiest_first(mean_distance_by_division(guns, stations, method))
+    return busiest_first(mean_distance_by_division(guns, stations, method, partitions))
 
 
 def division_distance_report(
@@ -107,7 +113,11 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
 
 
 def gun_distance_in_files(
-    spark: SparkSession, incident_files: Paths, station_files: Paths, method: str = "broadcast"
+    spark: SparkSession,
+    incident_files: Paths,
+    station_files: Paths,
+    method: str = "broadcast",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Give the gun distances per division from raw CSV lines, with no schema.
 
@@ -115,27 +125,32 @@ def gun_distance_in_files(
     """
     guns = areas_and_points(read_data_lines(spark, incident_files).filter(is_gun_line()))
     stations = parse_station_lines(read_data_lines(spark, station_files))
-    return busiest_first(mean_distance_by_division(guns, stations, method))
+    return busiest_first(mean_distance_by_division(guns, stations, method, partitions))
 
 
 def gun_distance_by_division_raw(
-    spark: SparkSession, source: Source, method: str = "broadcast", target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    method: str = "broadcast",
+    target: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Give the gun distances per division in the archived delivery, and write them as text too."""
     check_join_method(method)
     folders = restore_deliveries(spark, source, "incident_lines", "station_lines")
-    divisions = scratch.materialize(gun_distance_in_files(spark, *folders, method=method))
+    # The few result rows are cached and not stored, so that their plan still shows the join.
+    divisions = gun_distance_in_files(spark, *folders, method, partitions).coalesce(1).cache()
     publish_distances(divisions, target)
-    return busiest_first(divisions)
+    return divisions
 
 
 def incident_station_distances(
-    spark: SparkSession, source: Source, method: str = "broadcast"
+    spark: SparkSession, source: Source, method: str = "broadcast", partitions: int | None = None
 ) -> DataFrame:
     """Add to every incident its station and the distance to it."""
     incidents = read_incidents(spark, source).select("dr_no", "area", *POINT)
     stations = read_table(spark, source, "stations")
-    return with_station_distance(incidents, stations, method).drop("area")
+    return with_station_distance(incidents, stations, method, partitions).drop("area")
 
 
 def gun_distance_by_division_year(spark: SparkSession, source: Source) -> DataFrame:

@@ -65,25 +65,30 @@ def distinct_city_communities(
 
 
 def coordinate_join_all_matches(
-    spark: SparkSession, source: Source, method: str = "auto"
+    spark: SparkSession, source: Source, method: str = "auto", partitions: int | None = None
 ) -> DataFrame:
     """Pair incidents with every geocode row at exactly their coordinates, many to many."""
     incidents = read_incidents(spark, source).select("dr_no", *POINT)
     geocode = read_table(spark, source, "geocode")
-    return join_with(incidents, geocode, POINT, method).select("dr_no", *POINT, "zipcode")
+    matches = join_with(incidents, geocode, POINT, method, "inner", partitions, many_to_many=True)
+    return matches.select("dr_no", *POINT, "zipcode")
 
 
 def with_zip_income(
-    incidents: DataFrame, geocode: DataFrame, income: DataFrame, method: str = "auto"
+    incidents: DataFrame,
+    geocode: DataFrame,
+    income: DataFrame,
+    method: str = "auto",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``zip_code`` and ``median_income``, or nulls, keeping each row exactly once."""
     lookup = join_with(point_zips(geocode), zip_incomes(income), ["zip_code"], "broadcast", "left")
-    enriched = join_with(incidents, scratch.materialize(lookup), POINT, method, "left")
+    enriched = join_with(incidents, scratch.materialize(lookup), POINT, method, "left", partitions)
     return enriched.select(*incidents.columns, "zip_code", "median_income")
 
 
 def incidents_with_zip_income(
-    spark: SparkSession, source: Source, method: str = "auto"
+    spark: SparkSession, source: Source, method: str = "auto", partitions: int | None = None
 ) -> DataFrame:
     """Attach a ZIP code and its median income to every incident."""
     return with_zip_income(
@@ -91,6 +96,7 @@ def incidents_with_zip_income(
         read_table(spark, source, "geocode"),
         read_table(spark, source, "income"),
         method,
+        partitions,
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.operators.joins import JOIN_METHODS, is_smaller_than, join_with
 from beatbook.operators.reshape import from_rows
 from beatbook.plans import descent, descent_sql, station_distance, zip_codes, zip_codes_sql
+from tests.builders import incident
 from tests.comparison import assert_matches_sql, plan_of
 
 
@@ -68,6 +69,29 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key, as_on_a_cluster, con
     assert max(sizes) < 90_000 / 8
 
 
+@pytest.mark.parametrize("method", ["auto", "repartition"])
+def test_a_hot_geocoded_point_is_spread_over_the_tasks(
+    spark, tables, tmp_path, method, as_on_a_cluster, configure
+):
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    spark.range(90_000, numPartitions=32).selectExpr(
+        "double(if(id % 3 = 0, 0, id % 900)) AS lat", "-118D AS lon", "string(id) AS zipcode"
+    ).write.parquet(f"{tmp_path}/geocode")
+    folder = tables(incidents_old=[incident(n, lat=float(n)) for n in range(900)])
+    source = {"incidents": f"{folder}/incidents_old.parquet", "geocode": f"{tmp_path}/geocode"}
+    matches = zip_codes.coordinate_join_all_matches(spark, source, method)
+    sizes = [size for _, size in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 7
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, as_on_a_cluster):
+    side = spark.range(900, numPartitions=8).selectExpr("if(id < 600, 0, id) AS k", "id")
+    pairs = join_with(side, side.toDF("k", "other"), ["k"], "salted", many_to_many=True)
+    counts = pairs.agg(F.count("*"), F.count_distinct("id", "other")).first()
+    assert counts == (600 * 600 + 300,) * 2
+
+
 @pytest.mark.parametrize("method", JOIN_METHODS)
 def test_odd_coordinates_match_alike_under_every_method(spark, awkward, method, as_on_a_cluster):
     matches = zip_codes.coordinate_join_all_matches(spark, awkward, method)
