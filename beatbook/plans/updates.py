@@ -5,7 +5,9 @@ Updates come late, out of order and more than once. Per record, the one with the
 the winner, even a withdrawal, so neither the order nor the batching of updates matters.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook import schemas
@@ -14,12 +16,18 @@ from beatbook.operators.joins import join_with
 from beatbook.operators.periods import state_periods
 from beatbook.plans.months import busiest_months, monthly_counts, year_and_month
 from beatbook.sources import filesystem, scratch
+from beatbook.sources.buckets import BucketedTable
 from beatbook.sources.tables import Source, read_table
 from beatbook.sources.versions import VersionedTable
 
 PRECEDENCE = ("revised_at", "update_id")
 
 
+def neighbouring_records() -> Column:
+    """What runs of record numbers share. They were filed together, and tend to change together."""
+    return F.shiftright("dr_no", 10)
+
+
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The one update of each record that counts."""
     return latest_per_key(updates, ["dr_no"], PRECEDENCE)
@@ -66,38 +74,54 @@ def upsert_incident_updates(
 class StoredMonthlyCounts:
     """Monthly incident counts that follow the updates without the shards being read again.
 
-    A narrow ledger says in which month each changeable record is counted. An update that beats the
-    record's last one adds entries that reverse the old and post the new, and the counts move by
-    the sum of those entries. A batch's entries and the new counts are committed together.
+    A narrow ledger has one row for each changeable record, with the months in which it is counted.
+    An update that beats the record's last one takes those back and posts its own. A batch reads and
+    rewrites only the ledger's buckets that it touches, and commits them with the new counts.
     """
 
     _COUNTS = "year int, month int, crime_total bigint"
-    _LEDGER = f"dr_no bigint, revised_at timestamp_ntz, update_id bigint, {_COUNTS}"
+    _LEDGER = (
+        "dr_no bigint, revised_at timestamp_ntz, update_id bigint,"
+        f" months array<struct<{_COUNTS}>>"
+    )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._ledger = BucketedTable(spark, path, self._LEDGER, neighbouring_records(), buckets)
 
     def exist(self) -> bool:
         """Whether the counts have been initialised."""
-        return not self._table.is_empty()
+        return not self._ledger.versions.is_empty()
 
     def initialise(self, closed_shard: DataFrame, open_shard: DataFrame) -> None:
         """Count both shards. Only the records of the open one can change later."""
         if self.exist():
-            raise FileExistsError(self._table.path)
-        ledger = open_shard.groupBy("dr_no", *year_and_month()).agg(count_as("crime_total"))
+            raise FileExistsError(self._ledger.versions.path)
+        records = (
+            open_shard.groupBy("dr_no", *year_and_month())
+            .agg(count_as("crime_total"))
+            .groupBy("dr_no")
+            .agg(F.expr("collect_list(struct(year, month, crime_total)) AS months"))
+        )
         counts = monthly_counts(closed_shard.union(open_shard))
-        with self._table.new_version() as folder:
-            ledger.write.parquet(filesystem.join(folder, "ledger"))
+        with self._ledger.rewriting((), records) as folder:
             counts.write.parquet(filesystem.join(folder, "counts"))
 
     def apply(self, updates: DataFrame) -> None:
         """Adjust the counts for a batch of updates. Applying it again changes nothing."""
-        with self._table.new_version() as folder:
-            entries = scratch.materialize(self._entries(updates), filesystem.join(folder, "ledger"))
-            counts = self.read()
+        posted = F.expr("if(withdrawn, 0L, 1L) AS crime_total")
+        months = F.array(F.struct(*year_and_month(), posted)).alias("months")
+        changes = updates.select("dr_no", *PRECEDENCE, months)
+        touched = self._ledger.touched_by(changes)
+        before = self._ledger.read(touched)
+        with self._ledger.rewriting(touched, winning_updates(before.union(changes))) as folder:
+            after = self._ledger.written_to(folder).select(F.inline("months"))
+            taken_back = before.select(F.inline("months")).withColumn(
+                "crime_total", -F.col("crime_total")
+            )
             (
-                counts.union(entries.select(*counts.columns))
+                self.read()
+                .union(taken_back)
+                .union(after)
                 .groupBy("year", "month")
                 .agg(sum_of("crime_total"))
                 .filter("crime_total > 0")
@@ -106,31 +130,16 @@ class StoredMonthlyCounts:
 
     def read(self) -> DataFrame:
         """The current ``crime_total`` of each ``year`` and ``month``."""
-        return self._table.read(self._COUNTS, "counts")
-
-    def _entries(self, updates: DataFrame) -> DataFrame:
-        changes = updates.select("dr_no", *PRECEDENCE, "withdrawn", *year_and_month())
-        precedence = F.struct(*PRECEDENCE)
-        standing = (
-            self._table.read(self._LEDGER, "ledger", since=0)
-            .join(changes.select("dr_no").distinct(), "dr_no", "left_semi")
-            .groupBy("dr_no")
-            .agg(
-                F.max(precedence).alias("applied"),
-                F.expr("collect_list(struct(year, month, crime_total, update_id)) AS entries"),
-            )
-        )
-        reversals = """transform(
-            filter(entries, e -> e.update_id <=> applied.update_id AND e.crime_total > 0),
-            e -> struct(e.year AS year, e.month AS month, -e.crime_total AS crime_total))"""
-        posting = "struct(year, month, if(withdrawn, 0L, 1L) AS crime_total)"
-        entries = f"array_append(coalesce({reversals}, array()), {posting})"
-        return (
-            winning_updates(changes)
-            .join(standing, "dr_no", "left")
-            .filter(F.col("applied").isNull() | (precedence > F.col("applied")))
-            .selectExpr("dr_no", *PRECEDENCE, f"inline({entries})")
-        )
+        return self._ledger.versions.read(self._COUNTS, "counts")
+
+
+def monthly_batches(updates: DataFrame) -> Iterator[DataFrame]:
+    """The updates that were published in each month, picked by a range that reaches the scan."""
+    published_at = F.col("published_at")
+    starts = updates.select(F.trunc(published_at.cast("date"), "month")).distinct().collect()
+    for (start,) in sorted(starts):
+        since, until = (F.add_months(F.lit(start), n).cast("timestamp_ntz") for n in (0, 1))
+        yield updates.filter((published_at >= since) & (published_at < until))
 
 
 def refresh_top_months(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -138,10 +147,8 @@ def refresh_top_months(spark: SparkSession, source: Source, target: str | None =
     counts = StoredMonthlyCounts(spark, scratch.output_path(spark, target))
     if not counts.exist():
         counts.initialise(*(read_table(spark, source, name) for name in schemas.SHARDS.values()))
-    updates = read_table(spark, source, "incident_updates")
-    batch = F.trunc(F.col("published_at").cast("date"), "month")
-    for (month_start,) in sorted(updates.select(batch).distinct().collect()):
-        counts.apply(updates.filter(batch == month_start))
+    for batch in monthly_batches(read_table(spark, source, "incident_updates")):
+        counts.apply(batch)
     return busiest_months(counts.read())
 
 

@@ -1,6 +1,6 @@
 """Figures that stay current while incident files arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -8,13 +8,13 @@ from beatbook import schemas
 from beatbook.functions.codes import is_gun
 from beatbook.functions.dates import day_of
 from beatbook.functions.points import POINT, is_usable, plain_zeros
-from beatbook.operators.aggregates import count_as, sum_of
+from beatbook.operators.aggregates import count_as, latest_per_key, sum_of
 from beatbook.operators.reshape import with_required
 from beatbook.plans import day_parts, months, station_distance
-from beatbook.sources import filesystem, scratch
-from beatbook.sources.csv_files import read_data_lines
+from beatbook.sources import scratch
+from beatbook.sources.csv_files import drop_headers, scan_lines
 from beatbook.sources.tables import Source, read_incidents, read_table
-from beatbook.streaming.job import GROWING_STATE, SMALL_STATE, KeyedStreamJob, StreamJob
+from beatbook.streaming.job import SMALL_STATE, MergingStreamJob, StreamJob
 from beatbook.streaming.replay import replay_archive, replay_table
 
 WINDOW_DAYS = 7
@@ -38,25 +38,23 @@ class TopMonths(StreamJob):
 class StreetDayParts(StreamJob):
     """Street incidents per part of the day, from raw CSV files.
 
-    A stream of lines can't tell which of them is its file's header. So the stream only announces
-    new files, and each batch reads them like any other delivery and adds to the last counts.
+    A file arrives whole within one batch, so each batch can tell its files' headers. It then adds
+    its own counts to the last ones.
     """
 
     result_schema = "day_part string, crime_total bigint"
     output_mode = "append"
 
     def _watch(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        listing = "path string, modificationTime timestamp, length bigint, content binary"
-        return reader.format("binaryFile").schema(listing).load(inbox)
+        return scan_lines(reader, inbox)
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
-        return arriving.select("path")
+        return arriving
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id < self._published.next_number():
             return
-        files = [filesystem.literal_path(row.path) for row in batch.collect()]
-        times = day_parts.times_at_premise(read_data_lines(self.spark, files))
+        times = day_parts.times_at_premise(drop_headers(batch, self._files_per_batch))
         counts = self.result().union(day_parts.day_part_counts(times))
         self._published.publish(counts.groupBy("day_part").agg(sum_of("crime_total")), batch_id)
 
@@ -77,17 +75,15 @@ class GunDistances(StreamJob):
         return station_distance.mean_distance_by_division(guns, self._stations, "default")
 
 
-class AreaSlidingCounts(KeyedStreamJob):
+class AreaSlidingCounts(MergingStreamJob):
     """Incident and gun counts per area, for the week that starts on every calendar day.
 
-    A batch publishes only the windows it changed. Counts never fall, so the largest is the latest.
+    A batch brings only the windows it changed. Counts never fall, so the largest is the latest.
     """
 
     input_columns = schemas.pick(schemas.INCIDENTS, "date_occ", "area", "weapon_used_cd")
     result_schema = "area bigint, window_start date, crime_total bigint, gun_total bigint"
     output_mode = "update"
-    keys = ("area", "window_start")
-    precedence = ("crime_total",)
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
         return (
@@ -97,32 +93,51 @@ class AreaSlidingCounts(KeyedStreamJob):
             .agg(count_as("crime_total"), F.count_if(is_gun()).alias("gun_total"))
         )
 
+    def _neighbourhood(self) -> Column:
+        return F.year("window_start")
 
-class GunBursts(StreamJob):
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["area", "window_start"], ["crime_total"])
+
+
+class GunBursts(MergingStreamJob):
     """Runs of at least two gun incidents at one point, each at most a week after the one before.
 
-    Every run is a session window that stays open, so a late report can still bridge two of them.
+    Every run is stored, even one of a single incident, so a late report can still bridge two of
+    them. A point's runs are at most as many as the calendar has days.
     """
 
     input_columns = schemas.pick(schemas.INCIDENTS, "date_occ", "weapon_used_cd", *POINT)
     result_schema = "lat double, lon double, first_day date, last_day date, crime_total bigint"
-    settings = GROWING_STATE
+
+    def result(self) -> DataFrame:
+        """The bursts so far."""
+        return self.stored().filter("crime_total >= 2")
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
-        # Days are laid on a clock without time zones. Half a day's slack lets a full gap continue.
-        midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 24 * 3600)
-        gap = f"{BURST_GAP_DAYS * 24 + 12} hours"
+        guns = with_required(arriving.filter(is_gun() & is_usable()), day=day_of())
+        return guns.select(*plain_zeros(), "day").selectExpr(
+            *POINT, "day AS first_day", "day AS last_day", "1L AS crime_total"
+        )
+
+    def _neighbourhood(self) -> Column:
+        return F.struct(*POINT)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy(*POINT).orderBy("first_day", "last_day")
+        reached = F.max("last_day").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            with_required(arriving.filter(is_gun() & is_usable()), day=day_of())
-            .select(*plain_zeros(), "day", midnight.alias("midnight"))
-            .groupBy(*POINT, F.session_window("midnight", gap))
+            rows.groupBy(*POINT, "first_day", "last_day")
+            .agg(sum_of("crime_total"))
+            .withColumn("follows_gap", F.date_diff("first_day", reached) > BURST_GAP_DAYS)
+            .withColumn("run", F.count_if("follows_gap").over(timeline))
+            .groupBy(*POINT, "run")
             .agg(
-                F.min("day").alias("first_day"),
-                F.max("day").alias("last_day"),
-                count_as("crime_total"),
+                F.min("first_day").alias("first_day"),
+                F.max("last_day").alias("last_day"),
+                sum_of("crime_total"),
             )
-            .filter("crime_total >= 2")
-            .drop("session_window")
+            .drop("run")
         )
 
 

@@ -1,16 +1,16 @@
 """What all streaming jobs share: a folder with their saved progress and published results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from beatbook import schemas
-from beatbook.operators.aggregates import latest_per_key
 from beatbook.operators.skew import shuffle_partitions
 from beatbook.session import temporary_settings
 from beatbook.sources import filesystem
+from beatbook.sources.buckets import BucketedTable
 from beatbook.sources.versions import VersionedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -52,6 +52,7 @@ class StreamJob(ABC):
         self.spark = spark
         self._checkpoint = filesystem.join(folder, "checkpoint")
         self._published = VersionedTable(spark, filesystem.join(folder, "result"))
+        self._files_per_batch = 0
 
     def start(
         self,
@@ -64,6 +65,7 @@ class StreamJob(ABC):
 
         The first start fixes the number of ``partitions`` of the state, by default the session's.
         """
+        self._files_per_batch = files_per_batch
         settings = {_PARTITIONS: str(partitions or shuffle_partitions(self.spark)), **self.settings}
         if filesystem.qualify(self.spark, self._checkpoint).startswith("file:"):
             settings |= _LOCAL_DISK
@@ -98,29 +100,44 @@ class StreamJob(ABC):
         self._published.publish(batch)
 
 
-class KeyedStreamJob(StreamJob):
+class MergingStreamJob(StreamJob):
     """A job whose result is too large to publish whole after every batch.
 
-    A batch publishes only its changed rows, and a reader takes each key's last row by
-    ``precedence``. Now and then a batch folds everything into one version, so reading stays cheap.
+    The result is kept in buckets. A batch is merged with the ones that it touches, and the others
+    are neither read nor written. Each version bears its batch's number, so a repeat writes nothing.
     """
 
-    keys: Sequence[str]
-    precedence: Sequence[str]
-    batches_per_fold = 16
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        super().__init__(spark, folder)
+        self._store = BucketedTable(
+            spark, self._published.path, self.result_schema, self._neighbourhood(), buckets
+        )
+
+    def stored(self) -> DataFrame:
+        """The stored rows as they are, one per key."""
+        return self._store.read()
 
     def result(self) -> DataFrame:
-        """What the job has published so far, one row per key."""
-        return latest_per_key(self._since_last_fold(), self.keys, self.precedence)
+        """What the job has published so far."""
+        return self.stored()
 
-    def _since_last_fold(self) -> DataFrame:
-        latest = self._published.next_number() - 1
-        last_fold = latest - latest % self.batches_per_fold
-        return self._published.read(self.result_schema, since=last_fold)
+    @abstractmethod
+    def _neighbourhood(self) -> Column:
+        """What rows have in common that may have to be merged."""
+
+    @abstractmethod
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """The rows to store in place of some stored and some new ones."""
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        number = self._published.next_number()
-        if number > 0 and number % self.batches_per_fold == 0:
-            everything = batch.unionByName(self._since_last_fold())
-            batch = latest_per_key(everything, self.keys, self.precedence)
-        self._published.publish(batch, number)
+        # Even a repeated batch must be run, for Spark to save the state that follows from it.
+        batch.persist()
+        try:
+            touched = self._store.touched_by(batch)
+            if batch_id >= self._published.next_number():
+                merged = self._merge(batch.unionByName(self._store.read(touched)))
+                self._store.rewrite(touched, merged, batch_id)
+        finally:
+            batch.unpersist()

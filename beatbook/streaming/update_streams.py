@@ -1,21 +1,23 @@
 """Following the stream of updates, which come out of order and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook import schemas
 from beatbook.operators.aggregates import count_as
-from beatbook.operators.skew import SALT
-from beatbook.plans.updates import PRECEDENCE, winning_updates
+from beatbook.plans.updates import neighbouring_records, winning_updates
 from beatbook.sources import scratch
 from beatbook.sources.tables import Source, read_table
-from beatbook.streaming.job import GROWING_STATE, KeyedStreamJob, StreamJob
+from beatbook.streaming.job import GROWING_STATE, MergingStreamJob, StreamJob
 from beatbook.streaming.replay import replay_table
 
 LATE_AFTER_SECONDS = 86_400
 
 
-class LatestRecords(KeyedStreamJob):
+class LatestRecords(MergingStreamJob):
     """The winning update of every record, with all its columns.
 
     A withdrawal stays in the table, so that an older revision that comes later can't revive it.
@@ -23,22 +25,22 @@ class LatestRecords(KeyedStreamJob):
 
     input_columns = schemas.UPDATES
     result_schema = schemas.ddl(schemas.UPDATES)
-    output_mode = "append"
-    keys = ("dr_no",)
-    precedence = PRECEDENCE
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
         return arriving
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        super()._publish(winning_updates(batch), batch_id)
+    def _neighbourhood(self) -> Column:
+        return neighbouring_records()
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return winning_updates(rows)
 
 
 class UpdateLateness(StreamJob):
     """Updates, withdrawals and late arrivals per day of revision, each update counted once.
 
-    A stream drops duplicates only after shuffling them, so copies are first thinned out under a
-    salt. Otherwise an update that is resent without end would flood a single task.
+    A stream drops duplicates only after shuffling them, so each task first thins out its own, with
+    no state. Otherwise an update that is resent without end would flood a single task.
     """
 
     input_columns = schemas.pick(
@@ -51,10 +53,13 @@ class UpdateLateness(StreamJob):
     settings = GROWING_STATE
 
     def _transform(self, arriving: DataFrame) -> DataFrame:
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
         delay = F.expr("bigint(floor(CAST(published_at - revised_at AS DECIMAL(24, 6))))")
         return (
-            arriving.withColumn(SALT, F.spark_partition_id())
-            .dropDuplicates(["update_id", SALT])
+            arriving.mapInArrow(thin_out, arriving.schema)
             .dropDuplicates(["update_id"])
             .groupBy(F.col("revised_at").cast("date").alias("revised_day"))
             .agg(

@@ -81,16 +81,30 @@ def test_a_late_report_bridges_two_bursts(spark, tmp_path, deliver):
     job = GunBursts(spark, tmp_path)
     assert spans(deliver(job, guns_on(1, 8, 22, 22, 30))) == [(1, 8, 2), (22, 22, 2)]
     assert spans(deliver(job, guns_on(15))) == [(1, 22, 5)]
-    assert all(spark.conf.get(key, None) is None for key in GROWING_STATE)
 
 
-def test_a_late_report_corrects_published_windows(spark, tmp_path, inbox, deliver):
+def test_bursts_in_untouched_buckets_are_not_written_again(
+    spark, tmp_path, inbox, deliver, monkeypatch
+):
+    guns = [incident(1, lat=float(lat), weapon_used_cd=102) for lat in range(1, 41)]
+    job = GunBursts(spark, tmp_path)
+    deliver(job, guns * 2)
+    write_table(inbox / "in_flight.parquet", "incidents_new", guns[:1])
+    crash_after_publishing(job, inbox, monkeypatch)
+    job.start(inbox).awaitTermination()
+    first, second = (list(v.glob("rows/bucket=*")) for v in sorted(tmp_path.glob("result/v*")))
+    assert len(first) > 4 and len(second) == 1
+    assert [row.crime_total for row in sorted(job.result().collect())] == [3] + [2] * 39
+
+
+def test_a_late_report_corrects_published_windows(spark, tmp_path, inbox, deliver, monkeypatch):
     job = AreaSlidingCounts(spark, tmp_path)
     assert [row.crime_total for row in deliver(job, [incident(1)])] == [1] * 7
 
     late = incident(2, date_occ=date_text(date(2020, 1, 3)), weapon_used_cd=102)
     write_table(inbox / "long_delayed.parquet", "incidents_new", [late])
     os.utime(inbox / "long_delayed.parquet", (1, 1))
+    crash_after_publishing(job, inbox, monkeypatch)
     assert [row[2:] for row in deliver(job, [])] == [(1, 1)] * 5 + [(2, 1)] * 2 + [(1, 0)] * 5
 
 
@@ -99,16 +113,27 @@ def test_a_copy_in_a_later_batch_counts_once(spark, tmp_path, deliver):
     job = UpdateLateness(spark, tmp_path)
     for _ in range(2):
         assert deliver(job, [late], "incident_updates") == [(date(2024, 3, 1), 1, 0, 1, 86_401)]
+    # One store has the ids that were seen, and one the counts.
+    assert len(list(tmp_path.glob("checkpoint/state/*"))) == 2
+    assert all(spark.conf.get(key, None) is None for key in GROWING_STATE)
 
 
-def test_latest_records_survive_folding(spark, tmp_path, deliver):
+def test_a_withdrawal_gives_way_only_to_a_newer_revision(spark, tmp_path, deliver):
     def states_after(*batch):
         return {row.dr_no: row.withdrawn for row in deliver(job, list(batch), "incident_updates")}
 
     job = LatestRecords(spark, tmp_path)
-    job.batches_per_fold = 2
     withdrawal = update(2, 1, datetime(2024, 3, 2), withdrawn=True)
     assert states_after(withdrawal, update(5, 7, datetime(2024, 3, 1))) == {1: True, 7: False}
     assert states_after(update(9, 1, datetime(2024, 3, 1))) == {1: True, 7: False}
     assert states_after(update(3, 1, datetime(2024, 3, 2))) == {1: False, 7: False}
     assert states_after(withdrawal) == {1: False, 7: False}
+    assert job.stored().count() == 2
+
+
+def test_a_replayed_batch_of_updates_writes_nothing(spark, tmp_path, inbox, monkeypatch):
+    write_table(inbox / "a.parquet", "incident_updates", [update(1, 1, datetime(2024, 3, 1))] * 2)
+    crash_after_publishing(LatestRecords(spark, tmp_path), inbox, monkeypatch)
+    written = set(tmp_path.glob("result/**/*"))
+    assert catch_up(spark, "latest_records", inbox, tmp_path).count() == 1
+    assert set(tmp_path.glob("result/**/*")) == written

@@ -52,6 +52,12 @@ def test_converted_files_feed_the_analyses(spark, delivery, tmp_path):
     assert months.top_months_per_year_sql(spark, source).collect() == [(2020, 1, 6, 1)]
 
 
+def test_converted_columns_are_described_by_their_names_in_the_header(spark, tmp_path):
+    (tmp_path / "odd.csv").write_text("Lat,LAT,,z\n1,2,3,4")
+    described = ingest.convert_files(spark, ["odd.csv"], str(tmp_path), str(tmp_path / "out"))
+    assert [row.column_name for row in sorted(described.collect())] == ["Lat", "LAT", "", "z"]
+
+
 def test_loaded_and_quarantined_lines_add_up(spark, awkward, tmp_path):
     counts = ingest.load_csv_with_quarantine(spark, awkward, str(tmp_path / "out"))
     totals = dict(counts.groupBy("outcome").sum("line_count").collect())
@@ -67,12 +73,13 @@ def test_loaded_and_quarantined_lines_add_up(spark, awkward, tmp_path):
 
 def test_a_stopped_load_resumes_without_repeats(spark, delivery, tmp_path, stop_before_commit):
     load = ingest.IncidentFileLoad(spark, str(tmp_path / "table"))
-    assert load.run(delivery, max_files=1) == ["reports.0.csv"]
+    assert load.run(delivery, max_files=1) == 1
     stop_before_commit(load.run, delivery)
+    assert load.finished_files().collect() == [("reports.0.csv",)]
     assert load.read().count() == 1
 
-    assert load.run(delivery, files_per_commit=1) == ["reports.1.csv", "reports.2.csv"]
-    assert load.run(delivery) == []
+    assert load.run(delivery, files_per_commit=1) == 2
+    assert load.run(delivery) == 0
     counts = dict(load.read().groupBy("file_name").count().collect())
     assert counts == {"reports.0.csv": 1, "reports.1.csv": 2, "reports.2.csv": 3}
 
@@ -98,6 +105,29 @@ def test_the_unified_table_is_pruned_by_year_and_replaced_only_on_request(spark,
     assert replaced.collect() == [(None, "new", 1, 1, 2, 2)]
 
 
+def test_any_reader_sees_just_the_current_unified_table(spark, tables, tmp_path, monkeypatch):
+    def unify(dr_no, year):
+        source = tables(incidents_old=[incident(dr_no, date_occ=f"01/01/{year}")])
+        exports.unify_shards_by_year(spark, source, str(tmp_path / "out"), replace=True)
+
+    def records():
+        by_spark = [row.dr_no for row in spark.read.parquet(str(tmp_path / "out")).collect()]
+        assert pq.read_table(tmp_path / "out")["dr_no"].to_pylist() == by_spark
+        return by_spark
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    unify(1, 2019)
+    unify(2, 2020)
+    assert records() == [2]
+    monkeypatch.setattr(filesystem, "move", stop)
+    with pytest.raises(InterruptedError):
+        unify(3, 2021)
+    assert records() == [2]
+    assert len(list(tmp_path.glob("_out.superseded-*/year=2019"))) == 1
+
+
 def test_deduplicated_records_are_whole_input_rows(spark, awkward, tmp_path):
     exports.dedup_incident_records(spark, awkward, str(tmp_path / "out"))
     kept = spark.read.parquet(str(tmp_path / "out")).select(*schemas.INCIDENTS, "shard")
@@ -141,3 +171,18 @@ def test_stored_counts_ignore_the_order_and_repeats_of_batches(
         counts.apply(batches[n])
     ranking = months.busiest_months(counts.read())
     assert_matches_sql(ranking, updates_sql.TOP_MONTHS_AFTER_UPDATES, awkward)
+
+
+def test_a_batch_of_updates_reads_its_month_and_rewrites_its_bucket(spark, tables, tmp_path):
+    moved = update(1, 5000, datetime(2024, 3, 31, 23, 59), date_occ="02/01/2020")
+    records = [incident(5000 * n) for n in range(40)]
+    source = tables(incidents_new=records, incident_updates=[moved])
+    (batch,) = updates.monthly_batches(read_table(spark, source, "incident_updates"))
+    assert "GreaterThanOrEqual(published_at,2024-03-01T00:00), LessThan(pub" in plan_of(batch)
+
+    counts = updates.StoredMonthlyCounts(spark, str(tmp_path))
+    counts.initialise(*(read_table(spark, source, name) for name in schemas.SHARDS.values()))
+    counts.apply(batch)
+    first, second = (list(version.glob("rows/bucket=*")) for version in sorted(tmp_path.iterdir()))
+    assert len(first) > 4 and len(second) == 1
+    assert sorted(counts.read().collect()) == [(2020, 1, 39), (2020, 2, 1)]
