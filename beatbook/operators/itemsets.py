@@ -1,7 +1,7 @@
 """Frequent item sets, grown one item at a time.
 
-MLlib's FP-growth gathers every basket that holds an item into one task's in-memory tree. Here the
-baskets stay where they are, and only counts are shuffled.
+MLlib's FP-growth gathers every basket that holds an item into one task's in-memory tree. Here no
+task holds more than its own baskets, and each level shuffles only counts.
 """
 
 from functools import reduce
@@ -17,21 +17,42 @@ from beatbook.sources import scratch
 def frequent_itemsets(baskets: DataFrame, least_weight: int) -> DataFrame:
     """Every set of items that baskets with enough total weight contain, however large.
 
-    A basket has a ``weight`` and ``items``: a sorted array of distinct texts without spaces. A set
-    has its ``members`` in order and joined by spaces, its ``size`` and its ``weight``. Within a
-    basket, only frequent sets are extended, and only by the items that follow their last.
+    Baskets have a ``weight`` and differ in their ``items``: sorted, distinct texts without spaces.
+    A set has its ``members`` in order and joined by spaces, its ``size`` and its ``weight``.
+
+    Rare items leave the baskets first. Then only frequent sets are extended, and only by the items
+    that follow their last. Each level's stems are stored, so that no later one repeats its work.
     """
-    stems = baskets.selectExpr("string(NULL) AS members", "items", "0 AS used", "weight")
-    levels = []
-    while True:
-        grown = stems.selectExpr("*", "posexplode(slice(items, used + 1, size(items)))").selectExpr(
-            "concat_ws(' ', members, col) AS members", "items", "used + pos + 1 AS used", "weight"
-        )
-        frequent = scratch.materialize(
-            grown.groupBy("members").agg(sum_of("weight")).filter(F.col("weight") >= least_weight)
-        )
-        levels.append(frequent.withColumn("size", F.lit(len(levels) + 1)))
-        # A frequent set of the next size would have that many frequent subsets of this size.
-        if frequent.count() <= len(levels):
-            return reduce(DataFrame.union, levels)
-        stems = join_with(grown, frequent, ["members"], "broadcast", "left_semi")
+    held = baskets.select("weight", "items", F.explode("items").alias("members"))
+    levels = [_frequent(held, least_weight)]
+    stems = scratch.materialize(
+        join_with(held, levels[0], ["members"], "broadcast", "left_semi")
+        .groupBy(F.col("items").alias("basket"), "weight")
+        .agg(F.sort_array(F.collect_list("members")).alias("items"))
+        .filter("size(items) > 1")
+        .selectExpr("string(NULL) AS members", "items", "weight")
+    )
+    stems = _extend(stems)
+    # A frequent set of the next size would have that many frequent subsets of this size.
+    while levels[-1].count() > len(levels):
+        if len(levels) > 1:
+            useful = join_with(stems, levels[-1], ["members"], "broadcast", "left_semi")
+            stems = scratch.materialize(useful.filter("size(items) > 0"))
+        stems = _extend(stems)
+        levels.append(_frequent(stems, least_weight))
+    sized = (level.withColumn("size", F.lit(size)) for size, level in enumerate(levels, start=1))
+    return reduce(DataFrame.union, sized)
+
+
+def _extend(stems: DataFrame) -> DataFrame:
+    """Each stem with each of its remaining ``items`` added, and the items after that one."""
+    return stems.selectExpr("*", "posexplode(items)").selectExpr(
+        "concat_ws(' ', members, col) AS members",
+        "slice(items, pos + 2, size(items)) AS items",
+        "weight",
+    )
+
+
+def _frequent(stems: DataFrame, least_weight: int) -> DataFrame:
+    totals = stems.groupBy("members").agg(sum_of("weight"))
+    return scratch.materialize(totals.filter(F.col("weight") >= least_weight))

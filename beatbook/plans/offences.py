@@ -94,9 +94,8 @@ def frequent_mo_code_sets(
     baskets = scratch.materialize(
         read_incidents(spark, source)
         .filter(has_method_codes())
-        .groupBy("mocodes")
+        .groupBy(method_codes().alias("items"))
         .agg(count_as("weight"))
-        .select(method_codes().alias("items"), "weight")
     )
     row_count = baskets.agg(F.sum("weight")).first()[0] or 0
     needed = max(math.ceil(Fraction(row_count, one_in)), least_rows)
