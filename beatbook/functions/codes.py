@@ -17,6 +17,9 @@ GUN_CODE_PATTERN = r"^1[0-9]{2}\z"
 # The status of a case that ended in an arrest.
 ARREST_MADE = "AR"
 
+# The status of a case that is still being worked on.
+OPEN_CASE = "OP"
+
 # Victim descent codes and their labels.
 DESCENT_LABELS = {
     "A": "Other Asian",

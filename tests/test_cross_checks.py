@@ -17,6 +17,10 @@ from beatbook.extracts import (
     summaries_sql,
 )
 from beatbook.plans import (
+    addresses,
+    addresses_sql,
+    cases,
+    cases_sql,
     day_parts,
     day_parts_sql,
     descent,
@@ -61,6 +65,10 @@ BATCH_JOBS = {
     ingest.parse_incident_lines: ingest_sql.PARSED_INCIDENT_LINES,
     ingest.load_csv_with_quarantine: ingest_sql.LINE_OUTCOMES,
     ingest.resume_csv_load: ingest_sql.LOADED_FILE_COUNTS,
+    ingest.append_mixed_sources: ingest_sql.COUNTS_BY_SOURCE,
+    addresses.recover_points_from_address: addresses_sql.RECOVERED_POINTS,
+    cases.open_case_backlog: cases_sql.OPEN_CASE_BACKLOG,
+    cases.similar_solved_cases: cases_sql.SIMILAR_SOLVED_CASES,
     exports.incidents_sorted_export: exports_sql.SORTED_INCIDENTS,
     exports.unify_shards_by_year: exports_sql.ROWS_PER_YEAR_AND_SHARD,
     exports.dedup_incident_records: exports_sql.LATEST_RECORDS,
@@ -127,7 +135,6 @@ BATCH_JOBS = {
     join_methods.descent_by_broadcast_join: descent_sql.VICTIMS_BY_BAND,
     join_methods.descent_by_merge_join: descent_sql.VICTIMS_BY_BAND,
     join_methods.descent_by_shuffled_hash_join: descent_sql.VICTIMS_BY_BAND,
-    join_methods.compare_join_methods: join_methods_sql.JOIN_CHECKSUMS,
 }
 
 STREAMS = {
