@@ -6,8 +6,8 @@ first byte lowest: a mask gives its context, and a shift the shorter n-gram that
 
 The model is stored as sorted arrays of hashes and logarithms, in shards of bounded size. A shard
 has all n-grams whose contexts end in certain two bytes, and a copy of the shorter ones, so it can
-back off alone (Brants et al., EMNLP 2007). A small model is sent to the documents; otherwise their
-n-grams are sent to the shards. Both ways give the same scores.
+back off alone (Brants et al., EMNLP 2007). A bounded number of the commonest n-grams is also sent
+to every task, and answers most lookups there. The rest go to the shards, so every score is exact.
 """
 
 import math
@@ -25,21 +25,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import GOLDEN, SortedHashes, byte_windows, mix, offsets_of, run_offsets
-from beatbook.llm.batches import binary_array, text_blocks, text_bytes, text_slices
-from beatbook.llm.columns import doc_id, text_or_empty
+from beatbook.llm.batches import binary_array, text_bytes, text_slices
+from beatbook.llm.columns import text_or_empty
 from beatbook.llm.grouping import settle
-from beatbook.operators.joins import REPLICATION_LIMIT_BYTES, join_with
-from beatbook.operators.skew import shuffle_partitions
+from beatbook.operators.joins import join_with
 
 ORDER = 5
-SHARD_ENTRIES = 2**21
+SHARD_ENTRIES = 2**18
+COMMON_ENTRIES = 2**20
 
 # UTF-8 has no use for these two bytes, so they can mark the ends of a text.
 _START, _END = b"\xff", b"\xfe"
 _SYMBOLS = 256
 # For counts of one, two and more, where too few n-grams occur to estimate a discount.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_ENTRY_BYTES = 12
+_COMMON_SHARD = -1
+_REQUEST_BYTES_PER_LANE = 2**24
 _COUNTED_AT_ONCE = 2**21
 
 
@@ -48,30 +49,28 @@ class LanguageModel:
     """A fitted model, whose tables lie in the shared folder.
 
     ``arrays`` has sorted runs of ``hashes`` and ``values`` for each ``language`` and ``shard``.
-    ``languages`` tells how many ``shards`` each has, and its ``share`` of the corpus.
+    ``languages`` tells how many ``shards`` each has.
     """
 
     order: int
     arrays: DataFrame
     languages: DataFrame
 
-    def size_bytes(self) -> int:
-        """The size of all arrays together."""
-        return _ENTRY_BYTES * (self.arrays.agg(F.sum("entries")).first()[0] or 0)
-
 
 def fit_language_model(
     documents: DataFrame,
     order: int = ORDER,
     language: Column | str = "lang",
     shard_entries: int = SHARD_ENTRIES,
+    common_entries: int = COMMON_ENTRIES,
 ) -> LanguageModel:
     """Learn a model for each value of the language column, null too, from every whole ``text``.
 
+    Up to ``common_entries`` n-grams will be broadcast, which changes the cost but never a score.
     A null text counts as empty, and a repeated row as often as it comes.
     """
-    if not 1 <= order <= 7:
-        raise ValueError("An n-gram must have from 1 to 7 bytes")
+    if not 2 <= order <= 7:
+        raise ValueError("An n-gram must have from 2 to 7 bytes")
     partial_counts = documents.select(language_key(language), text_or_empty()).mapInArrow(
         partial(_count_ngrams, order=order), "language long, gram long, count long"
     )
@@ -81,14 +80,12 @@ def fit_language_model(
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    total = counts.agg(F.sum("count")).first()[0] or 1
     # All shorter n-grams and all contexts together are about as many as the longest n-grams.
     shards = F.ceil(2 * F.count("*") / shard_entries).alias("shards")
-    languages = settle(
-        counts.groupBy("language").agg(shards, (F.sum("count") / total).alias("share"))
-    )
-    arrays = join_with(_estimate(counts, order), languages, ["language"]).mapInArrow(
-        _sort_entries, "language long, shard long, entries long, hashes binary, values binary"
+    languages = settle(counts.groupBy("language").agg(shards))
+    entries = _estimate(counts, order, _least_common_count(counts, common_entries))
+    arrays = join_with(entries, languages, ["language"]).mapInArrow(
+        _sort_entries, "language long, shard long, hashes binary, values binary"
     )
     return LanguageModel(order, settle(arrays), languages)
 
@@ -98,22 +95,25 @@ def score_documents(
     model: LanguageModel,
     *columns: Column | str,
     language: Column | str = "lang",
-    limit_bytes: int = REPLICATION_LIMIT_BYTES,
 ) -> DataFrame:
     """Select the columns, and the ``perplexity`` per byte of each ``text`` in its language.
 
     The end of a text counts as one more byte, so null and empty texts have a score too. A language
-    that the model lacks scores 256. The model is broadcast only if it fits ``limit_bytes``.
+    that the model lacks scores 256.
     """
-    if model.size_bytes() <= limit_bytes:
-        perplexity = _perplexity_by_broadcast(model, language_key(language))
-        return documents.select(*columns, perplexity.alias("perplexity"))
-    contents = F.xxhash64(language_key(language), "text").alias("hash")
-    key = F.struct(F.zeroifnull(doc_id()).alias("id"), contents)
-    texts = documents.select(key.alias("key"), language_key(language), text_or_empty())
-    rows = settle(documents.select(key.alias("key"), F.struct(*columns).alias("row")))
-    scores = _perplexities_by_shuffle(texts, model)
-    return join_with(rows, scores, ["key"], "salted").select("row.*", "perplexity")
+    begun = _score_common_ngrams(model, language_key(language)).alias("begun")
+    # 128 bits name a text's rare n-grams. Copies share that key, and their means are equal.
+    key = F.struct(*(F.xxhash64(F.lit(half), "language", "rare").alias(half) for half in "ab"))
+    rows = settle(
+        documents.select(F.struct(*columns).alias("row"), begun)
+        .select("row", "begun.*")
+        .withColumn("key", key)
+    )
+    rare = rows.filter("n_rare > 0").select("key", "language", "rare")
+    total = F.col("log") + F.col("n_rare") * F.zeroifnull("mean_log")
+    return join_with(rows, _score_in_shards(rare, model), ["key"], "salted", "left").select(
+        "row.*", F.exp(-total / F.col("n_grams")).alias("perplexity")
+    )
 
 
 def language_key(language: Column | str) -> Column:
@@ -121,14 +121,14 @@ def language_key(language: Column | str) -> Column:
     return F.xxhash64(language).alias("language")
 
 
-def _estimate(counts: DataFrame, order: int) -> DataFrame:
+def _estimate(counts: DataFrame, order: int, least_common: int) -> DataFrame:
     """The logarithms of each n-gram's probability and of each context's back-off weight."""
     shorter = F.shiftright("gram", 8)
     levels = [counts.withColumn("length", F.lit(order))]
     for length in range(order - 1, 0, -1):
         continuations = levels[-1].groupBy("language", shorter.alias("gram")).count()
         levels.append(continuations.withColumn("length", F.lit(length)))
-    grams = levels[0].union(settle(reduce(DataFrame.union, levels[1:]))) if order > 1 else levels[0]
+    grams = levels[0].union(settle(reduce(DataFrame.union, levels[1:])))
 
     discount = F.col("discounts")[(F.least("count", F.lit(3)) - 1).cast("int")]
     same_context = Window.partitionBy("language", "length", "context")
@@ -139,17 +139,19 @@ def _estimate(counts: DataFrame, order: int) -> DataFrame:
         .withColumn("own", (F.col("count") - discount) / total)
         .withColumn("weight", F.sum(discount).over(same_context) / total)
         .withColumn("leads", F.col("gram") == F.min("gram").over(same_context))
+        .withColumn("is_common", (F.col("length") == order) & (F.col("count") >= least_common))
         .drop("count", "discounts")
     )
 
     level, found = shares.filter("length = 1").withColumn("lower", F.lit(1 / _SYMBOLS)), []
     for length in range(1, order + 1):
-        known = level.selectExpr("language", "length", "gram", "own + weight * lower AS value")
-        found.append(known.withColumn("is_context", F.lit(False)))
+        known = level.selectExpr("*", "own + weight * lower AS value", "false AS is_context")
+        found.append(known.select("language", "length", "gram", "value", "is_context", "is_common"))
         longer = shares.filter(F.col("length") == length + 1).withColumn("shorter", shorter)
-        lower = known.drop("length").toDF("language", "shorter", "lower")
+        lower = known.select("language", "gram", "value").toDF("language", "shorter", "lower")
         level = longer.join(lower, ["language", "shorter"])
-    found.append(shares.filter("leads").select("language", "length", "context", "weight", "leads"))
+    contexts = shares.filter("leads")
+    found.append(contexts.selectExpr("language", "length", "context", "weight", "true", "false"))
     return reduce(DataFrame.union, found).withColumn("value", F.log("value").cast("float"))
 
 
@@ -164,40 +166,69 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("language", "length").agg(F.array(*discounts).alias("discounts"))
 
 
-def _perplexity_by_broadcast(model: LanguageModel, language: Column) -> Column:
-    stored = model.arrays.select("hashes", "values").toArrow().to_batches()
-    shared = model.arrays.sparkSession.sparkContext.broadcast(tuple(_merge_runs(stored)))
-    order = model.order
-
-    @F.arrow_udf("double")
-    def perplexity(languages: pa.Array, texts: pa.Array) -> pa.Array:
-        table, means = SortedHashes(*shared.value), []
-        for rows in text_slices(texts):
-            grams, sizes = _ngrams(texts[rows], order)
-            keys = np.repeat(languages[rows].to_numpy(), sizes)
-            logs = _log_probabilities(table, keys, grams, order)
-            means.append(np.add.reduceat(logs, offsets_of(sizes)[:-1]) / sizes)
-        return pa.array(np.exp(-np.concatenate(means)))
+def _least_common_count(counts: DataFrame, entries: int) -> int:
+    """The least power of two that no more than so many n-grams' counts reach."""
+    magnitudes = counts.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect()
+    for bits, grams in sorted(magnitudes, reverse=True):
+        if (entries := entries - grams) < 0:
+            return 2**bits
+    return 1
 
-    return perplexity(language, text_or_empty())
 
+def _score_common_ngrams(model: LanguageModel, language: Column) -> Column:
+    """The summed ``log`` of a text's common n-grams, and the ``rare`` ones that are left."""
+    stored = model.arrays.filter(F.col("shard") == _COMMON_SHARD).toArrow().to_batches()
+    shared = model.arrays.sparkSession.sparkContext.broadcast(tuple(_merge_runs(stored)))
+    order = model.order
 
-def _perplexities_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """A busy shard is copied to several lanes, so that no language crowds a task."""
-    tasks = F.col("share") * shuffle_partitions(texts.sparkSession)
-    routes = model.languages.select("language", "shards", F.ceil(tasks / F.col("shards")))
-    routes = routes.toDF("language", "shards", "lanes")
+    def score_block(languages: np.ndarray, texts: pa.Array) -> pa.StructArray:
+        grams, sizes = _ngrams(texts, order)
+        hashes = _hashes(np.repeat(languages, sizes), grams, order, False)
+        logs, offsets = SortedHashes(*shared.value).get(hashes, np.nan), offsets_of(sizes)
+        rare = np.flatnonzero(np.isnan(logs))
+        logs[rare], rare_offsets = 0, np.searchsorted(rare, offsets)
+        columns = {
+            "language": languages,
+            "log": np.add.reduceat(logs, offsets[:-1], dtype=np.float64),
+            "n_grams": sizes,
+            "n_rare": np.diff(rare_offsets),
+            "rare": binary_array(grams[rare], rare_offsets),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    @F.arrow_udf("language long, log double, n_grams long, n_rare long, rare binary")
+    def score(languages: pa.Array, texts: pa.Array) -> pa.Array:
+        keys = languages.to_numpy()
+        return pa.concat_arrays([score_block(keys[at], texts[at]) for at in text_slices(texts)])
+
+    return score(language, text_or_empty())
+
+
+def _score_in_shards(asking: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``mean_log`` of each key's rare n-grams.
+
+    A busy shard is copied to several lanes, so that no language crowds a task.
+    """
+    shards = F.coalesce("shards", F.lit(1)).alias("shards")
+    lanes = F.ceil(F.col("bytes") / shards / _REQUEST_BYTES_PER_LANE).alias("lanes")
+    routes = settle(
+        asking.groupBy("language")
+        .agg(F.sum(F.octet_length("rare")).alias("bytes"))
+        .join(model.languages, "language", "left")
+        .select("language", shards, lanes)
+    )
     requests = (
-        join_with(texts, routes, ["language"], how="left")
-        .fillna({"shards": 1, "lanes": shuffle_partitions(texts.sparkSession)})
-        .withColumn("lane", F.pmod(F.spark_partition_id(), F.col("lanes")))
+        join_with(asking, routes, ["language"])
+        .withColumn("lane", F.pmod(F.xxhash64("key", F.spark_partition_id()), F.col("lanes")))
         .mapInArrow(
             partial(_route_ngrams, order=model.order),
-            "language long, shard long, lane long, key struct<id: long, hash: long>, grams binary",
+            "language long, shard long, lane long, key struct<a: long, b: long>, grams binary",
         )
     )
-    copies = join_with(model.arrays, routes, ["language"]).selectExpr(
-        "language", "shard", "explode(sequence(0, lanes - 1)) AS lane", "hashes", "values"
+    copies = (
+        join_with(model.arrays.filter(F.col("shard") != _COMMON_SHARD), routes, ["language"])
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .drop("shards", "lanes")
     )
     return (
         copies.unionByName(requests, allowMissingColumns=True)
@@ -207,10 +238,10 @@ def _perplexities_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFram
         .sortWithinPartitions("lane", "is_request")
         .mapInArrow(
             partial(_answer_requests, order=model.order),
-            "key struct<id: long, hash: long>, log double, grams long",
+            "key struct<a: long, b: long>, log double, grams long",
         )
         .groupBy("key")
-        .agg(F.exp(-F.sum("log") / F.sum("grams")).alias("perplexity"))
+        .agg((F.sum("log") / F.sum("grams")).alias("mean_log"))
     )
 
 
@@ -267,7 +298,8 @@ def _shard_of(grams: np.ndarray, length: ArrayLike, shards: np.ndarray) -> np.nd
 def _sort_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         copies = np.where(batch["length"].to_numpy() < 3, batch["shards"].to_numpy(), 1)
-        rows = np.repeat(np.arange(len(batch)), copies)
+        sharded = np.repeat(np.arange(len(batch)), copies)
+        rows = np.concatenate([sharded, np.flatnonzero(batch["is_common"])])
         names = "language", "gram", "length", "is_context", "value", "shards"
         languages, grams, lengths, is_context, values, shards = (
             np.asarray(batch[name])[rows] for name in names
@@ -275,13 +307,13 @@ def _sort_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hashes = _hashes(languages, grams.view(np.uint64), lengths, is_context)
         every_shard = np.arange(len(rows)) % shards
         shard = np.where(lengths < 3, every_shard, _shard_of(grams, lengths, shards))
+        shard[len(sharded) :] = _COMMON_SHARD
         order = np.lexsort((hashes, shard, languages))
         edges = run_offsets(languages[order], shard[order])
         yield pa.record_batch(
             {
                 "language": languages[order[edges[:-1]]],
                 "shard": shard[order[edges[:-1]]],
-                "entries": np.diff(edges),
                 "hashes": binary_array(hashes[order], edges),
                 "values": binary_array(values[order], edges),
             }
@@ -312,13 +344,13 @@ def _log_probabilities(
 
 
 def _route_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        grams, sizes = _ngrams(block["text"], order)
-        owner = np.repeat(np.arange(len(block)), sizes)
+    for block in (batch[rows] for batch in batches for rows in text_slices(batch["rare"])):
+        grams, offsets = _unpack_ngrams(block["rare"])
+        owner = np.repeat(np.arange(len(block)), np.diff(offsets))
         shard = _shard_of(grams, order, block["shards"].to_numpy()[owner])
         by_shard = np.lexsort((shard, owner))
         edges = run_offsets(owner, shard[by_shard])
-        senders = block.drop_columns("text").take(owner[edges[:-1]])
+        senders = block.drop_columns("rare").take(owner[edges[:-1]])
         yield pa.record_batch(
             {
                 "language": senders["language"],
@@ -330,6 +362,11 @@ def _route_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
         )
 
 
+def _unpack_ngrams(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(packed)
+    return data.view(np.uint64), offsets // 8
+
+
 def _answer_requests(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Each lane brings its shard's arrays first. Its requests then stream past them."""
     lane = None
@@ -345,8 +382,7 @@ def _answer_requests(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[
                 continue
             table = table or _merge_runs(runs)
             for rows in text_slices(part["grams"]):
-                data, offsets = text_bytes(part["grams"][rows])
-                grams, offsets = data.view(np.uint64), offsets // 8
+                grams, offsets = _unpack_ngrams(part["grams"][rows])
                 languages = np.full(len(grams), part["language"][0].as_py())
                 logs = _log_probabilities(table, languages, grams, order)
                 sums = np.add.reduceat(logs, offsets[:-1])

@@ -1,6 +1,6 @@
 """Quality rules: a least length, a limit on repetition, and each language's band of perplexity.
 
-Too high a perplexity marks gibberish, markup or another language, and too low a one marks padding.
+Too high a perplexity marks gibberish, markup or another language, and too low a one boilerplate.
 
 A model finds nothing odd in a text that it has learned. So each language's documents are dealt
 into two halves, both are counted, and each half is scored by the model of the other.
@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import count_between
@@ -28,7 +28,7 @@ LEAST_BAND_RATIO = 1.5
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_BINS_PER_NAT = 1000
+_LOG_DECIMALS = 3
 _MOST_SYMBOLS_PER_BYTE_OF_PROSE = 0.005
 
 
@@ -91,21 +91,13 @@ def perplexity_bands(scored: DataFrame, spreads: float, least_ratio: float) -> D
 
     On a logarithmic scale, a band reaches ``spreads`` interquartile ranges from the median, and at
     least a factor of ``least_ratio``. So a clean corpus loses no fixed share of its documents. The
-    quartiles are read from a histogram, to a thousandth.
+    logarithms are rounded, which bounds the histogram that Spark keeps to find exact quartiles.
     """
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-    lower, median, upper = (
-        F.min(F.when(F.col("reached") >= share, F.col("bin") / _BINS_PER_NAT))
-        for share in (0.25, 0.5, 0.75)
-    )
+    logs = F.round(F.log("perplexity"), _LOG_DECIMALS)
+    lower, median, upper = (F.percentile(logs, [0.25, 0.5, 0.75])[n] for n in range(3))
     reach = F.greatest(spreads * (upper - lower), F.lit(math.log(least_ratio)))
-    return (
-        scored.groupBy("language", F.round(F.log("perplexity") * _BINS_PER_NAT).alias("bin"))
-        .count()
-        .withColumn("reached", reached)
-        .groupBy("language")
-        .agg(F.exp(median - reach).alias("band_low"), F.exp(median + reach).alias("band_high"))
+    return scored.groupBy("language").agg(
+        F.exp(median - reach).alias("band_low"), F.exp(median + reach).alias("band_high")
     )
 
 

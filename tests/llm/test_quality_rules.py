@@ -74,21 +74,24 @@ def test_the_plain_model_is_a_distribution():
         assert sum(model.probability(context + bytes([n])) for n in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [2, 5])
-def test_broadcast_and_sharded_scores_match_the_textbook(spark, order):
+@pytest.mark.parametrize("order, common", [(2, 0), (5, 500)])
+def test_scores_match_the_textbook_wherever_an_ngram_is_looked_up(spark, order, common):
     training = {"en": [*map(prose, range(12)), *ODD_TEXTS], None: ["abab abab cd", "abc"], "xx": []}
     rows = [(0, text, lang) for lang, texts in training.items() for text in texts]
-    model = kneser_ney.fit_language_model(documents(spark, rows), order, shard_entries=150)
-    assert model.arrays.select("shard").distinct().count() > 2
+    sizes = {"shard_entries": 150, "common_entries": common}
+    model = kneser_ney.fit_language_model(documents(spark, rows), order, **sizes)
+    entries = Counter()
+    for run in model.arrays.collect():
+        entries[run.shard] += len(run.hashes) // 8
+    assert len(entries) > 3 and common // 4 <= entries[-1] <= common
 
     texts = [prose(0), prose(77), "never seen before!", *ODD_TEXTS]
     cases = list(enumerate((text, lang) for lang in training for text in texts))
     table = documents(spark, [(n, *case) for n, case in cases * 2])
     plain = {lang: PlainKneserNey(known, order) for lang, known in training.items()}
     expected = [plain[lang].perplexity(text) for _, (text, lang) in cases for _ in range(2)]
-    for limit in (2**30, 0):
-        scored = kneser_ney.score_documents(table, model, "doc_id", limit_bytes=limit).collect()
-        assert [row.perplexity for row in sorted(scored)] == pytest.approx(expected, rel=1e-5)
+    scored = kneser_ney.score_documents(table, model, "doc_id").collect()
+    assert [row.perplexity for row in sorted(scored)] == pytest.approx(expected, rel=1e-5)
 
 
 def test_counts_match_brute_force(spark, stored):
@@ -108,10 +111,10 @@ def test_counts_match_brute_force(spark, stored):
 def test_each_language_rejects_on_both_sides_of_its_own_band(spark):
     rng, few = random.Random(0), ["bo", "gu", "nex"]
     gibberish = " ".join("".join(rng.choices(string.ascii_letters, k=6)) for _ in range(80))
-    padding = " ".join("ka" * n for n in range(20, 80))
-    rows = [(n, prose(n, 150), "en") for n in range(100)]
+    boilerplate = " ".join("".join(rng.choices("bcgjx-", k=6)) for _ in range(50))
+    rows = [(n, prose(n, 300) + boilerplate, "en") for n in range(100)]
     rows += [(n, prose(n, 150, few), "xx") for n in range(100, 200)]
-    rows += [(200, gibberish, "en"), (201, padding, "en"), (202, prose(1, 150), "xx")]
+    rows += [(200, gibberish, "en"), (201, boilerplate, "en"), (202, prose(1, 150), "xx")]
     rows += [(n, spoiled(prose(n), 2 * n), "en") for n in range(300, 330)]
     verdicts = quality_rules.apply_quality_rules(documents(spark, rows)).collect()
     assert not any(row.base_failed for row in verdicts)
