@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.columns import text_or_empty, unused_name
+from beatbook.llm.columns import text_or_empty
 from beatbook.llm.feistel import Feistel
+from beatbook.operators.reshape import unused_name
 
 # The days that count as dates of a person's life.
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
@@ -211,7 +212,7 @@ def _rewrite(documents: DataFrame, cipher: Feistel) -> DataFrame:
         return pa.array(rows, pa.struct(fields))
 
     # Only texts with a hint go to Python, and only changed ones come back.
-    changed = unused_name(documents, "changed")
+    changed = unused_name("changed", documents)
     suspect = F.when(F.col("text").rlike(_HINT.pattern), text_or_empty())
     return (
         documents.withColumn(changed, rewrite(suspect))

@@ -40,7 +40,7 @@ def remove_repeated_passages(
     Windows are UTF-8 bytes of the input, overlap freely and never cross texts. Each row gets its
     ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (``start``, and ``end`` excluded) and the
     ``kept`` bytes. These are binary, since a cut can fall inside a character. A group of more than
-    ``slice_bytes`` is shared among tasks.
+    ``slice_bytes`` is shared among tasks. The table is read four times, so it should be stored.
 
     A null text is empty. Rows with one id, equal or not, take nothing from each other, nor does a
     text from itself. A row with a null id neither loses nor takes anything. Other columns are
@@ -56,8 +56,8 @@ def remove_repeated_passages(
     ).first()
     # Ids that are distinct name the texts themselves, and compress far better than hashes.
     row = F.xxhash64("doc_id", "data") if has_repeats else F.col("doc_id")
-    paged = (ranked.distinct() if has_repeats else ranked).withColumn("row", row).select(
-        "doc_id", "row", F.inline(pages(F.col("data"), PAGE_WINDOWS, min_bytes))
+    paged = (settle(ranked.distinct()) if has_repeats else ranked).select(
+        "doc_id", row.alias("row"), F.inline(pages(F.col("data"), PAGE_WINDOWS, min_bytes))
     )
     spans = settle(_repeated_spans(paged, min_bytes, slice_bytes, total_bytes))
 

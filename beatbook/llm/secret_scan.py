@@ -20,11 +20,11 @@ from beatbook.llm.columns import (
     pages,
     running_sums,
     text_or_empty,
-    unused_name,
 )
 from beatbook.llm.grouping import settle
 from beatbook.llm.trigram_queries import ANYTHING, AllOf, Query, trigram_query, trigrams_in
 from beatbook.operators.joins import join_with
+from beatbook.operators.reshape import unused_name
 
 MASK = "[SECRET]"
 
@@ -120,7 +120,7 @@ def find_secrets(
         raise ValueError("There must be at least one rule")
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     indexed = [rule for rule in queries if queries[rule] != ANYTHING]
-    block, bitmaps = (unused_name(documents, f"{name}_{part}") for part in ("block", "bitmaps"))
+    block, bitmaps = (unused_name(f"{name}_{part}", documents) for part in ("block", "bitmaps"))
     if indexed:
         index = trigram_index(documents) if index is None else index
         candidates = settle(find_candidates(index, [queries[rule] for rule in indexed]))
@@ -145,7 +145,7 @@ def mask_secrets(
 
     Texts without secrets, null ones included, and all other columns stay as they are.
     """
-    name = unused_name(documents, "secrets")
+    name = unused_name("secrets", documents)
     spans, data = F.col(name), text_or_empty().cast("binary")
     gaps = gaps_between(spans["start_byte"], spans["end_byte"], F.octet_length(data))
     masked = F.when(F.size(spans) > 0, join_pieces(data, gaps, mask).cast("string"))

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import ranges, run_offsets
 from beatbook.llm.batches import split_words, text_bytes, text_slices, whole_groups
-from beatbook.llm.columns import doc_id, text_or_empty, unused_name
+from beatbook.llm.columns import doc_id, text_or_empty
 from beatbook.llm.grouping import settle, with_component_ids, with_slice_counts
 from beatbook.llm.hamming_trie import link_keys
 from beatbook.operators.joins import join_with
+from beatbook.operators.reshape import unused_name
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -78,7 +79,7 @@ def drop_near_duplicates(
 
     It has the group's smallest id, null last. Hashes of the contents decide between equal ids.
     """
-    key, place = unused_name(documents, "key"), unused_name(documents, "place")
+    key, place = unused_name("key", documents), unused_name("place", documents)
     identity = F.struct("doc_id", "text_hash")
     chosen = (
         _group(documents, shingle_words, max_distance, SLICE_KEYS)

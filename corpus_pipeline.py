@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.llm import mixing, quality_classifier, secret_scan, sentence_pieces, simhash
-from beatbook.llm.columns import unused_name, word_count
+from beatbook.llm.columns import word_count
 from beatbook.llm.grouping import settle
 from beatbook.llm.tables import PIECE_MODEL, read_corpus_table, tokenizer_path
+from beatbook.operators.reshape import unused_name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     No row is dropped, and one without secrets stays as it is, nulls included.
     """
-    before = unused_name(docs, "length_before")
+    before = unused_name("length_before", docs)
     is_same = F.length("text").eqNullSafe(F.col(before))
     return (
         secret_scan.mask_secrets(docs.withColumn(before, F.length("text")))

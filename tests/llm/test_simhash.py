@@ -75,6 +75,10 @@ def test_crowded_subtries_lose_no_link(spark, as_on_a_cluster):
     assert 1 < len(set(groups)) < 200
 
 
+def test_no_documents_give_no_groups(spark):
+    assert simhash.group_near_duplicates(documents(spark, [])).collect() == []
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     a, b, c, d = map(prose, range(4))
     rows = [(5, a), (5, a), (None, a), (9, a), (5, b), (None, c), (None, c), (2, None), (1, " ")]
