@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import unite
 from beatbook.llm.batches import binary_array, list_array, text_bytes, whole_groups
-from beatbook.llm.grouping import settle, with_component_ids, with_slice_counts
+from beatbook.llm.grouping import seeded_sample, settle, with_component_ids, with_slice_counts
 from beatbook.llm.quantiser import Quantiser, unit_vectors
 from beatbook.operators.joins import join_with
 
@@ -99,7 +99,7 @@ def _content_hash() -> Column:
 
 def _fit(nodes: DataFrame, threshold: float, recall: float, sample_size: int) -> Quantiser:
     """A quantiser for the commonest length of vector, with about as many lists as each is long."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(sample_size).select("vector").toArrow()
+    sample = seeded_sample(nodes, "node", sample_size).select("vector").toArrow()
     if not len(sample):
         return Quantiser.fit(np.ones((1, 1)), 1, threshold, recall)
     vectors = sample["vector"].combine_chunks()

@@ -1,4 +1,4 @@
-"""Table steps that the de-duplicating operators share: storing, slicing and linking groups."""
+"""Table steps that several operators share: storing, sampling, slicing and linking groups."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,16 @@ def settle(table: DataFrame) -> DataFrame:
         return scratch.materialize(table)
 
 
+def seeded_sample(table: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """Up to so many rows of a stored table: those whose distinct keys hash lowest, in that order.
+
+    Hashes far too high to be among them are dropped first, so few rows meet in the last task.
+    """
+    draw = F.xxhash64(F.lit(seed), key)
+    share = (2 * size + 100) / max(table.count(), 1)
+    return table.filter(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def with_slice_counts(table: DataFrame, key: str, capacity: int, **sizes: Column) -> DataFrame:
     """Add, for each named size, how many slices of that capacity the rows of a key would fill.
 

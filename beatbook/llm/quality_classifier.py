@@ -11,6 +11,7 @@ from beatbook.llm.arrays import offsets_of, ranges
 from beatbook.llm.batches import binary_array, text_blocks, text_bytes, text_slices
 from beatbook.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, train
 from beatbook.llm.columns import doc_id, text_or_empty
+from beatbook.llm.grouping import seeded_sample, settle
 
 MAX_EXAMPLES = 8192
 CHUNKS_PER_EXAMPLE = 16
@@ -49,7 +50,7 @@ def fit_classifier(
         .filter(F.col("label").isin(0, 1))
         .join(documents.select(doc_id()).distinct(), "doc_id", "left_semi")
     )
-    sample = known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
+    sample = seeded_sample(settle(known), "doc_id", max_examples, seed)
 
     def spread_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
