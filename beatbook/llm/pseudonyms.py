@@ -115,15 +115,14 @@ def _date(text: str, cipher: Feistel) -> str | None:
     return layout
 
 
-def _email(text: str, cipher: Feistel) -> str | None:
+def _email(text: str, cipher: Feistel) -> str:
     """The top-level domain, the punctuation and the case of A-Z stay."""
-    if len(text) > _LONGEST_EMAIL:
-        return None
-    name, _, ending = text.rpartition(".")
+    whole, _, ending = text.rpartition(".")
+    run_on, name = whole[:-_LONGEST_EMAIL], whole[-_LONGEST_EMAIL:]
     folded = [character.lower() if character.isascii() else character for character in name]
     others = cipher.permute_fields(folded, list(map(_alike, folded)), f"email {ending.lower()}")
     cased = (new.upper() if "A" <= old <= "Z" else new for old, new in zip(name, others))
-    return f"{''.join(cased)}.{ending}"
+    return f"{run_on}{''.join(cased)}.{ending}"
 
 
 def _alike(character: str) -> str:

@@ -88,6 +88,11 @@ def test_what_fails_its_check_stays(text):
     assert pseudonym(text) == text
 
 
+def test_an_address_at_the_end_of_a_long_word_is_hidden():
+    hidden = pseudonym("x" * 100_000 + "ann@example.com")
+    assert len(hidden) == 100_015 and "ann@" not in hidden
+
+
 def test_tables_keep_their_rows_and_can_be_restored(spark):
     private = " and\n".join(value for values in VALUES.values() for value in values)
     long = f"{prose(0, 60_000)}{private}"
