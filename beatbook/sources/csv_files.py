@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,12 +18,13 @@ from beatbook.functions.once import once
 from beatbook.functions.text import BARE_INTEGER, NUMBER, as_type, is_blank
 from beatbook.operators.joins import join_with
 from beatbook.operators.reshape import from_rows
-from beatbook.sources import filesystem, scratch
+from beatbook.sources import filesystem
 
 Paths = str | Sequence[str]
 
-# With paths of a few hundred bytes, so many headers take some tens of MB.
-MAX_BROADCAST_HEADERS = 200_000
+FEW_FILES = 32
+# A header takes 16 bytes.
+MAX_BROADCAST_HEADERS = 2_000_000
 
 _LINES_FOR_A_GUESS = 2000
 _WIDENING_TYPES = ("void", "bigint", "double", "string")
@@ -57,29 +58,41 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: list[str] | st
 def drop_headers(scanned: DataFrame, file_count: int) -> DataFrame:
     """The lines of :func:`scan_lines` that are neither blank nor equal to their file's first.
 
-    One task reads a file's first block in order, so the executors can tell its first line. They
-    pass on its hash, which keeps the aggregate fixed in width. These hashes are broadcast if there
-    are few enough files, of which ``file_count`` is an upper bound.
+    One task reads a file's first block in order, so a pass that parses nothing can tell its first
+    line. Hashes stand for paths and lines, which keeps that aggregate narrow. It is broadcast if
+    there are few enough files, of which ``file_count`` is an upper bound.
     """
-    line_hash = F.xxhash64("line_text")
-    headers = (
-        scanned.filter("in_first_block")
-        .groupBy(F.col("file_path").alias("headed_file"))
-        .agg(F.first(line_hash).alias("header_hash"))
-    )
+    keyed, line_hash = scanned.withColumn("file", F.xxhash64("file_path")), F.xxhash64("line_text")
+    headers = keyed.filter("in_first_block").groupBy("file").agg(F.first(line_hash).alias("header"))
     if file_count <= MAX_BROADCAST_HEADERS:
-        headed = scanned.join(F.broadcast(headers), F.col("file_path") == F.col("headed_file"))
+        headed = keyed.join(F.broadcast(headers), "file")
     else:
-        headed = join_with(scanned, scratch.materialize(headers), {"file_path": "headed_file"})
-    is_data = (line_hash != F.col("header_hash")) & ~is_blank("line_text")
-    return headed.filter(is_data).select("file_path", "line_text")
+        headed = join_with(keyed, headers, ["file"], "salted")
+    return _data_lines(headed, line_hash == F.col("header"))
 
 
 def read_data_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_path`` and ``line_text`` of each line that is neither blank nor its file's header."""
+    """``file_path`` and ``line_text`` of each line that is neither blank nor its file's header.
+
+    The executors find the headers, unless the files are so few that a look at each is quicker.
+    """
     scanned = scan_lines(spark.read, path_list(paths))
-    # Spark's list of the files can be long, so only its length leaves the JVM.
-    return drop_headers(scanned, len(scanned._jdf.inputFiles()))
+    # Spark's list of the files can be long, so it stays in the JVM.
+    files = scanned._jdf.inputFiles()
+    if not 0 < len(files) <= FEW_FILES:
+        return drop_headers(scanned, len(files))
+
+    def normal(path: Column) -> Column:
+        return F.regexp_replace(path, "/+", "/")
+
+    headers = [filesystem.first_line(spark, unquote(file)) for file in files]
+    header_of = F.map_from_arrays(F.transform(F.lit(list(files)), normal), F.lit(headers))
+    line, own_header = F.col("line_text"), header_of[normal(F.col("file_path"))]
+    return _data_lines(scanned, line.isin(set(headers)) & (line == own_header))
+
+
+def _data_lines(lines: DataFrame, is_header: Column) -> DataFrame:
+    return lines.filter(~is_header & ~is_blank("line_text")).select("file_path", "line_text")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

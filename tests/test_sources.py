@@ -21,10 +21,11 @@ from tests.builders import INCIDENT_HEADER, archive, csv_line, incident, write_t
 from tests.comparison import plan_of
 
 
-@pytest.mark.parametrize("broadcast_headers", [0, 100])
+@pytest.mark.parametrize("few_files, broadcast_headers", [(9, 9), (0, 9), (0, 0)])
 def test_each_file_loses_every_copy_of_its_own_header(
-    spark, tmp_path, configure, monkeypatch, as_on_a_cluster, broadcast_headers
+    spark, tmp_path, configure, monkeypatch, as_on_a_cluster, few_files, broadcast_headers
 ):
+    monkeypatch.setattr(csv_files, "FEW_FILES", few_files)
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_HEADERS", broadcast_headers)
     configure("spark.sql.files.maxPartitionBytes", "8")
     (tmp_path / "a.csv").write_text("\N{BYTE ORDER MARK}A ,B\r\n1,2\r\n \t\r\nA ,B\r\nA,B\r\n1,2")
@@ -39,7 +40,7 @@ def test_executors_find_the_headers_of_many_files(spark, tmp_path, monkeypatch):
         (tmp_path / f"{n}.csv").write_text(f"h{n}\nh{n + 1}\nh{n}\n")
     monkeypatch.delattr(filesystem, "first_line")
     lines = read_data_lines(spark, str(tmp_path))
-    # One scan is of the lines, and one of the files' first blocks.
+    # One scan is of the lines, and one finds their headers.
     assert plan_of(lines).count("Location:") == 2
     assert sorted(int(row.line_text[1:]) for row in lines.collect()) == list(range(1, 2001))
 
