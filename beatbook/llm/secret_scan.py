@@ -23,8 +23,8 @@ from beatbook.llm.columns import (
 )
 from beatbook.llm.grouping import settle
 from beatbook.llm.trigram_queries import ANYTHING, AllOf, Query, trigram_query, trigrams_in
-from beatbook.operators.joins import join_with
-from beatbook.operators.reshape import unused_name
+from beatbook.operators.joins import REPLICATION_LIMIT_BYTES, is_smaller_than
+from beatbook.operators.reshape import quoted_names, unused_name
 
 MASK = "[SECRET]"
 
@@ -124,8 +124,11 @@ def find_secrets(
     if indexed:
         index = trigram_index(documents) if index is None else index
         candidates = settle(find_candidates(index, [queries[rule] for rule in indexed]))
+        if is_smaller_than(candidates, REPLICATION_LIMIT_BYTES):
+            candidates = F.broadcast(candidates)
         keyed = documents.withColumn(block, _block())
-        documents = join_with(keyed, candidates.toDF(block, bitmaps), [block], "broadcast", "left")
+        documents = keyed.join(candidates.toDF(block, bitmaps), block, "left")
+        documents = documents.select(*quoted_names(keyed), bitmaps)
 
     def is_candidate(rule: Rule) -> Column:
         if rule in indexed:
