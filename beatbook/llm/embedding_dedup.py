@@ -4,6 +4,9 @@ Exact copies are counted and stand as one vector. Each vector is a member of one
 the lists nearest to it. There, table lookups give its distance from the members' codes, and exact
 cosines settle the pairs that might link. The lookups allow for each code's error, so only an
 unprobed list can hide a link. Tasks return link counts and a spanning forest, never all pairs.
+
+Members within half the linking angle of their list's centre are its *core*, and all link with each
+other. In a crowded list those links are counted without a search, which would take quadratic time.
 """
 
 import math
@@ -29,6 +32,7 @@ SLICE_VECTORS = 4096
 _SAMPLED_PER_LIST = 16
 _VECTORS_AT_ONCE = 512
 _SINGLE_PRECISION_SLACK = 1e-3
+_DOUBLE_PRECISION_SLACK = 1e-9
 
 
 def group_similar_vectors(
@@ -69,7 +73,7 @@ def group_similar_vectors(
         .filter("copies > 0")
     )
     quantiser = _fit(nodes, threshold, recall, sample_size)
-    index = settle(_index(nodes, quantiser))
+    index = settle(_index(nodes, quantiser, threshold))
     found = settle(_search(index, quantiser, threshold, slice_vectors))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -110,8 +114,9 @@ def _fit(nodes: DataFrame, threshold: float, recall: float, sample_size: int) ->
     return Quantiser.fit(vectors, lists, threshold, recall)
 
 
-def _index(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Add the ``lists`` that a vector probes, its ``codes`` in the first, and their ``error``."""
+def _index(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
+    """Add the ``lists`` to probe, and for the first the ``codes``, ``error`` and ``is_core``."""
+    core_cosine = math.sqrt((1 + threshold) / 2) + _DOUBLE_PRECISION_SLACK
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,17 +124,19 @@ def _index(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
             for length in np.unique(lengths):
                 for rows in _in_blocks(np.flatnonzero(lengths == length)):
                     block, edges = batch.take(rows), np.arange(len(rows) + 1)
-                    lists, codes, errors = quantiser.encode(_unit_matrix(block["vector"]))
+                    units = _unit_matrix(block["vector"])
+                    lists, codes, errors = quantiser.encode(units)
                     added = {
                         "lists": list_array(lists.ravel(), edges * lists.shape[1]),
                         "codes": binary_array(codes.ravel(), edges * codes.shape[1]),
                         "error": errors,
+                        "is_core": quantiser.centre_cosines(units, lists[:, 0]) >= core_cosine,
                     }
                     yield pa.record_batch(dict(zip(block.column_names, block.columns)) | added)
 
     vectors = nodes.drop("first_id")
-    schema = f"{vectors.schema.toDDL()}, lists array<long>, codes binary, error float"
-    return vectors.mapInArrow(encode, schema)
+    added = "lists array<long>, codes binary, error float, is_core boolean"
+    return vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, {added}")
 
 
 def _search(
@@ -144,28 +151,45 @@ def _search(
         index.withColumn("list", F.explode("lists"))
         .filter(F.col("list") >= home)
         .withColumns({"cell": F.xxhash64("label_hash", "list"), "is_home": F.col("list") == home})
+        .withColumn("is_core", F.col("is_core") & F.col("is_home"))
         .drop("lists", "label_hash")
     )
-    sizes = {"member_slices": F.col("is_home").cast("int"), "query_slices": F.lit(1)}
-    # A cell is a grid of tiles. A member fills a row of it, and a query a column.
+    sizes = {"member_slices": F.expr("int(is_home)"), "query_slices": F.expr("int(NOT is_core)")}
+    sliced = with_slice_counts(visits, "cell", slice_vectors, **sizes).withColumn(
+        "is_core", F.col("is_core") & (F.col("member_slices") > 1)
+    )
+    searched = _in_tiles(sliced).mapInArrow(
+        partial(_search_tiles, quantiser=quantiser, threshold=threshold),
+        "node string, links long, root string",
+    )
+    return searched.union(_links_within_cores(sliced.filter("is_core")))
+
+
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    cores = members.groupBy("cell").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return join_with(members, settle(cores), ["cell"]).selectExpr("node", "size - copies", "root")
+
+
+def _in_tiles(visits: DataFrame) -> DataFrame:
+    """A cell is a grid of tiles. A member fills a row of it, and a query a column."""
+    sizes = "member_slices", "query_slices"
     row, column = (F.pmod(F.xxhash64("node"), F.col(slices)) for slices in sizes)
     rows, columns = (F.sequence(F.lit(0), F.col(slices) - 1) for slices in sizes)
     as_query = F.transform(rows, lambda each: F.array(each, column))
     as_member = F.transform(columns, lambda each: F.array(row, each))
-    places = F.when(F.col("is_home"), F.array_union(as_query, as_member)).otherwise(as_query)
+    places = (
+        F.when(F.col("is_core"), as_member)
+        .when(F.col("is_home"), F.array_union(as_query, as_member))
+        .otherwise(as_query)
+    )
     return (
-        with_slice_counts(visits, "cell", slice_vectors, **sizes)
-        .withColumn("place", F.explode(places))
+        visits.withColumn("place", F.explode(places))
         .withColumn("tile", F.xxhash64("cell", "place"))
         .withColumn("is_member", F.col("is_home") & (F.col("place")[0] == row))
-        .withColumn("is_query", F.col("place")[1] == column)
+        .withColumn("is_query", ~F.col("is_core") & (F.col("place")[1] == column))
         .drop("cell", "place", *sizes)
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
-        .mapInArrow(
-            partial(_search_tiles, quantiser=quantiser, threshold=threshold),
-            "node string, links long, root string",
-        )
     )
 
 
@@ -177,7 +201,7 @@ def _search_tiles(
         if not len(members):
             continue
         vectors, copies = _unit_matrix(tile["vector"]), tile["copies"].to_numpy()
-        is_visitor = ~np.asarray(tile["is_home"])
+        is_visitor, is_core = ~np.asarray(tile["is_home"]), np.asarray(tile["is_core"])
         codes = text_bytes(tile["codes"])[0].reshape(len(tile), -1)[members]
         reach = math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[members, None]
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -185,7 +209,7 @@ def _search_tiles(
         for queries in _in_blocks(np.flatnonzero(tile["is_query"])):
             distances = quantiser.distances(vectors[queries], tile["list"][0].as_py(), codes)
             is_near = distances <= reach**2 + _SINGLE_PRECISION_SLACK
-            is_near &= is_visitor[queries] | (members[:, None] < queries)
+            is_near &= is_visitor[queries] | is_core[members, None] | (members[:, None] < queries)
             rows, columns = np.flatnonzero(is_near.any(axis=1)), np.flatnonzero(is_near.any(axis=0))
             a, b = members[rows], queries[columns]
             is_link = is_near[rows][:, columns] & (vectors[a] @ vectors[b].T >= threshold)

@@ -28,10 +28,13 @@ class Quantiser(NamedTuple):
         """
         width = math.ceil(sample.shape[1] / _SUBSPACE_WIDTH) * _SUBSPACE_WIDTH
         points = _resize(sample, width)
-        centres = _kmeans(points, lists)
+        # Starts that are near copies of each other would tear one cluster into many lists.
+        starts = points[: 2 * lists]
+        is_copy = np.tril(starts @ starts.T >= threshold, -1).any(axis=1)
+        centres = _kmeans(points, starts[~is_copy][:lists])
         few = points[: _CODES * _RESIDUALS_PER_CODE]
         residuals = _subspaces(few - centres[_nearest(few, centres)])
-        codebooks = np.stack([_kmeans(part, _CODES) for part in residuals])
+        codebooks = np.stack([_kmeans(part, part[:_CODES]) for part in residuals])
         return cls(centres, codebooks, _sufficient_probes(points, centres, threshold, recall))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,6 +46,13 @@ class Quantiser(NamedTuple):
         missed = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return probed, codes.T.astype(np.uint8), np.sqrt(np.square(missed).sum(axis=(0, 2)))
 
+    def centre_cosines(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """The exact cosine between each unit vector and the centre of its list."""
+        shared = min(vectors.shape[1], self.centres.shape[1])
+        centres = self.centres[lists].astype(np.float64)
+        products = (vectors[:, :shared] * centres[:, :shared]).sum(axis=1)
+        return products / np.maximum(np.linalg.norm(centres, axis=1), np.finfo(float).tiny)
+
     def distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances of a list's coded members (rows) from exact queries (columns)."""
         residuals = _resize(queries, self.centres.shape[1]) - self.centres[list_no]
@@ -80,9 +90,9 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([_remoteness(block, centres).argmin(axis=1) for block in blocks])
 
 
-def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
+def _kmeans(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Rough centres. Better ones would speed up a search, which allows for their errors."""
-    centres = points[:count].copy()
+    centres = starts.copy()
     for _ in range(_KMEANS_STEPS):
         nearest = _nearest(points, centres)
         sizes = np.bincount(nearest, minlength=len(centres))

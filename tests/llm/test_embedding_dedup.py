@@ -54,6 +54,16 @@ def test_a_crowded_list_counts_every_link_once(spark, as_on_a_cluster):
     assert [row.component_id for row in rows] == smallest_reachable(are_linked)
 
 
+def test_a_cluster_with_a_third_of_all_vectors_stays_in_one_list():
+    rng = np.random.default_rng(3)
+    vectors = unit_vectors(rng.normal(size=(6000, 64)))
+    vectors[::3] = turned(np.tile(vectors[0], (2000, 1)), np.full(2000, 0.99), rng)
+    quantiser = Quantiser.fit(vectors, lists=90, threshold=0.93, recall=0.99)
+    homes = quantiser.encode(vectors[::3])[0][:, 0]
+    assert len(set(homes)) == 1 and quantiser.probes < 20
+    assert quantiser.centre_cosines(vectors[::3], homes).min() > 0.985
+
+
 def test_odd_vectors_and_chains(spark):
     def at(degrees, length=1.0):
         return [length * math.cos(math.radians(degrees)), length * math.sin(math.radians(degrees))]
