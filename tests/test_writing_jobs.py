@@ -10,7 +10,7 @@ from beatbook import schemas
 from beatbook.plans import exports, ingest, months, station_distance, updates, updates_sql
 from beatbook.sources import filesystem
 from beatbook.sources.tables import read_incidents, read_table
-from tests.builders import INCIDENT_HEADER, csv_line, incident, update
+from tests.builders import INCIDENT_HEADER, archive, csv_line, incident, update
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 
 
@@ -58,6 +58,21 @@ def test_converted_columns_are_described_by_their_names_in_the_header(spark, tmp
     assert [row.column_name for row in sorted(described.collect())] == ["Lat", "LAT", "", "z"]
 
 
+def test_mixed_sources_are_typed_alike_and_counted_apart(spark, tables):
+    gun = incident(1, premis_desc="STREET", weapon_used_cd=100)
+    padded = csv_line(gun | {"area": " 01\t", "premis_desc": "STREET ", "lat": 0, "lon": 0})
+    files = {"a": [INCIDENT_HEADER, padded, " ", INCIDENT_HEADER], "b.txt": ["H", "x,cut short"]}
+    source = tables(incidents_old=[gun, gun], incident_lines=archive(files))
+    assert_same_rows(
+        ingest.append_mixed_sources(spark, source).collect(),
+        [
+            ("old", 1, 2, 1, 2, 2, 2),
+            ("delivery", 1, 1, 1, 0, 1, 0),
+            ("delivery", None, 1, 0, 0, 0, 0),
+        ],
+    )
+
+
 def test_loaded_and_quarantined_lines_add_up(spark, awkward, tmp_path):
     counts = ingest.load_csv_with_quarantine(spark, awkward, str(tmp_path / "out"))
     totals = dict(counts.groupBy("outcome").sum("line_count").collect())
