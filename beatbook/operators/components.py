@@ -26,7 +26,7 @@ def label_components(
     ``edges`` has two columns of nodes, which are integers or text. Direction, loops and repeats
     don't matter.
     """
-    links = edges.toDF("a", "b").filter("a <> b")
+    links = _by_node(edges.toDF("a", "b").filter("a <> b"))
     return _relabel(nodes.withColumn("component", F.col("node")), links, edges_in_memory, level=0)
 
 
@@ -36,8 +36,10 @@ def _relabel(labelled: DataFrame, links: DataFrame, edges_in_memory: int, level:
     chosen = stars.withColumn("component", F.min("centre").over(Window.partitionBy("node")))
     merges = chosen.select("node", "component").distinct()
     remaining = chosen.filter("centre <> component").select("centre", "component").toDF("a", "b")
-    if not remaining.isEmpty():
-        merges = _relabel(merges, remaining, edges_in_memory, level + 1)
+    if count := remaining.count():
+        # Once the rest is known to fit one task, that task ends the search.
+        dealt = remaining.repartition(1) if count < edges_in_memory else _by_node(remaining)
+        merges = _relabel(merges, dealt, edges_in_memory, level + 1)
     return (
         labelled.join(merges.toDF("component", "_merged"), "component", "left")
         .withColumn("component", F.coalesce("_merged", "component"))
@@ -45,6 +47,12 @@ def _relabel(labelled: DataFrame, links: DataFrame, edges_in_memory: int, level:
     )
 
 
+def _by_node(links: DataFrame) -> DataFrame:
+    """The distinct links in both directions, in ranges that can part those of a hot node."""
+    both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    return both_ways.distinct().orderBy("a", "b")
+
+
 def _collapse_locally(links: DataFrame, edges_in_memory: int, level: int) -> DataFrame:
     """Rows of ``node`` and ``centre`` that connect exactly what the links connect.
 
@@ -76,6 +84,4 @@ def _collapse_locally(links: DataFrame, edges_in_memory: int, level: int) -> Dat
         if held:
             yield stars_of(pd.concat(held))
 
-    stars = links.toDF("node", "centre").schema
-    both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
-    return both_ways.orderBy("a", "b").mapInPandas(collapse, stars)
+    return links.mapInPandas(collapse, links.toDF("node", "centre").schema)
