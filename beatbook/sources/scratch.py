@@ -5,7 +5,6 @@ Whatever a job sets aside goes there, where it outlives the loss of any executor
 
 import re
 import tempfile
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    temporary = Path(tempfile.gettempdir()).resolve().as_uri()
+    temporary = f"file://{tempfile.gettempdir()}"
     context.setCheckpointDir(filesystem.make_temporary_folder(spark, temporary, "beatbook"))
     return context.getCheckpointDir()
 
