@@ -1,5 +1,6 @@
 """Small NumPy tools that the tasks of several operators share."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def even_slices(length: int, size: int) -> Iterator[slice]:
+    """Slices of one size that cover an array."""
+    return (slice(first, first + size) for first in range(0, length, size))
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after another."""
     offsets = offsets_of(lengths)

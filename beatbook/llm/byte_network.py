@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from beatbook.llm.arrays import offsets_of, ranges
+from beatbook.llm.arrays import even_slices, offsets_of, ranges
 from beatbook.llm.batches import text_bytes
 
 CHUNK_BYTES = 96
@@ -53,7 +53,7 @@ class ByteNetwork(NamedTuple):
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text, from all its chunks."""
         chunks, counts = cut_chunks(texts)
-        blocks = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
+        blocks = (chunks[rows] for rows in even_slices(len(chunks), _CHUNKS_AT_ONCE))
         described = np.concatenate([self._describe(self._pool(block)) for block in blocks])
         return self._decide(np.add.reduceat(described, offsets_of(counts)[:-1]) / counts[:, None])
 

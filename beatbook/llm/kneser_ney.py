@@ -1,46 +1,37 @@
 """An n-gram model of each language with modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 Its symbols are UTF-8 bytes, so it needs no vocabulary and suits scripts without spaces. Every
-n-gram of every document is counted, and none is pruned. An n-gram is packed into a long with its
-first byte lowest: a mask gives its context, and a shift the shorter n-gram that it backs off to.
+n-gram of every document is counted, and none is pruned.
 
 The model is stored as sorted arrays of hashes and logarithms, in shards of bounded size. A shard
 has all n-grams whose contexts end in certain two bytes, and a copy of the shorter ones, so it can
-back off alone (Brants et al., EMNLP 2007). A bounded number of the commonest n-grams is also sent
-to every task, and answers most lookups there. The rest go to the shards, so every score is exact.
+back off alone (Brants et al., EMNLP 2007). One more shard repeats the commonest n-grams.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import GOLDEN, SortedHashes, byte_windows, mix, offsets_of, run_offsets
-from beatbook.llm.batches import binary_array, text_bytes, text_slices
+from beatbook.llm.arrays import run_offsets
+from beatbook.llm.batches import binary_array, text_slices
 from beatbook.llm.columns import text_or_empty
 from beatbook.llm.grouping import settle
+from beatbook.llm.ngram_arrays import SYMBOLS, entry_hashes, shard_of, text_ngrams
 from beatbook.operators.joins import join_with
 
 ORDER = 5
 SHARD_ENTRIES = 2**18
 COMMON_ENTRIES = 2**20
+COMMON_SHARD = -1
 
-# UTF-8 has no use for these two bytes, so they can mark the ends of a text.
-_START, _END = b"\xff", b"\xfe"
-_SYMBOLS = 256
 # For counts of one, two and more, where too few n-grams occur to estimate a discount.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_COMMON_SHARD = -1
-_REQUEST_BYTES_PER_LANE = 2**24
 _COUNTED_AT_ONCE = 2**21
 
 
@@ -90,32 +81,6 @@ def fit_language_model(
     return LanguageModel(order, settle(arrays), languages)
 
 
-def score_documents(
-    documents: DataFrame,
-    model: LanguageModel,
-    *columns: Column | str,
-    language: Column | str = "lang",
-) -> DataFrame:
-    """Select the columns, and the ``perplexity`` per byte of each ``text`` in its language.
-
-    The end of a text counts as one more byte, so null and empty texts have a score too. A language
-    that the model lacks scores 256.
-    """
-    begun = _score_common_ngrams(model, language_key(language)).alias("begun")
-    # 128 bits name a text's rare n-grams. Copies share that key, and their means are equal.
-    key = F.struct(*(F.xxhash64(F.lit(half), "language", "rare").alias(half) for half in "ab"))
-    rows = settle(
-        documents.select(F.struct(*columns).alias("row"), begun)
-        .select("row", "begun.*")
-        .withColumn("key", key)
-    )
-    rare = rows.filter("n_rare > 0").select("key", "language", "rare")
-    total = F.col("log") + F.col("n_rare") * F.zeroifnull("mean_log")
-    return join_with(rows, _score_in_shards(rare, model), ["key"], "salted", "left").select(
-        "row.*", F.exp(-total / F.col("n_grams")).alias("perplexity")
-    )
-
-
 def language_key(language: Column | str) -> Column:
     """A hash that stands for a document's language, even if that is null."""
     return F.xxhash64(language).alias("language")
@@ -143,7 +108,7 @@ def _estimate(counts: DataFrame, order: int, least_common: int) -> DataFrame:
         .drop("count", "discounts")
     )
 
-    level, found = shares.filter("length = 1").withColumn("lower", F.lit(1 / _SYMBOLS)), []
+    level, found = shares.filter("length = 1").withColumn("lower", F.lit(1 / SYMBOLS)), []
     for length in range(1, order + 1):
         known = level.selectExpr("*", "own + weight * lower AS value", "false AS is_context")
         found.append(known.select("language", "length", "gram", "value", "is_context", "is_common"))
@@ -175,90 +140,12 @@ def _least_common_count(counts: DataFrame, entries: int) -> int:
     return 1
 
 
-def _score_common_ngrams(model: LanguageModel, language: Column) -> Column:
-    """The summed ``log`` of a text's common n-grams, and the ``rare`` ones that are left."""
-    stored = model.arrays.filter(F.col("shard") == _COMMON_SHARD).toArrow().to_batches()
-    shared = model.arrays.sparkSession.sparkContext.broadcast(tuple(_merge_runs(stored)))
-    order = model.order
-
-    def score_block(languages: np.ndarray, texts: pa.Array) -> pa.StructArray:
-        grams, sizes = _ngrams(texts, order)
-        hashes = _hashes(np.repeat(languages, sizes), grams, order, False)
-        logs, offsets = SortedHashes(*shared.value).get(hashes, np.nan), offsets_of(sizes)
-        rare = np.flatnonzero(np.isnan(logs))
-        logs[rare], rare_offsets = 0, np.searchsorted(rare, offsets)
-        columns = {
-            "language": languages,
-            "log": np.add.reduceat(logs, offsets[:-1], dtype=np.float64),
-            "n_grams": sizes,
-            "n_rare": np.diff(rare_offsets),
-            "rare": binary_array(grams[rare], rare_offsets),
-        }
-        return pa.record_batch(columns).to_struct_array()
-
-    @F.arrow_udf("language long, log double, n_grams long, n_rare long, rare binary")
-    def score(languages: pa.Array, texts: pa.Array) -> pa.Array:
-        keys = languages.to_numpy()
-        return pa.concat_arrays([score_block(keys[at], texts[at]) for at in text_slices(texts)])
-
-    return score(language, text_or_empty())
-
-
-def _score_in_shards(asking: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``mean_log`` of each key's rare n-grams.
-
-    A busy shard is copied to several lanes, so that no language crowds a task.
-    """
-    shards = F.coalesce("shards", F.lit(1)).alias("shards")
-    lanes = F.ceil(F.col("bytes") / shards / _REQUEST_BYTES_PER_LANE).alias("lanes")
-    routes = settle(
-        asking.groupBy("language")
-        .agg(F.sum(F.octet_length("rare")).alias("bytes"))
-        .join(model.languages, "language", "left")
-        .select("language", shards, lanes)
-    )
-    requests = (
-        join_with(asking, routes, ["language"])
-        .withColumn("lane", F.pmod(F.xxhash64("key", F.spark_partition_id()), F.col("lanes")))
-        .mapInArrow(
-            partial(_route_ngrams, order=model.order),
-            "language long, shard long, lane long, key struct<a: long, b: long>, grams binary",
-        )
-    )
-    copies = (
-        join_with(model.arrays.filter(F.col("shard") != _COMMON_SHARD), routes, ["language"])
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .drop("shards", "lanes")
-    )
-    return (
-        copies.unionByName(requests, allowMissingColumns=True)
-        .withColumn("lane", F.xxhash64("language", "shard", "lane"))
-        .withColumn("is_request", F.isnotnull("grams"))
-        .repartition("lane")
-        .sortWithinPartitions("lane", "is_request")
-        .mapInArrow(
-            partial(_answer_requests, order=model.order),
-            "key struct<a: long, b: long>, log double, grams long",
-        )
-        .groupBy("key")
-        .agg((F.sum("log") / F.sum("grams")).alias("mean_log"))
-    )
-
-
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that end at each byte and at each text's end, and how many each text has."""
-    marked = pc.binary_join_element_wise(_START * (order - 1), texts.cast(pa.binary()), _END, b"")
-    data, offsets = text_bytes(marked)
-    across_texts = (offsets[1:-1, None] - np.arange(1, order)).ravel()
-    return np.delete(byte_windows(data, order), across_texts), np.diff(offsets) - order + 1
-
-
 def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Count a task's n-grams, and pass the counts on whenever they grow many."""
     held = defaultdict(lambda: (np.empty(0, np.int64), np.empty(0, np.int64)))
 
     def add(language: int, texts: pa.Array) -> None:
-        new = np.unique(_ngrams(texts, order)[0].view(np.int64), return_counts=True)
+        new = np.unique(text_ngrams(texts, order)[0].view(np.int64), return_counts=True)
         grams, counts = map(np.concatenate, zip(held[language], new))
         merged = np.argsort(grams, kind="stable")
         firsts = run_offsets(grams[merged])[:-1]
@@ -281,20 +168,6 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
     yield from release()
 
 
-def _hashes(
-    languages: np.ndarray, grams: np.ndarray, length: ArrayLike, is_context: ArrayLike
-) -> np.ndarray:
-    """Keys for n-grams of a length, or for their contexts. In one language no two are equal."""
-    tag = np.asarray(2 * length + is_context).astype(np.uint64) << np.uint64(56)
-    return ((grams | tag) ^ languages.view(np.uint64)) * GOLDEN
-
-
-def _shard_of(grams: np.ndarray, length: ArrayLike, shards: np.ndarray) -> np.ndarray:
-    """The shard for the two bytes before the last, of n-grams that have three or more."""
-    pairs = grams.view(np.int64) >> 8 * np.maximum(length - 3, 0) & 0xFFFF
-    return mix(pairs).view(np.int64) % shards
-
-
 def _sort_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         copies = np.where(batch["length"].to_numpy() < 3, batch["shards"].to_numpy(), 1)
@@ -304,10 +177,10 @@ def _sort_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         languages, grams, lengths, is_context, values, shards = (
             np.asarray(batch[name])[rows] for name in names
         )
-        hashes = _hashes(languages, grams.view(np.uint64), lengths, is_context)
+        hashes = entry_hashes(languages, grams.view(np.uint64), lengths, is_context)
         every_shard = np.arange(len(rows)) % shards
-        shard = np.where(lengths < 3, every_shard, _shard_of(grams, lengths, shards))
-        shard[len(sharded) :] = _COMMON_SHARD
+        shard = np.where(lengths < 3, every_shard, shard_of(grams, lengths, shards))
+        shard[len(sharded) :] = COMMON_SHARD
         order = np.lexsort((hashes, shard, languages))
         edges = run_offsets(languages[order], shard[order])
         yield pa.record_batch(
@@ -318,74 +191,3 @@ def _sort_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "values": binary_array(values[order], edges),
             }
         )
-
-
-def _merge_runs(batches: list[pa.RecordBatch]) -> SortedHashes:
-    def gather(column: str, kind: type) -> np.ndarray:
-        runs = [text_bytes(batch[column])[0] for batch in batches]
-        return np.concatenate([np.empty(0, np.uint8), *runs]).view(kind)
-
-    return SortedHashes.of(gather("hashes", np.uint64), gather("values", np.float32))
-
-
-def _log_probabilities(
-    table: SortedHashes, languages: np.ndarray, grams: np.ndarray, length: int
-) -> np.ndarray:
-    """Look up n-grams. An unseen one gets its context's weight times what a shorter one gets."""
-    if not length or not len(grams):
-        return np.full(len(grams), -math.log(_SYMBOLS))
-    logs = table.get(_hashes(languages, grams, length, False), np.nan).astype(np.float64)
-    unseen = np.flatnonzero(np.isnan(logs))
-    languages, grams = languages[unseen], grams[unseen]
-    contexts = grams & np.uint64(_SYMBOLS ** (length - 1) - 1)
-    weights = table.get(_hashes(languages, contexts, length, True), 0)
-    logs[unseen] = weights + _log_probabilities(table, languages, grams >> 8, length - 1)
-    return logs
-
-
-def _route_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for block in (batch[rows] for batch in batches for rows in text_slices(batch["rare"])):
-        grams, offsets = _unpack_ngrams(block["rare"])
-        owner = np.repeat(np.arange(len(block)), np.diff(offsets))
-        shard = _shard_of(grams, order, block["shards"].to_numpy()[owner])
-        by_shard = np.lexsort((shard, owner))
-        edges = run_offsets(owner, shard[by_shard])
-        senders = block.drop_columns("rare").take(owner[edges[:-1]])
-        yield pa.record_batch(
-            {
-                "language": senders["language"],
-                "shard": shard[by_shard[edges[:-1]]],
-                "lane": senders["lane"],
-                "key": senders["key"],
-                "grams": binary_array(grams[by_shard], edges),
-            }
-        )
-
-
-def _unpack_ngrams(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(packed)
-    return data.view(np.uint64), offsets // 8
-
-
-def _answer_requests(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Each lane brings its shard's arrays first. Its requests then stream past them."""
-    lane = None
-    for batch in batches:
-        for first, after in pairwise(
-            run_offsets(batch["lane"].to_numpy(), np.asarray(batch["is_request"]))
-        ):
-            part = batch[first:after]
-            if part["lane"][0] != lane:
-                lane, runs, table = part["lane"][0], [], None
-            if not part["is_request"][0].as_py():
-                runs.append(part)
-                continue
-            table = table or _merge_runs(runs)
-            for rows in text_slices(part["grams"]):
-                grams, offsets = _unpack_ngrams(part["grams"][rows])
-                languages = np.full(len(grams), part["language"][0].as_py())
-                logs = _log_probabilities(table, languages, grams, order)
-                sums = np.add.reduceat(logs, offsets[:-1])
-                yield pa.record_batch(
-                    {"key": part["key"][rows], "log": sums, "grams": np.diff(offsets)}
-                )

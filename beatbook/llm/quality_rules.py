@@ -17,7 +17,8 @@ from beatbook.llm.arrays import count_between
 from beatbook.llm.batches import split_words, text_bytes, text_slices
 from beatbook.llm.columns import doc_id, text_or_empty
 from beatbook.llm.grouping import settle
-from beatbook.llm.kneser_ney import LanguageModel, fit_language_model, language_key, score_documents
+from beatbook.llm.kneser_ney import LanguageModel, fit_language_model, language_key
+from beatbook.llm.perplexity import score_documents
 from beatbook.operators.joins import join_with
 
 MIN_WORDS = 50

@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from beatbook.llm.arrays import even_slices
+
 _SUBSPACE_WIDTH = 8
 _CODES = 256
 _RESIDUALS_PER_CODE = 16
@@ -86,7 +88,7 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    blocks = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))
+    blocks = (points[rows] for rows in even_slices(len(points), _ROWS_AT_ONCE))
     return np.concatenate([_remoteness(block, centres).argmin(axis=1) for block in blocks])
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import ranges, run_offsets
+from beatbook.llm.arrays import even_slices, ranges, run_offsets
 from beatbook.llm.batches import split_words, text_bytes, text_slices, whole_groups
 from beatbook.llm.columns import doc_id, text_or_empty
 from beatbook.llm.grouping import settle, with_component_ids, with_slice_counts
@@ -30,6 +30,7 @@ MAX_DISTANCE = 4
 SLICE_KEYS = 2**16
 
 _HASH_SEED = 42
+_SHINGLES_AT_ONCE = 2**16
 _USUAL_SUBTRIE_KEYS = 64
 _MOST_EQUAL_BLOCKS = 4
 
@@ -168,13 +169,13 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     after = np.minimum(first + shingle_words, offsets[1:][owner])
 
     spaced, digest = spaced.tobytes(), xxhash.xxh64_digest
-    bounds = zip(word_starts[first].tolist(), (word_starts[after] - 1).tolist())
-    digests = b"".join([digest(spaced[start:end], _HASH_SEED) for start, end in bounds])
-
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    votes = [
-        np.bincount(owner * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte
-        for byte in np.frombuffer(digests, np.uint8).reshape(-1, 8).T
-    ]
-    packed = np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1)
+    votes = np.zeros((len(texts), 8, 8))
+    for some in even_slices(len(owner), _SHINGLES_AT_ONCE):
+        bounds = zip(word_starts[first[some]].tolist(), (word_starts[after[some]] - 1).tolist())
+        digests = b"".join([digest(spaced[start:end], _HASH_SEED) for start, end in bounds])
+        for place, byte in enumerate(np.frombuffer(digests, np.uint8).reshape(-1, 8).T):
+            tally = np.bincount(owner[some] * 256 + byte, minlength=len(texts) * 256)
+            votes[:, place] += tally.reshape(-1, 256) @ bits_of_byte
+    packed = np.packbits(2 * votes.reshape(-1, 64) > counts[:, None], axis=1)
     return packed.view(">i8").ravel().astype(np.int64)

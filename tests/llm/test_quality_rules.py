@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from beatbook.llm import jobs, kneser_ney, quality_rules
+from beatbook.llm import jobs, kneser_ney, perplexity, quality_rules
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -90,7 +90,7 @@ def test_scores_match_the_textbook_wherever_an_ngram_is_looked_up(spark, order,
     table = documents(spark, [(n, *case) for n, case in cases * 2])
     plain = {lang: PlainKneserNey(known, order) for lang, known in training.items()}
     expected = [plain[lang].perplexity(text) for _, (text, lang) in cases for _ in range(2)]
-    scored = kneser_ney.score_documents(table, model, "doc_id").collect()
+    scored = perplexity.score_documents(table, model, "doc_id").collect()
     assert [row.perplexity for row in sorted(scored)] == pytest.approx(expected, rel=1e-5)
 
 
