@@ -9,20 +9,19 @@ shard starts in the whole stream.
 """
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatbook.llm.arrays import offsets_of
-from beatbook.llm.batches import list_array, list_offsets, text_blocks
+from beatbook.llm.batches import list_array, list_offsets, text_blocks, text_bytes
 from beatbook.llm.columns import doc_id, text_or_empty
-from beatbook.llm.word_ids import text_encoder, works_word_by_word
+from beatbook.llm.word_ids import fastest_encoder
 from beatbook.operators.joins import join_with
 from beatbook.sources import filesystem
 
@@ -31,6 +30,8 @@ STRIPE_BYTES = 16 * 2**20
 INDEX_STRIDE = 1000
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
+# The more text is encoded together, the more of its words are repeats.
+_TEXT_BYTES_AT_ONCE = 24 * 2**20
 _BLOOM_FALSE_POSITIVES = 0.01
 # ORC looks at a stripe's size after so many rows. Its default suits far narrower ones.
 _ROWS_BETWEEN_CHECKS = 256
@@ -58,22 +59,21 @@ def write_tokens(
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    word_by_word, shared = works_word_by_word(tokenizer), spark.sparkContext.broadcast(tokenizer)
+    encode, shared = fastest_encoder(tokenizer), spark.sparkContext.broadcast(tokenizer)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(shared.value, word_by_word), array("i", [end_id]).tobytes()
-        written = 0
-        for block in text_blocks(batches, 2**22):
-            texts = block["text"].cast(pa.large_binary()).to_pylist()
-            packed = [encode(text) + end for text in texts]
-            offsets = offsets_of([len(ids) // len(end) for ids in packed])
+        end, written = np.int32(end_id).tobytes(), 0
+        for block in text_blocks(batches, _TEXT_BYTES_AT_ONCE):
+            ended = pc.binary_join_element_wise(encode(shared.value, block["text"]), end, b"")
+            data, offsets = text_bytes(ended)
+            offsets //= len(end)
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
                     "shard": block["shard"],
                     "offset": written + offsets[:-1],
                     "n_tokens": np.diff(offsets),
-                    "ids": list_array(np.frombuffer(b"".join(packed), np.int32), offsets),
+                    "ids": list_array(data.view(np.int32), offsets),
                 }
             )
             written += offsets[-1]

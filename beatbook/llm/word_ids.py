@@ -1,69 +1,74 @@
-"""Token ids from the ``tokenizers`` library, asking it only once about each word.
+"""Token ids from the ``tokenizers`` library, asking it once about each distinct word of many texts.
 
 That is many times faster than encoding whole texts, but right only for a tokenizer that drops
 white space, lower-cases, and parts letters from punctuation. A trial text tells whether it does.
+Either way, a text's ids come packed as 32-bit integers, with none added.
 """
 
-import re
 from array import array
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_WORDS_REMEMBERED = 600_000
-_LONGEST_REMEMBERED = 64
+from beatbook.llm.batches import binary_array, split_words, text_bytes
+
+Encoder = Callable[[Tokenizer, pa.Array], pa.BinaryArray]
 
 # The letters of Latin-1, and the punctuation that often follows a word.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = ".,;:!?#$%&*"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 # Byte-level models write a printable byte as itself, and number the others from 256.
 _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
+_BYTE_SYMBOLS = [
+    256 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte
+    for byte in range(256)
+]
+
 
+def fastest_encoder(tokenizer: Tokenizer) -> Encoder:
+    """:func:`encode_by_word` if it agrees with :func:`encode_whole` for a tokenizer, else that."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(token.split() != [token] or not token.strip(_LETTERS + _MARKS) for token in added):
+        return encode_whole
+    words = [f"{letter}n{letter}{mark} " for letter in _LETTERS for mark in ("", "?!", *_MARKS)]
+    trial = pa.array(["".join([" It's\t\tthe\r\n\x0b\x0c 2nd  (é) ", *words, *added])])
+    agree = encode_by_word(tokenizer, trial).equals(encode_whole(tokenizer, trial))
+    return encode_by_word if agree else encode_whole
 
-class _WordIds(dict):
-    """The packed ids of each word, worked out when it is first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
+    """Encode each text by itself."""
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+    return pa.array([array("i", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = _encode_whole(self.tokenizer, word)
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            symbols = text if text.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
-            ids = array("i", [token.id for token in self.tokenize(symbols)]).tobytes()
-        if len(self) >= _WORDS_REMEMBERED:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
+    """Encode each distinct word, and put the texts together from these."""
+    words, offsets = split_words(texts)
+    data, word_offsets = text_bytes(_once_each(_encode_words, tokenizer, words))
+    return binary_array(data, word_offsets[offsets])
 
 
-def works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether remembered words give the ids that the tokenizer gives to whole texts."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if any(re.search(rf"\s|^[{_LETTERS}{_MARKS}]*$", token) for token in added):
-        return False
-    letters = re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))
-    words = [f"{letter}n{letter}{mark} " for letter in letters for mark in ("", "?!", *_MARKS)]
-    trial = "".join([" It's\t\tthe\r\n\x0b\x0c 2nd  (é) ", *words, *added]).encode()
-    return _WordIds(tokenizer).encode(trial) == _encode_whole(tokenizer, trial)
+def _once_each(encode: Encoder, tokenizer: Tokenizer, values: pa.Array) -> pa.BinaryArray:
+    numbered = values.dictionary_encode()
+    return encode(tokenizer, numbered.dictionary).take(numbered.indices)
 
 
-def text_encoder(tokenizer: Tokenizer, word_by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids as packed 32-bit integers, with no id added."""
-    if word_by_word:
-        return _WordIds(tokenizer).encode
-    return lambda text: _encode_whole(tokenizer, text)
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:
+    """Most words are letters and then marks, and their spellings share the ids of the letters."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), "")
+    rest = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+    heads = _once_each(_encode_letters, tokenizer, letters)
+    return pc.binary_join_element_wise(heads, _once_each(encode_whole, tokenizer, rest), b"")
 
 
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return array("i", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+def _encode_letters(tokenizer: Tokenizer, runs: pa.Array) -> pa.BinaryArray:
+    """Runs of small letters need no normalising or splitting, so they go straight to the model."""
+    tokenize, packed = tokenizer.model.tokenize, []
+    for run in runs.to_numpy(zero_copy_only=False):
+        symbols = run if run.isascii() else run.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        packed.append(array("i", [token.id for token in tokenize(symbols)]).tobytes())
+    return pa.array(packed, pa.binary())

@@ -3,6 +3,7 @@ import struct
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -36,13 +37,15 @@ def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def test_remembered_words_give_the_ids_of_whole_texts(tokenizer):
-    assert word_ids.works_word_by_word(tokenizer)
-    encode, rng = word_ids.text_encoder(tokenizer, word_by_word=True), random.Random(0)
+def test_distinct_words_give_the_ids_of_whole_texts(tokenizer):
+    assert word_ids.fastest_encoder(tokenizer) is word_ids.encode_by_word
+    rng = random.Random(0)
     parts = [*"aZéßÀíİΣ漢7.,!'$ \t\n\x1c\x85\xa0\u2003\u0301\u200b\N{GRINNING FACE}"]
     parts += ["'s", "'LL", "the", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    for text in ("".join(rng.choices(parts, k=12)) for _ in range(5000)):
-        assert encode(text.encode()) == packed(plain_ids(tokenizer, text)), text
+    texts = ["".join(rng.choices(parts, k=12)) for _ in range(5000)]
+    for some in (texts, [" "]):
+        found = word_ids.encode_by_word(tokenizer, pa.array(some)).to_pylist()
+        assert found == [packed(plain_ids(tokenizer, text)) for text in some]
 
 
 def test_places_and_checksums_match_the_library(spark, stored, tokenizer, as_on_a_cluster):
