@@ -11,21 +11,25 @@ bucket, since a row for each would take several times the size of the text.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import GOLDEN, byte_windows, mix, ranges, run_offsets
-from beatbook.llm.batches import text_blocks, text_bytes, whole_groups
+from beatbook.llm.batches import text_blocks, text_bytes
 from beatbook.operators.skew import shuffle_partitions
 
 PAGE_WINDOWS = 8192
 
 _TEXT_BYTES_PER_BUCKET = 2**22
 _BUCKETS_PER_PARTITION = 4
+_LEAST_TEXT_BYTES_PER_TASK = 2**18
 _RUNS_AT_ONCE = 2**19
+_MOST_RUNS_HELD = 2**21
 _ALWAYS_UNSALTED = 16
 
 # A run of no windows marks an anchor whose runs were not all sent to one bucket.
@@ -43,11 +47,18 @@ def shared_stretches(pages: DataFrame, width: int, total_bytes: int) -> DataFram
     has a ``row``, a ``start``, a number of ``windows`` and a ``group``, and lies within one page.
     Equal windows are in one group, unless all their stretches are marked ``is_split``.
     """
-    least = _BUCKETS_PER_PARTITION * shuffle_partitions(pages.sparkSession)
-    buckets = max(total_bytes // _TEXT_BYTES_PER_BUCKET, least)
+    partitions = shuffle_partitions(pages.sparkSession)
+    buckets = max(total_bytes // _TEXT_BYTES_PER_BUCKET, _BUCKETS_PER_PARTITION * partitions)
+    tasks = min(total_bytes // _LEAST_TEXT_BYTES_PER_TASK + 1, partitions)
+
+    def by_bucket(packed: DataFrame) -> DataFrame:
+        """Buckets are alike in size, so dealing them in turn is more even than hashing them."""
+        task = (F.col("bucket") % tasks).cast("int")
+        return packed.repartitionById(tasks, task).sortWithinPartitions("bucket")
+
     runs = pages.mapInArrow(partial(_deal_runs, width=width, buckets=buckets), _PACKED)
-    shared = _by_bucket(runs).mapInArrow(partial(_deal_shared_runs, buckets=buckets), _PACKED)
-    return _by_bucket(shared).mapInArrow(
+    shared = by_bucket(runs).mapInArrow(partial(_deal_shared_runs, buckets=buckets), _PACKED)
+    return by_bucket(shared).mapInArrow(
         _join_runs, "group long, row long, start int, is_split boolean, windows int"
     )
 
@@ -67,10 +78,6 @@ def window_anchors(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _by_bucket(packed: DataFrame) -> DataFrame:
-    return packed.repartition("bucket").sortWithinPartitions("bucket")
-
-
 def _pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """A row for each bucket. Like bytes of its records lie together, so they compress well."""
     bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
@@ -81,11 +88,17 @@ def _pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBat
     return pa.record_batch({"bucket": bucket[order[edges[:-1]]].astype("i8"), "records": packed})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[np.ndarray]:
-    for bucket in whole_groups(batches, "bucket", limit=1):
-        data, offsets = text_bytes(bucket["records"])
+def _unpack(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[Iterator[np.ndarray]]:
+    """For each bucket, its records in one or more parts."""
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        buckets, (data, offsets) = batch["bucket"].to_numpy(), text_bytes(batch["records"])
         planes = [data[a:b].reshape(kind.itemsize, -1) for a, b in pairwise(offsets)]
-        yield np.hstack(planes).T.copy().view(kind).ravel()
+        for first, after in pairwise(run_offsets(buckets)):
+            yield buckets[first], np.hstack(planes[first:after]).T.copy().view(kind).ravel()
+
+    for _, own in groupby(chain.from_iterable(map(parts, batches)), itemgetter(0)):
+        yield map(itemgetter(1), own)
 
 
 def _gathered(parts: Iterator[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,11 +155,28 @@ def _salt_hot_anchors(
 
 
 def _deal_shared_runs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    shared = map(_shared_runs, _unpack(batches, _RUN))
+    shared = chain.from_iterable(map(_search_bucket, _unpack(batches, _RUN)))
     for runs, page_hashes in _gathered((runs, _page_hashes(runs)) for runs in shared):
         yield _pack(runs, page_hashes, buckets)
 
 
+def _search_bucket(
+    parts: Iterator[np.ndarray], most_held: int = _MOST_RUNS_HELD
+) -> Iterator[np.ndarray]:
+    """Should a bucket still grow large, its commonest anchors are marked and passed on early."""
+    held = np.zeros(0, _RUN)
+    for part in parts:
+        held = np.concatenate([held, part])
+        if len(held) > most_held:
+            tags, counts = np.unique(held["tag"], return_counts=True)
+            marks = np.zeros(np.count_nonzero(counts > _ALWAYS_UNSALTED), _RUN)
+            marks["tag"] = tags[counts > _ALWAYS_UNSALTED]
+            is_hot = np.isin(held["tag"], marks["tag"])
+            yield _shared_runs(np.concatenate([held[is_hot], marks]))
+            held = np.concatenate([held[~is_hot], marks])
+    yield _shared_runs(held)
+
+
 def _shared_runs(runs: np.ndarray) -> np.ndarray:
     """The runs of one bucket whose anchor is marked or in several rows, with their groups."""
     marked = runs["tag"][runs["windows"] == 0]
@@ -172,7 +202,8 @@ def _page_hashes(runs: np.ndarray) -> np.ndarray:
 
 
 def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for runs in _unpack(batches, _SHARED_RUN):
+    for parts in _unpack(batches, _SHARED_RUN):
+        runs = np.concatenate(list(parts))
         runs = runs.take(np.lexsort((runs["start"], runs["row"])))
         windows = runs["windows"].astype(np.int32)
         # This stays the same for as long as each run starts where the last one ended.

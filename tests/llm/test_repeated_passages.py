@@ -55,6 +55,14 @@ def test_an_anchor_depends_on_its_window_alone(width):
     assert anchors.window_anchors(data, width).tolist() == alone
 
 
+def test_an_overfull_bucket_passes_on_every_shared_run_and_marks_those_it_parts():
+    tags = [1] + [7] * 30 + [1, 2, 7]
+    runs = np.array([(tag, row, 0, 5) for row, tag in enumerate(tags)], anchors._RUN)
+    early, late = anchors._search_bucket(iter([runs[:31], runs[31:]]), most_held=20)
+    assert early[["row", "is_split"]].tolist() == [(row, True) for row in range(1, 31)]
+    assert late[["row", "is_split"]].tolist() == [(0, False), (31, False), (33, True)]
+
+
 def test_digests_match_brute_force(spark, stored):
     passage, long = prose(100), prose(101, 40_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, passage, f"<{passage[:49]}>", f"[{passage[:50]}]"]
