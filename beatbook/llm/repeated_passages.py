@@ -26,7 +26,7 @@ from beatbook.llm.grouping import settle, with_slice_counts
 from beatbook.operators.joins import join_with
 
 MIN_BYTES = 50
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**18
 
 _USUAL_TRANSFORM_BYTES = 2**16 - 1
 _SETTLED, _REPEATED, _FIRST_IN_SLICE = range(3)
