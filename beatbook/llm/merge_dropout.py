@@ -30,13 +30,13 @@ _TRIAL_TEXT = "  The \N{LATIN SMALL LIGATURE FI}rst of 1,024\tunforeseen  trials
 class Vocabulary(NamedTuple):
     """A SentencePiece model as arrays.
 
-    ``characters`` has the id of each code point and ``bytes`` of each byte; ``pairs`` has the
+    ``characters`` has the id of each code point and ``byte_ids`` of each byte; ``pairs`` has the
     agenda entry of two ids; ``sizes`` and ``surfaces`` have each id's characters and bytes.
     """
 
     unknown: int
     characters: np.ndarray
-    bytes: np.ndarray
+    byte_ids: np.ndarray
     pairs: SortedHashes
     sizes: np.ndarray
     surfaces: pa.Array
@@ -95,7 +95,7 @@ def encode(
     counts = np.ones(len(ids), np.int64)
     counts[unknown] += np.searchsorted([0x80, 0x800, 0x10000], strange, "right")
     ids = np.repeat(ids, counts)
-    ids[ids == vocabulary.unknown] = vocabulary.bytes[spelled]
+    ids[ids == vocabulary.unknown] = vocabulary.byte_ids[spelled]
     return ids, offsets_of(counts)[offsets]
 
 

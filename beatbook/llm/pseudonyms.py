@@ -170,7 +170,10 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     columns, null or not, are passed on. A text keeps its length, and all but those values. What
     fails its check, such as a card with a wrong check digit or the 30th of February, stays.
 
-    A null text stays null, with counts of 0. Repeated rows change alike, and no rows give no rows.
+    Null and empty texts stay, with counts of 0, and long ones are searched whole. Where two shapes
+    start at one place, the kind listed first wins. Repeated rows change alike, and no rows give no
+    rows.
+
     Pseudonyms aren't anonymity: they show which values are equal, and the key reveals them all.
     """
     return _rewrite(documents, Feistel(key))

@@ -79,7 +79,8 @@ def fit_classifier(
 def quality_score(network: ByteNetwork) -> Column:
     """The probability that a document is good, from its whole ``text`` and nothing else.
 
-    A null text scores as an empty one, and equal texts score alike.
+    A null text scores as an empty one, and every chunk of a long one counts. Equal texts score
+    alike, so repeated rows do. No other column is read, and an empty table has nothing to score.
     """
 
     @F.arrow_udf("double")

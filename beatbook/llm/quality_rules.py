@@ -65,7 +65,7 @@ def apply_quality_rules(
 
     A null text is empty, and fails. A null language is one of its own. Repeated rows each count
     and get the same verdict, and a band includes its ends. Ids, null or not, are only passed on.
-    Other columns are ignored, and an empty table gives an empty result.
+    Long texts are read whole, other columns are ignored, and no rows give no rows.
     """
     judge = F.col("lang")
     if model is None:

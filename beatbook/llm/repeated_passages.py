@@ -43,8 +43,8 @@ def remove_repeated_passages(
     ``slice_bytes`` is shared among tasks. The table is read four times, so it should be stored.
 
     A null text is empty. Rows with one id, equal or not, take nothing from each other, nor does a
-    text from itself. A row with a null id neither loses nor takes anything. Other columns are
-    ignored, and an empty table gives an empty result.
+    text from itself. A row with a null id neither loses nor takes anything. Long texts are searched
+    whole, page by page. Other columns are ignored, and no rows give no rows.
     """
     if not 1 <= min_bytes <= PAGE_WINDOWS:
         raise ValueError(f"The least length must be from 1 to {PAGE_WINDOWS} bytes")

@@ -113,8 +113,8 @@ def find_secrets(
     A span has a ``kind``, a ``start`` and an ``end`` in code points from 0, the end excluded, and
     the same in ``start_byte`` and ``end_byte``. They are ordered by start, and then as the rules.
 
-    Null and empty texts have none. Each row is judged by its own text, even if its id is null or
-    repeated. Other columns are passed on, and an empty table gives an empty result.
+    Null and empty texts have none. Each row is judged by its own whole text, however long, even if
+    its id is null or repeated. Other columns are passed on, and no rows give no rows.
     """
     if not rules:
         raise ValueError("There must be at least one rule")

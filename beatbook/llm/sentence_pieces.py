@@ -25,8 +25,9 @@ def encode_documents(
     The seed may be a column, such as an epoch. With no dropout the ids are SentencePiece's own,
     except that U+2581 is spelled in bytes, where SentencePiece would turn it into a space.
 
-    Null and empty texts have no ids. Null ids share one key, and rows that agree in id, seed and
-    text are encoded alike. Other columns are ignored, and no rows give no rows.
+    Null and empty texts have no ids, and long ones are never cut. Of merges with equal scores, the
+    leftmost goes first. Null ids share one key, and rows that agree in id, seed and text are
+    encoded alike. Other columns are ignored, and no rows give no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout is a probability")

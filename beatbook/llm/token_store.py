@@ -50,8 +50,8 @@ def write_tokens(
     Without a number of ``shards``, the session's shuffle settings choose it.
 
     A null or empty text is the end id alone. Null ids come first, rows with one id are ordered by a
-    hash of their text, and repeated rows are all written. Other columns are ignored. An empty
-    table makes an empty store.
+    hash of their text, and repeated rows are all written. A text of any length is one row. Other
+    columns are ignored, and an empty table makes an empty store.
     """
     spark = documents.sparkSession
     if filesystem.exists(spark, target):
