@@ -43,7 +43,7 @@ def test_distinct_words_give_the_ids_of_whole_texts(tokenizer):
     parts = [*"aZéßÀíİΣ漢7.,!'$ \t\n\x1c\x85\xa0\u2003\u0301\u200b\N{GRINNING FACE}"]
     parts += ["'s", "'LL", "the", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=12)) for _ in range(5000)]
-    for some in (texts, [" "]):
+    for some in (texts, [" "], ["one", " " * 300_000, "two"]):
         found = word_ids.encode_by_word(tokenizer, pa.array(some)).to_pylist()
         assert found == [packed(plain_ids(tokenizer, text)) for text in some]
 
