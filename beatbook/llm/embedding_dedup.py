@@ -11,7 +11,7 @@ other. In a crowded list those links are counted without a search, which would t
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ SAMPLE_SIZE = 32_768
 SLICE_VECTORS = 4096
 
 _SAMPLED_PER_LIST = 16
+# A vector travels to about half the lists that it probes, so a pass shuffles it about twice.
+_PROBES_PER_PASS = 4
 _VECTORS_AT_ONCE = 512
 _SINGLE_PRECISION_SLACK = 1e-3
 _DOUBLE_PRECISION_SLACK = 1e-9
@@ -74,7 +76,7 @@ def group_similar_vectors(
     )
     quantiser = _fit(nodes, threshold, recall, sample_size)
     index = settle(_index(nodes, quantiser, threshold))
-    found = settle(_search(index, quantiser, threshold, slice_vectors))
+    found = _search(index, quantiser, threshold, slice_vectors)
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.join(degrees, "node", "left").select(
@@ -142,9 +144,11 @@ def _index(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFram
 def _search(
     index: DataFrame, quantiser: Quantiser, threshold: float, slice_vectors: int
 ) -> DataFrame:
-    """Rows of a ``node``, some of its ``links``, and a ``root`` that it is connected to.
+    """Stored rows of a ``node``, some of its ``links``, and a ``root`` that it is connected to.
 
-    A pair is looked for in the later of its two lists only, so no link is counted twice.
+    A pair is looked for in the later of its two lists only, so no link is counted twice. The
+    lists are searched in passes, each of which frees its shuffle files before the next begins. More
+    probes thus take more time, but no more of the executors' disks.
     """
     home = F.col("lists")[0]
     visits = (
@@ -158,16 +162,19 @@ def _search(
     sliced = with_slice_counts(visits, "cell", slice_vectors, **sizes).withColumn(
         "is_core", F.col("is_core") & (F.col("member_slices") > 1)
     )
-    searched = _in_tiles(sliced).mapInArrow(
-        partial(_search_tiles, quantiser=quantiser, threshold=threshold),
-        "node string, links long, root string",
-    )
-    return searched.union(_links_within_cores(sliced.filter("is_core")))
+    search = partial(_search_tiles, quantiser=quantiser, threshold=threshold)
+    passes = math.ceil(quantiser.probes / _PROBES_PER_PASS)
+    parts = [_links_within_cores(sliced.filter("is_core"))]
+    for number in range(passes):
+        tiles = _in_tiles(sliced.filter(F.pmod("cell", F.lit(passes)) == number))
+        parts.append(tiles.mapInArrow(search, "node string, links long, root string"))
+    return reduce(DataFrame.union, map(settle, parts))
 
 
 def _links_within_cores(members: DataFrame) -> DataFrame:
     cores = members.groupBy("cell").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
-    return join_with(members, settle(cores), ["cell"]).selectExpr("node", "size - copies", "root")
+    joined = join_with(members, settle(cores), ["cell"])
+    return joined.selectExpr("node", "size - copies AS links", "root")
 
 
 def _in_tiles(visits: DataFrame) -> DataFrame:
