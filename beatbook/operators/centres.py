@@ -102,15 +102,12 @@ def balancing_prices(
     if len(centres) < 2 or points.isEmpty():
         return list(centres), 0.0
     fair_share = _fair_share(points, len(centres))
-    capped = points.withColumn("weight", F.least("weight", F.lit(fair_share)))
     step = _PRICE_STEP * _typical_squared_spacing(centres)
     prices, drift = np.zeros(len(centres)), np.zeros(len(centres))
     best_imbalance, best = np.inf, list(centres)
     for _ in range(max_steps):
         priced = [centre._replace(price=price) for centre, price in zip(centres, prices.tolist())]
-        assigned = with_cheapest_centre(capped, priced)
-        loads = dict(assigned.groupBy("centre_no").sum("weight").collect())
-        excess = np.array([loads.get(no, 0) for no in range(len(centres))]) / fair_share - 1
+        excess = _excess(with_cheapest_centre(points, priced), len(centres), fair_share)
         imbalance = np.sqrt(np.mean(excess**2))
         if imbalance < best_imbalance:
             best_imbalance, best = imbalance, priced
@@ -121,6 +118,21 @@ def balancing_prices(
     return best, float(best_imbalance)
 
 
+def imbalance_of(assigned: DataFrame, centre_count: int) -> float:
+    """The imbalance, as in :func:`balancing_prices`, of points that have a ``centre_no``."""
+    if centre_count < 2 or assigned.isEmpty():
+        return 0.0
+    excess = _excess(assigned, centre_count, _fair_share(assigned, centre_count))
+    return float(np.sqrt(np.mean(excess**2)))
+
+
+def _excess(assigned: DataFrame, centre_count: int, fair_share: float) -> np.ndarray:
+    """Each centre's load beyond a fair share, in such shares. A point counts for one at most."""
+    load = F.sum(F.least("weight", F.lit(fair_share)))
+    loads = dict(assigned.groupBy("centre_no").agg(load).collect())
+    return np.array([loads.get(no, 0) for no in range(centre_count)]) / fair_share - 1
+
+
 def _fair_share(points: DataFrame, centre_count: int) -> float:
     """An equal share of the weight, once each point heavier than that has a centre to itself."""
     remaining = points.agg(F.sum("weight")).first()[0]

@@ -17,11 +17,13 @@ from beatbook.operators.centres import (
     balancing_prices,
     flat_distance,
     geometric_medians,
+    imbalance_of,
     kmeans,
     with_cheapest_centre,
 )
 from beatbook.operators.grids import cells_around
 from beatbook.operators.joins import join_with
+from beatbook.operators.regions import join_up_regions
 from beatbook.operators.reshape import from_rows
 from beatbook.operators.spatial import with_distance
 from beatbook.plans.station_distance import STATION_POINT
@@ -178,3 +180,44 @@ def rebalance_precinct_boundaries(
         f"{imbalance}D AS imbalance",
         f"{imbalance <= tolerance} AS is_balanced",
     )
+
+
+def connected_precinct_plan(
+    spark: SparkSession, source: Source, tolerance: float = 0.1, max_steps: int = 30
+) -> DataFrame:
+    """Share out the map's districts evenly, so that each precinct hangs together along its borders.
+
+    Territories are drawn as in :func:`rebalance_precinct_boundaries`, but around the districts'
+    surveyed centres, and those without incidents get a station too. A river or a winding border can
+    still cut such a territory in two; its lighter parts then go to the precincts next to them.
+
+    ``is_connected`` is false only for an island that no precinct reaches. ``imbalance`` and
+    ``is_balanced`` describe the mended plan. Incidents of districts that the map lacks are no load.
+    """
+    stations = read_table(spark, source, "stations")
+    precincts, sites = _station_centres(stations)
+    if not sites:
+        raise ValueError("There is no station to assign districts to")
+    loads = district_loads(read_incidents(spark, source), stations).drop(*POINT)
+    mapped = read_table(spark, source, "districts").toDF("rpt_dist_no", *POINT)
+    districts = scratch.materialize(mapped.join(loads, "rpt_dist_no", "left").fillna(0, ["weight"]))
+    priced, _ = balancing_prices(districts.filter("weight > 0"), sites, tolerance, max_steps)
+    drawn = with_cheapest_centre(districts, priced).withColumnsRenamed(
+        {"rpt_dist_no": "node", "centre_no": "region"}
+    )
+    borders = read_table(spark, source, "district_borders")
+    mended = join_up_regions(scratch.materialize(drawn), borders)
+    plan = scratch.materialize(mended.withColumnRenamed("region", "centre_no"))
+    imbalance = imbalance_of(plan.filter("weight > 0"), len(sites))
+    assigned = plan.withColumn("prec", F.get(F.lit(precincts), "centre_no")).join(stations, "prec")
+    return with_distance(assigned, POINT, STATION_POINT).selectExpr(
+        "node AS rpt_dist_no",
+        "weight AS crime_total",
+        "current_prec",
+        "prec AS proposed_prec",
+        "distance_km",
+        "sum(weight) OVER (PARTITION BY prec) AS station_total",
+        "is_connected",
+        f"{imbalance}D AS imbalance",
+        f"{imbalance <= tolerance} AS is_balanced",
+    )

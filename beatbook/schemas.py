@@ -41,6 +41,15 @@ UPDATES = {
     **INCIDENTS,
 }
 
+POINT_CORRECTIONS = {
+    "update_id": "bigint",
+    "revised_at": "timestamp_ntz",
+    "dr_no": "bigint",
+    "area": "bigint",
+    "lat": "double",
+    "lon": "double",
+}
+
 GEOCODE = {"lat": "double", "lon": "double", "zipcode": "string"}
 
 INCOME = {"zip_code": "int", "community": "string", "estimated_median_income": "string"}
@@ -54,15 +63,23 @@ STATIONS = {
     "prec": "bigint",
 }
 
+DISTRICTS = {"rpt_dist_no": "bigint", "centre_lat": "double", "centre_lon": "double"}
+
+DISTRICT_BORDERS = {"rpt_dist_no": "bigint", "neighbour_no": "bigint"}
+
 LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
 TABLES = {
     "incidents_old": INCIDENTS,
     "incidents_new": INCIDENTS,
+    "incidents_intake": INCIDENTS,
     "incident_updates": UPDATES,
+    "point_corrections": POINT_CORRECTIONS,
     "geocode": GEOCODE,
     "income": INCOME,
     "stations": STATIONS,
+    "districts": DISTRICTS,
+    "district_borders": DISTRICT_BORDERS,
     "incident_lines": LINES,
     "geocode_lines": LINES,
     "income_lines": LINES,

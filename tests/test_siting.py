@@ -133,3 +133,40 @@ def test_medians_that_are_still_moving_are_an_error(spark, tables, monkeypatch):
 
 def test_no_stations_get_no_new_sites(spark, tables):
     assert siting.relocate_stations_kmeans(spark, tables(incidents_old=[incident(1)])).count() == 0
+
+
+def test_planned_precincts_are_even_and_each_in_one_piece(spark, city):
+    plan = siting.connected_precinct_plan(spark, city).collect()
+    loads = f"""SELECT rpt_dist_no, count(dr_no)
+                FROM districts LEFT JOIN {INCIDENTS} USING (rpt_dist_no) GROUP BY 1"""
+    assert_same_rows([row[:2] for row in plan], duckdb_rows(loads, city))
+
+    borders = [set(pair) for pair in duckdb_rows("FROM district_borders", city)]
+    totals = {row.proposed_prec: row.station_total for row in plan}
+    for prec in totals:
+        own = {row.rpt_dist_no for row in plan if row.proposed_prec == prec}
+        inner, reached = [pair for pair in borders if pair <= own], {min(own)}
+        for _ in own:
+            reached = reached.union(*(pair for pair in inner if pair & reached))
+        assert reached == own
+    # The busiest station is left aside, since its one district can't be divided.
+    others = sorted(totals.values())[:-1]
+    assert np.std(others) < 0.15 * np.mean(others) and all(row.is_connected for row in plan)
+
+
+def test_districts_across_a_river_go_to_the_precinct_that_reaches_them(spark, tables):
+    # 3 and 4 are near the first station, but the only way to them leads through 5. 7 is an island.
+    lats = {1: 34.0, 2: 34.1, 3: 34.2, 4: 34.3, 5: 34.9, 6: 35.0, 7: 33.9}
+    borders = [(1, 2), (2, 1), (2, 6), (3, 4), (5, 4), (5, 6), (3, 3), (2, 99), (99, 3)]
+    source = tables(
+        incidents_old=[incident(1, rpt_dist_no=n) for n in (1, 1, 1, 3, 5, 5, 6, 6, 99, None)],
+        stations=[station(1, 34.0, -118.0), station(2, 35.0, -118.0)],
+        districts=[
+            {"rpt_dist_no": n, "centre_lat": lat, "centre_lon": -118.0} for n, lat in lats.items()
+        ],
+        district_borders=[{"rpt_dist_no": a, "neighbour_no": b} for a, b in borders],
+    )
+    plan = sorted(siting.connected_precinct_plan(spark, source).collect())
+    assert [row.proposed_prec for row in plan] == [1, 1, 2, 2, 2, 2, 1]
+    assert [row.rpt_dist_no for row in plan if not row.is_connected] == [7]
+    assert (plan[0].station_total, plan[0].imbalance, plan[0].is_balanced) == (3, 0.25, False)
