@@ -1,5 +1,7 @@
 """Scoring how unusual each incident is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +30,14 @@ def _method_traits() -> Column:
     return F.transform(method_codes(), lambda code: F.xxhash64(code))
 
 
-def _with_traits(incidents: DataFrame) -> DataFrame:
-    """One row for each of an incident's single traits and method codes."""
+def with_traits(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each of an incident's single traits and method codes.
+
+    It has the kept columns, the ``offence``, the ``aspect`` by its number, and the ``value``.
+    """
     traits = F.concat(F.array(*_single_traits()), _method_traits())
     return incidents.select(
-        F.xxhash64("crm_cd").alias("offence"), F.posexplode(traits).alias("aspect", "value")
+        *keep, F.xxhash64("crm_cd").alias("offence"), F.posexplode(traits).alias("aspect", "value")
     ).withColumn("aspect", F.least("aspect", F.lit(ASPECTS.index("method"))))
 
 
@@ -48,7 +53,7 @@ def trait_surprises(incidents: DataFrame) -> DataFrame:
     alternatives = Window.partitionBy("aspect", F.when(~is_offence, F.col("offence")))
     mean_bits = F.sum(rows * bits).over(alternatives) / F.sum(rows).over(alternatives)
     return (
-        _with_traits(incidents)
+        with_traits(incidents)
         .groupBy(*_TRAIT)
         .agg(count_as("rows"))
         .withColumn("bits", F.log2(peers / rows))
