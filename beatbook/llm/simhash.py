@@ -79,24 +79,31 @@ def drop_near_duplicates(
     """One row, with all its columns, of each group of :func:`group_near_duplicates`.
 
     It has the group's smallest id, null last. Hashes of the contents decide between equal ids.
+
+    Only the keys of rows that have copies meet the texts. While a size check finds them few enough
+    to broadcast, the texts stay where they are; beyond that they are shuffled to meet them.
     """
     key, place = unused_name("key", documents), unused_name("place", documents)
-    identity = F.struct("doc_id", "text_hash")
-    chosen = (
+    rows = settle(
         _group(documents, shingle_words, max_distance, SLICE_KEYS)
-        .groupBy("component")
-        .agg(F.min_by(identity, F.struct(F.isnull("doc_id"), identity)).alias(key))
-        .select(key)
+        .groupBy("component", F.struct("doc_id", "text_hash").alias(key))
+        .agg(F.count("*").alias("copies"))
     )
-    repeats = Window.partitionBy(key).orderBy(place)
-    others = F.to_json(F.struct("*").dropFields("text"))
-    return (
-        documents.withColumns({key: F.struct(doc_id(), _text_hash()), place: F.xxhash64(others)})
-        .withColumn(place, F.row_number().over(repeats))
+    first = F.min_by(key, F.struct(F.isnull(F.col(key)["doc_id"]), key))
+    chosen = rows.groupBy("component").agg(first.alias(key)).select(key, F.lit(True).alias("stays"))
+    copied = settle(rows.join(chosen, key, "left").filter("stays IS NULL OR copies > 1"))
+    repeated = settle(copied.filter("stays").select(key))
+
+    keyed = documents.withColumn(key, F.struct(doc_id(), _text_hash()))
+    kept = join_with(keyed, copied.select(key), [key], "broadcast", "left_anti")
+    one_of_each_repeat = (
+        join_with(keyed, repeated, [key], "broadcast", "left_semi")
+        .withColumn(place, F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
         .filter(F.col(place) == 1)
-        .join(chosen, key, "left_semi")
-        .drop(key, place)
+        .drop(place)
     )
+    return kept.union(one_of_each_repeat).drop(key)
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, slice_keys: int) -> DataFrame:

@@ -6,6 +6,8 @@ import xxhash
 
 from beatbook.llm import jobs, simhash
 from beatbook.llm.hamming_trie import link_keys
+from beatbook.operators import joins
+from tests.comparison import plan_of
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, with_clashing_columns
 
@@ -79,7 +81,9 @@ def test_no_documents_give_no_groups(spark):
     assert simhash.group_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.REPLICATION_LIMIT_BYTES, 1])
+def test_one_whole_row_of_each_group_stays(spark, as_on_a_cluster, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "REPLICATION_LIMIT_BYTES", broadcast_bytes)
     a, b, c, d = map(prose, range(4))
     rows = [(5, a), (5, a), (None, a), (9, a), (5, b), (None, c), (None, c), (2, None), (1, " ")]
     table = with_clashing_columns(documents(spark, [*rows, (7, d, None, None)]))
@@ -89,3 +93,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert set(kept) <= set(table.collect())
     expected = [(5, a), (5, b), (None, c), (1, " "), (7, d)]
     assert in_any_order(row[:2] for row in kept) == in_any_order(expected)
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_a_few_copies(spark, stored, as_on_a_cluster):
+    folder = stored(documents=documents(spark, [(n, prose(n % 7)) for n in range(10)]))
+    kept = simhash.drop_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    plan = plan_of(kept)
+    assert "BroadcastHashJoin LeftAnti" in plan and plan.count("hashpartitioning") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(7))
