@@ -28,6 +28,7 @@ THRESHOLD = 0.93
 RECALL = 0.998
 SAMPLE_SIZE = 32_768
 SLICE_VECTORS = 4096
+PASS_VECTORS = 2**20
 
 _SAMPLED_PER_LIST = 16
 # A vector travels to about half the lists that it probes, so a pass shuffles it about twice.
@@ -43,6 +44,7 @@ def group_similar_vectors(
     recall: float = RECALL,
     sample_size: int = SAMPLE_SIZE,
     slice_vectors: int = SLICE_VECTORS,
+    pass_vectors: int = PASS_VECTORS,
 ) -> DataFrame:
     """Link rows of ``vec_id``, ``embedding`` and ``label`` whose cosine reaches the threshold.
 
@@ -51,7 +53,8 @@ def group_similar_vectors(
 
     The quantiser is fitted on up to ``sample_size`` vectors, which also allows a list for every 16
     of them. Every vector is indexed, and probes enough lists to find the share ``recall`` of links
-    right at the threshold. A list of more than ``slice_vectors`` is shared among tasks.
+    right at the threshold. A list of more than ``slice_vectors`` is shared among tasks. The search
+    shuffles about twice the table at a time, or twice ``pass_vectors`` if the table is smaller.
 
     A null label links with nothing, nor does a vector that is null, empty or zero or holds a null
     or non-finite number. Repeated rows link with each other. A null id links, but is never kept
@@ -76,7 +79,8 @@ def group_similar_vectors(
     )
     quantiser = _fit(nodes, threshold, recall, sample_size)
     index = settle(_index(nodes, quantiser, threshold))
-    found = _search(index, quantiser, threshold, slice_vectors)
+    passes = math.ceil(quantiser.probes / _PROBES_PER_PASS * min(index.count() / pass_vectors, 1))
+    found = _search(index, quantiser, threshold, slice_vectors, passes)
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.join(degrees, "node", "left").select(
@@ -142,7 +146,7 @@ def _index(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFram
 
 
 def _search(
-    index: DataFrame, quantiser: Quantiser, threshold: float, slice_vectors: int
+    index: DataFrame, quantiser: Quantiser, threshold: float, slice_vectors: int, passes: int
 ) -> DataFrame:
     """Stored rows of a ``node``, some of its ``links``, and a ``root`` that it is connected to.
 
@@ -163,7 +167,6 @@ def _search(
         "is_core", F.col("is_core") & (F.col("member_slices") > 1)
     )
     search = partial(_search_tiles, quantiser=quantiser, threshold=threshold)
-    passes = math.ceil(quantiser.probes / _PROBES_PER_PASS)
     parts = [_links_within_cores(sliced.filter("is_core"))]
     for number in range(passes):
         tiles = _in_tiles(sliced.filter(F.pmod("cell", F.lit(passes)) == number))

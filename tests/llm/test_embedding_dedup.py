@@ -2,9 +2,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from beatbook.llm import jobs
-from beatbook.llm.embedding_dedup import group_similar_vectors
+from beatbook.llm.embedding_dedup import PASS_VECTORS, group_similar_vectors
 from beatbook.llm.quantiser import Quantiser, unit_vectors
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpora import in_any_order, with_clashing_columns
@@ -42,13 +43,15 @@ def test_recall_is_high_right_above_the_threshold_and_no_link_is_false(spark, st
     assert all(row.kept == (row.vec_id < 2000 or row.n_links == 0) for row in rows)
 
 
-def test_a_crowded_list_counts_every_link_once(spark, as_on_a_cluster):
+@pytest.mark.parametrize("pass_vectors", [PASS_VECTORS, 1])
+def test_a_crowded_list_counts_every_link_once(spark, as_on_a_cluster, pass_vectors):
     rng = np.random.default_rng(1)
     others = unit_vectors(rng.normal(size=(300, 20)))
     crowd = turned(np.tile(others[0], (300, 1)), rng.uniform(0.95, 0.995, 300), rng)
     vectors = np.vstack([others, crowd, crowd[:40], crowd[:10]])
     labels = np.zeros(len(vectors), int)
-    found = group_similar_vectors(as_table(spark, vectors, labels), recall=1, slice_vectors=16)
+    table = as_table(spark, vectors, labels)
+    found = group_similar_vectors(table, recall=1, slice_vectors=16, pass_vectors=pass_vectors)
     rows, are_linked = sorted(found.collect()), true_links(vectors, labels)
     assert [row.n_links for row in rows] == are_linked.sum(axis=1).tolist()
     assert [row.component_id for row in rows] == smallest_reachable(are_linked)
