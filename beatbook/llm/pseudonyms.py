@@ -9,7 +9,7 @@ import re
 import string
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 import pyarrow as pa
@@ -158,7 +158,8 @@ FORMATS = {
     ),
 }
 
-_ANY_FORMAT = re.compile("|".join(f"(?P<{kind}>{shape})" for kind, (shape, _) in FORMATS.items()))
+_SHAPES = {kind: re.compile(shape) for kind, (shape, _) in FORMATS.items()}
+_ANY_SHAPE = re.compile("|".join(shape for shape, _ in FORMATS.values()))
 # Every shape holds one of these, and none a line break, so most lines needn't be searched.
 _HINT = re.compile("[0-9@]")
 
@@ -170,9 +171,10 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     columns, null or not, are passed on. A text keeps its length, and all but those values. What
     fails its check, such as a card with a wrong check digit or the 30th of February, stays.
 
-    Null and empty texts stay, with counts of 0, and long ones are searched whole. Where two shapes
-    start at one place, the kind listed first wins. Repeated rows change alike, and no rows give no
-    rows.
+    Null and empty texts stay, with counts of 0, and long ones are searched whole. Of valid values
+    that overlap, the leftmost wins, then the kind listed first, then the longest. An invalid one
+    hides none, so a card is found right after a year. Repeated rows change alike, and no rows give
+    no rows.
 
     Pseudonyms aren't anonymity: they show which values are equal, and the key reveals them all.
     """
@@ -180,7 +182,11 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymise` with the same key."""
+    """Undo :func:`pseudonymise` with the same key.
+
+    A pseudonym can by chance pass a check together with the digits or capitals beside it. It is
+    then read as part of that other value, and comes back wrong unless it is restored on its own.
+    """
     return _rewrite(documents, Feistel(key, inverse=True))
 
 
@@ -188,17 +194,40 @@ def rewrite_text(text: str, cipher: Feistel) -> tuple[str, Counter]:
     """A text with its valid values permuted, and how many of each kind there were."""
     counts = Counter()
 
-    def replace(match: re.Match) -> str:
-        other = FORMATS[match.lastgroup][1](match[0], cipher)
-        counts[match.lastgroup] += other is not None
-        return other or match[0]
+    def rewrite_line(line: str) -> str:
+        parts, done = [], 0
+        for start, kind, other in _pseudonyms_in(line, cipher):
+            parts += line[done:start], other
+            done = start + len(other)
+            counts[kind] += 1
+        return "".join(parts) + line[done:]
 
-    lines = (
-        _ANY_FORMAT.sub(replace, line) if _HINT.search(line) else line for line in text.split("\n")
-    )
+    lines = (rewrite_line(line) if _HINT.search(line) else line for line in text.split("\n"))
     return "\n".join(lines), counts
 
 
+def _pseudonyms_in(line: str, cipher: Feistel) -> Iterator[tuple[int, str, str]]:
+    """The start, kind and pseudonym of each valid value."""
+    place = 0
+    while suspect := _ANY_SHAPE.search(line, place):
+        start = suspect.start()
+        place = start + 1
+        for kind, value in _readings(line, start):
+            if other := FORMATS[kind][1](value, cipher):
+                yield start, kind, other
+                place = start + len(other)
+                break
+
+
+def _readings(line: str, start: int) -> Iterator[tuple[str, str]]:
+    """Each kind and text that fits at a place. A shape can run on into the words that follow."""
+    for kind, shape in _SHAPES.items():
+        end = len(line)
+        while match := shape.match(line, start, end):
+            yield kind, match[0]
+            end = start + max(match[0].rfind(" "), 0)
+
+
 def _rewrite(documents: DataFrame, cipher: Feistel) -> DataFrame:
     if not cipher.key:
         raise ValueError("The key is empty")

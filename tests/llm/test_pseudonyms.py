@@ -88,6 +88,22 @@ def test_what_fails_its_check_stays(text):
     assert pseudonym(text) == text
 
 
+@pytest.mark.parametrize(
+    "before, value, after",
+    [
+        ("in 2024 ", "4111 1111 1111 1111", " was used"),
+        ("AB12 ", "4111 1111 1111 1111", ""),
+        ("", "BE68 5390 0754 7034", " BANK"),
+        ("pay ", "ES91 2100 0418 4502 0005 1332", " 100 EUR"),
+        ("call ", "+12025550143", " 7 days a week"),
+    ],
+)
+def test_neighbouring_words_do_not_shield_a_value(before, value, after):
+    text, counts = rewrite_text(before + value + after, Feistel(KEY))
+    assert value not in text and counts.total() == 1
+    assert text == before + pseudonym(value) + after
+
+
 def test_an_address_at_the_end_of_a_long_word_is_hidden():
     hidden = pseudonym("x" * 100_000 + "ann@example.com")
     assert len(hidden) == 100_015 and "ann@" not in hidden
