@@ -10,13 +10,14 @@ documents of a source are cut.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatbook.llm.grouping import settle
+from beatbook.operators.joins import REPLICATION_LIMIT_BYTES, is_smaller_than
 from beatbook.operators.numbering import number_rows
 from beatbook.operators.skew import shuffle_partitions
 
@@ -32,6 +33,7 @@ Weights = Sequence[float] | Mapping[str | None, float]
 _LEAST_BLOCKS_PER_SOURCE = 512
 _BIDS_PER_ROW = 2**14
 _STRIPES_PER_PARTITION = 4
+_RUN = ("run_start", "run_end")
 
 
 @dataclass(frozen=True)
@@ -41,16 +43,21 @@ class Mix:
     ``documents`` has each input row as the struct ``document``, with its ``size``, its source's
     ``source_size`` and ``target``, and the tokens ``taken`` from it, repeats counted. ``blocks``
     has each ``block`` of the mix with its ``shard`` and ``source``, and ``quotas`` the number of
-    ``blocks`` for each of these two.
+    ``blocks`` for each of these two. ``circles`` has each row's ``offset`` among its source's
+    tokens, which are taken from ``run_start`` to ``run_end``.
     """
 
     documents: DataFrame
     blocks: DataFrame
     quotas: DataFrame
+    circles: DataFrame
     block_tokens: int
 
     def whole_documents(self) -> DataFrame:
-        """The input rows, each as often as it is taken. A cut one counts if half of it is."""
+        """The input rows, each as often as it is taken, its repeats straight after it.
+
+        A cut one counts if half of it is taken.
+        """
         copies = F.round(F.try_divide("taken", "size")).cast("int")
         return self.documents.select(F.inline(F.array_repeat("document", copies)))
 
@@ -59,14 +66,14 @@ class Mix:
 
         From its ``position`` on, it holds ``n_tokens`` of a ``doc_id`` from ``first_token`` on.
         """
-        laps = F.expr("sequence(0L, (run_start + run_tokens) div source_size)")
+        laps = F.expr("sequence(0L, run_end div source_size)")
         size = self.block_tokens
         return (
-            self.documents.filter("taken > 0")
+            self.circles.filter("size > 0")
             .withColumn("lap", F.explode(laps))
             .withColumn("head", F.expr("lap * source_size + offset - run_start"))
             .withColumn("low", F.expr("greatest(head, 0)"))
-            .withColumn("high", F.expr("least(head + size, run_tokens)"))
+            .withColumn("high", F.expr("least(head + size, run_end - run_start)"))
             .filter("low < high")
             .withColumn("seat", F.expr(f"explode(sequence(low div {size}, (high - 1) div {size}))"))
             .withColumn("low", F.greatest("low", F.col("seat") * size))
@@ -127,8 +134,9 @@ def plan_mix(
     blocks = blocks.withColumn("shard", F.expr(f"block div {blocks_per_shard}"))
     quotas = blocks.groupBy("shard", "source_key", "source").agg(F.count("*").alias("blocks"))
 
-    runs = _select_runs(sources, quotas, block_tokens, seed)
-    return Mix(_take(rows, stripes, runs), blocks, quotas.drop("source_key"), block_tokens)
+    placed = settle(_place_stripes(stripes, _select_runs(sources, quotas, block_tokens, seed)))
+    circles = _place_rows(rows, placed)
+    return Mix(_take(rows, placed), blocks, quotas.drop("source_key"), circles, block_tokens)
 
 
 def _source_key(source: Column) -> Column:
@@ -195,32 +203,63 @@ def _select_runs(sources: DataFrame, quotas: DataFrame, block_tokens: int, seed:
     """Where on its circle each source's blocks start, and how far they go within the cap."""
     won = quotas.groupBy("source_key").agg(F.sum("blocks").alias("blocks"))
     choices = F.greatest(F.ceil(F.col("source_size") / block_tokens), F.lit(1))
+    start = F.pmod(F.xxhash64(F.lit(seed), "source_key"), choices) * block_tokens
+    end = start + F.least(F.zeroifnull("blocks") * block_tokens, "cap")
     return sources.join(won, "source_key", "left").select(
-        "source_key",
-        "source_size",
-        "target",
-        (F.pmod(F.xxhash64(F.lit(seed), "source_key"), choices) * block_tokens).alias("run_start"),
-        F.least(F.zeroifnull("blocks") * block_tokens, "cap").alias("run_tokens"),
+        "source_key", "source_size", "target", start.alias("run_start"), end.alias("run_end")
     )
 
 
-def _take(rows: DataFrame, stripes: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add each document's ``offset`` on its circle, and the tokens ``taken`` by the run."""
+def _earlier(tokens: str, window: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(tokens).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
-    def before(tokens: str, window) -> Column:
-        return F.zeroifnull(F.sum(tokens).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
-    def passed(distance: str) -> Column:
-        """A document's tokens that lie so far around the circle."""
-        last_lap = f"least(greatest(({distance}) % source_size - offset, 0), size)"
-        return F.expr(f"if(size = 0, 0, ({distance}) div source_size * size + {last_lap})")
+def _place_stripes(stripes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each stripe's ``offset`` on its circle, with its source's run."""
+    offset = _earlier("tokens", Window.partitionBy("source_key").orderBy("stripe"))
+    return stripes.select("source_key", "stripe", offset.alias("offset")).join(runs, "source_key")
 
-    in_source = Window.partitionBy("source_key").orderBy("stripe")
+
+def _place_rows(rows: DataFrame, stripes: DataFrame) -> DataFrame:
+    """Add each row's ``offset`` on its circle, and its source's run. This shuffles the rows."""
     in_stripe = Window.partitionBy("source_key", "stripe").orderBy("draw", "document.doc_id")
-    starts = stripes.withColumn("offset", before("tokens", in_source)).join(runs, "source_key")
-    return (
-        rows.join(starts, ["source_key", "stripe"])
-        .withColumn("offset", F.col("offset") + before("size", in_stripe))
-        .withColumn("taken", passed("run_start + run_tokens") - passed("run_start"))
-        .drop("stripe", "draw", "tokens")
+    return rows.join(stripes, ["source_key", "stripe"]).withColumn(
+        "offset", F.col("offset") + _earlier("size", in_stripe)
+    )
+
+
+def _take(rows: DataFrame, stripes: DataFrame) -> DataFrame:
+    """Each row with the tokens ``taken`` by its source's run.
+
+    A run treats all documents of a stripe alike, unless it starts or ends there. So just two
+    stripes of a source are shuffled, as long as a row for each source can be broadcast.
+    """
+
+    def stripe_at(distance: str) -> Column:
+        return F.expr(f"max(stripe) FILTER (WHERE offset <= try_mod({distance}, source_size))")
+
+    def taken(table: DataFrame, in_last_lap: Callable[[str], str]) -> DataFrame:
+        start, end = (
+            F.expr(f"if(size = 0, 0, {distance} div source_size * size + {in_last_lap(distance)})")
+            for distance in _RUN
+        )
+        tokens = (end - start).alias("taken")
+        return table.select("document", "size", "source_size", "target", tokens)
+
+    def by_offset(distance: str) -> str:
+        return f"least(greatest({distance} % source_size - offset, 0), size)"
+
+    def by_stripe(distance: str) -> str:
+        return f"if(stripe < {distance}_stripe, size, 0)"
+
+    cuts = settle(
+        stripes.groupBy("source_key", "source_size", "target", *_RUN).agg(
+            *(stripe_at(distance).alias(f"{distance}_stripe") for distance in _RUN)
+        )
     )
+    if not is_smaller_than(cuts, REPLICATION_LIMIT_BYTES):
+        return taken(_place_rows(rows, stripes), by_offset)
+    located = rows.join(F.broadcast(cuts), "source_key")
+    is_cut = F.expr("stripe <=> run_start_stripe OR stripe <=> run_end_stripe")
+    cut = _place_rows(located.filter(is_cut).select(*rows.columns), stripes)
+    return taken(located.filter(~is_cut), by_stripe).union(taken(cut, by_offset))

@@ -6,7 +6,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.llm import jobs
+from beatbook.llm import jobs, mixing
+from beatbook.llm.grouping import settle
 from beatbook.llm.mixing import plan_mix
 from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, words_of
@@ -94,6 +95,25 @@ def test_only_the_seed_changes_the_selection(spark, configure):
     assert sum(row.taken not in (0, row.size, 2 * row.size) for row in first) <= 2 * 4
 
 
+@pytest.mark.parametrize("share", [0.002, 0.6, 1.5])
+def test_too_many_sources_to_broadcast_give_the_same_mix(spark, monkeypatch, share):
+    def taken():
+        mix = plan_mix(sized(spark).union(sized(spark)), F.col("tokens"), share=share)
+        return sorted(mix.documents.collect())
+
+    by_stripes = taken()
+    monkeypatch.setattr(mixing, "REPLICATION_LIMIT_BYTES", 1)
+    assert taken() == by_stripes and any(row.taken for row in by_stripes)
+
+
+def test_most_documents_stay_in_their_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    table = settle(sized(spark, 7)).withColumn("home", F.spark_partition_id())
+    mixed = plan_mix(table, F.col("tokens")).whole_documents()
+    rows = mixed.select("home", F.spark_partition_id()).collect()
+    assert sum(home == now for home, now in rows) > 0.9 * len(rows)
+
+
 def test_whole_documents_keep_their_columns(spark):
     table = with_clashing_columns(documents(spark, [(1, "a b"), (2, "c"), (3, None)]))
     mixed = plan_mix(table, F.col("n_chars"), share=9).whole_documents()
