@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.llm.arrays import mix, ranges, run_offsets
 from beatbook.llm.batches import BLOCK_BYTES, block_slices, list_array, list_offsets, text_blocks
 from beatbook.llm.columns import doc_id, text_or_empty
 from beatbook.llm.merge_dropout import Vocabulary, decode, encode
@@ -16,7 +17,11 @@ DROPOUT = 0.1
 
 
 def encode_documents(
-    documents: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int | Column = 0
+    documents: DataFrame,
+    model_file: str,
+    dropout: float = DROPOUT,
+    seed: int | Column = 0,
+    vary_repeats: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``ids`` and ``n_tokens``, and ``lossless`` if they decode to its text.
 
@@ -27,16 +32,19 @@ def encode_documents(
 
     Null and empty texts have no ids, and long ones are never cut. Of merges with equal scores, the
     leftmost goes first. Null ids share one key, and rows that agree in id, seed and text are
-    encoded alike. Other columns are ignored, and no rows give no rows.
+    encoded alike. With ``vary_repeats``, those that follow each other in a partition get a key
+    each, which takes no shuffle. Other columns are ignored, and no rows give no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout is a probability")
     vocabulary = Vocabulary.load(model_file)
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 2 * BLOCK_BYTES):
-            texts = block["text"]
-            flat, offsets = encode(vocabulary, texts.to_pylist(), block["key"].to_numpy(), dropout)
+        for block, repeats in _with_repeats(text_blocks(batches, 2 * BLOCK_BYTES)):
+            texts, keys = block["text"], block["key"].to_numpy()
+            if vary_repeats:
+                keys = keys ^ mix(repeats).view(np.int64)
+            flat, offsets = encode(vocabulary, texts.to_pylist(), keys, dropout)
             ids = list_array(flat, offsets)
             yield pa.record_batch(
                 {
@@ -53,6 +61,19 @@ def encode_documents(
     )
 
 
+def _with_repeats(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each block, and for each row how many rows straight before it have its ``key``."""
+    last_key, seen = None, 0
+    for block in blocks:
+        keys = block["key"].to_numpy()
+        lengths = np.diff(run_offsets(keys))
+        repeats = ranges(0, lengths)
+        if keys[0] == last_key:
+            repeats[: lengths[0]] += seen
+        last_key, seen = keys[-1], repeats[-1] + 1
+        yield block, repeats
+
+
 def decoded_text(ids: Column | str, model_file: str) -> Column:
     """The text that a list of ids spells, however it was segmented.
 

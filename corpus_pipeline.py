@@ -5,7 +5,7 @@ return the columns that they were given. Each result is written to the shared fo
 so a lost executor costs only its own tasks. An empty table passes through every stage as empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.llm import mixing, quality_classifier, secret_scan, sentence_pieces, simhash
@@ -58,12 +58,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, with a segmentation of its own for each repeat of a document.
 
+    The mix writes repeats side by side. One that is parted from its original is segmented like it.
     Null and empty texts get no ids, and columns other than ``doc_id`` and ``text`` are ignored.
     """
-    repeat = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    numbered = docs.select("doc_id", "text", repeat.alias("repeat"))
-    model_file = tokenizer_path(PIECE_MODEL)
-    return sentence_pieces.encode_documents(numbered, model_file, seed=F.col("repeat") - 1)
+    return sentence_pieces.encode_documents(docs, tokenizer_path(PIECE_MODEL), vary_repeats=True)
 
 
 STAGES = [

@@ -2,11 +2,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from beatbook.llm import jobs, merge_dropout
 from beatbook.llm.sentence_pieces import decoded_text, encode_documents
 from beatbook.llm.tables import PIECE_MODEL, tokenizer_path
+from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, with_clashing_columns
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -109,3 +111,15 @@ def test_segmentations_vary_by_seed_and_document_but_not_by_partition(spark, mod
     first = segmentations(1, seed=0)
     assert first == segmentations(4, seed=0)
     assert len({*first, *segmentations(1, seed=1)}) == 12
+
+
+def test_repeats_can_be_varied_across_batches_without_a_shuffle(spark, configure, model_file):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    table = spark.range(10, numPartitions=1).select(
+        F.expr("id div 5 AS doc_id"), F.lit(prose(0)).alias("text")
+    )
+    varied = encode_documents(table, model_file, vary_repeats=True)
+    assert "Exchange" not in plan_of(varied)
+    found, alike = varied.collect(), encode_documents(table, model_file).collect()
+    assert len({tuple(row.ids) for row in found}) == 10 and all(row.lossless for row in found)
+    assert alike == [found[0]] * 5 + [found[5]] * 5
