@@ -18,6 +18,7 @@ from beatbook.llm.batches import split_words, text_bytes, text_slices
 from beatbook.llm.columns import doc_id, text_or_empty
 from beatbook.llm.grouping import settle
 from beatbook.llm.kneser_ney import LanguageModel, fit_language_model, language_key
+from beatbook.llm.minhash import copy_keys, label_copies
 from beatbook.llm.perplexity import score_documents
 from beatbook.operators.joins import join_with
 
@@ -62,6 +63,7 @@ def apply_quality_rules(
     A row gets its ``doc_id``, the :func:`text_statistics`, ``base_failed`` if it has too few or
     too many repeated words, and ``kept`` if it hasn't and its ``perplexity`` is from ``band_low``
     to ``band_high``. Without the model of a trusted corpus, all the documents are counted.
+    Every row is scored, but a group of exact or near copies weighs only once in its band.
 
     A null text is empty, and fails. A null language is one of its own. Repeated rows each count
     and get the same verdict, and a band includes its ends. Ids, null or not, are only passed on.
@@ -72,13 +74,16 @@ def apply_quality_rules(
         model = fit_language_model(documents, language=F.struct("lang", _half()))
         judge = F.struct("lang", ~_half())
     counts = text_statistics(text_or_empty()).alias("counts")
+    keys = copy_keys(text_or_empty()).alias("copy_keys")
+    columns = doc_id(), language_key("lang"), counts, keys
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     scored = settle(
-        score_documents(documents, model, doc_id(), language_key("lang"), counts, language=judge)
-        .select("doc_id", "language", "counts.*", "perplexity")
+        score_documents(documents, model, *columns, language=judge)
+        .select("doc_id", "language", "counts.*", "copy_keys", "perplexity")
         .withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
     )
-    bands = settle(perplexity_bands(scored.filter("NOT base_failed"), spreads, least_ratio))
+    groups = _merge_copies(scored.filter("NOT base_failed"))
+    bands = settle(perplexity_bands(groups, spreads, least_ratio))
     is_in_band = F.col("perplexity").between(F.col("band_low"), F.col("band_high"))
     return (
         join_with(scored, bands, ["language"], how="left")
@@ -102,6 +107,20 @@ def perplexity_bands(scored: DataFrame, spreads: float, least_ratio: float) -> D
     )
 
 
+def _merge_copies(scored: DataFrame) -> DataFrame:
+    """A row for each group of copies in a ``language``, with its variants' median ``perplexity``.
+
+    Otherwise a large group would be a quartile, and stretch the band until it rejects nothing.
+    """
+    variants = settle(
+        scored.groupBy("language", "copy_keys")
+        .agg(F.min("perplexity").alias("perplexity"))
+        .withColumn("node", F.xxhash64("language", "copy_keys"))
+    )
+    median = F.exp(F.median(F.round(F.log("perplexity"), _LOG_DECIMALS))).alias("perplexity")
+    return label_copies(variants, "language").groupBy("language", "component").agg(median)
+
+
 def _half() -> Column:
     """Copies share a half, and so do all texts full of symbols, lest they vouch for each other."""
     text = text_or_empty()

@@ -122,5 +122,38 @@ def test_each_language_rejects_on_both_sides_of_its_own_band(spark):
     assert too_high == {200: True, 201: False, 202: True} | dict.fromkeys(range(300, 330), True)
 
 
+def random_letters(seed):
+    # Gibberish, made up for the test.
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(string.ascii_letters, k=6)) for _ in range(80))
+
+
+def near_copy(seed):
+    rng, words = random.Random(seed), prose(9999, 100).split()
+    for place in rng.sample(range(100), 3):
+        words[place] = prose(rng.random(), 1).strip()
+    return " ".join(words)
+
+
+def test_a_third_of_the_rows_as_copies_does_not_loosen_the_band(spark):
+    cases = []
+    for size in (40, 600):
+        for name, copy in {"near": near_copy, "junk": lambda _: random_letters(9999)}.items():
+            texts = [(prose(n, 150), "good") for n in range(size - 4)]
+            texts += [(random_letters(n), "bad") for n in range(4)]
+            texts += [(copy(n), name) for n in range(size // 2)]
+            cases += [(text, f"{name}-{size}", kind) for text, kind in texts]
+    table = documents(spark, [(n, *case) for n, case in enumerate(cases)])
+    kept, bands = Counter(), {}
+    verdicts = sorted(quality_rules.apply_quality_rules(table).collect())
+    for (_, lang, kind), row in zip(cases, verdicts, strict=True):
+        assert not row.base_failed
+        kept[kind] += row.kept
+        bands[lang] = row.band_low, row.band_high
+    assert kept["bad"] == kept["junk"] == 0
+    assert kept["good"] == sum(kind == "good" for *_, kind in cases)
+    assert all(high < 3 * low for low, high in bands.values())
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert quality_rules.apply_quality_rules(documents(spark, [])).collect() == []
