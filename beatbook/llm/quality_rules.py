@@ -32,6 +32,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 _LOG_DECIMALS = 3
 _MOST_SYMBOLS_PER_BYTE_OF_PROSE = 0.005
+_LEAST_SHARE_OF_A_HALF = 0.1
 
 
 def text_statistics(text: Column) -> Column:
@@ -71,8 +72,9 @@ def apply_quality_rules(
     """
     judge = F.col("lang")
     if model is None:
-        model = fit_language_model(documents, language=F.struct("lang", _half()))
-        judge = F.struct("lang", ~_half())
+        documents = _with_halves(documents)
+        model = fit_language_model(documents, language=F.struct("lang", "half"))
+        judge = F.struct("lang", ~F.col("half"))
     counts = text_statistics(text_or_empty()).alias("counts")
     keys = copy_keys(text_or_empty()).alias("copy_keys")
     columns = doc_id(), language_key("lang"), counts, keys
@@ -121,12 +123,33 @@ def _merge_copies(scored: DataFrame) -> DataFrame:
     return label_copies(variants, "language").groupBy("language", "component").agg(median)
 
 
-def _half() -> Column:
-    """Copies share a half, and so do all texts full of symbols, lest they vouch for each other."""
+def _with_halves(documents: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``lang``, ``text`` and ``half``.
+
+    Copies share a half, and so do all texts full of symbols, lest they vouch for each other. Where
+    that leaves the other half under a tenth of a language's distinct text, too little to judge by,
+    the hash alone decides. So only a language with a single distinct text has an empty half.
+    """
     text = text_or_empty()
+    draw, size = F.xxhash64(text), F.octet_length(text)
     symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS.decode()}]"))
-    is_prose = symbols <= _MOST_SYMBOLS_PER_BYTE_OF_PROSE * F.octet_length(text)
-    return is_prose & (F.xxhash64(text) < 0)
+    is_prose = symbols <= _MOST_SYMBOLS_PER_BYTE_OF_PROSE * size
+    lopsided = settle(
+        documents.select(language_key("lang"), draw, size, is_prose)
+        .toDF("language", "draw", "size", "is_prose")
+        .distinct()
+        .groupBy("language")
+        .agg(
+            F.expr("try_divide(sum(if(is_prose AND draw < 0, size, 0)), sum(size)) AS share"),
+            F.expr("if(min(draw) < 0 AND max(draw) >= 0, 0, max(draw)) AS pivot"),
+        )
+        .filter((F.col("share") < _LEAST_SHARE_OF_A_HALF) | (F.col("share") == 1))
+        .select("language", "pivot")
+    )
+    half = F.coalesce(draw < F.col("pivot"), is_prose & (draw < 0)).alias("half")
+    keyed = documents.select("doc_id", "lang", "text", language_key("lang"))
+    joined = join_with(keyed, lopsided, ["language"], "broadcast", "left")
+    return joined.select("doc_id", "lang", "text", half)
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:

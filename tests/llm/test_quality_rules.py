@@ -155,5 +155,19 @@ def test_a_third_of_the_rows_as_copies_does_not_loosen_the_band(spark):
     assert all(high < 3 * low for low, high in bands.values())
 
 
+def test_a_language_full_of_symbols_is_judged_by_its_own_texts(spark):
+    def marked_up(text):
+        return "".join(f"<{word}> " if n % 5 else f"{word} " for n, word in enumerate(text.split()))
+
+    texts = [marked_up(random_letters(n) if n < 3 else prose(n, 150)) for n in range(80)]
+    rows = [(n, text, lang) for lang in ("all", "nearly all") for n, text in enumerate(texts)]
+    rows += [(n, f"note {n}", "nearly all") for n in range(100, 110)]
+    rows += [(n, prose(n), f"pair {n // 2}") for n in range(200, 216)]
+    verdicts = quality_rules.apply_quality_rules(documents(spark, rows)).collect()
+    unjudged = sum(row.perplexity == pytest.approx(256) for row in verdicts)
+    kept = Counter(row.doc_id < 3 for row in verdicts if row.kept and row.doc_id < 80)
+    assert (unjudged, kept) == (0, {False: 2 * 77})
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert quality_rules.apply_quality_rules(documents(spark, [])).collect() == []
