@@ -13,6 +13,8 @@ _RESIDUALS_PER_CODE = 16
 _KMEANS_STEPS = 8
 _ROWS_AT_ONCE = 1024
 _TRIAL_PAIRS = 4096
+_HELD_OUT_SHARE = 0.25
+_LEAST_HELD_OUT_VECTORS = 32
 
 
 class Quantiser(NamedTuple):
@@ -27,9 +29,12 @@ class Quantiser(NamedTuple):
         """Learn from unit vectors in random order.
 
         There are enough probes to find the share ``recall`` of pairs right at the threshold.
+        Centres lie nearer to the vectors that made them than to the rest of a table, so the probes
+        are tried on vectors that are held out. With too few for that, every list is probed.
         """
         width = math.ceil(sample.shape[1] / _SUBSPACE_WIDTH) * _SUBSPACE_WIDTH
-        points = _resize(sample, width)
+        spared = min(int(_HELD_OUT_SHARE * len(sample)), _TRIAL_PAIRS)
+        points, held_out = np.split(_resize(sample, width), [len(sample) - spared])
         # Starts that are near copies of each other would tear one cluster into many lists.
         starts = points[: 2 * lists]
         is_copy = np.tril(starts @ starts.T >= threshold, -1).any(axis=1)
@@ -37,7 +42,9 @@ class Quantiser(NamedTuple):
         few = points[: _CODES * _RESIDUALS_PER_CODE]
         residuals = _subspaces(few - centres[_nearest(few, centres)])
         codebooks = np.stack([_kmeans(part, part[:_CODES]) for part in residuals])
-        return cls(centres, codebooks, _sufficient_probes(points, centres, threshold, recall))
+        if spared < _LEAST_HELD_OUT_VECTORS:
+            return cls(centres, codebooks, len(centres))
+        return cls(centres, codebooks, _sufficient_probes(held_out, centres, threshold, recall))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each unit vector's lists to probe, its own first; its codes; and how far off they are."""

@@ -67,6 +67,16 @@ def test_a_cluster_with_a_third_of_all_vectors_stays_in_one_list():
     assert quantiser.centre_cosines(vectors[::3], homes).min() > 0.985
 
 
+def test_wide_vectors_outside_the_sample_probe_enough_lists():
+    rng = np.random.default_rng(4)
+    sample, unseen = np.split(unit_vectors(rng.normal(size=(3024, 768))), [1024])
+    quantiser = Quantiser.fit(sample, lists=256, threshold=0.93, recall=0.998)
+    homes = quantiser.encode(unseen)[0][:, :1]
+    probed = quantiser.encode(turned(unseen, np.full(len(unseen), 0.93), rng))[0]
+    recall, probes = (probed == homes).any(axis=1).mean(), quantiser.probes
+    assert recall >= 0.99 and probes < 64
+
+
 def test_odd_vectors_and_chains(spark):
     def at(degrees, length=1.0):
         return [length * math.cos(math.radians(degrees)), length * math.sin(math.radians(degrees))]
