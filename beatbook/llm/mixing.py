@@ -3,6 +3,7 @@
 The mix is a sequence of blocks of equally many tokens. A source bids its target divided by 1, 3,
 5 and so on, and the highest quotients win the blocks in turn. Any leading part of that sequence is
 itself an apportionment, so every shard gets whole-number quotas that are close to the weights.
+A source whose target is less than a block gets a short block of just that target, after the others.
 
 A source's documents lie on a circle in seeded order. Its quotas are filled with the blocks that
 follow a seeded starting block, so no token comes twice before all have come once, and at most two
@@ -105,6 +106,8 @@ def plan_mix(
     ``weights`` maps sources to weights, 0 for any that it lacks, or is a pattern that repeats over
     the sources in order of code points, null last. They divide ``share`` times all tokens. A target
     stops at ``max_repeats`` times its source's size, and the others share the excess by weight.
+    Blocks have ``block_tokens``, or fewer in a small corpus. Whatever their size, a source with a
+    target above 0 gives at least one token.
 
     A null source is one of its own. A null size is 0, and nothing is taken from such a row. Equal
     quotients go to the earlier source. Repeated rows and null ids count as documents. Other columns
@@ -127,10 +130,9 @@ def plan_mix(
     sources = settle(_targets(stripes, weights, share, max_repeats))
 
     total, bidders = sources.filter("target > 0").agg(F.sum("target"), F.count("*")).first()
-    total = round(total or 0, 3)
-    mean_target = total / max(bidders, 1)
+    mean_target = round(total or 0, 3) / max(bidders, 1)
     block_tokens = max(1, min(block_tokens, int(mean_target / _LEAST_BLOCKS_PER_SOURCE)))
-    blocks = _apportion(sources, math.floor(total / block_tokens + 0.5), block_tokens, bidders)
+    blocks = _apportion(sources, block_tokens, bidders)
     blocks = blocks.withColumn("shard", F.expr(f"block div {blocks_per_shard}"))
     quotas = blocks.groupBy("shard", "source_key", "source").agg(F.count("*").alias("blocks"))
 
@@ -176,26 +178,31 @@ def _targets(stripes: DataFrame, weights: Weights, share: float, max_repeats: in
     )
 
 
-def _apportion(sources: DataFrame, blocks: int, block_tokens: int, bidders: int) -> DataFrame:
+def _apportion(sources: DataFrame, block_tokens: int, bidders: int) -> DataFrame:
     """The winning bids: which ``seat`` of which source, counted from 0, each ``block`` is.
 
     No source can win more blocks than it has, or more beyond its share than there are bidders.
+    Short blocks are ranked first, so that none is outbid, and then moved to the end.
     """
+    bidding = sources.filter("target > 0").withColumn("is_short", F.col("target") < block_tokens)
+    short, tokens = bidding.selectExpr("count_if(is_short)", "sum(if(is_short, 0, target))").first()
+    blocks = short + math.floor(round(tokens or 0, 3) / block_tokens + 0.5)
     available, share = (F.ceil(F.col(tokens) / block_tokens) for tokens in ("cap", "target"))
     last = F.least(F.col("first") + _BIDS_PER_ROW, "bids") - 1
+    most = F.when(F.col("is_short"), 1).otherwise(F.least(available, share + bidders - short))
     bids = (
-        sources.filter("target > 0")
-        .withColumn("bids", F.least(available, share + bidders))
+        bidding.withColumn("bids", most)
         .withColumn("first", F.expr(f"explode(sequence(0L, bids - 1, {_BIDS_PER_ROW}))"))
         .repartition(shuffle_partitions(sources.sparkSession), "source_key", "first")
         .withColumn("seat", F.explode(F.sequence("first", last)))
-        .select("source_key", "seat", (F.col("target") / (2 * F.col("seat") + 1)).alias("quotient"))
+        .selectExpr("source_key", "seat", "is_short", "target / (2 * seat + 1) AS quotient")
     )
     source = F.when(F.col("source_key").startswith("+"), F.substr("source_key", F.lit(2)))
+    block = F.pmod(F.col("rank") - 1 - short, F.lit(max(blocks, 1)))
     return (
-        number_rows(bids, [F.desc("quotient"), F.asc("source_key")], "rank")
+        number_rows(bids, [F.desc("is_short"), F.desc("quotient"), F.asc("source_key")], "rank")
         .filter(F.col("rank") <= blocks)
-        .select((F.col("rank") - 1).alias("block"), source.alias("source"), "source_key", "seat")
+        .select(block.alias("block"), source.alias("source"), "source_key", "seat")
     )
 
 
@@ -204,7 +211,8 @@ def _select_runs(sources: DataFrame, quotas: DataFrame, block_tokens: int, seed:
     won = quotas.groupBy("source_key").agg(F.sum("blocks").alias("blocks"))
     choices = F.greatest(F.ceil(F.col("source_size") / block_tokens), F.lit(1))
     start = F.pmod(F.xxhash64(F.lit(seed), "source_key"), choices) * block_tokens
-    end = start + F.least(F.zeroifnull("blocks") * block_tokens, "cap")
+    per_block = F.least(F.greatest(F.round("target").cast("long"), F.lit(1)), F.lit(block_tokens))
+    end = start + F.least(F.zeroifnull("blocks") * per_block, "cap")
     return sources.join(won, "source_key", "left").select(
         "source_key", "source_size", "target", start.alias("run_start"), end.alias("run_end")
     )

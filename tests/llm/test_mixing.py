@@ -84,6 +84,20 @@ def test_blocks_go_to_the_highest_quotients_and_are_filled_exactly(spark, as_on_
     assert dict(taken) == Counter(doc_id for doc_id, _ in uses.elements())
 
 
+def test_a_source_with_a_target_below_one_block_gets_that_target(spark):
+    rows = [(n, "large", 100_000) for n in range(40)]
+    rows += [(40, "tiny", 30), (41, "tiny", 70), (42, "faint", 5000), (43, "unwanted", 10)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
+    mix = plan_mix(table, F.col("tokens"), {"large": 1, "tiny": 1, "faint": 1e-5})
+    taken = dict(mix.documents.groupBy("document.source").sum("taken").collect())
+    assert mix.block_tokens == 1024
+    assert (taken["tiny"], taken["faint"], taken["unwanted"]) == (200, 60, 0)
+    assert abs(sum(taken.values()) - 1.5 * sum(row[2] for row in rows)) <= 512
+    filled = sorted(mix.pieces().groupBy("block").sum("n_tokens").collect())
+    assert filled == list(enumerate([1024] * (taken["large"] // 1024) + [200, 60]))
+    assert mix.whole_documents().filter("source = 'tiny'").count() == 4
+
+
 def test_only_the_seed_changes_the_selection(spark, configure):
     def taken(partitions, seed):
         configure("spark.sql.shuffle.partitions", partitions)
