@@ -121,21 +121,20 @@ def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chunks, counts
 
 
-def train(
-    chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, seed: int
-) -> ByteNetwork:
-    """Fit all layers by AdamW. A step draws some texts, and a few of the chunks of each."""
-    random = np.random.default_rng(seed)
-    network = ByteNetwork.untrained(random)
-    if not len(labels):
-        return network
-    network.output_bias[:] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    offsets = offsets_of(counts)
+def draw_steps(texts: int, steps: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that each step learns from, and a few places in each, as shares of its length."""
+    [random] = np.random.default_rng(seed).spawn(1)
+    drawn = random.integers(texts, size=(steps, _TEXTS_PER_STEP))
+    return drawn, random.random((*drawn.shape, _CHUNKS_PER_STEP))
+
+
+def train(chunks: np.ndarray, labels: np.ndarray, seed: int) -> ByteNetwork:
+    """Fit all layers by AdamW, on chunks and labels that are indexed by step and then by text."""
+    network, steps = ByteNetwork.untrained(np.random.default_rng(seed)), len(labels)
+    network.output_bias[:] = np.log((labels.sum() + 1) / (labels.size - labels.sum() + 1))
     moments = [np.zeros((2, *weights.shape), weights.dtype) for weights in network]
     for step in range(1, steps + 1):
-        texts = random.integers(len(labels), size=_TEXTS_PER_STEP)
-        drawn = random.integers(counts[texts, None], size=(_TEXTS_PER_STEP, _CHUNKS_PER_STEP))
-        gradients = network.gradients(chunks[offsets[texts, None] + drawn], labels[texts])
+        gradients = network.gradients(chunks[step - 1], labels[step - 1])
         rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
         for weights, slopes, (mean, square) in zip(network, gradients, moments):
             mean += 0.1 * (slopes - mean)

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import offsets_of, ranges
 from beatbook.llm.batches import binary_array, text_blocks, text_bytes, text_slices
-from beatbook.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, train
+from beatbook.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, draw_steps, train
 from beatbook.llm.columns import doc_id, text_or_empty
 from beatbook.llm.grouping import seeded_sample, settle
 
 MAX_EXAMPLES = 8192
-CHUNKS_PER_EXAMPLE = 16
 TRAINING_STEPS = 500
 LEAST_GOOD_SCORE = 0.3
 
@@ -31,14 +30,14 @@ def fit_classifier(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    chunks_per_example: int = CHUNKS_PER_EXAMPLE,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
 ) -> ByteNetwork:
     """Train a network on the texts whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    It learns from a seeded sample of up to ``max_examples`` of them. Each gives up to
-    ``chunks_per_example`` chunks from all over its text, which bounds the sample's size.
+    It learns from a seeded sample of up to ``max_examples`` of them. Each step's chunks are drawn
+    from the whole of their texts. The draws are made in advance and only those chunks are fetched,
+    so memory follows the number of ``steps``, however long the texts are.
 
     Null ids, other labels and ids with both labels teach nothing, and a repeated id counts once.
     Without any example, the network gives every text one half.
@@ -50,13 +49,22 @@ def fit_classifier(
         .filter(F.col("label").isin(0, 1))
         .join(documents.select(doc_id()).distinct(), "doc_id", "left_semi")
     )
-    sample = seeded_sample(settle(known), "doc_id", max_examples, seed)
-
-    def spread_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = settle(seeded_sample(settle(known), "doc_id", max_examples, seed))
+    listed = sample.toArrow().sort_by("doc_id")
+    if not len(listed):
+        return ByteNetwork.untrained(np.random.default_rng(seed))
+    ids, labels = listed["doc_id"].to_numpy(), listed["label"].to_numpy()
+    texts, places = draw_steps(len(ids), steps, seed)
+    owners = texts.repeat(places.shape[-1])
+    by_text, draws = np.argsort(owners, kind="stable"), np.bincount(owners, minlength=len(ids))
+    shares, firsts = places.ravel()[by_text], offsets_of(draws)
+
+    def drawn_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             chunks, counts = cut_chunks(block["text"])
-            wanted = np.minimum(counts, chunks_per_example)
-            within = (ranges(0, wanted) + 0.5) * np.repeat(counts / wanted, wanted)
+            own = np.searchsorted(ids, block["doc_id"].to_numpy())
+            wanted = draws[own]
+            within = shares[ranges(firsts[own], wanted)] * np.repeat(counts, wanted)
             chosen = chunks[np.repeat(offsets_of(counts)[:-1], wanted) + within.astype(np.int64)]
             packed = binary_array(chosen.ravel(), offsets_of(wanted) * CHUNK_BYTES)
             yield block.drop_columns("text").append_column("chunks", packed)
@@ -64,16 +72,15 @@ def fit_classifier(
     examples = (
         documents.select(doc_id(), "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "label", text_or_empty())
-        .mapInArrow(spread_chunks, "doc_id long, label double, chunks binary")
-        .groupBy("doc_id", "label")
+        .select("doc_id", text_or_empty())
+        .mapInArrow(drawn_chunks, "doc_id long, chunks binary")
+        .groupBy("doc_id")
         .agg(F.max("chunks").alias("chunks"))
         .toArrow()
         .sort_by("doc_id")
     )
-    data, offsets = text_bytes(examples["chunks"].combine_chunks())
-    chunks, counts = data.reshape(-1, CHUNK_BYTES), np.diff(offsets) // CHUNK_BYTES
-    return train(chunks, counts, examples["label"].to_numpy(), steps, seed)
+    fetched = text_bytes(examples["chunks"].combine_chunks())[0].reshape(-1, CHUNK_BYTES)
+    return train(fetched[np.argsort(by_text).reshape(places.shape)], labels[texts], seed)
 
 
 def quality_score(network: ByteNetwork) -> Column:

@@ -71,6 +71,19 @@ def test_held_out_documents_are_judged_well_though_their_labels_lie(spark, store
     assert scores[None] == scores[1] and scores[1000] == scores[1001]
 
 
+def test_a_defect_in_a_short_stretch_of_long_texts_is_learned(spark):
+    # Spam, made up for the test. It ends each bad text, and is a fiftieth of it.
+    defect, clean = "$$$ WIN!!! " * 7, [prose(n, 600) for n in range(60)]
+    rows = list(enumerate(text + end for text in clean[:40] for end in (defect, "")))
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], LABELS)
+    network = fit_classifier(documents(spark, rows), labels)
+    good, bad = (
+        network.probabilities(pa.array([text + end for text in clean[40:]])) for end in ("", defect)
+    )
+    margin = good.min() - bad.max()
+    assert margin > 0
+
+
 def test_training_does_not_depend_on_partitions(spark):
     rows = [(n, prose(n) if n % 2 else spoiled(prose(n), n)) for n in range(60)]
     labels = spark.createDataFrame([(n, n % 2) for n in range(60)], LABELS)
