@@ -1,10 +1,13 @@
 """Suggesting an offence code from the method codes of an incident.
 
-The model is multinomial naive Bayes. It is kept as tables of counts and applied by joins, so it
-has room for any number of codes and offences.
+The model is multinomial naive Bayes. It is kept as tables of counts, and each block of code sets
+is joined to the part of them that it needs, so it has room for any number of codes and offences.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.codes import has_method_codes, method_codes
@@ -15,6 +18,9 @@ from beatbook.sources import scratch
 from beatbook.sources.tables import Source
 
 _SMOOTHING = 0.1
+# About how much a task scores at a time. More codes or offences make more blocks or bands.
+_CODES_PER_BLOCK = 2**18
+_OFFENCES_PER_BAND = 256
 
 
 def suggest_offence_from_mo_codes(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,12 +66,54 @@ def _fit(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _likeliest(baskets: DataFrame, evidence: DataFrame, offences: DataFrame) -> DataFrame:
-    codes = F.split("basket", " ")
-    held = baskets.select("basket", F.size(codes).alias("size"), F.explode(codes).alias("code"))
-    gains = join_with(held, evidence, ["code"]).groupBy("basket", "size", "offence").sum("gain")
-    cost = -(F.col("prior") + F.col("size") * F.col("unseen") + F.col("sum(gain)"))
+    """The best ``offence`` of each basket that has a known code.
+
+    A common code is seen with nearly every offence, so a row for each basket, code and offence
+    would dwarf the input. Instead, a block of baskets meets a band of offences in one group, which
+    gets each of its codes' evidence once and gives back one row per basket.
+    """
+    baskets, codes = scratch.materialize(baskets), F.split("basket", " ")
+    blocks = 1 + (baskets.agg(F.sum(F.size(codes))).first()[0] or 0) // _CODES_PER_BLOCK
+    bands = 1 + offences.count() // _OFFENCES_PER_BAND
+    block = F.pmod(F.xxhash64("basket"), F.lit(blocks))
+    band = F.pmod(F.hash("offence"), F.lit(bands))
+    needed = baskets.select(block.alias("block"), F.explode(codes).alias("code")).distinct()
+    model = join_with(join_with(needed, evidence, ["code"]), offences, ["offence"], "broadcast")
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    asked, known = (
+        side.repartition(blocks * bands, "block", "band").groupBy("block", "band")
+        for side in (
+            baskets.select("basket", block.alias("block"), every_band.alias("band")),
+            model.withColumn("band", band),
+        )
+    )
     return (
-        join_with(gains, offences, ["offence"], "broadcast")
+        _best_of_band(asked, known)
         .groupBy("basket")
-        .agg(F.min(F.struct(cost.cast("float"), "offence"))["offence"].alias("offence"))
+        .agg(F.min(F.struct("cost", "offence"))["offence"].alias("offence"))
     )
+
+
+def _best_of_band(asked: GroupedData, known: GroupedData) -> DataFrame:
+    """Costs are rounded to single precision, so that the order of a sum doesn't break a tie.
+
+    The task's function is nested so that executors needn't have this package installed.
+    """
+
+    def score(baskets: pa.Table, model: pa.Table) -> pa.Table:
+        codes = pc.split_pattern(baskets["basket"].combine_chunks(), " ")
+        sizes, held = codes.value_lengths().to_numpy(), codes.flatten().dictionary_encode()
+        owners, places = np.repeat(np.arange(len(sizes)), sizes), held.indices.to_numpy()
+        terms = model.select(["offence", "prior", "unseen", "gain"]).to_pandas()
+        terms["place"] = pc.index_in(model["code"], held.dictionary).to_numpy()
+        least, best = np.full(len(sizes), np.inf, np.float32), np.zeros(len(sizes), np.int32)
+        for (offence, prior, unseen), seen in terms.groupby(["offence", "prior", "unseen"]):
+            gains = np.bincount(seen["place"], seen["gain"], len(held.dictionary))
+            gain = np.bincount(owners, gains[places])
+            cost = -(prior + sizes * unseen + gain).astype(np.float32)
+            is_better = (gain > 0) & (cost < least)
+            least[is_better], best[is_better] = cost[is_better], offence
+        scored = pa.table({"basket": baskets["basket"], "cost": least, "offence": best})
+        return scored.filter(np.isfinite(least))
+
+    return asked.cogroup(known).applyInArrow(score, "basket string, cost float, offence int")

@@ -74,3 +74,20 @@ def plan_of(table: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         table.explain("formatted")
     return printed.getvalue()
+
+
+def most_rows_of_a_step(collected: DataFrame) -> int:
+    """The most rows that any step of a table's plan gave when the table was collected."""
+
+    def counts(step):
+        rows = step.metrics().get("numOutputRows")
+        if rows.isDefined():
+            yield rows.get().value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from counts(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from counts(step.plan())
+        for place in range(step.children().size()):
+            yield from counts(step.children().apply(place))
+
+    return max(counts(collected._jdf.queryExecution().executedPlan()))

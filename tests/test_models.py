@@ -1,6 +1,8 @@
 """Models are judged on the newer shard, which they never learn from, against simple baselines."""
 
+import math
 import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -10,7 +12,13 @@ import pytest
 from beatbook.models import anomalies, districts, forecast, offence_codes, risk, territories
 from beatbook.plans.shared_sql import INCIDENTS, usable
 from tests.builders import date_text, incident, station
-from tests.comparison import assert_same_rows, duckdb_result, duckdb_rows, plan_of
+from tests.comparison import (
+    assert_same_rows,
+    duckdb_result,
+    duckdb_rows,
+    most_rows_of_a_step,
+    plan_of,
+)
 
 TRAINING = "(SELECT * FROM incidents_old ANTI JOIN incidents_new USING (dr_no))"
 IS_LOCATED = f"{usable()} AND lat <> 0 AND lon <> 0"
@@ -133,6 +141,53 @@ def test_a_decisive_code_counts_among_any_number_of_others(spark, tables):
     assert offence_codes.suggest_offence_from_mo_codes(spark, source).collect() == [(1, None, 220)]
 
 
+def test_suggestions_take_no_row_per_code_set_and_offence(spark, tables):
+    past = [incident(0, crm_cd=offence, mocodes=f"a b c own{offence}") for offence in range(40)]
+    present = [incident(n, mocodes=f"a b c own{n % 40} new{n}") for n in range(1, 501)]
+    source = tables(incidents_old=past, incidents_new=present)
+    found = offence_codes.suggest_offence_from_mo_codes(spark, source)
+    assert sorted(found.collect()) == [(n, None, n % 40) for n in range(1, 501)]
+    assert most_rows_of_a_step(found) <= 5 * len(present)
+
+
+def test_suggestions_in_many_blocks_and_bands_match_naive_bayes(
+    spark, tables, monkeypatch, as_on_a_cluster
+):
+    monkeypatch.setattr(offence_codes, "_CODES_PER_BLOCK", 40)
+    monkeypatch.setattr(offence_codes, "_OFFENCES_PER_BAND", 5)
+    rng = random.Random(0)
+    names = [f"c{n}" for n in range(30)]
+    past = [(rng.randrange(6), rng.sample(names[:25], rng.randint(1, 4))) for _ in range(30)]
+    past += [(offence + 100, codes) for offence, codes in past]
+    asked = {n: rng.sample(names, rng.randint(1, 4)) for n in range(1, 101)}
+    priors = Counter(offence for offence, _ in past)
+    uses = Counter(offence for offence, codes in past for _ in codes)
+    counts = Counter((offence, code) for offence, codes in past for code in codes)
+    vocabulary = len({code for _, code in counts})
+
+    def likeliest(codes):
+        def cost(offence):
+            shares = [(counts[offence, c] + 0.1) / (uses[offence] + vocabulary / 10) for c in codes]
+            return np.float32(-math.log(priors[offence] * math.prod(shares)))
+
+        seen = sorted({offence for offence, code in counts if code in codes})
+        return min(seen, key=cost) if seen else max(sorted(priors), key=priors.get)
+
+    source = tables(
+        incidents_old=[incident(0, crm_cd=cd, mocodes=" ".join(codes)) for cd, codes in past],
+        incidents_new=[incident(n, mocodes=" ".join(codes)) for n, codes in asked.items()],
+    )
+    found = offence_codes.suggest_offence_from_mo_codes(spark, source).collect()
+    assert sorted(found) == [(n, None, likeliest(codes)) for n, codes in asked.items()]
+
+
+@pytest.mark.parametrize("codes, expected", [("99", [(1, None, 110)]), (None, [])])
+def test_suggestions_when_no_code_is_known(spark, tables, codes, expected):
+    past = [incident(0, crm_cd=110, mocodes="01")]
+    source = tables(incidents_old=past, incidents_new=[incident(1, mocodes=codes)])
+    assert offence_codes.suggest_offence_from_mo_codes(spark, source).collect() == expected
+
+
 def test_forecasts_beat_the_year_before(spark, city):
     found = forecast.forecast_monthly_incidents(spark, city).toPandas()
     expected = duckdb_rows(
