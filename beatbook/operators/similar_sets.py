@@ -1,5 +1,9 @@
-"""Pairs of similar sets, by prefix filtering (Wang, Li and Feng, SIGMOD 2012).
+"""Pairs of similar sets, found exactly.
 
+Tiny sets meet on each subset that could be all they share, so only similar ones ever meet, however
+common their items are.
+
+Other sets have too many subsets, and use prefix filtering (Wang, Li and Feng, SIGMOD 2012).
 With each set's rarest items first, the first few items that two similar sets share lie in a short
 prefix of both. Sets meet only on those, and their whole contents are then compared. Small sets meet
 on triples of items, which few others have. Large ones have too many, and meet on single items.
@@ -11,37 +15,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.joins import join_with
+from beatbook.operators.ranking import top_n_per_group
 from beatbook.sources import scratch
 
+_LARGEST_TINY_SET = 11
 _LARGEST_SMALL_SET = 64
 _SIGNATURE_ITEMS = 3
 
 
 def similar_sets(
-    left: DataFrame, right: DataFrame, least_similarity: Fraction, least_shared: int
+    left: DataFrame,
+    right: DataFrame,
+    least_similarity: Fraction,
+    least_shared: int,
+    best: int | None = None,
 ) -> DataFrame:
     """All pairs of a ``left`` and a ``right`` set with enough ``shared`` items and ``similarity``.
 
     Each table has distinct ``members``: items without spaces, joined by spaces. The similarity is
-    Jaccard's. The tables are read several times, so they should be stored.
+    Jaccard's.
+
+    A caller that will keep only each left set's ``best`` few pairs can say how many. The right sets
+    then need a ``priority``, of which the higher wins among equally similar ones, and pairs that
+    are sure to rank lower may be left out.
     """
     if least_similarity <= 0 or least_shared < 1:
         raise ValueError("Similar sets must have something in common")
-    sides = [
-        table.select("members", F.lit(is_left).alias("is_left"))
-        for table, is_left in ((left, True), (right, False))
-    ]
-    prefixes = scratch.materialize(
-        _rarest_first(sides[0].union(sides[1]).filter(_size("members") >= least_shared))
+    ours = left.select("members", F.lit(True).alias("is_left"))
+    ranked_by = [] if best is None else ["priority"]
+    theirs = right.select("members", F.lit(False).alias("is_left"), *ranked_by)
+    sets = scratch.materialize(
+        ours.unionByName(theirs, allowMissingColumns=True)
+        .withColumn("size", _size("members"))
+        .filter(F.col("size") >= least_shared)
     )
-    signed = _signatures(prefixes, least_similarity, least_shared)
-    ours = signed.filter("is_left").select("signature", F.col("members").alias("left"))
-    theirs = signed.filter("NOT is_left").select("signature", F.col("members").alias("right"))
+    by_subset = _pairs_by_subset(sets, least_similarity, least_shared, best)
+    by_prefix = _pairs_by_prefix(sets, least_similarity, least_shared)
     shared = F.size(F.array_intersect(F.split("left", " "), F.split("right", " ")))
     either = _size("left") + _size("right") - F.col("shared")
     numerator, denominator = least_similarity.as_integer_ratio()
     return (
-        join_with(ours, theirs, ["signature"], "salted", many_to_many=True)
+        by_subset.union(by_prefix)
         .select("left", "right", shared.alias("shared"))
         .filter(F.col("shared") >= least_shared)
         .filter(F.col("shared").cast("long") * denominator >= either.cast("long") * numerator)
@@ -54,6 +68,67 @@ def _size(members: str) -> Column:
     return F.size(F.split(members, " "))
 
 
+def _spare(similarity: Fraction, least_shared: int) -> str:
+    """SQL for how many of a set's ``items`` a similar set may lack."""
+    numerator, denominator = similarity.as_integer_ratio()
+    by_share = f"(size(items) * {numerator}L + {denominator - 1}) div {denominator}"
+    return f"int(size(items) - greatest({by_share}, {least_shared}))"
+
+
+def _pairs_by_subset(
+    sets: DataFrame, similarity: Fraction, least_shared: int, best: int | None
+) -> DataFrame:
+    """The similar pairs of two tiny sets. They meet on a subset and the size of the left set.
+
+    Among the right sets that hold a subset, the ``best`` smallest outrank any other that shares no
+    more than that subset with a left set. So only they need to meet on it.
+    """
+    tiny = sets.filter(F.col("size") <= _LARGEST_TINY_SET)
+    ours = _subsets(tiny.filter("is_left"), similarity, least_shared).select(
+        F.xxhash64("subset", "size").alias("signature"), F.col("members").alias("left")
+    )
+    offered = _subsets(tiny.filter("NOT is_left"), similarity, least_shared)
+    if best is not None:
+        offered = top_n_per_group(offered, ["subset"], ["size", F.desc("priority")], best)
+    numerator, denominator = similarity.as_integer_ratio()
+    largest = f"least(kept * {denominator}L div {numerator} + kept - size, {_LARGEST_TINY_SET})"
+    left_sizes = F.expr(f"explode(sequence(kept, int({largest})))")
+    theirs = offered.withColumn("left_size", left_sizes).select(
+        F.xxhash64("subset", "left_size").alias("signature"), F.col("members").alias("right")
+    )
+    pairs = join_with(ours, theirs, ["signature"], "merge", many_to_many=best is None)
+    return pairs.select("left", "right")
+
+
+def _subsets(sets: DataFrame, similarity: Fraction, least_shared: int) -> DataFrame:
+    """Every ``subset`` that a set may share with a similar one, and how many items are ``kept``."""
+    choices = "filter(sequence(0, shiftleft(1, size) - 1), bits -> bit_count(bits) <= spare)"
+    chosen = "filter(items, (item, place) -> bit_get(omitted, place) = 0)"
+    return (
+        sets.withColumn("items", F.sort_array(F.split("members", " ")))
+        .withColumn("spare", F.expr(_spare(similarity, least_shared)))
+        .selectExpr("*", f"explode({choices}) AS omitted")
+        .withColumn("kept", F.col("size") - F.bit_count("omitted"))
+        .withColumn("subset", F.array_join(F.expr(chosen), " "))
+    )
+
+
+def _pairs_by_prefix(sets: DataFrame, similarity: Fraction, least_shared: int) -> DataFrame:
+    """The pairs that may be similar, among those in which at least one set isn't tiny."""
+    in_reach = sets.filter(F.col("size") > int(_LARGEST_TINY_SET * similarity))
+    signed = _signatures(scratch.materialize(_rarest_first(in_reach)), similarity, least_shared)
+    is_tiny = _size("members") <= _LARGEST_TINY_SET
+    ours = signed.filter("is_left").select(
+        "signature", is_tiny.alias("is_left_tiny"), F.col("members").alias("left")
+    )
+    partners = F.explode(F.when(is_tiny, F.lit([False])).otherwise(F.lit([False, True])))
+    theirs = signed.filter("NOT is_left").select(
+        "signature", partners.alias("is_left_tiny"), F.col("members").alias("right")
+    )
+    pairs = join_with(ours, theirs, ["signature", "is_left_tiny"], "merge", many_to_many=True)
+    return pairs.select("left", "right")
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     items = sets.withColumn("item", F.explode(F.split("members", " ")))
     uses = scratch.materialize(items.groupBy("item").count())
@@ -66,9 +141,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 def _signatures(sets: DataFrame, similarity: Fraction, least_shared: int) -> DataFrame:
     """A set that may be similar to both a small and a large one gets both kinds of signature."""
-    numerator, denominator = similarity.as_integer_ratio()
-    by_share = f"(size(items) * {numerator}L + {denominator - 1}) div {denominator}"
-    spare = f"int(size(items) - greatest({by_share}, {least_shared}))"
+    spare = _spare(similarity, least_shared)
 
     def combinations(chosen: DataFrame, count: int) -> DataFrame:
         grown = chosen.selectExpr("*", f"{spare} AS spare", "0L AS signature", "-1 AS place")

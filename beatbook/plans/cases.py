@@ -94,10 +94,10 @@ def similar_solved_cases(
     solved = scratch.materialize(
         top_n_per_group(cases.filter("is_solved"), ["members"], [F.desc("dr_no")], n)
         .groupBy("members")
-        .agg(F.collect_list("dr_no").alias("records"))
+        .agg(F.collect_list("dr_no").alias("records"), F.max("dr_no").alias("priority"))
     )
     asked = waiting.select(F.col("left").alias("members")).distinct()
-    pairs = similar_sets(asked, solved, Fraction(str(least_similarity)), least_shared)
+    pairs = similar_sets(asked, solved, Fraction(str(least_similarity)), least_shared, best=n)
     leads = pairs.join(solved, F.col("right") == F.col("members")).withColumn(
         "solved_dr_no", F.explode("records")
     )

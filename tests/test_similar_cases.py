@@ -1,11 +1,13 @@
 import random
 from fractions import Fraction
 
+import pytest
+
 from beatbook.operators.reshape import from_rows
 from beatbook.operators.similar_sets import similar_sets
 from beatbook.plans import cases
 from tests.builders import incident
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, most_rows_of_a_step
 
 
 def test_similar_sets_of_all_sizes_match_brute_force(spark):
@@ -50,3 +52,36 @@ def test_leads_go_by_similarity_and_then_to_the_latest_record(spark, tables):
         (1, 2, 8, 3, 0.75),
         (1, 3, 7, 3, 0.75),
     ]
+
+
+def test_a_series_of_similar_cases_is_not_paired_up_in_full(spark, tables):
+    rows = [
+        incident(n, status_cd="OP" if n < 200 else "AR", mocodes=f"a b c d e f own{n}")
+        for n in range(400)
+    ]
+    leads = cases.similar_solved_cases(spark, tables(incidents_old=rows))
+    expected = [(n, ranking, 400 - ranking, 6, 0.75) for n in range(200) for ranking in (1, 2, 3)]
+    assert sorted(leads.collect()) == expected
+    assert most_rows_of_a_step(leads) <= 10 * len(rows)
+
+
+@pytest.mark.parametrize("n, similarity, shared", [(3, 0.75, 3), (2, 0.5, 1), (5, 0.9, 4)])
+def test_leads_of_all_sizes_match_brute_force(spark, tables, n, similarity, shared):
+    rng = random.Random(0)
+    sizes = [rng.randrange(4, 18) for _ in range(500)]
+    codes = [set(rng.sample(range(size), size - rng.randrange(4))) for size in sizes]
+    rows = [
+        incident(no, status_cd="AR" if no % 2 else "OP", mocodes=" ".join(map(str, held)))
+        for no, held in enumerate(codes)
+    ]
+    expected = []
+    for no in range(0, len(codes), 2):
+        pairs = [
+            (len(codes[no] & held) / len(codes[no] | held), other, len(codes[no] & held))
+            for other, held in enumerate(codes)
+            if other % 2
+        ]
+        leads = sorted((p for p in pairs if p[0] >= similarity and p[2] >= shared), reverse=True)
+        expected += [(no, rank, p[1], p[2], p[0]) for rank, p in enumerate(leads[:n], start=1)]
+    found = cases.similar_solved_cases(spark, tables(incidents_old=rows), n, similarity, shared)
+    assert_same_rows(found.collect(), expected)
