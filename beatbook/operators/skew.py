@@ -23,7 +23,10 @@ def hot_keys(table: DataFrame, keys: Sequence[str], partitions: int) -> DataFram
     a sample, and fetched so that both sides of a join are sure to see the same ones.
     """
     slices = partitions * _SLICES_PER_PARTITION
-    sample = table.select(*keys).dropna(how="all").sample(_SAMPLE_FRACTION, seed=0)
+    # The total's keys are null, which Arrow allows of a struct only if its fields may be null too.
+    fields = table.select(*keys).schema.toNullable()
+    nullable = [F.col(key).cast(own.dataType).alias(own.name) for key, own in zip(keys, fields)]
+    sample = table.select(*nullable).dropna(how="all").sample(_SAMPLE_FRACTION, seed=0)
     largest = (
         sample.groupingSets([keys, []], *keys)
         .agg(F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total"))

@@ -117,3 +117,10 @@ def test_descent_by_nested_loop(spark, awkward):
 def test_an_unknown_method_is_an_error(spark, awkward, job):
     with pytest.raises(ValueError, match="Unknown join method"):
         job(spark, awkward, method="quick")
+
+
+def test_a_hot_key_may_be_a_struct_with_a_field_that_is_never_null(spark):
+    left = spark.range(2000).select("id", F.struct((F.col("id") < 500).alias("low")).alias("key"))
+    right = spark.range(1).select(F.struct(F.lit(True).alias("low")).alias("key"))
+    found = join_with(left, right, ["key"], "salted").collect()
+    assert sorted(row.id for row in found) == list(range(500))
