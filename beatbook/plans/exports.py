dedup_incident_records: shuffle whole rows only for repeated records

Symptom: Keeping one row per record shuffled 395 MB, written and read, for 65 MB of input.
Evidence: One exchange carried 2,129,144 rows of all 28 columns, sorted on both sides of it, although only about 1% of the rows repeat a record.
Fix: Count the record numbers alone, broadcast hash ranges of the repeated ones (2^20 rows at most, at any size), and send only the rows in those ranges through latest_per_key; the rest are written where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 592 s, shuffle 4.08 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.46 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 705 -> 134 MB; at 6 GB of input CPU 2487 -> 2062 s, shuffle 24.46 -> 3.61 GB, spill 10.78 -> 0.00 GB, read 4.75 -> 8.77 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 1 GB of input CPU 591 -> 518 s, shuffle 4.03 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.43 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 705 -> 134 MB.

@@ -7,6 +7,7 @@ from beatbook import schemas
 from beatbook.functions.dates import day_of, year_of
 from beatbook.operators.aggregates import count_as, latest_per_key
 from beatbook.operators.numbering import number_rows
+from beatbook.operators.repeated_keys import split_by_repeats
 from beatbook.sources import filesystem, scratch
 from beatbook.sources.tables import Source, read_incidents
 
@@ -70,12 +71,15 @@ def unify_shards_by_year(
 def dedup_incident_records(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Write one whole row per record number: the most recently reported, then the newer shard's."""
+    """Write one whole row per record number: the most recently reported, then the newer shard's.
+
+    Most records have a single row, which is written where it is read.
+    """
     incidents = read_incidents(spark, source, with_shard=True).withColumns(
         {"report_day": day_of("date_rptd"), "is_newer_shard": F.col("shard") == "new"}
     )
-    kept = latest_per_key(
-        incidents, ["dr_no"], ["report_day", "is_newer_shard"], count_as("copies")
-    ).drop("is_newer_shard")
-    stored = scratch.materialize(kept, target)
+    alone, others = split_by_repeats(incidents, ["dr_no"])
+    latest = latest_per_key(others, ["dr_no"], ["report_day", "is_newer_shard"], count_as("copies"))
+    kept = alone.withColumn("copies", F.lit(1).cast("long")).unionByName(latest)
+    stored = scratch.materialize(kept.drop("is_newer_shard"), target)
     return stored.select("dr_no", "shard", "report_day", "status_cd", "copies")

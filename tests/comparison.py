@@ -2,11 +2,14 @@
 
 import io
 import math
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from beatbook import schemas
 
@@ -91,3 +94,28 @@ def most_rows_of_a_step(collected: DataFrame) -> int:
             yield from counts(step.children().apply(place))
 
     return max(counts(collected._jdf.queryExecution().executedPlan()))
+
+
+class Shuffled(NamedTuple):
+    """A number of rows, and their compressed size in bytes."""
+
+    rows: int
+    size: int
+
+
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> Shuffled:
+    """What all the stages of a job write to shuffles, those of its stored steps included."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    runs = [core.statusStore().lastStageAttempt(stage) for stage in stages]
+    return Shuffled(
+        sum(run.shuffleWriteRecords() for run in runs), sum(run.shuffleWriteBytes() for run in runs)
+    )

@@ -10,6 +10,7 @@ from beatbook.operators.centres import Centre, with_cheapest_centre
 from beatbook.operators.components import label_components
 from beatbook.operators.numbering import number_rows
 from beatbook.operators.periods import state_periods
+from beatbook.operators.repeated_keys import split_by_repeats
 from beatbook.operators.reshape import from_rows
 from beatbook.operators.statements import run_sql
 from tests import brute_force
@@ -60,6 +61,15 @@ def test_the_latest_row_is_kept_whole(spark):
     assert set(kept.collect()) == {(1, 5, "a", None, 3), (2, None, None, None, 1)}
 
 
+@pytest.mark.parametrize("buckets, least_alone", [(1, 0), (64, 300), (2**20, 450)])
+def test_no_repeated_key_is_taken_to_be_alone(spark, buckets, least_alone):
+    keys = [*range(500), *range(0, 500, 10), None, None]
+    table = from_rows(spark, [*enumerate(keys)], "place int, k long")
+    alone, others = (part.collect() for part in split_by_repeats(table, ["k"], buckets))
+    assert sorted(alone + others) == [*enumerate(keys)]
+    assert len(alone) >= least_alone and all(keys.count(row.k) == 1 for row in alone)
+
+
 def test_weighted_medians_are_exact(spark):
     rng = random.Random(3)
     values = {

@@ -1,6 +1,8 @@
 """What the loading, exporting and updating jobs leave behind, also when they are cut short."""
 
-from datetime import datetime
+import random
+from collections import Counter
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from beatbook.plans import exports, ingest, months, station_distance, updates, u
 from beatbook.sources import filesystem
 from beatbook.sources.tables import read_incidents, read_table
 from tests.builders import INCIDENT_HEADER, archive, csv_line, incident, update
-from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, shuffled_by
 
 
 @pytest.fixture
@@ -149,6 +151,31 @@ def test_deduplicated_records_are_whole_input_rows(spark, awkward, tmp_path):
     assert kept.exceptAll(read_incidents(spark, awkward, with_shard=True)).isEmpty()
 
 
+def test_records_with_one_row_are_not_shuffled_whole(spark, tables):
+    # Notes that don't compress, made up for the test.
+    notes = [random.Random(n).randbytes(500).hex() for n in range(2000)]
+    rows = [incident(n, address=note) for n, note in enumerate(notes)]
+    source = tables(incidents_old=rows, incidents_new=rows[:20])
+    shuffled = shuffled_by(spark, lambda: exports.dedup_incident_records(spark, source).collect())
+    assert 0 < shuffled.size < sum(map(len, notes)) / 10
+
+
+def test_deduplication_counts_lone_repeated_and_unnumbered_rows(spark, tables, tmp_path):
+    old = [incident(1), incident(2, date_rptd="01/02/2020"), incident(None), *[incident(3)] * 50]
+    new = [incident(2, date_rptd="soon"), incident(None, status_cd="AR"), incident(3), {"dr_no": 4}]
+    source, target = tables(incidents_old=old, incidents_new=new), str(tmp_path / "out")
+    assert Counter(map(tuple, exports.dedup_incident_records(spark, source, target).collect())) == {
+        (1, "old", None, None, 1): 1,
+        (2, "old", date(2020, 1, 2), None, 2): 1,
+        (3, "new", None, None, 51): 1,
+        (4, "new", None, None, 1): 1,
+        (None, "new", None, "AR", 2): 1,
+    }
+    written = spark.read.parquet(target)
+    assert written.columns == [*schemas.INCIDENTS, "shard", "report_day", "copies"]
+    assert exports.dedup_incident_records(spark, tables()).collect() == []
+
+
 def test_the_report_file_has_the_returned_lines_in_order(spark, awkward, tmp_path):
     lines = station_distance.division_distance_report(spark, awkward, str(tmp_path / "out"))
     written = "".join(path.read_text("utf-8") for path in sorted(tmp_path.glob("out/*.txt")))
