similar_solved_cases: shuffle fewer copies of each case's codes

Symptom: Finding leads shuffled 213 MB, written and read, for 65 MB of input.
Evidence: Code sets were shuffled once for each of their subsets (98 MB in three exchanges), and the codes of all 2.15 million rows once more to merge the few cases that have several rows (61 MB).
Fix: Send a set once for each pair of codes that its subsets can begin with and list the subsets in the joining task, keeping the salted join for pairs that would crowd a task; merge only the rows whose record number may be repeated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 779 -> 783 s, shuffle 2.40 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.12 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 294 -> 161 MB; at 6 GB of input CPU 2545 -> 2413 s, shuffle 13.76 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 6.27 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 1174 -> 713 MB; with hot keys, at 1 GB of input CPU 762 -> 843 s, shuffle 2.40 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.12 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 294 -> 161 MB.

@@ -1,7 +1,8 @@
 """Pairs of similar sets, found exactly.
 
 Tiny sets meet on each subset that could be all they share, so only similar ones ever meet, however
-common their items are.
+common their items are. A set's many subsets have few different heads, their first two items, so
+the sets are brought together by those.
 
 Other sets have too many subsets, and use prefix filtering (Wang, Li and Feng, SIGMOD 2012).
 With each set's rarest items first, the first few items that two similar sets share lie in a short
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.joins import join_with
 from beatbook.operators.ranking import top_n_per_group
+from beatbook.operators.skew import hot_keys, shuffle_partitions
 from beatbook.sources import scratch
 
 _LARGEST_TINY_SET = 11
 _LARGEST_SMALL_SET = 64
+_HEAD_ITEMS = 2
 _SIGNATURE_ITEMS = 3
+# Sets turn into more rows after their shuffle, so they are dealt more finely than other rows.
+_TASKS_PER_PARTITION = 2
 
 
 def similar_sets(
@@ -68,11 +73,11 @@ def _size(members: str) -> Column:
     return F.size(F.split(members, " "))
 
 
-def _spare(similarity: Fraction, least_shared: int) -> str:
-    """SQL for how many of a set's ``items`` a similar set may lack."""
+def _spare(size: str, similarity: Fraction, least_shared: int) -> str:
+    """SQL for how many items of a set of that size a similar set may lack."""
     numerator, denominator = similarity.as_integer_ratio()
-    by_share = f"(size(items) * {numerator}L + {denominator - 1}) div {denominator}"
-    return f"int(size(items) - greatest({by_share}, {least_shared}))"
+    by_share = f"({size} * {numerator}L + {denominator - 1}) div {denominator}"
+    return f"int({size} - greatest({by_share}, {least_shared}))"
 
 
 def _pairs_by_subset(
@@ -80,39 +85,89 @@ def _pairs_by_subset(
 ) -> DataFrame:
     """The similar pairs of two tiny sets. They meet on a subset and the size of the left set.
 
-    Among the right sets that hold a subset, the ``best`` smallest outrank any other that shares no
-    more than that subset with a left set. So only they need to meet on it.
+    A set is shuffled once for each head, and lists its subsets in that head's task. Only the
+    subsets of a head that would crowd its task are shuffled one by one.
     """
-    tiny = sets.filter(F.col("size") <= _LARGEST_TINY_SET)
-    ours = _subsets(tiny.filter("is_left"), similarity, least_shared).select(
-        F.xxhash64("subset", "size").alias("signature"), F.col("members").alias("left")
-    )
-    offered = _subsets(tiny.filter("NOT is_left"), similarity, least_shared)
-    if best is not None:
-        offered = top_n_per_group(offered, ["subset"], ["size", F.desc("priority")], best)
-    numerator, denominator = similarity.as_integer_ratio()
-    largest = f"least(kept * {denominator}L div {numerator} + kept - size, {_LARGEST_TINY_SET})"
-    left_sizes = F.expr(f"explode(sequence(kept, int({largest})))")
-    theirs = offered.withColumn("left_size", left_sizes).select(
-        F.xxhash64("subset", "left_size").alias("signature"), F.col("members").alias("right")
+
+    def sides(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        subsets = _subsets(heads, similarity, least_shared)
+        ours = subsets.filter("is_left").withColumn("signature", F.xxhash64("subset", "size"))
+        offered = subsets.filter("NOT is_left").withColumnRenamed("members", "right")
+        return ours.withColumnRenamed("members", "left"), offered
+
+    partitions = shuffle_partitions(sets.sparkSession)
+    tasks = partitions * _TASKS_PER_PARTITION
+    tiny = _heads(sets.filter(F.col("size") <= _LARGEST_TINY_SET), similarity, least_shared)
+    hot = F.broadcast(hot_keys(_subsets(tiny, similarity, least_shared), ["head"], partitions))
+
+    ours, offered = sides(
+        tiny.join(hot, "head", "left_anti")
+        .withColumn("task", F.pmod("head", F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
     )
-    pairs = join_with(ours, theirs, ["signature"], "merge", many_to_many=best is None)
-    return pairs.select("left", "right")
+    # Trimming by the join's own keys first lets both steps share one sort.
+    theirs = _best_offers(_signed(offered, similarity), ["signature", "task", "subset"], best)
+    in_place = ours.join(theirs.hint("merge"), ["signature", "task"])
+
+    ours, offered = sides(tiny.join(hot, "head", "left_semi"))
+    theirs = _signed(_best_offers(offered, ["subset"], best), similarity)
+    spread = join_with(ours, theirs, ["signature"], "merge", many_to_many=best is None)
+    return in_place.select("left", "right").union(spread.select("left", "right"))
+
 
+def _best_offers(offered: DataFrame, keys: list[str], best: int | None) -> DataFrame:
+    """The right sets that need to meet on each subset.
 
-def _subsets(sets: DataFrame, similarity: Fraction, least_shared: int) -> DataFrame:
-    """Every ``subset`` that a set may share with a similar one, and how many items are ``kept``."""
-    choices = "filter(sequence(0, shiftleft(1, size) - 1), bits -> bit_count(bits) <= spare)"
-    chosen = "filter(items, (item, place) -> bit_get(omitted, place) = 0)"
+    Among those that hold it, the ``best`` smallest outrank any other that shares no more than that
+    subset with a left set.
+    """
+    if best is None:
+        return offered
+    return top_n_per_group(offered, keys, ["size", F.desc("priority")], best)
+
+
+def _signed(offered: DataFrame, similarity: Fraction) -> DataFrame:
+    """Give a right set's subset a ``signature`` for each size that a similar left set may have."""
+    numerator, denominator = similarity.as_integer_ratio()
+    largest = f"least(kept * {denominator}L div {numerator} + kept - size, {_LARGEST_TINY_SET})"
+    sized = offered.withColumn("left_size", F.expr(f"explode(sequence(kept, int({largest})))"))
+    return sized.withColumn("signature", F.xxhash64("subset", "left_size"))
+
+
+def _heads(sets: DataFrame, similarity: Fraction, least_shared: int) -> DataFrame:
+    """Every ``head`` that a set's subsets have, with a bit for each item ``skipped`` on the way."""
+    spare = _spare("size", similarity, least_shared)
+    grown = _with_items(sets).selectExpr("*", "0L AS head", "0 AS chosen", "-1 AS place")
+    for taken in range(min(_HEAD_ITEMS, least_shared)):
+        grown = (
+            grown.withColumn("place", F.expr(f"explode(sequence(place + 1, {spare} + {taken}))"))
+            .withColumn("head", F.expr("xxhash64(head, items[place])"))
+            .withColumn("chosen", F.expr("chosen + shiftleft(1, place)"))
+        )
+    return grown.selectExpr(*sets.columns, "head", "shiftleft(2, place) - 1 - chosen AS skipped")
+
+
+def _subsets(heads: DataFrame, similarity: Fraction, least_shared: int) -> DataFrame:
+    """Every ``subset`` with that head that a set may share, and how many items are ``kept``."""
+    passed = f"{min(_HEAD_ITEMS, least_shared)} + bit_count(skipped)"
+    endings = f"sequence(skipped, shiftleft(1, size) - 1, shiftleft(1, {passed}))"
+    chosen = [
+        F.when(F.bit_get("omitted", F.lit(place)) == 0, F.get("items", place))
+        for place in range(_LARGEST_TINY_SET)
+    ]
     return (
-        sets.withColumn("items", F.sort_array(F.split("members", " ")))
-        .withColumn("spare", F.expr(_spare(similarity, least_shared)))
-        .selectExpr("*", f"explode({choices}) AS omitted")
+        _with_items(heads)
+        .withColumn("spare", F.expr(_spare("size", similarity, least_shared)))
+        .selectExpr("*", f"explode(filter({endings}, bits -> bit_count(bits) <= spare)) AS omitted")
         .withColumn("kept", F.col("size") - F.bit_count("omitted"))
-        .withColumn("subset", F.array_join(F.expr(chosen), " "))
+        .withColumn("subset", F.concat_ws(" ", *chosen))
     )
 
 
+def _with_items(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("items", F.sort_array(F.split("members", " ")))
+
+
 def _pairs_by_prefix(sets: DataFrame, similarity: Fraction, least_shared: int) -> DataFrame:
     """The pairs that may be similar, among those in which at least one set isn't tiny."""
     in_reach = sets.filter(F.col("size") > int(_LARGEST_TINY_SET * similarity))
@@ -141,7 +196,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 def _signatures(sets: DataFrame, similarity: Fraction, least_shared: int) -> DataFrame:
     """A set that may be similar to both a small and a large one gets both kinds of signature."""
-    spare = _spare(similarity, least_shared)
+    spare = _spare("size(items)", similarity, least_shared)
 
     def combinations(chosen: DataFrame, count: int) -> DataFrame:
         grown = chosen.selectExpr("*", f"{spare} AS spare", "0L AS signature", "-1 AS place")

@@ -9,6 +9,7 @@ from beatbook.functions.codes import ARREST_MADE, OPEN_CASE, method_codes
 from beatbook.operators.aggregates import count_as, latest_per_key, sum_of
 from beatbook.operators.joins import join_with
 from beatbook.operators.ranking import top_n_per_group
+from beatbook.operators.repeated_keys import split_by_repeats
 from beatbook.operators.similar_sets import similar_sets
 from beatbook.plans.updates import PRECEDENCE
 from beatbook.sources import scratch
@@ -110,14 +111,24 @@ def similar_solved_cases(
 def _cases(incidents: DataFrame, least_codes: int) -> DataFrame:
     """The open and the solved cases that have enough codes, with these joined as ``members``."""
     status = F.col("status_cd")
-    return (
-        incidents.select("dr_no", status, F.explode_outer(method_codes()).alias("code"))
+    rows = incidents.select(
+        "dr_no",
+        method_codes().alias("codes"),
+        status.eqNullSafe(OPEN_CASE).alias("is_open"),
+        status.eqNullSafe(ARREST_MADE).alias("is_solved"),
+    )
+    alone, others = split_by_repeats(rows, ["dr_no"])
+    merged = (
+        others.withColumn("code", F.explode_outer("codes"))
         .groupBy("dr_no")
         .agg(
             F.sort_array(F.collect_set("code")).alias("codes"),
-            F.every(status.eqNullSafe(OPEN_CASE)).alias("is_open"),
-            F.some(status.eqNullSafe(ARREST_MADE)).alias("is_solved"),
+            F.every("is_open").alias("is_open"),
+            F.some("is_solved").alias("is_solved"),
         )
-        .filter((F.size("codes") >= least_codes) & (F.col("is_open") | F.col("is_solved")))
+    )
+    return (
+        alone.unionByName(merged)
+        .filter((F.col("is_open") | F.col("is_solved")) & (F.size("codes") >= least_codes))
         .select("dr_no", "is_open", "is_solved", F.array_join("codes", " ").alias("members"))
     )

@@ -7,7 +7,7 @@ from beatbook.operators.reshape import from_rows
 from beatbook.operators.similar_sets import similar_sets
 from beatbook.plans import cases
 from tests.builders import incident
-from tests.comparison import assert_same_rows, most_rows_of_a_step
+from tests.comparison import assert_same_rows, most_rows_of_a_step, shuffled_by
 
 
 def test_similar_sets_of_all_sizes_match_brute_force(spark):
@@ -85,3 +85,42 @@ def test_leads_of_all_sizes_match_brute_force(spark, tables, n, similarity, shar
         expected += [(no, rank, p[1], p[2], p[0]) for rank, p in enumerate(leads[:n], start=1)]
     found = cases.similar_solved_cases(spark, tables(incidents_old=rows), n, similarity, shared)
     assert_same_rows(found.collect(), expected)
+
+
+def test_subsets_are_listed_after_the_shuffle(spark, as_on_a_cluster):
+    rng = random.Random(0)
+    sets = [" ".join(map(str, rng.sample(range(1000), 8))) for _ in range(1000)]
+    left, right = (from_rows(spark, [*zip(side)], "members string") for side in (sets, sets[:200]))
+    found = []
+    shuffled = shuffled_by(
+        spark, lambda: found.extend(similar_sets(left, right, Fraction(3, 4), 3).collect())
+    )
+    assert_same_rows(found, [(members, members, 8, 1.0) for members in sets[:200]])
+    # A set of eight has 37 subsets of six or more, and they have six heads.
+    assert 0 < shuffled.rows < 12 * 1200
+
+
+def test_leads_are_found_under_both_common_and_rare_first_codes(spark, tables, as_on_a_cluster):
+    codes = [f"a b c{n} d{n}" if n % 2 else f"a{n} b{n} c{n} d{n}" for n in range(3000)]
+    rows = [incident(n, status_cd="OP", mocodes=held) for n, held in enumerate(codes)]
+    rows += [incident(n + 5000, status_cd="AR", mocodes=codes[n] + " e") for n in range(100)]
+    found = cases.similar_solved_cases(spark, tables(incidents_old=rows)).collect()
+    assert sorted(found) == [(n, 1, n + 5000, 4, 0.8) for n in range(100)]
+
+
+def test_the_codes_of_lone_closed_cases_are_not_shuffled(spark, tables):
+    # Codes that don't compress, made up for the test.
+    codes = [random.Random(n).randbytes(500).hex(" ", 50) for n in range(2000)]
+    rows = [incident(n, status_cd="CO", mocodes=held) for n, held in enumerate(codes)]
+    source = tables(incidents_old=rows)
+    shuffled = shuffled_by(spark, lambda: cases.similar_solved_cases(spark, source).collect())
+    assert 0 < shuffled.size < sum(map(len, codes)) / 10
+
+
+def test_rows_of_a_case_are_merged_across_shards_and_without_a_number(spark, tables):
+    old = [(None, "OP", "a b"), (1, "OP", " c b  a a"), (2, "AR", "a"), (3, "OP", None)]
+    new = [(None, "OP", "c"), (2, "CO", "b c"), (4, None, "a b c"), *[(5, "OP", "a b c")] * 2]
+    old, new = ([incident(n, status_cd=s, mocodes=m) for n, s, m in rows] for rows in (old, new))
+    found = cases.similar_solved_cases(spark, tables(incidents_old=old, incidents_new=new))
+    assert_same_rows(found.collect(), [(n, 1, 2, 3, 1.0) for n in (None, 1, 5)])
+    assert cases.similar_solved_cases(spark, tables()).collect() == []
