@@ -5,9 +5,11 @@ n-gram of every document is counted, and none is pruned.
 
 The model is stored as sorted arrays of hashes and logarithms, in shards of bounded size. A shard
 has all n-grams whose contexts end in certain two bytes, and a copy of the shorter ones, so it can
-back off alone (Brants et al., EMNLP 2007). One more shard repeats the commonest n-grams.
+back off alone (Brants et al., EMNLP 2007). One more shard repeats the n-grams that will be looked
+up most often.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import run_offsets
+from beatbook.llm.arrays import even_slices, run_offsets
 from beatbook.llm.batches import binary_array, text_slices
 from beatbook.llm.columns import text_or_empty
 from beatbook.llm.grouping import settle
 from beatbook.llm.ngram_arrays import SYMBOLS, entry_hashes, shard_of, text_ngrams
 from beatbook.operators.joins import join_with
+from beatbook.operators.skew import shuffle_partitions
 
 ORDER = 5
 SHARD_ENTRIES = 2**18
@@ -33,6 +36,9 @@ COMMON_SHARD = -1
 # For counts of one, two and more, where too few n-grams occur to estimate a discount.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _COUNTED_AT_ONCE = 2**21
+_RELEASED_AT_ONCE = 2**16
+# As many n-grams as can differ in just their first and last byte, which must share a task.
+_NGRAMS_PER_TASK = SYMBOLS**2
 
 
 @dataclass(frozen=True)
@@ -40,12 +46,14 @@ class LanguageModel:
     """A fitted model, whose tables lie in the shared folder.
 
     ``arrays`` has sorted runs of ``hashes`` and ``values`` for each ``language`` and ``shard``.
-    ``languages`` tells how many ``shards`` each has.
+    ``languages`` tells how many ``shards`` each has. ``unseen`` has the ``log`` that a ``language``
+    backs off to for each ``gram`` that it lacks but will often be asked for.
     """
 
     order: int
     arrays: DataFrame
     languages: DataFrame
+    unseen: DataFrame
 
 
 def fit_language_model(
@@ -54,31 +62,34 @@ def fit_language_model(
     language: Column | str = "lang",
     shard_entries: int = SHARD_ENTRIES,
     common_entries: int = COMMON_ENTRIES,
+    judge: Column | str | None = None,
 ) -> LanguageModel:
     """Learn a model for each value of the language column, null too, from every whole ``text``.
 
     Up to ``common_entries`` n-grams will be broadcast, which changes the cost but never a score.
+    They are the commonest of these documents, as scored in their own language or, if they will be
+    scored in another, in that of the ``judge`` column.
+
     A null text counts as empty, and a repeated row as often as it comes.
     """
     if not 2 <= order <= 7:
         raise ValueError("An n-gram must have from 2 to 7 bytes")
-    partial_counts = documents.select(language_key(language), text_or_empty()).mapInArrow(
-        partial(_count_ngrams, order=order), "language long, gram long, count long"
-    )
-    # The tasks have already added up their own rows, so these go straight to the shuffle.
-    counts = settle(
-        partial_counts.repartition("language", "gram")
-        .groupBy("language", "gram")
-        .agg(F.sum("count").alias("count"))
+    keys = language_key(language), language_key(language if judge is None else judge).alias("judge")
+    partial_counts = documents.select(*keys, text_or_empty()).mapInArrow(
+        partial(_count_ngrams, order=order), "language long, judge long, gram long, count long"
     )
+    counts = settle(_add_up(partial_counts))
     # All shorter n-grams and all contexts together are about as many as the longest n-grams.
     shards = F.ceil(2 * F.count("*") / shard_entries).alias("shards")
-    languages = settle(counts.groupBy("language").agg(shards))
-    entries = _estimate(counts, order, _least_common_count(counts, common_entries))
-    arrays = join_with(entries, languages, ["language"]).mapInArrow(
+    languages = settle(counts.filter("count > 0").groupBy("language").agg(shards))
+    is_common = F.col("lookups") >= _least_common_lookups(counts, common_entries)
+    longest = counts.select("language", "gram", "count", is_common.alias("is_common"))
+    estimates = _estimate(longest.filter("count > 0 OR is_common"), order)
+    arrays = join_with(_entries(estimates), languages, ["language"]).mapInArrow(
         _sort_entries, "language long, shard long, hashes binary, values binary"
     )
-    return LanguageModel(order, settle(arrays), languages)
+    unseen = estimates.filter("is_common AND count = 0").select("language", "gram", "log")
+    return LanguageModel(order, settle(arrays), languages, unseen)
 
 
 def language_key(language: Column | str) -> Column:
@@ -86,38 +97,106 @@ def language_key(language: Column | str) -> Column:
     return F.xxhash64(language).alias("language")
 
 
-def _estimate(counts: DataFrame, order: int, least_common: int) -> DataFrame:
-    """The logarithms of each n-gram's probability and of each context's back-off weight."""
+def _add_up(partial_counts: DataFrame) -> DataFrame:
+    """Each n-gram's ``count`` in a language's texts, and its ``lookups`` by those that it judges.
+
+    The tasks have already added up their own rows, so these go straight to the shuffle. N-grams
+    that back off to the same one stay together, where they compress well and are easily counted.
+    """
     shorter = F.shiftright("gram", 8)
-    levels = [counts.withColumn("length", F.lit(order))]
+    roles = "stack(2, language, count, 0L, judge, 0L, count) AS (language, count, lookups)"
+    # A row adds to two groups, so twice the partitions keep a task's groups as few.
+    partitions = 2 * shuffle_partitions(partial_counts.sparkSession)
+    return (
+        partial_counts.repartition(partitions, shorter)
+        .selectExpr("gram", roles)
+        .groupBy(shorter.alias("shorter"), "language", "gram")
+        .agg(F.sum("count").alias("count"), F.sum("lookups").alias("lookups"))
+        .drop("shorter")
+    )
+
+
+def _estimate(longest: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every ``length``, as :func:`_interpolate` gives them."""
+    shorter = F.shiftright("gram", 8).alias("gram")
+    levels = [longest.withColumn("length", F.lit(order))]
     for length in range(order - 1, 0, -1):
-        continuations = levels[-1].groupBy("language", shorter.alias("gram")).count()
-        levels.append(continuations.withColumn("length", F.lit(length)))
-    grams = levels[0].union(settle(reduce(DataFrame.union, levels[1:])))
-
-    discount = F.col("discounts")[(F.least("count", F.lit(3)) - 1).cast("int")]
-    same_context = Window.partitionBy("language", "length", "context")
-    total = F.sum("count").over(same_context)
-    shares = settle(
-        join_with(grams, settle(_discounts(grams)), ["language", "length"])
-        .withColumn("context", F.expr("gram & (shiftleft(1L, 8 * (length - 1)) - 1)"))
-        .withColumn("own", (F.col("count") - discount) / total)
-        .withColumn("weight", F.sum(discount).over(same_context) / total)
-        .withColumn("leads", F.col("gram") == F.min("gram").over(same_context))
-        .withColumn("is_common", (F.col("length") == order) & (F.col("count") >= least_common))
-        .drop("count", "discounts")
+        continuations = levels[-1].groupBy("language", shorter)
+        counts = settle(continuations.agg(F.expr("count_if(count > 0) AS count")))
+        levels.append(counts.withColumns({"is_common": F.lit(False), "length": F.lit(length)}))
+    discounts = settle(_discounts(reduce(DataFrame.union, levels)))
+
+    uniform = {"value": F.lit(1 / SYMBOLS), "log": F.lit(-math.log(SYMBOLS))}
+    known = discounts.filter("length = 1").selectExpr("language", "0L AS gram").withColumns(uniform)
+    found = []
+    for length, grams in enumerate(reversed(levels), start=1):
+        level = join_with(_with_lower(grams, known, length), discounts, ["language", "length"])
+        known = settle(_interpolate(level, length))
+        found.append(known)
+    return reduce(DataFrame.union, found)
+
+
+def _context(gram: Column, length: int) -> Column:
+    """An n-gram of that length without its last byte."""
+    return gram.bitwiseAND(SYMBOLS ** max(length - 1, 0) - 1)
+
+
+def _with_lower(grams: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """Give n-grams the ``lower`` value and ``lower_log`` of the known ones that they back off to.
+
+    An n-gram's ``task`` goes by its bytes between the first and the last. Both the shorter n-gram
+    and all n-grams of its context have those too, so one shuffle serves this join and the contexts.
+    """
+    tasks = grams.count() // _NGRAMS_PER_TASK + 1
+
+    def dealt(table: DataFrame, shorter: Column) -> DataFrame:
+        task = F.pmod(F.hash("language", _context(shorter, length - 1)), F.lit(tasks))
+        placed = table.withColumn("task", task).repartitionById(tasks, "task")
+        return placed.withColumn("shorter", shorter)
+
+    keys = ["shorter", "language", "task"]
+    lower = dealt(known, F.col("gram")).selectExpr(*keys, "value AS lower", "log AS lower_log")
+    return dealt(grams, F.shiftright("gram", 8)).join(lower.hint("merge"), keys)
+
+
+def _interpolate(level: DataFrame, length: int) -> DataFrame:
+    """Each n-gram's probability as ``value`` and ``log``, and the ``weight`` of its ``context``.
+
+    One n-gram ``leads`` each context. One without a count has only the ``log`` that a lookup would
+    add up from the stored logarithms, and a context without any count has no weight.
+    """
+    count, is_seen = F.col("count"), F.col("count") > 0
+    discount = F.when(is_seen, F.col("discounts")[(F.least(count, F.lit(3)) - 1).cast("int")])
+    same_context = Window.partitionBy("context", "language", "task")
+    total = F.sum(count).over(same_context)
+    shares = {
+        "own": F.try_divide(count - discount, total),
+        "weight": F.try_divide(F.sum(discount).over(same_context), total),
+        "leads": F.col("gram") == F.min("gram").over(same_context),
+    }
+    backed_off = F.zeroifnull(_stored_log("weight")) + F.col("lower_log")
+    return (
+        level.withColumn("context", _context(F.col("gram"), length))
+        .withColumns(shares)
+        .withColumn("value", F.expr("own + weight * lower"))
+        .withColumn("log", F.when(is_seen, _stored_log("value")).otherwise(backed_off))
+        .drop("shorter", "task", "lower", "lower_log", "discounts", "own")
     )
 
-    level, found = shares.filter("length = 1").withColumn("lower", F.lit(1 / SYMBOLS)), []
-    for length in range(1, order + 1):
-        known = level.selectExpr("*", "own + weight * lower AS value", "false AS is_context")
-        found.append(known.select("language", "length", "gram", "value", "is_context", "is_common"))
-        longer = shares.filter(F.col("length") == length + 1).withColumn("shorter", shorter)
-        lower = known.select("language", "gram", "value").toDF("language", "shorter", "lower")
-        level = longer.join(lower, ["language", "shorter"])
-    contexts = shares.filter("leads")
-    found.append(contexts.selectExpr("language", "length", "context", "weight", "true", "false"))
-    return reduce(DataFrame.union, found).withColumn("value", F.log("value").cast("float"))
+
+def _stored_log(value: str) -> Column:
+    return F.log(value).cast("float")
+
+
+def _entries(estimates: DataFrame) -> DataFrame:
+    """The logarithms of each n-gram's probability and of each context's back-off weight."""
+    grams = estimates.filter("count > 0").selectExpr(
+        "language", "length", "gram", "value", "false AS is_context", "is_common"
+    )
+    contexts = estimates.filter("leads AND weight IS NOT NULL").selectExpr(
+        "language", "length", "context", "weight", "true", "false"
+    )
+    return grams.union(contexts).withColumn("value", _stored_log("value"))
 
 
 def _discounts(grams: DataFrame) -> DataFrame:
@@ -131,9 +210,10 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("language", "length").agg(F.array(*discounts).alias("discounts"))
 
 
-def _least_common_count(counts: DataFrame, entries: int) -> int:
-    """The least power of two that no more than so many n-grams' counts reach."""
-    magnitudes = counts.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect()
+def _least_common_lookups(counts: DataFrame, entries: int) -> int:
+    """The least power of two that no more than so many n-grams' lookups reach."""
+    wanted = counts.filter("lookups > 0")
+    magnitudes = wanted.groupBy(F.length(F.bin("lookups"))).agg(F.count("*")).collect()
     for bits, grams in sorted(magnitudes, reverse=True):
         if (entries := entries - grams) < 0:
             return 2**bits
@@ -144,25 +224,28 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
     """Count a task's n-grams, and pass the counts on whenever they grow many."""
     held = defaultdict(lambda: (np.empty(0, np.int64), np.empty(0, np.int64)))
 
-    def add(language: int, texts: pa.Array) -> None:
+    def add(key: tuple[int, int], texts: pa.Array) -> None:
         new = np.unique(text_ngrams(texts, order)[0].view(np.int64), return_counts=True)
-        grams, counts = map(np.concatenate, zip(held[language], new))
+        grams, counts = map(np.concatenate, zip(held[key], new))
         merged = np.argsort(grams, kind="stable")
         firsts = run_offsets(grams[merged])[:-1]
-        held[language] = grams[merged[firsts]], np.add.reduceat(counts[merged], firsts)
+        held[key] = grams[merged[firsts]], np.add.reduceat(counts[merged], firsts)
 
     def release() -> Iterator[pa.RecordBatch]:
         while held:
-            language, (grams, counts) = held.popitem()
-            keys = np.full(len(grams), language)
-            yield pa.record_batch({"language": keys, "gram": grams, "count": counts})
+            key, (grams, counts) = held.popitem()
+            for at in even_slices(len(grams), _RELEASED_AT_ONCE):
+                language, judge = (np.full(len(grams[at]), part) for part in key)
+                yield pa.record_batch(
+                    {"language": language, "judge": judge, "gram": grams[at], "count": counts[at]}
+                )
 
     for batch in batches:
-        languages = batch["language"].to_numpy()
-        for language in np.unique(languages):
-            texts = batch["text"].filter(languages == language)
+        languages, judges = batch["language"].to_numpy(), batch["judge"].to_numpy()
+        for language, judge in set(zip(languages, judges)):
+            texts = batch["text"].filter((languages == language) & (judges == judge))
             for rows in text_slices(texts, _COUNTED_AT_ONCE):
-                add(language, texts[rows])
+                add((language, judge), texts[rows])
                 if sum(len(grams) for grams, _ in held.values()) > _COUNTED_AT_ONCE:
                     yield from release()
     yield from release()

@@ -1,7 +1,7 @@
 """Scoring texts with a sharded language model of any size.
 
-The bounded shard of the commonest n-grams is sent to every task, and answers most lookups there.
-The other n-grams travel to their own shards, so every score is exact.
+A bounded number of the commonest n-grams, whether the model has seen them or not, are sent to every
+task and answer most lookups there. The others travel to their own shards, so every score is exact.
 """
 
 from collections.abc import Iterator
@@ -60,15 +60,19 @@ def score_documents(
 def _score_common_ngrams(model: LanguageModel, language: Column) -> Column:
     """The summed ``log`` of a text's common n-grams, and the ``rare`` ones that are left."""
     stored = model.arrays.filter(F.col("shard") == COMMON_SHARD).toArrow().to_batches()
-    shared = model.arrays.sparkSession.sparkContext.broadcast(tuple(merge_runs(stored)))
+    tables = tuple(merge_runs(stored)), tuple(_unseen_ngrams(model))
+    shared = model.arrays.sparkSession.sparkContext.broadcast(tables)
     order = model.order
 
     def score_block(languages: np.ndarray, texts: pa.Array) -> pa.StructArray:
         grams, sizes = text_ngrams(texts, order)
-        common, keys = SortedHashes(*shared.value), np.repeat(languages, sizes)
-        logs, offsets = np.empty(len(grams), np.float32), offsets_of(sizes)
+        seen, unseen = map(SortedHashes._make, shared.value)
+        keys, logs, offsets = np.repeat(languages, sizes), np.empty(len(grams)), offsets_of(sizes)
         for at in even_slices(len(grams), _LOOKUPS_AT_ONCE):
-            logs[at] = common.get(entry_hashes(keys[at], grams[at], order, False), np.nan)
+            hashes = entry_hashes(keys[at], grams[at], order, False)
+            logs[at] = seen.get(hashes, np.nan)
+            missed = np.flatnonzero(np.isnan(logs[at]))
+            logs[at.start + missed] = unseen.get(hashes[missed], np.nan)
         rare = np.flatnonzero(np.isnan(logs))
         logs[rare], rare_offsets = 0, np.searchsorted(rare, offsets)
         columns = {
@@ -88,6 +92,12 @@ def _score_common_ngrams(model: LanguageModel, language: Column) -> Column:
     return score(language, text_or_empty())
 
 
+def _unseen_ngrams(model: LanguageModel) -> SortedHashes:
+    rows = model.unseen.toArrow()
+    languages, grams, logs = (rows[name].to_numpy() for name in ("language", "gram", "log"))
+    return SortedHashes.of(entry_hashes(languages, grams.view(np.uint64), model.order, False), logs)
+
+
 def _score_in_shards(asking: DataFrame, model: LanguageModel) -> DataFrame:
     """The ``mean_log`` of each key's rare n-grams.
 

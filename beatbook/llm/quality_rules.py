@@ -73,8 +73,8 @@ def apply_quality_rules(
     judge = F.col("lang")
     if model is None:
         documents = _with_halves(documents)
-        model = fit_language_model(documents, language=F.struct("lang", "half"))
         judge = F.struct("lang", ~F.col("half"))
+        model = fit_language_model(documents, language=F.struct("lang", "half"), judge=judge)
     counts = text_statistics(text_or_empty()).alias("counts")
     keys = copy_keys(text_or_empty()).alias("copy_keys")
     columns = doc_id(), language_key("lang"), counts, keys

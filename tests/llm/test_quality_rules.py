@@ -4,8 +4,10 @@ import string
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatbook.llm import jobs, kneser_ney, perplexity, quality_rules
+from tests.comparison import shuffled_by
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -94,6 +96,49 @@ def test_scores_match_the_textbook_wherever_an_ngram_is_looked_up(spark, order,
     assert [row.perplexity for row in sorted(scored)] == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("order, common", [(2, 10**6), (5, 500), (7, 10**6)])
+def test_naming_the_judge_changes_no_score(spark, order, common):
+    training = {"en": [*map(prose, range(12)), *ODD_TEXTS], None: ["<ab> abab cd"] * 9, "xx": ["z"]}
+    judges = {"en": None, None: "en", "xx": "absent"}
+    cases = list(enumerate((text, lang) for lang, texts in training.items() for text in texts))
+    table = documents(spark, [(n, *case) for n, case in cases])
+    judge = F.expr("CASE WHEN lang IS NULL THEN 'en' WHEN lang = 'xx' THEN 'absent' END")
+
+    def scores(**options):
+        model = kneser_ney.fit_language_model(table, order, shard_entries=150, **options)
+        scored = perplexity.score_documents(table, model, "doc_id", language=judge).collect()
+        return [row.perplexity for row in sorted(scored)], model
+
+    found, model = scores(common_entries=common, judge=judge)
+    seen = sum(len(run.hashes) // 8 for run in model.arrays.filter("shard = -1").collect())
+    assert 0 < model.unseen.count() <= common - seen
+    assert found == pytest.approx(scores(common_entries=0)[0], rel=1e-12)
+    plain = {lang: PlainKneserNey(training.get(judges[lang], []), order) for lang in training}
+    expected = [plain[lang].perplexity(text) for _, (text, lang) in cases]
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_markup_that_the_judging_half_lacks_is_not_shuffled_for_every_text(spark, stored):
+    # Markup, made up for the test.
+    banner = "".join(random.Random(0).choices("<>|#abcdef ", k=5000))
+    texts = [*map(prose, range(20)), *(f"{banner} {n}" for n in range(1000))]
+    table = documents(spark, [*enumerate(texts), *((n, prose(n, 8000)) for n in range(60))])
+    folder = stored(documents=table)
+    shuffled = shuffled_by(spark, lambda: jobs.quality_verdicts(spark, folder).collect())
+    assert 0 < shuffled.size < 2 * sum(map(len, texts))
+
+
+def test_fitting_shuffles_each_ngram_few_times(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "16k")
+    # Gibberish, made up for the test, with more n-grams than one task takes.
+    text = "".join(random.Random(0).choices("abcdefghijkl", k=100_000))
+    table, models = documents(spark, [(0, text)]), []
+    shuffled = shuffled_by(spark, lambda: models.append(kneser_ney.fit_language_model(table)))
+    assert 0 < shuffled.rows < 4.5 * len(set(ngrams(text, 5)))
+    scored = perplexity.score_documents(table, *models, "doc_id").first()
+    assert scored.perplexity == pytest.approx(PlainKneserNey([text], 5).perplexity(text), rel=1e-5)
+
+
 def test_counts_match_brute_force(spark, stored):
     numbers = [str(n) for n in range(100)]
     edges = [numbers[:49], numbers[:50], numbers[:75] + numbers[:25], numbers[:74] + numbers[:25]]
