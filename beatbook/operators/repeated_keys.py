dedup_incident_records: count record numbers in unmerged partitions

Symptom: Finding the repeated record numbers took more memory in a task than any other step, 67 MB for 65 MB of input.
Evidence: Bare keys compress to about 5 bytes, so Spark merged their partitions by size and gave one task 355,380 keys to count.
Fix: Keep the session's shuffle partitions for this one step, which similar_solved_cases shares, and record the figures and limits of the shuffle changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 592 s, shuffle 4.08 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.46 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 705 -> 134 MB; at 6 GB of input CPU 2487 -> 2062 s, shuffle 24.46 -> 3.61 GB, spill 10.78 -> 0.00 GB, read 4.75 -> 8.77 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 1 GB of input CPU 591 -> 518 s, shuffle 4.03 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.43 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 705 -> 134 MB.

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.aggregates import count_as
+from beatbook.session import temporary_settings
 from beatbook.sources import scratch
 
 # With three longs for each, the ranges never hold more than 24 MiB of values.
 BUCKETS = 2**20
 
+# Bare keys compress so well that merging partitions by size would give a task millions to count.
+_UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def split_by_repeats(
     table: DataFrame, keys: Sequence[str], buckets: int = BUCKETS
@@ -26,11 +30,12 @@ def split_by_repeats(
     repeated = table.groupBy(*keys).agg(count_as("_rows")).filter("_rows > 1")
     key_hash = F.xxhash64(*keys)
     bucket = F.pmod(key_hash, F.lit(buckets))
-    ranges = scratch.materialize(
-        repeated.groupBy(bucket.alias("_bucket")).agg(
-            F.min(key_hash).alias("_lowest"), F.max(key_hash).alias("_highest")
+    with temporary_settings(table.sparkSession, _UNMERGED_PARTITIONS):
+        ranges = scratch.materialize(
+            repeated.groupBy(bucket.alias("_bucket")).agg(
+                F.min(key_hash).alias("_lowest"), F.max(key_hash).alias("_highest")
+            )
         )
-    )
     in_range = (bucket == F.col("_bucket")) & key_hash.between(F.col("_lowest"), F.col("_highest"))
     return (
         table.join(F.broadcast(ranges), in_range, "left_anti"),

@@ -70,6 +70,13 @@ def test_no_repeated_key_is_taken_to_be_alone(spark, buckets, least_alone):
     assert len(alone) >= least_alone and all(keys.count(row.k) == 1 for row in alone)
 
 
+def test_keys_are_counted_in_every_shuffle_partition(spark):
+    alone, _ = split_by_repeats(spark.range(1000).selectExpr("id % 900 AS k"), ["k"])
+    # Each task stores its ranges in a file of its own.
+    assert len(alone.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
 def test_weighted_medians_are_exact(spark):
     rng = random.Random(3)
     values = {
